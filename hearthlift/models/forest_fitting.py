@@ -125,12 +125,13 @@ def _fit(
     """``bags`` gives each grove the condition that its rows meet; without it, Spark ML bootstraps per tree."""
     spark = rows.sparkSession
     totals = {"_rows": "count(*)", "_sum": f"sum({target})", "_low": f"min({target})", "_high": f"max({target})"}
+    # Means are cut to single precision: their last bits depend on the order of summation and could tip a tied split.
     for number, bag in enumerate(bags or ["true"]):
         totals[f"_rows_{number}"] = f"count_if({bag})"
-        totals[f"_mean_{number}"] = f"avg(IF({bag}, {target}, NULL))"
+        totals[f"_mean_{number}"] = f"double(float(avg(IF({bag}, {target}, NULL))))"
     cells = storage.checkpoint(rows.groupBy(*numeric, *categorical).agg(*named(**totals)))
 
-    overall = cells.selectExpr("count(*)", "sum(_rows)", "sum(_sum) / sum(_rows)", "min(_low)", "max(_high)")
+    overall = cells.selectExpr("count(*)", "sum(_rows)", "float(sum(_sum) / sum(_rows))", "min(_low)", "max(_high)")
     vocabulary, (cell_count, row_count, mean, low, high) = run_together(
         spark, lambda: Vocabulary.fit(cells, categorical, "_rows"), overall.first
     )

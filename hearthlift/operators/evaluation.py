@@ -122,21 +122,24 @@ def paired_errors(predictions: DataFrame, targets: DataFrame, value: str, key: s
     def lead(side: str) -> str:
         return f"double(2 * {side}_before + {side} - {side}_total)"
 
+    # Values are taken relative to their key's mean, or small errors would drown in the sums of squares.
+    centre = "mass_total / (p_total + t_total)"
     per_key = (
-        running_totals(counts, [key], ["value"], p="p", t="t")
+        running_totals(counts, [key], ["value"], p="p", t="t", mass="(p + t) * value")
+        .select("*", *named(deviation=f"value - {centre}", log_deviation=f"log1p(value) - log1p({centre})"))
         .groupBy(key)
         .agg(
             *named(
                 pairs="sum(p) * sum(t)",
-                absolute=f"sum(value * (p * {lead('t')} + t * {lead('p')}))",
-                squared=squared("value"),
-                squared_log=squared("log1p(value)"),
+                absolute=f"sum(deviation * (p * {lead('t')} + t * {lead('p')}))",
+                squared=squared("deviation"),
+                squared_log=squared("log_deviation"),
             )
         )
     )
 
     def mean(error: str) -> str:
-        return f"try_divide(sum(IF(absolute = 0, 0, {error})), sum(pairs))"
+        return f"try_divide(sum({error}), sum(pairs))"
 
     measures = _five_measures(mse=mean("squared"), mae=mean("absolute"), msle=mean("squared_log"))
     return per_key.agg(*named(pairs=total("pairs"), **measures))

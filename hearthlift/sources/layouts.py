@@ -43,7 +43,8 @@ class Layout:
 
         reasons = {}
         if self.known_folders:
-            reasons[f"unknown_{self.folder_column}"] = f"{self.folder_column} NOT IN ({texts(self.known_folders)})"
+            known = f"{self.folder_column} IN ({texts(self.known_folders)})"
+            reasons[f"unknown_{self.folder_column}"] = f"({known}) IS NOT TRUE"
         reasons["too_few_fields"] = f"size(fields) < {len(self.fields)}"
         reasons["bad_number"] = f"{first_unreadable} IS NOT NULL"
         reason = "CASE {} END".format(" ".join(f"WHEN {test} THEN '{name}'" for name, test in reasons.items()))

@@ -44,10 +44,6 @@ class MergeTable:
         rows = self._load(live)
         return self.combine(rows) if len(live) > 1 else rows
 
-    def read_where(self, narrow: Callable[[DataFrame], DataFrame]) -> DataFrame:
-        """The current rows of the keys that ``narrow`` keeps. Other keys are scanned but not shuffled."""
-        return self.combine(narrow(self._load(self._live(self._versions()))))
-
     def has_batch(self, batch: str) -> bool:
         return bool(self._changes_of(batch, self._versions()))
 
