@@ -25,7 +25,9 @@ def to_number(value: str) -> str:
 
 def to_code(value: str) -> str:
     """A coded attribute as an int, with any fraction cut off: `` 3 ``, ``03`` and ``3.7`` all give 3."""
-    return f"IF({value} RLIKE r'{CODE_PATTERN}', try_cast(substring_index({value}, '.', 1) AS INT), NULL)"
+    # Nearly all codes are one character, which the cast alone judges correctly.
+    readable = f"octet_length({value}) = 1 OR {value} RLIKE r'{CODE_PATTERN}'"
+    return f"IF({readable}, try_cast(substring_index({value}, '.', 1) AS INT), NULL)"
 
 
 def to_time(value: str) -> str:

@@ -96,7 +96,9 @@ def fit_logistic(rows: DataFrame, label: str, covariates: Sequence[str] = COVARI
     return fit_logistics(rows, [label], covariates)[0]
 
 
-def fit_logistics(rows: DataFrame, labels: Sequence[str], covariates: Sequence[str] = COVARIATES) -> list[LogisticModel]:
+def fit_logistics(
+    rows: DataFrame, labels: Sequence[str], covariates: Sequence[str] = COVARIATES
+) -> list[LogisticModel]:
     """Fit one model per label from a single pass over the rows. The models share their vocabulary."""
     counts = {}
     for number, label in enumerate(labels):

@@ -31,7 +31,9 @@ def treatment_propensities(rows: DataFrame, treatments: Sequence[str]) -> DataFr
     return models[0].vocabulary.with_indices(rows).select(ID, *COVARIATES, scores)
 
 
-def cross_fitted(rows: DataFrame, treatment: str = TREATMENT, folds: int = FOLDS, seed: int = DEFAULT_SEED) -> DataFrame:
+def cross_fitted(
+    rows: DataFrame, treatment: str = TREATMENT, folds: int = FOLDS, seed: int = DEFAULT_SEED
+) -> DataFrame:
     """Add a ``fold`` by household id, and ``probability_1`` from a model fitted on the other folds."""
     if folds < 2:
         raise ValueError("Cross-fitting needs at least two folds")

@@ -99,6 +99,11 @@ def error_measures(prediction: str, target: str, weight: str = "1") -> dict[str,
     )
 
 
+def regression_errors(scored: DataFrame, prediction: str, target: str, group: Sequence[str] = ()) -> DataFrame:
+    """Per group, its ``row_count`` and the five error measures."""
+    return scored.groupBy(*group).agg(*named(row_count="count(*)", **error_measures(prediction, target)))
+
+
 def paired_errors(predictions: DataFrame, targets: DataFrame, value: str, key: str = ID) -> DataFrame:
     """The five error measures over every pairing of a prediction with a target of the same key.
 

@@ -35,6 +35,36 @@ def level_totals(rows: DataFrame, covariates: Sequence[str], **amounts: str) ->
     )
 
 
+def level_shares(rows: DataFrame, covariates: Sequence[str], **amounts: str) -> DataFrame:
+    """Like ``level_totals``, but each sum as a share of that over all rows; null if the latter is 0."""
+    levels = materialize(level_totals(rows, covariates, **amounts))
+    # Every row has one value of the first covariate, so that covariate's levels add up to the whole.
+    sums = ", ".join(f"sum({name}) AS {name}" for name in amounts)
+    whole = levels.where(f"covariate = {text(covariates[0])}").selectExpr(f"struct({sums})").scalar()
+    shares = named(**{name: f"try_divide({name}, whole.{name})" for name in amounts})
+    return levels.withColumn("whole", whole).select("covariate", "level_text", *shares)
+
+
+def drift(earlier: DataFrame, current: DataFrame, covariates: Sequence[str] = COVARIATES) -> DataFrame:
+    """Per covariate, how far its values have moved between two populations.
+
+    ``moved_share`` is the total variation distance, and ``unseen_share`` the current rows with a new value.
+    ``stability_index`` is the population stability index over the values that both have.
+    """
+    both = earlier.selectExpr(*covariates, "1 AS old").unionByName(current.selectExpr(*covariates, "0 AS old"))
+    return (
+        level_shares(both, covariates, was="old", now="1 - old")
+        .groupBy("covariate")
+        .agg(
+            *named(
+                moved_share="sum(abs(now - was)) / 2",
+                unseen_share="sum(now * int(was = 0))",
+                stability_index="sum(IF(was > 0 AND now > 0, (now - was) * ln(now / was), NULL))",
+            )
+        )
+    )
+
+
 def index_levels(rows: DataFrame, covariates: Sequence[str] = COVARIATES) -> DataFrame:
     """Number each covariate's values as a ``Vocabulary`` does, but as a table, for any number of values."""
     counts = materialize(level_totals(rows, covariates, row_count="1"))

@@ -83,52 +83,56 @@ def matched_lift(households: DataFrame) -> DataFrame:
 
 
 def _nearest(scores: DataFrame) -> DataFrame:
-    """For each ``wanted`` score, the distance to the nearest controls and their totals.
+    """For each ``wanted`` score, the distance to the nearest controls, their totals and one of their ids."""
+    sides = ("control_here", "control_below", "control_above")
 
-    A first sorted pass finds the distance, and with it the interval of scores that tie. A second one reads
-    the running totals of controls at both ends of that interval.
-    """
-    here = "IF(controls > 0, struct(ps, control_id), NULL)"
-    gaps = with_neighbours(scores, "ps", control=here).select(
-        "*",
-        *named(
-            gap_here="IF(controls > 0, 0D, NULL)",
-            gap_below="ps - control_below.ps",
-            gap_above="control_above.ps - ps",
-            distance="least(gap_here, gap_below, gap_above)",
-        ),
+    def tied(side: str, field: str) -> str:
+        return f"IF(abs(ps - {side}.ps) = distance, {side}.{field}, NULL)"
+
+    control = "IF(controls > 0, struct(ps, controls, responders, control_id), NULL)"
+    placed = with_neighbours(scores, "ps", control=control).select(
+        "*", *named(control_here=control, distance=f"least({', '.join(f'abs(ps - {side}.ps)' for side in sides)})")
     )
-    nearest_id = """CASE distance WHEN gap_below THEN control_below.control_id
-                                  WHEN gap_above THEN control_above.control_id ELSE control_id END"""
-    marks = as_rows(
-        [
-            {"at": f"IF(distance = gap_below, {_last_tie('control_below.ps', -1)}, ps)", "edge": "-1"},
-            {"at": "ps", "edge": "0"},
-            {"at": f"IF(distance = gap_above, {_last_tie('control_above.ps', 1)}, ps)", "edge": "1"},
-        ]
+    nearest = materialize(
+        placed.select(
+            *("ps", "wanted", "controls", "responders", "distance"),
+            *named(
+                control_id=f"coalesce({', '.join(tied(side, 'control_id') for side in sides)})",
+                tied_controls=" + ".join(f"coalesce({tied(side, 'controls')}, 0)" for side in sides),
+                tied_responders=" + ".join(f"coalesce({tied(side, 'responders')}, 0)" for side in sides),
+                lowest=f"coalesce({tied('control_below', 'ps')}, ps)",
+                highest=f"coalesce({tied('control_above', 'ps')}, ps)",
+            ),
+        )
     )
-    events = gaps.select("ps", "wanted", "controls", "responders", "distance", *named(control_id=nearest_id), marks)
-    counted = running_totals(
-        events.where("IF(edge = 0, controls > 0, wanted)"),
-        [],
-        ["at", "edge", "ps"],
-        controls="IF(edge = 0, controls, 0)",
-        responders="IF(edge = 0, responders, 0)",
+    # Doubles within a factor of two subtract exactly, so only the adjacent scores can tie. That is the usual case.
+    inexact = "coalesce(distance > 0 AND distance >= lowest, false)"
+    settled, far_apart = nearest.where(f"wanted AND NOT {inexact}"), nearest.where(f"wanted AND {inexact}")
+    if far_apart.isEmpty():
+        return settled
+    return settled.unionByName(_with_all_ties(far_apart, nearest), allowMissingColumns=True)
+
+
+def _with_all_ties(far_apart: DataFrame, scores: DataFrame) -> DataFrame:
+    """Recount the ties of scores so far from any control that several of those give the same difference.
+
+    The tying scores form an interval, so their totals are the difference of the running totals at its ends.
+    """
+    ends = as_rows([{"at": _last_tie("lowest", -1), "edge": "-1"}, {"at": _last_tie("highest", 1), "edge": "1"}])
+    events = far_apart.select("ps", "distance", "control_id", ends).unionByName(
+        scores.selectExpr("ps AS at", "0 AS edge", "controls", "responders"), allowMissingColumns=True
     )
     return (
-        counted.where("edge <> 0")
+        running_totals(events, [], ["at", "edge", "ps"], controls="controls", responders="responders")
+        .where("edge <> 0")
         .groupBy("ps", "distance", "control_id")
         .agg(*named(tied_controls="sum(edge * controls_before)", tied_responders="sum(edge * responders_before)"))
     )
 
 
 def _last_tie(nearest: str, direction: int) -> str:
-    """The farthest score beyond ``nearest`` whose difference from ``ps`` still comes out as ``distance``.
-
-    Scores within a factor of two subtract exactly, so that is ``nearest`` itself. Otherwise a few adjacent
-    doubles can give the same difference, and bisection finds the last of them.
-    """
+    """By bisection, the farthest double beyond ``nearest`` whose difference from ``ps`` is still ``distance``."""
     bounds = f"array({nearest}, {nearest} + distance * {double(direction * 2**-51)})"
     middle = "(b[0] + b[1]) / 2"
     halve = f"(b, step) -> IF(abs(ps - {middle}) = distance, array({middle}, b[1]), array(b[0], {middle}))"
-    return f"IF(distance < least(ps, {nearest}), {nearest}, aggregate(sequence(1, 64), {bounds}, {halve})[0])"
+    return f"aggregate(sequence(1, 64), {bounds}, {halve})[0]"

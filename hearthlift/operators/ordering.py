@@ -42,17 +42,17 @@ def with_position(rows: DataFrame, group: Sequence[str], order: Sequence[str]) -
 def with_neighbours(rows: DataFrame, order: str, **marks: str) -> DataFrame:
     """For each mark add ``<name>_below`` and ``<name>_above``: its value in the nearest other row that has one.
 
-    A mark is an expression that rises with the ``order`` column, and is null in rows that don't count.
+    A mark is an expression that is null in the rows that don't count.
     """
     sliced, group = _slice(rows, [], [order])
     keys = [*group, SLICE]
     extremes, across, within = {}, {}, {}
     for name, mark in marks.items():
-        for side, nearest, direction in (("below", "max", "ASC"), ("above", "min", "DESC")):
+        for side, extreme, direction in (("below", "max_by", "ASC"), ("above", "min_by", "DESC")):
             outside = f"{name}_{side}_slice"
-            extremes[outside] = f"{nearest}({mark})"
-            across[outside] = f"{nearest}({outside}) {_earlier(group, [f'{SLICE} {direction}'])}"
-            inside = f"{nearest}({mark}) {_earlier(keys, [f'{order} {direction}'])}"
+            extremes[outside] = f"{extreme}({mark}, IF({mark} IS NULL, NULL, {order}))"
+            across[outside] = f"last({outside}) IGNORE NULLS {_earlier(group, [f'{SLICE} {direction}'])}"
+            inside = f"last({mark}) IGNORE NULLS {_earlier(keys, [f'{order} {direction}'])}"
             within[f"{name}_{side}"] = f"coalesce({inside}, {outside})"
     borders = sliced.groupBy(*keys).agg(*named(**extremes)).select(*keys, *named(**across))
     return sliced.join(borders, keys).select(*rows.columns, *named(**within))

@@ -27,7 +27,7 @@ from hearthlift.sources.storage import materialize
 ship_with_tasks(__name__)
 
 CALIPER = 0.01
-LEVELS_PER_TASK = 250_000
+LEVELS_PER_TASK = 100_000
 
 FLOW_TYPES = {
     "exposed_ps": "double",
@@ -86,7 +86,8 @@ def _flows(households: DataFrame, caliper: float, levels_per_task: int) -> DataF
     remaining, shifted, idle = levels.count(), False, 0
     while remaining > levels_per_task:
         blocks = materialize(_in_blocks(levels, caliper, levels_per_task, shifted))
-        flows.append(materialize(_match_blocks(blocks, caliper)))
+        one_per_task = blocks.repartitionById(remaining // levels_per_task + 2, "block")
+        flows.append(materialize(_match_blocks(one_per_task, caliper)))
         levels = materialize(_still_free(blocks, flows[-1]))
         before, remaining, shifted = remaining, levels.count(), not shifted
         idle = idle + 1 if remaining == before else 0
@@ -104,7 +105,7 @@ def _in_blocks(levels: DataFrame, caliper: float, size: int, shifted: bool) -> D
     gap = f"IF(exposed = 1, {gaps['control']}, {gaps['exposed']})"
     placed = with_neighbours(levels, "ps", **marks).selectExpr("*", f"{gap} AS gap")
     numbered = with_position(placed.where(placed["gap"] <= caliper), [], ["ps"])
-    return numbered.selectExpr("*", f"(position + {size // 2 if shifted else 0}) DIV {size} AS block")
+    return numbered.selectExpr("*", f"int((position + {size // 2 if shifted else 0}) DIV {size}) AS block")
 
 
 def _match_blocks(blocks: DataFrame, caliper: float) -> DataFrame:

@@ -18,7 +18,7 @@ INTERVALS = {"lo_95": 0.025, "hi_95": 0.975, "lo_90": 0.05, "hi_90": 0.95}
 # The iteration as a number, so that 119 comes after 99; null if the text is no integer.
 ITERATION = to_integer("itr_idx", "BIGINT")
 
-COUNT_AND_MEAN = {"replicates": "sum(lines)", "average": "sum(lift * lines) / sum(lines)"}
+COUNT_AND_MEAN = {"replicates": total("lines"), "average": "sum(lift * lines) / sum(lines)"}
 
 
 def summarise(replicates: DataFrame, group: Sequence[str] = ("run_id",)) -> DataFrame:

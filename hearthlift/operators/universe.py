@@ -48,12 +48,9 @@ def with_row_ids(rows: DataFrame) -> DataFrame:
 def conflicts(universe: DataFrame, covariates: Sequence[str] = COVARIATES) -> DataFrame:
     """The households with several descriptions, and the covariates in which those differ."""
     differing = ", ".join(f"IF(min({name}) <> max({name}), {text(name)}, NULL)" for name in covariates)
-    return (
-        universe.where(f"{ID} IS NOT NULL")
-        .groupBy(ID)
-        .agg(*named(descriptions="count(*)", differing=f"concat_ws(',', {differing})"))
-        .where("descriptions > 1")
-    )
+    # Extremes of text need a sort, so they are taken only for the few ids that a plain count singles out.
+    repeated = universe.groupBy(ID).agg(*named(descriptions="count(*)")).where("descriptions > 1")
+    return universe.join(repeated, ID).groupBy(ID, "descriptions").agg(*named(differing=f"concat_ws(',', {differing})"))
 
 
 def attrition(source_a: DataFrame, source_b: DataFrame) -> DataFrame:
@@ -106,6 +103,26 @@ def value_profile(sources: Mapping[str, DataFrame]) -> DataFrame:
     return reduce(DataFrame.unionByName, (profile(name, source) for name, source in sources.items()))
 
 
+def id_matches(inputs: Mapping[str, DataFrame], universe: DataFrame) -> DataFrame:
+    """Per input, the ids and rows that the universe knows, would know but for their spelling, or does not know.
+
+    An id is ``misspelt`` if it matches only once case, and spaces and quotes around it, are set aside.
+    """
+    plain = f"upper(trim(BOTH ' \"' FROM {ID}))"
+    tagged = (rows.select(*named(table_name=text(name)), ID) for name, rows in inputs.items())
+    ids = reduce(DataFrame.unionByName, tagged).groupBy("table_name", ID).agg(*named(row_count="count(*)", plain=plain))
+    exact = universe.selectExpr(ID, "true AS exact").distinct()
+    loose = universe.selectExpr(f"{plain} AS plain", "true AS loose").distinct()
+    status = f"""CASE WHEN {ID} IS NULL THEN 'missing' WHEN exact THEN 'known'
+                      WHEN loose THEN 'misspelt' ELSE 'unknown' END"""
+    return (
+        ids.join(exact, ID, "left")
+        .join(loose, "plain", "left")
+        .groupBy("table_name", *named(status=status))
+        .agg(*named(ids=f"count({ID})", row_count="sum(row_count)"))
+    )
+
+
 def current_records(records: DataFrame, precedence: Sequence[str]) -> DataFrame:
     """The one record of each household with the latest ``refreshed_ts``; null is the oldest.
 

@@ -8,12 +8,12 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 
 from hearthlift.columns import COVARIATES
-from hearthlift.functions.expressions import named, text, total
-from hearthlift.operators.features import level_totals
+from hearthlift.functions.expressions import as_rows, named, text, total
+from hearthlift.operators.features import level_shares
 from hearthlift.operators.lift import COUNTS, with_lift
-from hearthlift.sources.storage import materialize
 
 ODDS = "(ps / (1 - ps))"
+GROUP_SHARES = {"exposed_share": "exposed", "control_share": "1 - exposed"}
 
 # For each population that an estimate speaks for, the weight of an exposed household and of a control.
 POPULATION_WEIGHTS = {"exposed": ("1D", ODDS), "all": ("(1 / ps)", "(1 / (1 - ps))")}
@@ -48,23 +48,21 @@ def weighted_lift(households: DataFrame) -> DataFrame:
 
 def covariate_balance(households: DataFrame, covariates: Sequence[str] = COVARIATES) -> DataFrame:
     """Per covariate value, the groups' standardised difference before and after weighting controls by their odds."""
-    amounts = {"treated": "exposed", "controls": "1 - exposed", "odds": f"(1 - exposed) * {ODDS}"}
-    levels = materialize(level_totals(weighable(households), covariates, **amounts))
-    # Every household has one value of the first covariate, so its levels add up to the totals.
-    sums = ", ".join(f"sum({name}) AS {name}" for name in amounts)
-    totals = levels.where(f"covariate = {text(covariates[0])}").selectExpr(f"struct({sums})").scalar()
-    spread = "sqrt((exposed_share * (1 - exposed_share) + control_share * (1 - control_share)) / 2)"
-    return levels.withColumn("overall", totals).select(
-        "covariate",
-        "level_text",
-        *named(
-            exposed_share="try_divide(treated, overall.treated)",
-            control_share="try_divide(controls, overall.controls)",
-            weighted_control_share="try_divide(odds, overall.odds)",
-            difference_before=f"try_divide(exposed_share - control_share, {spread})",
-            difference_after=f"try_divide(exposed_share - weighted_control_share, {spread})",
-        ),
+    amounts = GROUP_SHARES | {"weighted_control_share": f"(1 - exposed) * {ODDS}"}
+    differences = named(
+        difference_before=_standardised("control_share"), difference_after=_standardised("weighted_control_share")
+    )
+    return level_shares(weighable(households), covariates, **amounts).select("*", *differences)
+
+
+def pair_balance(pairs: DataFrame, covariates: Sequence[str] = COVARIATES) -> DataFrame:
+    """Per covariate value, the standardised difference between the two sides of pairs that carry the covariates."""
+    members = as_rows(
+        {"exposed": exposed, **{name: f"{side}_{name}" for name in covariates}}
+        for side, exposed in (("exposed", "1"), ("control", "0"))
     )
+    shares = level_shares(pairs.select(members), covariates, **GROUP_SHARES)
+    return shares.select("*", *named(difference=_standardised("control_share")))
 
 
 def outcome_cells(households: DataFrame, covariates: Sequence[str] = COVARIATES) -> DataFrame:
@@ -94,3 +92,8 @@ def doubly_robust_lift(cells: DataFrame, expected: str) -> DataFrame:
             lift=f"{residual} - {model_error}",
         )
     )
+
+
+def _standardised(compared: str) -> str:
+    spread = "sqrt((exposed_share * (1 - exposed_share) + control_share * (1 - control_share)) / 2)"
+    return f"try_divide(exposed_share - {compared}, {spread})"

@@ -137,12 +137,13 @@ def _claim_output(spark: SparkSession, campaign: Campaign) -> None:
 
 def _finish(spark: SparkSession, root: str, job: Callable[[str], JobResult]) -> str:
     """The folder of the job's finished attempt, after running a new one if there is none."""
-    finished = storage.marked_folders(spark, root, FINISHED_NOTE)
-    if finished:
-        log.info("Keeping %s/%s", root, finished[0])
-        return f"{root}/{finished[0]}"
+    earlier = [f"{root}/{name}" for name in storage.list_folder(spark, root)]
+    for folder in earlier:
+        if storage.exists(spark, f"{folder}/{FINISHED_NOTE}"):
+            log.info("Keeping %s", folder)
+            return folder
     attempts = (f"{root}/attempt-{number}" for number in count(1))
-    folder = next(attempt for attempt in attempts if not storage.exists(spark, attempt))
+    folder = next(attempt for attempt in attempts if attempt not in earlier)
     log.info("Writing %s", folder)
     storage.write_note(spark, f"{folder}/{FINISHED_NOTE}", json.dumps(job(folder).reports, indent=2))
     return folder

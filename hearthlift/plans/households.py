@@ -50,12 +50,13 @@ def run_exposure(
 ) -> JobResult:
     """Flag the rows of the ``universe`` table by the feeds, which lie in one folder per channel under ``feeds``.
 
-    The result overwrites ``output`` and is copied to ``csv_folder``, which must not exist. Unusable lines
-    are reported and skipped or, in strict mode, fail the job.
+    The distinct rows whose income is known overwrite ``output`` and are copied to ``csv_folder``, which must
+    not exist. Unusable lines are reported and skipped or, in strict mode, fail the job.
     """
     csv_exports.refuse_existing(spark, [csv_folder])
     lines = read_lines(spark.read, feeds, EXPOSURE_FEED, pattern)
-    flagged = with_exposure(read_table(spark, universe, UNIVERSE_COLUMNS), EXPOSURE_FEED.accepted(lines, strict))
+    known = read_table(spark, universe, UNIVERSE_COLUMNS).where("estimated_hh_income IS NOT NULL").distinct()
+    flagged = with_exposure(known, EXPOSURE_FEED.accepted(lines, strict))
     saved, rejected = run_together(
         spark, lambda: output.overwrite(flagged), lambda: report_rejected(feeds, lines, EXPOSURE_FEED)
     )
@@ -77,8 +78,9 @@ def run_response(
     The labelled rows are also kept as Parquet, at ``rows_path`` or else in the shared folder.
     """
     csv_exports.refuse_existing(spark, (f"{csv_root}/{split}" for split in RESPONSE_SPLITS))
+    rows = read_table(spark, exposure, EXPOSURE_COLUMNS)
     # Rows are split before typing, while they are still distinct, so each has a draw of its own.
-    rows = with_split(read_table(spark, exposure, EXPOSURE_COLUMNS), RESPONSE_SPLITS, UNIVERSE_COLUMNS, seed, "response")
+    rows = with_split(rows, RESPONSE_SPLITS, UNIVERSE_COLUMNS, seed, "response")
     typed = with_typed_covariates(rows).withColumnRenamed("exposurestatus", "exposed")
     labelled = with_response(typed, read_table(spark, visits, VISIT_COLUMNS), minutes)
     labelled = materialize(labelled.select(*UNIVERSE_COLUMNS, *RESPONSE_FLAGS, "split"), rows_path)
@@ -98,13 +100,13 @@ def run_training_tables(
     weights: Mapping[str, float] = TRAINING_SPLITS,
     seed: int = DEFAULT_SEED,
 ) -> JobResult:
-    """Overwrite one table per split with its share of the ``exposure`` table, keeping each household together."""
+    """Overwrite one table per split with its distinct rows of the ``exposure`` table. A household stays together."""
     if set(outputs) != set(weights):
         raise ValueError(f"Give exactly one output table for each of {', '.join(weights)}")
     rows = with_split(read_table(spark, exposure, EXPOSURE_COLUMNS), weights, [ID], seed, "training tables")
 
     def save(split: str) -> DataFrame:
-        saved = outputs[split].overwrite(rows.where(F.col("split") == split).drop("split"))
+        saved = outputs[split].overwrite(rows.where(F.col("split") == split).drop("split").distinct())
         return saved.withColumn("split", F.lit(split))
 
     return JobResult(reduce(DataFrame.unionByName, run_together(spark, *(partial(save, split) for split in weights))))

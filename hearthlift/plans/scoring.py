@@ -6,13 +6,12 @@ from pyspark.sql import DataFrame, SparkSession
 
 from hearthlift.columns import CATEGORICAL, CODED, DEFAULT_SEED
 from hearthlift.execution import run_together
-from hearthlift.functions.expressions import named
 from hearthlift.models.forest import Forest
 from hearthlift.models.forest_fitting import ForestSettings, fit_forest
 from hearthlift.models.logistic import fit_logistic
 from hearthlift.models.propensity import TREATMENT, on_train_split
 from hearthlift.operators import audits
-from hearthlift.operators.evaluation import error_measures, roc_auc
+from hearthlift.operators.evaluation import regression_errors, roc_auc
 from hearthlift.operators.sampling import number_copies, with_split
 from hearthlift.operators.scores import preview
 from hearthlift.operators.universe import described_rows, modelable
@@ -31,14 +30,14 @@ FOREST_SPLITS = {"train": 0.6, "test": 0.2, "validation": 0.2}
 
 
 def split_and_score(
-    exposure: DataFrame, treatment: str = TREATMENT, seed: int = DEFAULT_SEED, model_path: str | None = None
+    model_rows: DataFrame, treatment: str = TREATMENT, seed: int = DEFAULT_SEED, model_path: str | None = None
 ) -> DataFrame:
-    """The distinct modelable rows with their treatment flag, ``split``, and ``probability_1`` fitted on the train split."""
-    rows = materialize(modelable(exposure.select(*UNIVERSE_COLUMNS, treatment)).distinct())
+    """The typed, distinct rows with their treatment flag, a ``split``, and ``probability_1`` fitted on train."""
+    rows = materialize(model_rows.select(*UNIVERSE_COLUMNS, treatment))
     rows = with_split(rows, LOGISTIC_SPLITS, UNIVERSE_COLUMNS, seed, "logistic")
     model = fit_logistic(rows, on_train_split(treatment))
     if model_path:
-        model.save(exposure.sparkSession, model_path)
+        model.save(rows.sparkSession, model_path)
     return model.score(rows)
 
 
@@ -51,7 +50,8 @@ def run_propensity(
     model_path: str | None = None,
 ) -> JobResult:
     """Score every household of the ``exposure`` table, and overwrite ``output`` with the train rows' scores."""
-    scored = split_and_score(read_table(spark, exposure, [*UNIVERSE_COLUMNS, treatment]), treatment, seed, model_path)
+    model_rows = modelable(read_table(spark, exposure, [*UNIVERSE_COLUMNS, treatment])).distinct()
+    scored = split_and_score(model_rows, treatment, seed, model_path)
     _, areas, first_rows = run_together(
         spark,
         lambda: output.overwrite(scored.where("split = 'train'").select(*SCORE_COLUMNS)),
@@ -68,7 +68,10 @@ def run_surrogate(
     model_path: str,
     settings: ForestSettings = ForestSettings(),
 ) -> JobResult:
-    """Fit and export a forest that imitates the ``scores`` table, and overwrite ``output`` with its validation scores."""
+    """Fit and export a forest that imitates the ``scores`` table.
+
+    ``output`` is overwritten with the forest's scores for the validation rows; all rows are returned.
+    """
     rows = with_split(read_table(spark, scores, SCORE_COLUMNS), FOREST_SPLITS, SCORE_COLUMNS, settings.seed, "forest")
     result = _imitate(rows, "probability_1", CATEGORICAL, model_path, settings)
     output.overwrite(result.rows.where("split = 'validation'").select(*UNIVERSE_COLUMNS, "ps").distinct())
@@ -78,7 +81,7 @@ def run_surrogate(
 def run_prescored_surrogate(
     spark: SparkSession, path: str, model_path: str, settings: ForestSettings = ForestSettings()
 ) -> JobResult:
-    """Fit and export a forest that imitates ``p1`` of an outside tool's file, or folder of files, from the coded covariates."""
+    """Fit and export a forest that imitates an outside tool's ``p1``, read from the file or folder at ``path``."""
     lines = read_lines(spark.read, path, PRESCORED_FILE, pattern="*")
     records, rejected, counts, missing = run_together(
         spark,
@@ -93,7 +96,9 @@ def run_prescored_surrogate(
     return JobResult(result.rows, checks | result.reports)
 
 
-def run_forest_scoring(spark: SparkSession, sources: Sequence[str], model_path: str, output: ExternalTable) -> JobResult:
+def run_forest_scoring(
+    spark: SparkSession, sources: Sequence[str], model_path: str, output: ExternalTable
+) -> JobResult:
     """Overwrite ``output`` with an exported forest's score for every distinct modelable row of the source tables."""
     forest = Forest.load(spark, model_path)
     rows = modelable(described_rows(read_table(spark, source, UNIVERSE_COLUMNS) for source in sources)).distinct()
@@ -110,5 +115,5 @@ def _imitate(
         lambda: report("Forest importance", forest.importance()),
         lambda: report("Forest summary", forest.summary()),
     )
-    errors = scored.groupBy("split").agg(*named(row_count="count(*)", **error_measures("ps", target)))
-    return JobResult(scored, {"errors": report("Forest errors", errors), "importance": importance, "summary": summary})
+    errors = report("Forest errors", regression_errors(scored, "ps", target, ["split"]))
+    return JobResult(scored, {"errors": errors, "importance": importance, "summary": summary})

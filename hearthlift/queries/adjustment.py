@@ -59,6 +59,12 @@ def covariate_balance(spark: SparkSession, data_dir: str) -> DataFrame:
     return weighting.covariate_balance(Inputs(spark, data_dir).scored_households())
 
 
+def matched_covariate_balance(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Show, per covariate value, how unlike the two sides of the one-to-one matches still are."""
+    pairs = pairing.pair_households(Inputs(spark, data_dir).scored_households(), carry=COVARIATES)
+    return weighting.pair_balance(pairs)
+
+
 def raking_weights(spark: SparkSession, data_dir: str) -> DataFrame:
     """Weight the controls, in 20 sweeps, until they add up to the exposed households on every covariate."""
     return raking.raking_weights(Inputs(spark, data_dir).scored_households())

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from hearthlift.models.forest import Forest
 from hearthlift.models.forest_fitting import fit_forest, out_of_bag_errors
+from hearthlift.operators.evaluation import regression_errors
 from hearthlift.plans import campaign
 from hearthlift.plans.scoring import run_forest_scoring, run_prescored_surrogate, run_surrogate
 from hearthlift.queries.inputs import Inputs
@@ -17,6 +18,11 @@ def surrogate_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     return run_surrogate(spark, inputs.view("prior_scores"), output, model_path).rows
 
 
+def surrogate_errors_by_split(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Give that forest's errors on its train, test and validation rows, to show whether it overfits."""
+    return regression_errors(surrogate_scores(spark, data_dir), "ps", "probability_1", ["split"])
+
+
 def prescored_surrogate(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fit the forest on an outside tool's score file instead, from its four numeric attributes."""
     inputs = Inputs(spark, data_dir)

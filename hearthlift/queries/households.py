@@ -29,6 +29,12 @@ def universe_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
     return universe.conflicts(Inputs(spark, data_dir).universe())
 
 
+def audit_household_ids(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Count the feed and visit ids that miss the universe, and how many of them are merely misspelt."""
+    inputs = Inputs(spark, data_dir)
+    return universe.id_matches({"exposure_lines": inputs.feeds(), "visits": inputs.table("visits")}, inputs.described())
+
+
 def assign_row_ids(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give each universe row a lasting 64-bit id, by which predictions made elsewhere can find it again."""
     return universe.with_row_ids(Inputs(spark, data_dir).universe())

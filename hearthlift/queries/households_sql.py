@@ -1,7 +1,7 @@
 """What the universe queries return, in DuckDB SQL."""
 
 from hearthlift import columns
-from hearthlift.queries.common_sql import COMPLETE, COVARIATES, SOURCES, UNIVERSE, code, levels
+from hearthlift.queries.common_sql import COMPLETE, COVARIATES, FEEDS, SOURCES, UNIVERSE, code, levels
 
 BUILD_UNIVERSE = f"WITH {UNIVERSE} SELECT * FROM universe"
 
@@ -38,6 +38,19 @@ SELECT household_id, count(*) AS descriptions, concat_ws(',', {_VARYING}) AS dif
 FROM universe WHERE household_id IS NOT NULL
 GROUP BY household_id HAVING count(*) > 1"""
 
+AUDIT_HOUSEHOLD_IDS = f"""
+WITH {UNIVERSE}, {FEEDS},
+judged AS (
+    SELECT *, CASE WHEN household_id IS NULL THEN 'missing'
+                   WHEN household_id IN (SELECT household_id FROM universe) THEN 'known'
+                   WHEN upper(trim(household_id, ' "')) IN (SELECT upper(trim(household_id, ' "')) FROM universe)
+                   THEN 'misspelt' ELSE 'unknown' END AS status
+    FROM (SELECT 'exposure_lines' AS table_name, household_id FROM feeds
+          UNION ALL
+          SELECT 'visits', household_id FROM visits))
+SELECT table_name, status, count(DISTINCT household_id) AS ids, count(*) AS row_count
+FROM judged GROUP BY table_name, status"""
+
 UPSERT_UNIVERSE = f"""
 WITH {SOURCES}
 SELECT household_id, {COVARIATES}, refreshed_ts, source_name

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from hearthlift.columns import ID
 from hearthlift.operators import lift
+from hearthlift.operators.response import before_campaign, household_outcomes, latest_reports
 from hearthlift.queries.inputs import Inputs
 
 # Half, once and twice each bound of a qualifying visit.
@@ -20,6 +21,20 @@ def channel_lift(spark: SparkSession, data_dir: str) -> DataFrame:
     return lift.channel_lift(Inputs(spark, data_dir).households())
 
 
+def placebo_lift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Give each channel's apparent lift in visits made before the campaign began, which is all due to targeting."""
+    inputs = Inputs(spark, data_dir)
+    visits = before_campaign(inputs.table("visits"), inputs.feeds())
+    return lift.channel_lift(household_outcomes(inputs.described(), inputs.feeds(), visits))
+
+
+def revised_channel_lift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Give each channel's lift when only a visit's latest report counts, so that revisions can withdraw it."""
+    inputs = Inputs(spark, data_dir)
+    visits = latest_reports(inputs.table("visits"))
+    return lift.channel_lift(household_outcomes(inputs.described(), inputs.feeds(), visits))
+
+
 def segment_lift(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give the lift among the households with each value of each covariate."""
     inputs = Inputs(spark, data_dir)

@@ -6,29 +6,44 @@ from hearthlift.queries.common_sql import (
     FEEDS,
     HOUSEHOLDS,
     OUTCOMES,
+    QUALIFIES,
     RATES_AND_LIFT,
     TYPED_UNIVERSE,
     levels,
 )
+from hearthlift.queries.streams_sql import STREAM_UPSERT_VISITS
 
 RESPONSE_RATES_BY_EXPOSURE = f"""
 WITH {HOUSEHOLDS}
 SELECT exposed, count(*) AS households, sum(response)::BIGINT AS responders, avg(response) AS response_rate
 FROM households GROUP BY exposed"""
 
-CHANNEL_LIFT = f"""
+
+def _channel_lift(reports: str) -> str:
+    return f"""
 WITH {HOUSEHOLDS}, {AUDIENCES},
+judged AS (
+    SELECT household_id, exposed,
+           (household_id IN (SELECT household_id FROM ({reports}) WHERE {QUALIFIES}) IS TRUE)::INTEGER AS response
+    FROM households),
 rates AS (
     SELECT audience, count(response) AS n, avg(response) AS e,
-           (SELECT count(*) FROM households WHERE exposed = 0) AS controls,
-           (SELECT avg(response) FROM households WHERE exposed = 0) AS u
-    FROM audiences LEFT JOIN (audience_members JOIN households USING (household_id)) USING (audience)
+           (SELECT count(*) FROM judged WHERE exposed = 0) AS controls,
+           (SELECT avg(response) FROM judged WHERE exposed = 0) AS u
+    FROM audiences LEFT JOIN (audience_members JOIN judged USING (household_id)) USING (audience)
     GROUP BY audience)
 SELECT audience, n AS households, controls, e AS exposed_response_rate, u AS nonexposed_response_rate,
        e - u AS lift, (e - u) / nullif(u, 0) AS relative_lift,
        sqrt(e * (1 - e) / n + u * (1 - u) / controls) AS std_error
 FROM rates"""
 
+
+CHANNEL_LIFT = _channel_lift("SELECT * FROM visits")
+
+PLACEBO_LIFT = _channel_lift("SELECT * FROM visits WHERE visit_ts < (SELECT min(first_time) FROM feeds)")
+
+REVISED_CHANNEL_LIFT = _channel_lift(STREAM_UPSERT_VISITS)
+
 SEGMENT_LIFT = f"""
 WITH {TYPED_UNIVERSE}, {FEEDS},
 members AS (SELECT DISTINCT covariate, level_text, household_id, {OUTCOMES} FROM ({levels("typed_universe")}))

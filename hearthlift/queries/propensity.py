@@ -23,9 +23,7 @@ def propensity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def propensity_auc(spark: SparkSession, data_dir: str) -> DataFrame:
     """Measure how well those scores separate the classes, on the train rows and on the held-out rows."""
-    inputs = Inputs(spark, data_dir)
-    scored = split_and_score(with_exposure(inputs.universe(), inputs.feeds()))
-    return roc_auc(scored, "probability_1", TREATMENT, ["split"])
+    return roc_auc(split_and_score(Inputs(spark, data_dir).model_rows()), "probability_1", TREATMENT, ["split"])
 
 
 def logistic_effects(spark: SparkSession, data_dir: str) -> DataFrame:

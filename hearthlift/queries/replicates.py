@@ -14,6 +14,11 @@ def lift_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     return with_numeric_run_id(run_lift_summary(spark, Inputs(spark, data_dir).unpack("lift_lines")).rows)
 
 
+def pooled_lift_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Give the same figures for all runs taken as one, for a study whose replicates were made in instalments."""
+    return replicates.summarise(Inputs(spark, data_dir).records("lift_lines"), group=[])
+
+
 def bootstrap_lift_replicates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Draw 2,000 bootstrap replicates of the campaign's lift, and write them as a run that can be summarised."""
     inputs = Inputs(spark, data_dir)

@@ -12,6 +12,8 @@ _SUMMARY = """
 
 LIFT_SUMMARY = f"WITH {REPLICATES} SELECT run_id, {_SUMMARY} FROM replicates GROUP BY run_id"
 
+POOLED_LIFT_SUMMARY = f"WITH {REPLICATES} SELECT {_SUMMARY} FROM replicates"
+
 LIFT_INTERVAL_CONVERGENCE = f"""
 WITH {REPLICATES},
 runs AS (

@@ -25,6 +25,6 @@ def post_exposure_response(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def approx_visit_durations(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimate percentiles of visit duration by exposure, to judge the bounds of a qualifying visit."""
+    """Estimate percentiles of visit duration by exposure, to check the bounds of a qualifying visit."""
     inputs = Inputs(spark, data_dir)
     return response.approx_durations(inputs.table("visits"), inputs.feeds())

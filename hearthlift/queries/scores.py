@@ -1,4 +1,4 @@
-"""Queries that join and judge scores which earlier models left behind."""
+"""Queries that join and evaluate scores which earlier models left behind."""
 
 from pyspark.sql import DataFrame, SparkSession
 

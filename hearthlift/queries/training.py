@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from hearthlift.columns import COVARIATES, ID
 from hearthlift.functions.expressions import named
 from hearthlift.models.propensity import TREATMENT
-from hearthlift.operators.features import Vocabulary, index_levels
+from hearthlift.operators.features import Vocabulary, drift, index_levels
 from hearthlift.plans.households import TRAINING_SPLITS, run_class_balancing, run_training_tables
 from hearthlift.queries.inputs import Inputs
 from hearthlift.sources.storage import materialize
@@ -34,6 +34,12 @@ def one_hot_features(spark: SparkSession, data_dir: str) -> DataFrame:
     return Vocabulary.fit(rows, COVARIATES).with_positions(rows)
 
 
+def covariate_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Measure how far today's households differ from those the saved scores were made for, as a cue to refit."""
+    inputs = Inputs(spark, data_dir)
+    return drift(inputs.table("prior_scores").select(ID, *COVARIATES).distinct(), inputs.typed_universe())
+
+
 def balance_classes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Save a resample in which all audiences are equally large, and return how often each row is in it."""
     inputs = Inputs(spark, data_dir)

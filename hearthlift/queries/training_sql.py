@@ -22,3 +22,17 @@ SELECT household_id, {COVARIATES}, webonly AS label,
        list(feature_position ORDER BY feature_position) AS active_positions
 FROM ({levels("model_rows")}) JOIN indexed USING (covariate, level_text)
 GROUP BY household_id, {COVARIATES}, webonly"""
+
+COVARIATE_DRIFT = f"""
+WITH {TYPED_UNIVERSE},
+populations AS (
+    SELECT DISTINCT household_id, {COVARIATES}, 1 AS earlier FROM prior_scores
+    UNION ALL
+    SELECT *, 0 FROM typed_universe),
+shares AS (
+    SELECT covariate, sum(earlier) / (SELECT nullif(sum(earlier), 0) FROM populations) AS a,
+           sum(1 - earlier) / (SELECT nullif(sum(1 - earlier), 0) FROM populations) AS b
+    FROM ({levels("populations")}) GROUP BY covariate, level_text)
+SELECT covariate, sum(abs(b - a)) / 2 AS moved_share, sum(b * (a = 0)::INTEGER) AS unseen_share,
+       sum(CASE WHEN a > 0 AND b > 0 THEN (b - a) * ln(b / a) END) AS stability_index
+FROM shares GROUP BY covariate"""

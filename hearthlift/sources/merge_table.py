@@ -1,8 +1,7 @@
 """A Parquet table that takes upserts without rewriting itself for each batch."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
-from typing import NamedTuple
 from urllib.parse import quote
 
 from pyspark.sql import DataFrame, SparkSession
@@ -10,14 +9,7 @@ from pyspark.sql import functions as F
 
 from hearthlift.sources import storage
 
-CHANGE, SNAPSHOT = "change", "snapshot"
-
-
-class _Version(NamedTuple):
-    number: int
-    kind: str
-    batch: str
-    path: str
+SNAPSHOT = "snapshot"
 
 
 @dataclass(frozen=True)
@@ -26,7 +18,7 @@ class MergeTable:
 
     ``combine`` reduces any set of rows to one per key and must give the same answer however its input
     is grouped, as "latest wins", a minimum or a sum does. Reading applies it to the last snapshot and the
-    changes since; after ``max_changes`` of them, the result is stored as the next snapshot.
+    changes since; once there are more than ``max_changes``, the result is stored as the next snapshot.
 
     A folder counts only once Spark has committed it, and none is ever altered or removed, so a stop at
     any moment leaves the previous version readable. There must be one writer at a time.
@@ -40,53 +32,62 @@ class MergeTable:
 
     def read(self) -> DataFrame:
         """The current rows, one per key."""
-        live = self._live(self._versions())
-        rows = self._load(live)
-        return self.combine(rows) if len(live) > 1 else rows
+        live = self._live()
+        return self.combine(self._load(live)) if len(live) > 1 else self._load(live)
+
+    def scan(self) -> DataFrame:
+        """The rows that ``read`` would combine. This needs no shuffle, but a key may come several times."""
+        return self._load(self._live())
 
     def has_batch(self, batch: str) -> bool:
-        return bool(self._changes_of(batch, self._versions()))
+        return self._folder_of(batch) is not None
 
     def merge(self, batch: str, rows: DataFrame) -> DataFrame:
         """Merge the rows, unless a batch of that name was merged before, and return the batch as stored."""
-        versions = self._versions()
-        stored = self._changes_of(batch, versions)
-        if not stored:
-            stored = [self._append(versions, CHANGE, batch, self.combine(rows))]
-            if len(self._live(versions)) >= self.max_changes:
-                self.compact()
-        return self._load(stored)
+        folder = self._folder_of(batch) or self._append(_change_label(batch), self.combine(rows))
+        if len(self._live()) > self.max_changes:
+            self.compact()
+        return self._load([folder])
 
     def compact(self) -> str:
         """Store the current rows as one plain Parquet folder, which any tool can read, and return its path."""
-        versions = self._versions()
-        live = self._live(versions)
-        return (live[0] if len(live) == 1 else self._append(versions, SNAPSHOT, "all", self.read())).path
-
-    def _versions(self) -> list[_Version]:
-        versions = []
-        for folder in storage.marked_folders(self.spark, self.path, "_SUCCESS"):
-            number, kind, _attempt, batch = folder.split("_", 3)
-            versions.append(_Version(int(number), kind, batch, f"{self.path}/{folder}"))
-        return versions
-
-    def _append(self, versions: list[_Version], kind: str, batch: str, rows: DataFrame) -> _Version:
-        number = versions[-1].number + 1 if versions else 0
-        batch = quote(batch, safe="")
-        path = f"{self.path}/{number:010d}_{storage.unique_name(kind)}_{batch}"
-        rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True).parquet(path)
-        return _Version(number, kind, batch, path)
-
-    def _load(self, versions: list[_Version]) -> DataFrame:
-        if not versions:
-            return self.spark.range(0).select(F.inline(F.array().cast(f"array<struct<{self.schema}>>")))
-        return self.spark.read.schema(self.schema).parquet(*(version.path for version in versions))
-
-    @staticmethod
-    def _live(versions: list[_Version]) -> list[_Version]:
-        snapshots = [index for index, version in enumerate(versions) if version.kind == SNAPSHOT]
-        return versions[max(snapshots, default=0) :]
-
-    @staticmethod
-    def _changes_of(batch: str, versions: list[_Version]) -> list[_Version]:
-        return [version for version in versions if (version.kind, version.batch) == (CHANGE, quote(batch, safe=""))]
+        live = self._live()
+        return f"{self.path}/{live[0] if len(live) == 1 else self._append(SNAPSHOT, self.read())}"
+
+    def _folders(self) -> list[str]:
+        """All folder names, ``<number>_<label>``, newest first."""
+        return [name for name in reversed(storage.list_folder(self.spark, self.path)) if name[0].isdigit()]
+
+    def _committed(self, folders: Iterable[str]) -> Iterator[str]:
+        return (folder for folder in folders if storage.exists(self.spark, f"{self.path}/{folder}/_SUCCESS"))
+
+    def _live(self) -> list[str]:
+        live = []
+        for folder in self._committed(self._folders()):
+            live.append(folder)
+            if _label(folder) == SNAPSHOT:
+                break
+        return live
+
+    def _folder_of(self, batch: str) -> str | None:
+        attempts = (folder for folder in self._folders() if _label(folder) == _change_label(batch))
+        return next(self._committed(attempts), None)
+
+    def _append(self, label: str, rows: DataFrame) -> str:
+        last = next((int(folder.partition("_")[0]) for folder in self._folders()), 0)
+        folder = f"{last + 1:010d}_{label}"
+        rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True).parquet(f"{self.path}/{folder}")
+        return folder
+
+    def _load(self, folders: list[str]) -> DataFrame:
+        if not folders:
+            return self.spark.range(0).select(F.inline(F.array().cast(f"array<struct<{self.schema}>>"))).where("false")
+        return self.spark.read.schema(self.schema).parquet(*(f"{self.path}/{folder}" for folder in folders))
+
+
+def _change_label(batch: str) -> str:
+    return f"change_{quote(batch, safe='')}"
+
+
+def _label(folder: str) -> str:
+    return folder.partition("_")[2]

@@ -58,10 +58,15 @@ def size_in_bytes(spark: SparkSession, path: str) -> int:
     return file_system.getContentSummary(location).getLength()
 
 
-def marked_folders(spark: SparkSession, parent: str, marker: str) -> list[str]:
-    """The sorted names of the folders directly under ``parent`` that hold the marker file."""
-    file_system, pattern = _resolve(spark, f"{parent}/*/{marker}")
-    return sorted(status.getPath().getParent().getName() for status in file_system.globStatus(pattern) or ())
+def list_folder(spark: SparkSession, path: str) -> list[str]:
+    """The sorted names of what lies directly in a folder; none if the folder does not exist."""
+    file_system, location = _resolve(spark, path)
+    if not file_system.exists(location):
+        return []
+    # Joined in the JVM, because fetching thousands of names one call at a time takes seconds.
+    children = spark._jvm.org.apache.hadoop.fs.FileUtil.stat2Paths(file_system.listStatus(location))
+    joined = spark._jvm.scala.Predef.genericWrapArray(children).mkString("\n")
+    return sorted(child.rpartition("/")[2] for child in joined.splitlines())
 
 
 def write_note(spark: SparkSession, path: str, content: str) -> None:

@@ -1,6 +1,7 @@
 """Attributing visits to earlier exposure when both arrive as streams, in any order."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from hearthlift.columns import ID
@@ -38,17 +39,23 @@ class AttributedVisits(StreamJob):
         return each_batch(timed_exposures(feeds).unionByName(starts, allowMissingColumns=True), self._attribute)
 
     def _attribute(self, batch: str, events: DataFrame) -> None:
-        earlier_visits = self.visits.read()
+        earlier_visits = self.visits.scan()
         new_exposures, new_visits = run_together(
             self.spark,
-            lambda: self.exposures.merge(batch, events.where("channel IS NOT NULL")),
+            lambda: self.exposures.merge(batch, self._earlier_than_known(events.where("channel IS NOT NULL"))),
             lambda: self.visits.merge(batch, events.where("channel IS NULL").select(*VISIT)),
         )
-        touched = spread_join(new_visits, self.exposures.read(), ID).unionByName(
+        touched = spread_join(new_visits, self.exposures.scan(), ID).unionByName(
             spread_join(earlier_visits, new_exposures, ID)
         )
         self.table.merge(batch, touched.where("visit_ts >= first_exposed_ts"))
 
+    def _earlier_than_known(self, lines: DataFrame) -> DataFrame:
+        """Only these exposures change anything. Without the test, each line of a busy id would redo all its visits."""
+        exposure = f"struct({', '.join(EXPOSURE)})"
+        known = self.exposures.scan().select(*named(known_id=ID, known=exposure))
+        return _first(lines, ID).join(known, F.expr(f"{ID} = known_id AND known <= {exposure}"), "left_anti")
+
 
 def _first(rows: DataFrame, *key: str) -> DataFrame:
     """Per key, the earliest exposure; of simultaneous ones, that of the alphabetically first channel."""

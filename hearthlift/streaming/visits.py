@@ -90,7 +90,7 @@ class DailyVisits(StreamJob):
         both = as_rows([{"is_visit": "true", "member": "string(visit_id)"}, {"is_visit": "false", "member": ID}])
         members = flagged.select(*self.DAY, both).distinct()
         first, last = rows.selectExpr("min(visit_date)", "max(visit_date)").first()
-        known = self.ledger.read().where(F.col("visit_date").between(first, last))
+        known = self.ledger.scan().where(F.col("visit_date").between(first, last))
         return members.join(known, members.columns, "left_anti")
 
     @classmethod

@@ -64,7 +64,8 @@ def awkward_tables(seed=7):
 
     def line(*fields):
         whole = "|".join(fields)
-        broken = ["", "|||", whole + "||", whole + "|extra|" + "é" * 3000, whole.replace("|", ","), "|".join(fields[:-1])]
+        cut = "|".join(fields[:-1])
+        broken = ["", "|||", whole + "||", whole + "|extra|" + "é" * 3000, whole.replace("|", ","), cut]
         return pick([whole], broken)
 
     def with_repeats(rows):

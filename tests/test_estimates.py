@@ -35,7 +35,9 @@ def test_approx_market_reach(spark, data_dir):
 
 
 def test_reach_of_overlapping_markets_too_large_to_count_exactly(spark):
-    feeds = spark.range(600_000).selectExpr("'tvonly' channel", "string(id % 3) dma", "string(id % 200000) household_id")
+    feeds = spark.range(600_000).selectExpr(
+        "'tvonly' AS channel", "string(id % 3) AS dma", "string(id % 200000) AS household_id"
+    )
     assert pandas(approx_reach(feeds))["households"].to_numpy() == pytest.approx([200_000] * 8, rel=0.03)
 
 

@@ -29,7 +29,9 @@ def test_one_class_has_no_area(spark):
 
 
 def test_the_area_equals_that_of_spark_ml_without_binning(spark, as_if_large):
-    scored = spark.range(5_000).selectExpr("pmod(xxhash64(id), 3000) / 3000 AS score", "int(id % 7 < 7 * score) AS label")
+    scored = spark.range(5_000).selectExpr(
+        "pmod(xxhash64(id), 3000) / 3000 AS score", "int(id % 7 < 7 * score) AS label"
+    )
     expected = BinaryClassificationEvaluator(rawPredictionCol="score", numBins=0).evaluate(scored)
     assert roc_auc(scored, "score", "label").first().auc == pytest.approx(expected, abs=1e-12)
 
@@ -49,8 +51,8 @@ def test_error_measures_weigh_rows_and_skip_missing_predictions(spark):
 def test_paired_errors_of_a_key_that_repeats_on_both_sides(spark, as_if_large, spread):
     rng = np.random.default_rng(0)
     predictions, targets = (0.5 + spread * rng.integers(-500, 500, size) / 500 for size in (1_500, 2_000))
-    sides = (frame(spark, [("busy", x) for x in side], "household_id string, p double") for side in (predictions, targets))
-    pairs, *measures = paired_errors(*sides, "p").first()
+    sides = (frame(spark, [("busy", x) for x in side], "key string, p double") for side in (predictions, targets))
+    pairs, *measures = paired_errors(*sides, "p", "key").first()
     assert pairs == 3_000_000
     assert measures == pytest.approx(five_measures(predictions[:, None], targets), rel=1e-6, abs=0)
 

@@ -64,7 +64,8 @@ def test_a_loaded_forest_scores_exactly_as_the_fitted_one(spark, awkward, small_
     rows, path = Inputs(spark, awkward).typed_universe(), str(tmp_path / "forest")
     small_forest.save(path)
     small_forest.save(path)
-    assert sorted(tuples(Forest.load(spark, path).score(rows.repartition(5)))) == sorted(tuples(small_forest.score(rows)))
+    loaded = Forest.load(spark, path)
+    assert sorted(tuples(loaded.score(rows.repartition(5)))) == sorted(tuples(small_forest.score(rows)))
 
 
 def test_the_same_seed_gives_the_same_trees(spark, awkward, small_forest):
@@ -84,7 +85,7 @@ def test_rare_categories_are_pooled_and_still_follow_the_exported_rule(spark):
 
 
 def test_importance_goes_to_the_input_that_matters(spark):
-    rows = spark.range(400).selectExpr("int(id % 20) AS cause", "1 AS constant", "'x' AS also", "id % 20 / 20 AS target")
+    rows = spark.range(400).selectExpr("int(id % 20) AS cause", "1 AS constant", "'x' AS also", "cause / 20 AS target")
     forest = fit_forest(rows, "target", ["constant", "cause"], ["also"], SMALL)
     ranking = tuples(forest.importance().drop("relative_importance"))
     assert ranking == [("cause", 1.0, 1.0, 1), ("also", 0.0, 0.0, 2), ("constant", 0.0, 0.0, 3)]
@@ -170,6 +171,11 @@ def test_surrogate_scores(spark, sample, prior):
     assert scored["ps"].between(*scored.query("split == 'train'")["probability_1"].agg(["min", "max"])).all()
     assert_imitates(scored.query("split == 'validation'"), "probability_1")
 
+    squared_errors = ((scored["ps"] - scored["probability_1"]) ** 2).groupby(scored["split"])
+    expected = [(split, len(errors), float(errors.mean())) for split, errors in squared_errors]
+    found = forests.surrogate_errors_by_split(spark, sample).select("split", "row_count", "mse")
+    assert_same_rows(tuples(found), expected)
+
 
 def test_prescored_surrogate(spark, sample):
     scored = pandas(forests.prescored_surrogate(spark, sample))

@@ -58,9 +58,9 @@ def test_the_exposure_job_exports_its_table_and_reports_rejected_lines(spark, in
 
 def test_an_existing_export_stops_a_job_before_it_writes(spark, inputs, tmp_path):
     (tmp_path / "validation").mkdir()
-    output = inputs.new_table("exposure")
+    feeds, output = inputs.unpack("exposure_lines"), inputs.new_table("exposure")
     with pytest.raises(FileExistsError):
-        households.run_exposure(spark, inputs.view("universe_a"), inputs.unpack("exposure_lines"), output, str(tmp_path))
+        households.run_exposure(spark, inputs.view("universe_a"), feeds, output, str(tmp_path))
     with pytest.raises(FileExistsError):
         households.run_response(spark, inputs.saved_exposure(), inputs.view("visits"), str(tmp_path))
     assert not spark.catalog.tableExists(output.name) and not files_under(tmp_path)
@@ -137,9 +137,9 @@ def test_a_stopped_campaign_resumes_in_a_new_catalog(spark, campaign, awkward, m
     assert set() < set(tuples(spark.table(campaign.tables.surrogate))) < {(*row[:7], row[12]) for row in train}
     assert Forest.load(spark, f"{result.folders['surrogate']}/model").trees == 4
 
-    reports = {job: json.loads(Path(folder, FINISHED_NOTE).read_text()) for job, folder in result.folders.items()}
-    assert {title: len(lines) for title, lines in reports["propensity"].items()} == {"auc": 2, "preview": 20}
-    assert {title: len(lines) for title, lines in reports["surrogate"].items()} == {"errors": 3, "importance": 6, "summary": 1}
+    notes = [json.loads(Path(folder, FINISHED_NOTE).read_text()) for folder in result.folders.values()]
+    lengths = {title: len(lines) for reports in notes for title, lines in reports.items()}
+    assert lengths == {"rejected_lines": 2, "auc": 2, "preview": 20, "errors": 3, "importance": 6, "summary": 1}
 
     finished = files_under(campaign.output)
     assert sorted(tuples(run_campaign(spark, campaign).rows)) == sorted(rows)
@@ -150,7 +150,8 @@ def test_a_stopped_campaign_resumes_in_a_new_catalog(spark, campaign, awkward, m
 
 def test_run_campaign(spark, sample):
     scored = pandas(forests.run_campaign(spark, sample))
-    expected = {(*row[:7], row[8], *row[10:]) for row in sql_rows(sample, responses_sql.LABELLED_ROWS) if None not in row}
+    labelled = sql_rows(sample, responses_sql.LABELLED_ROWS)
+    expected = {(*row[:7], row[8], *row[10:]) for row in labelled if None not in row}
     assert_same_rows([row[:10] for row in scored.itertuples(index=False, name=None)], list(expected))
     assert_shares(scored["split"], {"train": 0.8, "validation": 0.2})
     assert_determined_by(scored, COVARIATES, "ps")

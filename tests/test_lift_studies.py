@@ -12,8 +12,9 @@ from tests.support import assert_same_rows, frame, pandas, sql_rows, tuples
 
 
 def test_a_summary_worked_out_by_hand(spark):
-    run = frame(spark, zip(["99", "119", "x", "3", "4", "5"], [0.01, 0.02, 0.04, 0.05, 0.08, None]), "itr_idx string, lift double")
-    assert_same_rows(tuples(summarise(run, [])), [(5, 0.01, 0.02, 0.04, 0.05, 0.08, 0.04, 0.011, 0.077, 0.012, 0.074, 119)])
+    lifts = {"99": 0.01, "119": 0.02, "x": 0.04, "3": 0.05, "4": 0.08, "5": None}
+    summary = summarise(frame(spark, lifts.items(), "itr_idx string, lift double"), [])
+    assert_same_rows(tuples(summary), [(5, 0.01, 0.02, 0.04, 0.05, 0.08, 0.04, 0.011, 0.077, 0.012, 0.074, 119)])
 
 
 def test_bootstrap_lift_replicates(spark, sample):
@@ -65,8 +66,8 @@ def test_malformed_replicates_are_reported_or_fail_the_job(spark, tmp_path):
 
 
 def test_resampling_pairs_keeps_their_correlation(spark):
-    counts = frame(spark, [("any", 400, 60, 40, 500)], "g string, " + ", ".join(f"{n} bigint" for n in bootstrap.PAIR_OUTCOMES))
-    lifts = pandas(bootstrap.pair_replicates(counts, ["g"]))["lift"]
+    counts = frame(spark, [(400, 60, 40, 500)], ", ".join(f"{name} bigint" for name in bootstrap.PAIR_OUTCOMES))
+    lifts = pandas(bootstrap.pair_replicates(counts, []))["lift"]
     assert lifts.mean() == pytest.approx(0.02, abs=0.001)
     assert lifts.var() == pytest.approx((0.1 - 0.02**2) / 1_000, rel=0.12)
 

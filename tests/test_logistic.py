@@ -63,7 +63,12 @@ def test_scores_follow_from_the_margin_and_unseen_values_count_as_the_most_frequ
     scored = model.score_in_full(frame(spark, zip("abcz"), "kind string"))
     assert_same_rows(
         tuples(scored.selectExpr("kind", "unseen", "raw_0 + raw_1", "probability_0", "probability_1", "prediction")),
-        [("a", 0, 0.0, 0.75, 0.25, 0), ("b", 0, 0.0, 0.5, 0.5, 0), ("c", 0, 0.0, 0.2, 0.8, 1), ("z", 1, 0.0, 0.75, 0.25, 0)],
+        [
+            ("a", 0, 0.0, 0.75, 0.25, 0),
+            ("b", 0, 0.0, 0.5, 0.5, 0),
+            ("c", 0, 0.0, 0.2, 0.8, 1),
+            ("z", 1, 0.0, 0.75, 0.25, 0),
+        ],
     )
 
 
@@ -160,7 +165,8 @@ def test_response_model_gets_awkward_values_back_from_csv(spark, awkward):
 def test_doubly_robust_lift(spark, sample):
     households = pandas(adjustment.matching_input(spark, sample)).query("0 < ps < 1")
     expected = maximum_likelihood(households.query("exposed == 0"), "response", households)
-    controls, exposed = (part for _, part in households.assign(miss=households["response"] - expected).groupby("exposed"))
+    households = households.assign(miss=households["response"] - expected)
+    controls, exposed = households.query("exposed == 0"), households.query("exposed == 1")
     correction = np.average(controls["miss"], weights=controls["ps"] / (1 - controls["ps"]))
     assert tuple(adjustment.doubly_robust_lift(spark, sample).first()) == pytest.approx(
         (len(exposed), len(controls), exposed["miss"].mean(), exposed["miss"].mean() - correction), abs=1e-5

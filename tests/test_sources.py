@@ -121,9 +121,9 @@ def test_a_cluster_must_name_its_shared_folder(master):
         storage.shared_folder(SimpleNamespace(conf={}, sparkContext=context))
 
 
-def test_notes_mark_folders(spark, tmp_path):
+def test_notes_and_listings(spark, tmp_path):
     storage.write_note(spark, f"{tmp_path}/b/_note", "é")
     (tmp_path / "a").mkdir()
     assert storage.read_note(spark, f"{tmp_path}/b/_note") == "é"
-    assert storage.marked_folders(spark, str(tmp_path), "_note") == ["b"]
-    assert storage.marked_folders(spark, f"{tmp_path}/absent", "_note") == []
+    listings = [storage.list_folder(spark, f"{tmp_path}/{name}") for name in ("", "a", "b", "absent")]
+    assert listings == [["a", "b"], [], ["_note"], []]

@@ -50,3 +50,16 @@ def test_raking_gives_the_same_weights_when_the_cells_exceed_one_task(spark, sam
 def test_one_group_alone_gives_no_estimate(spark, awkward, estimator, column, exposed):
     households = Inputs(spark, awkward).scored_households().where(f"exposed = {exposed}")
     assert set(tuples(estimator(households).selectExpr(column))) == {(None,)}
+
+
+def test_matched_covariate_balance(spark, sample):
+    households = pandas(adjustment.matching_input(spark, sample)).set_index(ID)
+    pairs = pandas(adjustment.one_to_one_match(spark, sample))
+    balance = pandas(adjustment.matched_covariate_balance(spark, sample))
+    for row in balance.itertuples():
+        has_value = households[row.covariate].astype(str) == row.level_text
+        exposed, control = (has_value[pairs[side]] for side in ("exposed_id", "control_id"))
+        difference = (exposed.mean() - control.mean()) / ((exposed.var(ddof=0) + control.var(ddof=0)) / 2) ** 0.5
+        assert row[3:] == pytest.approx((exposed.mean(), control.mean(), difference))
+    before = pandas(adjustment.covariate_balance(spark, sample))["difference_before"]
+    assert balance["difference"].abs().max() < before.abs().max() / 2
