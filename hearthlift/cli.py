@@ -15,6 +15,7 @@ from hearthlift.plans.lift_studies import run_lift_summary
 from hearthlift.plans.reporting import log
 from hearthlift.plans.scoring import run_forest_scoring
 from hearthlift.queries import catalog
+from hearthlift.sources.dataset import LINE_TABLES, Dataset
 from hearthlift.sources.tables import ExternalTable
 from hearthlift.sources.text_files import PART_FILES
 
@@ -36,6 +37,7 @@ def _parser() -> argparse.ArgumentParser:
         return subparser
 
     source = {"action": "append", "required": True, "help": "household table or Parquet path; may be repeated"}
+    pattern = {"default": PART_FILES, "help": "names of the files to read"}
     optional_output = {"help": "new folder for the result as Parquet; without it, the first rows are shown"}
 
     campaign = add("campaign", _campaign)
@@ -48,6 +50,7 @@ def _parser() -> argparse.ArgumentParser:
     campaign.add_argument("--trees", type=int, default=ForestSettings.trees)
     campaign.add_argument("--max-depth", type=int, default=ForestSettings.max_depth)
     campaign.add_argument("--seed", type=int, default=DEFAULT_SEED)
+    campaign.add_argument("--bucketed", action="store_true", help="store the household tables by id, for large inputs")
 
     score = add("score", _score)
     score.add_argument("--source", **source)
@@ -57,10 +60,16 @@ def _parser() -> argparse.ArgumentParser:
 
     intervals = add("intervals", _intervals)
     intervals.add_argument("runs", help="folder that holds one folder per Monte Carlo run")
-    intervals.add_argument("--pattern", default=PART_FILES, help="names of the files to read")
+    intervals.add_argument("--pattern", **pattern)
     intervals.add_argument("--strict", action="store_true", help="fail on a malformed line")
     intervals.add_argument("--output", **optional_output)
 
+    archive = add("archive", _archive)
+    archive.add_argument("table", choices=LINE_TABLES)
+    archive.add_argument("files", help="folder under which the delivered files lie")
+    archive.add_argument("data_dir", help="dataset folder")
+    archive.add_argument("--pattern", **pattern)
+
     query = add("query", _query)
     query.add_argument("name", choices=catalog.all_queries(), metavar="name", help="see the list command")
     query.add_argument("data_dir", help="dataset folder")
@@ -81,6 +90,7 @@ def _campaign(arguments: argparse.Namespace) -> None:
         treatment=arguments.treatment,
         forest=ForestSettings(trees=arguments.trees, max_depth=arguments.max_depth),
         seed=arguments.seed,
+        bucketed=arguments.bucketed,
     )
     for job, folder in run_campaign(_session(), campaign).folders.items():
         print(f"{job}: {folder}")
@@ -96,6 +106,11 @@ def _intervals(arguments: argparse.Namespace) -> None:
     _deliver(run_lift_summary(_session(), arguments.runs, arguments.pattern, arguments.strict).rows, arguments.output)
 
 
+def _archive(arguments: argparse.Namespace) -> None:
+    """Store delivered text files as a line table of a dataset folder."""
+    Dataset(_session(), arguments.data_dir).archive(arguments.table, arguments.files, arguments.pattern)
+
+
 def _query(arguments: argparse.Namespace) -> None:
     """Run one query over a dataset folder."""
     _deliver(catalog.all_queries()[arguments.name](_session(), arguments.data_dir), arguments.output)

@@ -1,5 +1,6 @@
 """General helpers for writing columns as Spark SQL text."""
 
+import re
 from collections.abc import Iterable, Mapping
 
 from pyspark.sql import Column
@@ -12,9 +13,8 @@ def named(**expressions: str) -> list[Column]:
 
 
 def text(value: str) -> str:
-    """A string literal."""
-    escaped = value.replace("\\", "\\\\").replace("'", "\\'")
-    return f"'{escaped}'"
+    """A string constant. Anything but plain words is given as bytes, in which SQL sees no escapes or variables."""
+    return f"'{value}'" if re.fullmatch(r"[\w ,.-]*", value, re.ASCII) else f"string(X'{value.encode().hex()}')"
 
 
 def texts(values: Iterable[str]) -> str:

@@ -8,11 +8,11 @@ from functools import cached_property
 import numpy as np
 import pandas as pd
 from pyspark import Broadcast
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hearthlift.functions.expressions import named, text, texts, total
-from hearthlift.models import tree_walk
+from hearthlift.models.tree_walk import flatten, predict_batches
 from hearthlift.operators.features import Vocabulary, index_column
 from hearthlift.sources import storage
 
@@ -54,12 +54,12 @@ class ForestInputs:
         indices = {name: f"least({index_column(name)}, {len(own)})" for name, own in self.categories.items()}
         return {name: f"double({indices.get(name, name)})" for name in self.names}
 
-    def categories_of(self, covariate: Column) -> Column:
-        """The categories of the input that a column names, or null if that input is numeric."""
-        found = F.lit(None).cast("array<string>")
+    def with_categories(self, nodes: DataFrame) -> DataFrame:
+        """Add the ``categories`` of each node's ``covariate``; null if that is numeric or the node is a leaf."""
+        found = "CAST(NULL AS array<string>)"
         for name, own in self.categories.items():
-            found = F.when(covariate == name, F.lit(list(own))).otherwise(found)
-        return found
+            found = f"IF(covariate = {text(name)}, array({texts(own)}), {found})"
+        return nodes.select("*", *named(categories=found))
 
 
 @dataclass(frozen=True)
@@ -83,6 +83,7 @@ class Forest:
         export that was cut short cannot be loaded.
         """
         spark = self.nodes.sparkSession
+        storage.check_replaceable(spark, path)
         self.nodes.write.parquet(path, mode="overwrite")
         note = {
             "numeric": self.inputs.numeric,
@@ -111,7 +112,6 @@ class Forest:
         def predict(batches: Iterator[pd.DataFrame]) -> Iterator[pd.Series]:
             return predict_batches(trees.value, juries, batches)
 
-        predict_batches = tree_walk.predict
         features = F.struct(*named(**self.inputs.values, _jury=f"double({jury})"))
         return self.inputs.vocabulary.with_indices(rows).select(*rows.columns, predict(features).alias(output))
 
@@ -157,12 +157,11 @@ class Forest:
     @cached_property
     def _broadcast(self) -> Broadcast:
         # The size follows from the number and depth of trees, which ForestSettings bounds, not from the data.
-        located = self.nodes.withColumn("categories", self.inputs.categories_of(F.col("covariate")))
-        numbered = located.select(
+        numbered = self.inputs.with_categories(self.nodes).select(
             *named(
                 feature=f"int(array_position(array({texts(self.inputs.names)}), covariate) - 1)",
                 left_levels="transform(left_values, value -> int(array_position(categories, value) - 1))",
             ),
             *("tree_no", "node_no", "depth", "threshold", "left_node", "right_node", "prediction"),
         )
-        return self.nodes.sparkSession.sparkContext.broadcast(tree_walk.flatten(numbered.toArrow(), self.inputs.widest))
+        return self.nodes.sparkSession.sparkContext.broadcast(flatten(numbered.toArrow(), self.inputs.widest))

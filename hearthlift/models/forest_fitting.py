@@ -156,7 +156,8 @@ def _fit(
             bootstrap=bags is None,
             seed=int(np.random.default_rng([abs(settings.seed), number]).integers(2**31)),
         )
-        grove = learner.fit(encoded.select("features", *named(label=label, weight=f"_rows_{bag}")))
+        # The model is only saved. ``fit`` would first wrap each tree for Python, which adds seconds.
+        grove = learner._fit_java(encoded.select("features", *named(label=label, weight=f"_rows_{bag}")))
         grove.write().save(f"{folder}/first_tree={trees.start}")
 
     run_together(spark, *(partial(grow, number, trees) for number, trees in enumerate(settings.grove_trees)))
@@ -185,11 +186,10 @@ def _node_table(saved: DataFrame, inputs: ForestInputs, max_depth: int, predicti
     children = "n -> IF(nodes[n].leftChild < 0, array(), array(nodes[n].leftChild, nodes[n].rightChild))"
     descend = f"(levels, step) -> concat(levels, array(flatten(transform(element_at(levels, -1), {children}))))"
     levels = f"aggregate(sequence(1, {max_depth}), CAST(array(array(0)) AS array<array<int>>), {descend})"
-    nodes = (
+    nodes = inputs.with_categories(
         trees.selectExpr("*", f"posexplode({levels}) AS (depth, level)")
         .selectExpr("tree_no", "depth", "explode(transform(level, n -> nodes[n])) AS node")
         .selectExpr("*", f"get(array({texts(inputs.names)}), node.split.featureIndex) AS covariate")
-        .withColumn("categories", inputs.categories_of(F.col("covariate")))
     )
     # Values that are not listed must go right. Where Spark ML sends the pooled rare ones left, sides are swapped.
     chosen = "node.split.leftCategoriesOrThreshold"

@@ -20,8 +20,11 @@ from hearthlift.sources import storage
 INTERCEPT = "intercept"
 MODEL_NOTE = "_model.json"
 
-MAX_ITERATIONS = 200
-TOLERANCE = 1e-8
+# The fit ends when the loss has settled both per row and in total. The total is what holds a rare value
+# to its optimum in a large table, where it hardly moves the mean.
+ROW_TOLERANCE = 1e-8
+TOTAL_TOLERANCE = 1e-3
+MAX_ITERATIONS = 300
 
 # A label that never varies has infinite log-odds. This stands in for them: a probability of about 1e-9.
 CERTAIN_LOG_ODDS = 21.0
@@ -81,6 +84,7 @@ class LogisticModel:
 
     def save(self, spark: SparkSession, path: str) -> None:
         """Replace the export at ``path``: a Parquet table of coefficients, and a note from which ``load`` reads."""
+        storage.check_replaceable(spark, path)
         self.coefficients(spark).coalesce(1).write.parquet(path, mode="overwrite")
         note = {"levels": self.vocabulary.levels, "intercept": self.intercept, "effects": self.effects}
         storage.write_note(spark, f"{path}/{MODEL_NOTE}", json.dumps(note))
@@ -123,16 +127,16 @@ def fit_to_cells(
 
     def fit(outcome: tuple[str, str], positives: int, negatives: int) -> LogisticModel:
         if positives and negatives:
-            return _fit(encoded, vocabulary, *outcome)
+            return _fit(encoded, vocabulary, *outcome, min(ROW_TOLERANCE, TOTAL_TOLERANCE / (positives + negatives)))
         intercept = math.copysign(CERTAIN_LOG_ODDS, positives - negatives) if positives or negatives else 0.0
         return _rebased(vocabulary, intercept, [0.0] * vocabulary.size)
 
     return run_together(spark, *(partial(fit, outcome, *sizes) for outcome, sizes in zip(outcomes, classes)))
 
 
-def _fit(encoded: DataFrame, vocabulary: Vocabulary, positives: str, negatives: str) -> LogisticModel:
+def _fit(encoded: DataFrame, vocabulary: Vocabulary, positives: str, negatives: str, tolerance: float) -> LogisticModel:
     classes = as_rows([{"label": "1D", "weight": positives}, {"label": "0D", "weight": negatives}])
-    learner = LogisticRegression(family="binomial", weightCol="weight", maxIter=MAX_ITERATIONS, tol=TOLERANCE)
+    learner = LogisticRegression(family="binomial", weightCol="weight", maxIter=MAX_ITERATIONS, tol=tolerance)
     fitted = learner.fit(encoded.select("features", classes).where("weight > 0"))
     return _rebased(vocabulary, fitted.intercept, fitted.coefficients.toArray().tolist())
 

@@ -56,7 +56,7 @@ def leaf_values(trees: Trees, features: np.ndarray) -> np.ndarray:
     return trees["prediction"].take(node)
 
 
-def predict(trees: Trees, juries: np.ndarray, batches: Iterator[pd.DataFrame]) -> Iterator[pd.Series]:
+def predict_batches(trees: Trees, juries: np.ndarray, batches: Iterator[pd.DataFrame]) -> Iterator[pd.Series]:
     """Each row's mean prediction over one jury, a 0/1 row of ``juries`` that the batch's last column names.
 
     Covariates repeat heavily, so a task walks each distinct row once and remembers the answer.

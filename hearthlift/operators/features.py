@@ -139,14 +139,15 @@ class Vocabulary:
         """Add an index column per covariate. The rows may be a stream."""
         indices = {}
         for name, levels in self.levels.items():
-            column, value = index_column(name), F.expr(f"string({name})")
+            column = index_column(name)
             if len(levels) <= MAX_INLINE_LEVELS:
-                rows = rows.withColumn(column, F.array_position(F.lit(list(levels)).cast("array<string>"), value))
+                place = f"array_position(array({texts(levels)}), string({name}))"
             else:
-                lookup = pa.table({"_level": levels, column: range(1, len(levels) + 1)})
-                lookup = F.broadcast(rows.sparkSession.createDataFrame(lookup))
-                rows = rows.join(lookup, value == lookup["_level"], "left").drop("_level")
-            indices[column] = F.expr(f"int(IF({column} > 0, {column} - 1, {len(levels)}))")
+                lookup = rows.sparkSession.createDataFrame(pa.table({"_level": levels, column: range(len(levels))}))
+                rows = rows.join(F.broadcast(lookup), F.expr(f"string({name}) = _level"), "left").drop("_level")
+                place = f"{column} + 1"
+            # Places count from 1 and are 0 for an unknown value, which wraps to the index after the last.
+            indices[column] = F.expr(f"int(pmod(coalesce({place}, 0) - 1, {len(levels) + 1}))")
         return rows.withColumns(indices)
 
     def with_positions(self, rows: DataFrame) -> DataFrame:

@@ -42,7 +42,8 @@ class Campaign:
     """Where a campaign's inputs are, where its outputs go, and how its models are fitted.
 
     ``sources`` and ``visits`` are table names or Parquet paths, and ``feeds`` holds one folder per channel.
-    ``seed`` governs every random choice, the forest's included.
+    ``seed`` governs every random choice, the forest's included. If ``bucketed``, the universe and exposure
+    tables are stored by id, so that the household rows are not shuffled again by the jobs that read them.
     """
 
     sources: Sequence[str]
@@ -53,6 +54,7 @@ class Campaign:
     treatment: str = TREATMENT
     forest: ForestSettings = ForestSettings()
     seed: int = DEFAULT_SEED
+    bucketed: bool = False
 
 
 @dataclass(frozen=True)
@@ -74,7 +76,8 @@ def run_campaign(spark: SparkSession, campaign: Campaign) -> CampaignResult:
     names, seed = campaign.tables, campaign.seed
 
     def table(job: str, folder: str) -> ExternalTable:
-        return ExternalTable(getattr(names, job), f"{folder}/table")
+        bucketed = campaign.bucketed and job in ("universe", "exposure")
+        return ExternalTable(getattr(names, job), f"{folder}/table", bucketed)
 
     def universe(folder: str) -> JobResult:
         return households.run_universe(spark, campaign.sources, table("universe", folder))

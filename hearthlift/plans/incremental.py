@@ -1,8 +1,8 @@
 """Household tables that are kept current by merging each delivery, instead of being rebuilt."""
 
 from collections.abc import Mapping, Sequence
-from datetime import timedelta
 from functools import partial
+from itertools import pairwise
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -72,10 +72,10 @@ def by_delivery_time(lines: DataFrame, batches: int = 3) -> dict[str, DataFrame]
     first, last = lines.selectExpr("min(delivered_ts)", "max(delivered_ts)").first()
     if first is None:
         return {}
-    step = (last - first) // batches + timedelta(seconds=1)
+    bounds = [first + (last - first) // batches * batch for batch in range(batches)] + [last]
     deliveries = {}
-    for start in (first + step * batch for batch in range(batches)):
-        end = start + step
-        period = f"delivered_ts >= TIMESTAMP_NTZ '{start}' AND delivered_ts < TIMESTAMP_NTZ '{end}'"
-        deliveries[f"{start:%Y%m%dT%H%M%S.%f}-{end:%Y%m%dT%H%M%S.%f}"] = lines.where(period)
+    for number, (start, end) in enumerate(pairwise(bounds), 1):
+        before = "<=" if number == batches else "<"
+        period = f"delivered_ts >= TIMESTAMP_NTZ '{start}' AND delivered_ts {before} TIMESTAMP_NTZ '{end}'"
+        deliveries[f"{number}-{start:%Y%m%dT%H%M%S.%f}-{end:%Y%m%dT%H%M%S.%f}"] = lines.where(period)
     return deliveries

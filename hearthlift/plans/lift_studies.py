@@ -52,7 +52,7 @@ def run_bootstrap(
     return JobResult(rows)
 
 
-def scored_households(universe: DataFrame, feeds: DataFrame, visits: DataFrame) -> DataFrame:
+def study_households(universe: DataFrame, feeds: DataFrame, visits: DataFrame) -> DataFrame:
     """One row per modelable household, with its outcomes and its fitted propensity ``ps`` for any exposure.
 
     A household with several descriptions is given the smallest, which does not depend on exposure or response.
@@ -65,7 +65,7 @@ def scored_households(universe: DataFrame, feeds: DataFrame, visits: DataFrame)
 def matched_study(
     households: DataFrame, caliper: float = CALIPER, count: int = bootstrap.REPLICATES, seed: int = DEFAULT_SEED
 ) -> DataFrame:
-    """Per audience, the lift among one-to-one matches of ``scored_households``, with bootstrap intervals.
+    """Per audience, the lift among one-to-one matches of ``study_households``, with bootstrap intervals.
 
     ``raw_lift`` is the plain comparison with all unexposed households; its gap to ``lift`` is what targeting
     contributed. The intervals come from resampling the pairs, and take the fitted scores as given.

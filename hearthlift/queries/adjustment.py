@@ -73,5 +73,5 @@ def raking_weights(spark: SparkSession, data_dir: str) -> DataFrame:
 def campaign_lift_study(spark: SparkSession, data_dir: str) -> DataFrame:
     """From the raw inputs: score, match one to one, resample the pairs, and give lift with 90% and 95% intervals."""
     inputs = Inputs(spark, data_dir)
-    households = lift_studies.scored_households(inputs.described(), inputs.feeds(), inputs.table("visits"))
+    households = lift_studies.study_households(inputs.described(), inputs.feeds(), inputs.table("visits"))
     return lift_studies.matched_study(households)

@@ -3,14 +3,15 @@
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
-from hearthlift.columns import CATEGORICAL, CODED, COVARIATES, ID
+from hearthlift.columns import CODED, COVARIATES, ID
 from hearthlift.sources import storage
 from hearthlift.sources.layouts import EXPOSURE_FEED, LIFT_REPLICATES, PRESCORED_FILE
-from hearthlift.sources.text_files import write_lines
+from hearthlift.sources.text_files import PART_FILES, read_lines, write_lines
 
 STORED_HOUSEHOLD = ", ".join(f"{name} string" for name in (ID, *COVARIATES))
-TYPED_HOUSEHOLD = ", ".join(f"{name} {'int' if name in CODED else 'string'}" for name in (ID, *CODED, *CATEGORICAL))
+TYPED_HOUSEHOLD = ", ".join(f"{name} {'int' if name in CODED else 'string'}" for name in (ID, *COVARIATES))
 SOURCE_SCHEMA = f"{STORED_HOUSEHOLD}, dma string, refreshed_ts timestamp_ntz"
 VISIT_SCHEMA = (
     f"visit_id bigint, {ID} string, visit_duration_minutes int, visit_ts timestamp_ntz, received_ts timestamp_ntz"
@@ -64,6 +65,16 @@ class Dataset:
         """The well-formed lines of a line table as typed rows."""
         return LINE_TABLES[name].accepted(self.table(name))
 
+    def archive(self, name: str, root: str, pattern: str = PART_FILES) -> None:
+        """Create a line table from the text files under ``root``, keeping every line, well-formed or not.
+
+        A file's modification time becomes its ``delivered_ts``. Run folders must be named by their number.
+        """
+        origin = {"line_id": "monotonically_increasing_id()", "delivered_ts": "_metadata.file_modification_time"}
+        lines = read_lines(self.spark.read, root, LINE_TABLES[name], pattern, **origin)
+        columns = (lines[field.name].cast(field.dataType) for field in StructType.fromDDL(SCHEMAS[name]))
+        lines.select(*columns).write.parquet(self.path(name))
+
     def unpack(self, name: str) -> str:
         """Restore a line table, line for line, to folders of text files as delivered; return their root."""
         root = storage.scratch_folder(self.spark, name)

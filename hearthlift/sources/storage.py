@@ -69,6 +69,13 @@ def list_folder(spark: SparkSession, path: str) -> list[str]:
     return sorted(child.rpartition("/")[2] for child in joined.splitlines())
 
 
+def check_replaceable(spark: SparkSession, path: str) -> None:
+    """Refuse to overwrite a folder that holds more than an earlier output, as a mistyped path would."""
+    foreign = [name for name in list_folder(spark, path) if not name.startswith(("part-", "_", "."))]
+    if foreign:
+        raise FileExistsError(f"Refusing to overwrite {path}, which holds {foreign[0]}")
+
+
 def write_note(spark: SparkSession, path: str, content: str) -> None:
     """Create a small text file, which appears whole or not at all."""
     file_system, location = _resolve(spark, path)

@@ -5,6 +5,9 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
+from hearthlift.columns import ID
+from hearthlift.sources.storage import check_replaceable
+
 
 def read_table(spark: SparkSession, source: str, columns: Sequence[str] | None = None) -> DataFrame:
     """Read a catalog table or view by name, or Parquet data by a path (anything with a slash)."""
@@ -20,15 +23,25 @@ def read_table(spark: SparkSession, source: str, columns: Sequence[str] | None =
 
 @dataclass(frozen=True)
 class ExternalTable:
-    """A Parquet table with a name in the catalog and its files at a path of the owner's choice."""
+    """A Parquet table with a name in the catalog and its files at a path of the owner's choice.
+
+    A ``bucketed`` table is stored by household id, so that joins on the id don't shuffle it. It gets one bucket
+    per shuffle partition, because Spark ignores buckets that are fewer than the other side's partitions.
+    """
 
     name: str
     path: str
+    bucketed: bool = False
 
     def overwrite(self, rows: DataFrame) -> DataFrame:
         """Replace the table's content and return it as stored."""
-        rows.write.saveAsTable(self.name, format="parquet", mode="overwrite", path=self.path)
-        return rows.sparkSession.table(self.name)
+        spark, writer = rows.sparkSession, rows.write
+        check_replaceable(spark, self.path)
+        if self.bucketed:
+            buckets = int(spark.conf.get("spark.sql.shuffle.partitions"))
+            writer = rows.repartition(buckets, ID).write.bucketBy(buckets, ID)
+        writer.saveAsTable(self.name, format="parquet", mode="overwrite", path=self.path)
+        return spark.table(self.name)
 
     def register(self, spark: SparkSession) -> None:
         """Make files that an earlier session wrote known to a catalog that lacks the name."""

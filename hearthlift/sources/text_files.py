@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, DataFrameReader
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 
+from hearthlift.functions.expressions import named
 from hearthlift.sources.layouts import LINE, Layout
 
 PART_FILES = "part*"
@@ -11,18 +12,19 @@ PART_FILES = "part*"
 Reader = DataFrameReader | DataStreamReader
 
 
-def read_lines(reader: Reader, root: str, layout: Layout, pattern: str = PART_FILES) -> DataFrame:
+def read_lines(reader: Reader, root: str, layout: Layout, pattern: str = PART_FILES, **also: str) -> DataFrame:
     """Read the files under ``root`` whose names match the pattern, as a batch or a stream of ``raw_line``.
 
     If the layout has a folder column, it gets the name of the folder that holds the file. Both
-    ``tvonly`` and the partitioned spelling ``channel=tvonly`` give ``tvonly``.
+    ``tvonly`` and the partitioned spelling ``channel=tvonly`` give ``tvonly``. Further columns in ``also``
+    may use Spark's file ``_metadata``.
     """
     files = reader.text(root, recursiveFileLookup=True, pathGlobFilter=pattern)
-    columns = [f"value AS {LINE}"]
+    columns = {}
     if layout.folder_column:
         folder = "substring_index(substring_index(_metadata.file_path, '/', -2), '/', 1)"
-        columns.insert(0, f"substring_index({folder}, '{layout.folder_column}=', -1) AS {layout.folder_column}")
-    return files.selectExpr(*columns)
+        columns[layout.folder_column] = f"substring_index({folder}, '{layout.folder_column}=', -1)"
+    return files.select(*named(**columns, **{LINE: "value"}, **also))
 
 
 def read_records(

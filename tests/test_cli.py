@@ -25,6 +25,14 @@ def test_a_query_is_saved(spark, awkward, tmp_path):
     assert_same_rows(tuples(spark.read.parquet(str(tmp_path / "out"))), sql_rows(awkward, lift_sql.CHANNEL_LIFT))
 
 
+def test_archived_files_can_be_queried(spark, tmp_path, capsys):
+    (tmp_path / "feeds" / "tvonly").mkdir(parents=True)
+    (tmp_path / "feeds" / "tvonly" / "part-0").write_text("A|1|t|u\nB|1\n")
+    main(["archive", "exposure_lines", str(tmp_path / "feeds"), str(tmp_path / "dataset")])
+    main(["query", "audience_overlap", str(tmp_path / "dataset")])
+    assert "|1|0|0|1|1.0|1|" in capsys.readouterr().out.replace(" ", "")
+
+
 def test_intervals_are_shown(spark, tmp_path, capsys):
     (tmp_path / "spring").mkdir()
     (tmp_path / "spring" / "part-0").write_text("1|0.5|0.25|0.25\n2|1|0.25|0.75\n")

@@ -32,6 +32,7 @@ def campaign(inputs, tmp_path):
         output=str(tmp_path / "campaign"),
         tables=TableNames.with_prefix(storage.unique_name("test")),
         forest=ForestSettings(trees=4, max_depth=3, groves=2),
+        bucketed=True,
     )
 
 

@@ -81,7 +81,7 @@ def test_the_study_recovers_a_known_effect_that_targeting_hides(spark):
         "pmod(xxhash64(id, 2), 100) < 10 + 50 * rich + 10 * int(saw) AS came",
     )
     constants = ("household_size", "number_adults", "number_children", "owner_renter", "home_property_type")
-    households = lift_studies.scored_households(
+    households = lift_studies.study_households(
         world.selectExpr("household_id", "string(rich) AS estimated_hh_income", *(f"'1' AS {c}" for c in constants)),
         world.where("saw").selectExpr("household_id", "'tvonly' AS channel"),
         world.where("came").selectExpr("household_id", "60 AS visit_duration_minutes"),

@@ -86,6 +86,15 @@ def test_deliveries_resume_without_rereading_merged_ones(spark, awkward, tmp_pat
     assert_same_rows(tuples(resumed.read()), sql_rows(awkward, audiences_sql.MERGE_EXPOSURE_DELIVERIES))
 
 
-def test_lines_delivered_all_at_once_fall_in_one_period(spark):
-    lines = frame(spark, [(datetime(2024, 3, 10, 2, 30, 0, 5),)] * 2, "delivered_ts timestamp_ntz")
-    assert [batch.count() for batch in by_delivery_time(lines).values()] == [2, 0, 0]
+@pytest.mark.parametrize(
+    ("times", "sizes"),
+    [
+        ([datetime(2024, 3, 10, 2, 30, 0, 5)] * 2, [0, 0, 2]),
+        ([datetime(2024, 3, day) for day in (1, 2, 3, 4)], [1, 1, 2]),
+        ([datetime(2024, 3, 1), datetime.max], [1, 0, 1]),
+    ],
+    ids=["all at once", "on the bounds", "at the end of time"],
+)
+def test_each_line_falls_in_one_period(spark, times, sizes):
+    lines = frame(spark, zip(times), "delivered_ts timestamp_ntz")
+    assert [batch.count() for batch in by_delivery_time(lines).values()] == sizes

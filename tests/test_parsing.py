@@ -45,8 +45,8 @@ def test_readers_accept_exactly_their_syntax(spark, setting, ansi, reader, accep
 
 
 def test_literals_survive_sql(spark):
-    row = spark.range(1).selectExpr(text("it's a \\n"), double(0.1 + 0.2), double(-1e-300)).first()
-    assert tuple(row) == ("it's a \\n", 0.1 + 0.2, -1e-300)
+    words, numbers = ["", "plain", "it's a \\n", "${env:HOME}", "é\0"], [0.1 + 0.2, -1e-300]
+    assert list(spark.range(1).selectExpr(*map(text, words), *map(double, numbers)).first()) == words + numbers
 
 
 def test_any_flag(spark):

@@ -9,7 +9,7 @@ from hearthlift.sources import csv_exports, storage
 from hearthlift.sources.dataset import LINE_TABLES, Dataset
 from hearthlift.sources.layouts import EXPOSURE_FEED, LIFT_REPLICATES, PRESCORED_FILE
 from hearthlift.sources.tables import ExternalTable, read_table
-from hearthlift.sources.text_files import read_lines, read_records, write_delimited
+from hearthlift.sources.text_files import read_records, write_delimited
 from tests.support import assert_same_rows, frame, tuples
 
 HARD_TEXTS = [None, "", " a ", "a\nb", "a\r\nb", "\r", '"', '""', "\\", '\\"', "a,b", "#x", "\\N", "null", "é" * 30_000]
@@ -52,10 +52,11 @@ def test_a_single_file_can_be_read(spark, tmp_path):
 
 
 @pytest.mark.parametrize("table", LINE_TABLES)
-def test_unpacking_restores_every_line(spark, awkward, table):
-    dataset = Dataset(spark, awkward)
-    lines = read_lines(spark.read, dataset.unpack(table), LINE_TABLES[table])
-    assert_same_rows(tuples(lines.select("raw_line")), tuples(dataset.table(table).select("raw_line")))
+def test_unpacking_and_archiving_keep_every_line(spark, awkward, tmp_path, table):
+    dataset, copy = Dataset(spark, awkward), Dataset(spark, str(tmp_path))
+    copy.archive(table, dataset.unpack(table))
+    assert_same_rows(*(tuples(each.table(table).select("raw_line")) for each in (copy, dataset)))
+    assert_same_rows(*(tuples(each.records(table).drop("line_id", "delivered_ts")) for each in (copy, dataset)))
 
 
 def test_delimited_rows_keep_every_digit(spark, tmp_path):
@@ -102,6 +103,13 @@ def test_an_external_table_is_overwritten_and_outlives_its_name(spark, tmp_path)
     assert read_table(spark, table.name).count() == read_table(spark, table.path).count() == 2
 
 
+def test_a_folder_with_other_content_is_not_overwritten(spark, tmp_path):
+    (tmp_path / "notes.txt").write_text("keep")
+    with pytest.raises(FileExistsError, match="notes.txt"):
+        ExternalTable("misplaced", str(tmp_path)).overwrite(spark.range(1))
+    assert (tmp_path / "notes.txt").exists()
+
+
 def test_missing_columns_are_named(spark):
     spark.range(1).toDF("tvOnly").createOrReplaceTempView("one_flag")
     assert read_table(spark, "one_flag", ["tvonly"]).columns == ["tvonly"]
