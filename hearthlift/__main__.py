@@ -1,4 +1,4 @@
-from hearthlift.cli import main
+from hearthlift.cli import run_process
 
 if __name__ == "__main__":
-    main()
+    run_process()

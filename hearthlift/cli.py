@@ -16,6 +16,7 @@ from hearthlift.plans.reporting import log
 from hearthlift.plans.scoring import run_forest_scoring
 from hearthlift.queries import catalog
 from hearthlift.sources.dataset import LINE_TABLES, Dataset
+from hearthlift.sources.storage import remove_intermediates
 from hearthlift.sources.tables import ExternalTable
 from hearthlift.sources.text_files import PART_FILES
 
@@ -27,6 +28,13 @@ def main(argv: Sequence[str] | None = None) -> None:
     arguments.command(arguments)
 
 
+def run_process() -> None:
+    """Run a command as a process of its own, which has no further use for its intermediate results."""
+    main()
+    if spark := SparkSession.getActiveSession():
+        remove_intermediates(spark)
+
+
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="hearthlift", description="Household-level advertising measurement.")
     commands = parser.add_subparsers(required=True)

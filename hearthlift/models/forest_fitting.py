@@ -142,7 +142,7 @@ def _fit(
 
     # Trees learn deviations from the mean, so one whose sample is empty predicts the mean and not zero.
     centre = min(max(mean, low), high)
-    folder = storage.scratch_folder(spark, "groves")
+    folder = storage.intermediate_folder(spark, "groves")
 
     def grow(number: int, trees: range) -> None:
         bag = number if bags else 0

@@ -30,7 +30,7 @@ def running_totals(rows: DataFrame, group: Sequence[str], order: Sequence[str],
         within[f"{name}_total"] = f"{name}_total"
     sums = named(**{name: f"sum({amount})" for name, amount in amounts.items()})
     offsets = sliced.groupBy(*keys).agg(*sums).select(*keys, *named(**across))
-    return sliced.join(offsets, keys).select(*rows.columns, *named(**within))
+    return _join_by_slice(sliced, offsets, keys).select(*rows.columns, *named(**within))
 
 
 def with_position(rows: DataFrame, group: Sequence[str], order: Sequence[str]) -> DataFrame:
@@ -55,7 +55,7 @@ def with_neighbours(rows: DataFrame, order: str, **marks: str) -> DataFrame:
             inside = f"last({mark}) IGNORE NULLS {_earlier(keys, [f'{order} {direction}'])}"
             within[f"{name}_{side}"] = f"coalesce({inside}, {outside})"
     borders = sliced.groupBy(*keys).agg(*named(**extremes)).select(*keys, *named(**across))
-    return sliced.join(borders, keys).select(*rows.columns, *named(**within))
+    return _join_by_slice(sliced, borders, keys).select(*rows.columns, *named(**within))
 
 
 def _slice(rows: DataFrame, group: Sequence[str], order: Sequence[str]) -> tuple[DataFrame, list[str]]:
@@ -65,6 +65,14 @@ def _slice(rows: DataFrame, group: Sequence[str], order: Sequence[str]) -> tuple
     return materialize(sliced), list(group) or [WHOLE]
 
 
+def _join_by_slice(sliced: DataFrame, summaries: DataFrame, keys: list[str]) -> DataFrame:
+    # Each slice is a file. Placing them by number gives each its own task, where hashing would pile some up.
+    slices = len(sliced.inputFiles())
+    if slices > 1:
+        sliced, summaries = (rows.repartitionById(slices, SLICE) for rows in (sliced, summaries))
+    return sliced.join(summaries, keys)
+
+
 def _earlier(partition: Sequence[str], order: Sequence[str]) -> str:
     return (
         f"OVER (PARTITION BY {', '.join(partition)} ORDER BY {', '.join(order)} "

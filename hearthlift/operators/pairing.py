@@ -95,7 +95,7 @@ def _flows(households: DataFrame, caliper: float, levels_per_task: int) -> DataF
             levels_per_task, idle = 2 * levels_per_task, 0
 
     last_block = levels.select("*", *named(block="0", **dict.fromkeys(NEIGHBOURS, "double(NULL)")))
-    return reduce(DataFrame.unionByName, flows, _match_blocks(last_block, caliper))
+    return reduce(DataFrame.unionByName, flows, materialize(_match_blocks(last_block, caliper)))
 
 
 def _in_blocks(levels: DataFrame, caliper: float, size: int, shifted: bool) -> DataFrame:

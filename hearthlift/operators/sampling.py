@@ -11,6 +11,7 @@ from hearthlift.functions.expressions import double, flag, named, text
 from hearthlift.functions.randomness import uniform
 from hearthlift.operators.ordering import with_position
 from hearthlift.operators.skew import repeat_rows
+from hearthlift.sources.storage import materialize
 
 
 def with_split(
@@ -39,7 +40,7 @@ def with_split(
 
 def number_copies(rows: DataFrame) -> DataFrame:
     """Tell equal rows apart by a ``copy_no``, so that each can get a random draw of its own."""
-    counted = rows.groupBy(*rows.columns).agg(*named(_copies="count(*)"))
+    counted = materialize(rows.groupBy(*rows.columns).agg(*named(_copies="count(*)")))
     return repeat_rows(counted, "_copies").drop("_copies")
 
 

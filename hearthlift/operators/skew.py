@@ -1,5 +1,7 @@
 """Joins and expansions that stay parallel when one key holds a large share of the rows."""
 
+import math
+
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -8,7 +10,11 @@ from pyspark.sql import functions as F
 MAX_BUSY_KEYS = 1_000
 PROBE_FRACTION = 0.01
 BUSY_ROWS = 20_000
-COPIES_PER_CHUNK = 10_000
+SALTS_PER_PARTITION = 4
+
+FEW_COPIES = 16
+COPIES_PER_TASK = 250_000
+CHUNKS_PER_TASK = 16
 
 
 def spread_join(
@@ -40,15 +46,22 @@ def spread_join(
     return dealt.join(copied, [key, "_salt"], how).drop("_salt")
 
 
-def repeat_rows(rows: DataFrame, times: str, chunk: int = COPIES_PER_CHUNK) -> DataFrame:
+def repeat_rows(rows: DataFrame, times: str, copies_per_task: int = COPIES_PER_TASK) -> DataFrame:
     """Repeat each row as often as its column ``times`` says, numbering the copies from 0 in ``copy_no``.
 
-    The copies are first planned in chunks, which are shuffled, so no task has to make all of one row's.
+    Unless every row has only a few, the copies are planned in chunks, which are dealt out to as many tasks as
+    the output needs. Left to itself, Spark would size the tasks by the input. The rows are read twice.
     """
-    starts = f"explode(sequence(0L, {times} - 1, {chunk}L)) AS _start"
+    rows = rows.where(f"{times} > 0")
+    most, overall = rows.selectExpr(f"max({times})", f"sum({times})").first()
+    if (most or 0) <= FEW_COPIES:
+        return rows.selectExpr("*", f"explode(sequence(0L, {times} - 1)) AS copy_no")
+
+    chunk = math.ceil(copies_per_task / CHUNKS_PER_TASK)
+    chunks = rows.selectExpr("*", f"explode(sequence(0L, {times} - 1, {chunk}L)) AS _start")
     copies = f"explode(sequence(_start, least(_start + {chunk}, {times}) - 1)) AS copy_no"
-    chunks = rows.where(f"{times} > 0").selectExpr("*", starts)
-    return chunks.repartition(*chunks.columns).selectExpr("* EXCEPT (_start)", copies)
+    dealt = chunks.repartition(math.ceil(overall / copies_per_task), *chunks.columns)
+    return dealt.selectExpr("* EXCEPT (_start)", copies)
 
 
 def _busy_keys(rows: DataFrame, key: str, busy_rows: int) -> pa.Table:
@@ -61,6 +74,6 @@ def _busy_keys(rows: DataFrame, key: str, busy_rows: int) -> pa.Table:
         .where(F.col("count") >= busy_rows * PROBE_FRACTION)
         .orderBy(F.desc("count"))
         .limit(MAX_BUSY_KEYS)
-        .selectExpr(f"{key} AS _busy_key", f"least(count, {partitions}) AS _salts")
+        .selectExpr(f"{key} AS _busy_key", f"least(count, {SALTS_PER_PARTITION * partitions}) AS _salts")
         .toArrow()
     )

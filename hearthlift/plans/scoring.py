@@ -85,7 +85,7 @@ def run_prescored_surrogate(
     lines = read_lines(spark.read, path, PRESCORED_FILE, pattern="*")
     records, rejected, counts, missing = run_together(
         spark,
-        lambda: materialize(number_copies(PRESCORED_FILE.accepted(lines).select(*CODED, "p1"))),
+        lambda: number_copies(PRESCORED_FILE.accepted(lines).select(*CODED, "p1")),
         lambda: report_rejected(path, lines, PRESCORED_FILE),
         lambda: report("Field counts", audits.field_counts(lines, PRESCORED_FILE)),
         lambda: report("Missing fields", audits.missing_fields(lines, PRESCORED_FILE)),

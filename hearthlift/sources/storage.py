@@ -7,6 +7,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
+_intermediates: list[str] = []
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder that every executor can reach. Only a local session may leave it unset."""
@@ -31,13 +33,30 @@ def scratch_folder(spark: SparkSession, label: str) -> str:
     return f"{shared_folder(spark).rstrip('/')}/hearthlift/{unique_name(label)}"
 
 
+def intermediate_folder(spark: SparkSession, label: str) -> str:
+    """A scratch folder for the library's own use, which ``remove_intermediates`` may delete."""
+    folder = scratch_folder(spark, label)
+    _intermediates.append(folder)
+    return folder
+
+
+def remove_intermediates(spark: SparkSession) -> None:
+    """Delete the intermediate results that this process has stored, and nothing else.
+
+    DataFrames and running streams read from them, so call this only once all results are saved or collected.
+    """
+    while _intermediates:
+        file_system, location = _resolve(spark, _intermediates.pop())
+        file_system.delete(location, True)
+
+
 def materialize(rows: DataFrame, path: str | None = None) -> DataFrame:
     """Compute the rows once, store them as Parquet and read them back.
 
     This cuts the lineage and, unlike a cache, survives the loss of executors.
     """
     spark = rows.sparkSession
-    path = path or scratch_folder(spark, "rows")
+    path = path or intermediate_folder(spark, "rows")
     rows.write.parquet(path)
     return spark.read.schema(rows.schema).parquet(path)
 

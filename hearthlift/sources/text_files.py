@@ -37,11 +37,10 @@ def read_records(
 def write_lines(lines: DataFrame, root: str, layout: Layout) -> None:
     """Write ``raw_line`` unchanged to a new folder, with one subfolder per value of the folder column."""
     folders = [layout.folder_column] if layout.folder_column else []
-    lines = lines.select(*folders, LINE)
     if folders and not layout.known_folders:
-        # With many folders, each task would open a file in every one. Rebalancing still splits a large folder.
-        lines = lines.hint("rebalance", *folders)
-    lines.write.partitionBy(*folders).text(root)
+        # With many folders, each task would open a file in every one. Ranges still split a large folder.
+        lines = lines.repartitionByRange(*folders, F.xxhash64(*lines.columns))
+    lines.select(*folders, LINE).write.partitionBy(*folders).text(root)
 
 
 def write_delimited(rows: DataFrame, root: str, layout: Layout) -> None:

@@ -1,11 +1,12 @@
 """Ranks, running totals, neighbours and percentiles when a group is spread over many tasks."""
 
 import random
+from collections import Counter
 
 import numpy as np
 import pytest
 
-from hearthlift.operators.ordering import SLICE, running_totals, with_neighbours, with_position
+from hearthlift.operators.ordering import running_totals, with_neighbours, with_position
 from hearthlift.operators.quantiles import exact_percentiles, with_band
 from tests.support import assert_same_rows, frame, tuples
 
@@ -32,8 +33,8 @@ def test_running_totals(spark, records):
 
 def test_a_large_group_is_shared_between_tasks(spark, records):
     ranked = with_position(frame(spark, records, SCHEMA), ["team"], ["value"])
-    slices = spark.read.parquet(*ranked.inputFiles()).where("team = 'large'").groupBy(SLICE).count()
-    assert max(size for _, size in tuples(slices)) < 120
+    tasks = Counter(row[-1] for row in tuples(ranked.selectExpr("*", "spark_partition_id()")) if row[0] == "large")
+    assert max(tasks.values()) < 120
 
 
 def test_positions_without_a_group_have_no_gaps(spark, records):

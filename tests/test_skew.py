@@ -51,8 +51,15 @@ def test_outer_joins_cannot_be_spread(left, right):
         spread_join(left, right, "key", "full")
 
 
-def test_copies_are_numbered_and_made_by_many_tasks(spark):
+def test_copies_are_numbered_and_made_by_many_tasks(spark, setting):
+    setting("spark.sql.adaptive.coalescePartitions.enabled", "true")
     times = {"none": 0, "one": 1, "whole chunk": 10, "many": 2_005}
-    copies = repeat_rows(frame(spark, times.items(), "name string, times bigint"), "times", chunk=10)
+    copies = repeat_rows(frame(spark, times.items(), "name string, times bigint"), "times", copies_per_task=160)
     assert sorted(tuples(copies)) == sorted((name, n, copy) for name, n in times.items() for copy in range(n))
     assert largest_partition_share(copies) < 0.25
+
+
+def test_a_few_copies_are_made_in_place(spark):
+    copies = repeat_rows(spark.range(4), "id")
+    assert tuples(copies) == [(1, 0), (2, 0), (2, 1), (3, 0), (3, 1), (3, 2)]
+    assert "Exchange" not in plan_of(copies)

@@ -122,6 +122,14 @@ def test_intermediate_results_lie_in_the_shared_folder(spark):
     assert Path(file.removeprefix("file://")).is_relative_to(spark.conf.get(storage.CHECKPOINT_SETTING))
 
 
+def test_only_intermediate_results_are_removed(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(storage, "_intermediates", [])
+    paths = (None, str(tmp_path / "named"), storage.scratch_folder(spark, "output"))
+    files = [storage.materialize(spark.range(3), path).inputFiles()[0] for path in paths]
+    storage.remove_intermediates(spark)
+    assert [storage.exists(spark, file) for file in files] == [False, True, True]
+
+
 @pytest.mark.parametrize("master", ["yarn", "local-cluster[2,1,1024]"])
 def test_a_cluster_must_name_its_shared_folder(master):
     context = SimpleNamespace(master=master, getCheckpointDir=lambda: None)
