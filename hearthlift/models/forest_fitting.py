@@ -138,7 +138,7 @@ def _fit(
     if not cell_count:
         raise ValueError("A forest cannot be fitted without rows")
     inputs = ForestInputs(list(numeric), vocabulary)
-    encoded = laid_out_for_fitting(_with_features(cells, inputs), inputs.names, cell_count)
+    encoded = laid_out_for_fitting(_with_features(cells, inputs, cell_count), inputs.names, cell_count)
 
     # Trees learn deviations from the mean, so one whose sample is empty predicts the mean and not zero.
     centre = min(max(mean, low), high)
@@ -167,12 +167,13 @@ def _fit(
     return Forest(_node_table(saved, inputs, settings.max_depth, prediction), inputs, settings.trees, row_count)
 
 
-def _with_features(cells: DataFrame, inputs: ForestInputs) -> DataFrame:
+def _with_features(cells: DataFrame, inputs: ForestInputs, cell_count: int) -> DataFrame:
     columns = {}
     for name, value in inputs.values.items():
         column = f"_{name}_value"
         if name in inputs.categories:
-            columns[column] = as_category(F.expr(value), column, len(inputs.categories[name]) + 1)
+            # Spark ML allows no more categories than rows. If that bites, the one for other values is empty anyway.
+            columns[column] = as_category(F.expr(value), column, min(len(inputs.categories[name]) + 1, cell_count))
         else:
             columns[column] = F.expr(value).alias(column)
     valued = inputs.vocabulary.with_indices(cells).select(*cells.columns, *columns.values())

@@ -68,7 +68,8 @@ def matched_study(
     """Per audience, the lift among one-to-one matches of ``study_households``, with bootstrap intervals.
 
     ``raw_lift`` is the plain comparison with all unexposed households; its gap to ``lift`` is what targeting
-    contributed. The intervals come from resampling the pairs, and take the fitted scores as given.
+    contributed. All audiences share one matching, and ``lift`` speaks for the households that found a partner.
+    The intervals come from resampling the pairs, and take the fitted scores as given.
     """
     pairs = pair_households(households, caliper, carry=["response", *CHANNELS])
     pairs = pairs.withColumnsRenamed({f"exposed_{channel}": channel for channel in CHANNELS})

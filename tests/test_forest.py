@@ -84,6 +84,15 @@ def test_rare_categories_are_pooled_and_still_follow_the_exported_rule(spark):
     assert scored.loc[scored["unseen"] == 1, "kind"].tolist() == ["new"]
 
 
+@pytest.mark.parametrize("kinds", [1, 2, 5])
+def test_each_cell_may_be_a_category_of_its_own(spark, kinds):
+    rows = spark.range(40).selectExpr(f"string(id % {kinds}) AS kind", f"double(id % {kinds}) AS target")
+    forest = fit_forest(rows, "target", [], ["kind"], SMALL)
+    scored = pandas(forest.score(rows))
+    assert_follows_nodes(scored, pandas(forest.nodes))
+    assert ((scored["ps"] - scored["target"]) ** 2).mean() <= 0.9 * scored["target"].var()
+
+
 def test_importance_goes_to_the_input_that_matters(spark):
     rows = spark.range(400).selectExpr("int(id % 20) AS cause", "1 AS constant", "'x' AS also", "cause / 20 AS target")
     forest = fit_forest(rows, "target", ["constant", "cause"], ["also"], SMALL)
