@@ -3,7 +3,7 @@
 import re
 from collections.abc import Iterable, Mapping
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
@@ -49,5 +49,14 @@ def clamp(value: str, low: float, high: float) -> str:
 
 def as_rows(rows: Iterable[Mapping[str, str]]) -> Column:
     """A generator that turns each input row into several, each given as ``{column: expression}``."""
+    return F.expr(f"inline({_array_of_structs(rows)})")
+
+
+def aggregate_into(table: DataFrame, rows: Iterable[Mapping[str, str]]) -> DataFrame:
+    """Reduce a table, in one pass, to fixed rows given as ``{column: aggregate}``. An empty table gives them too."""
+    return table.agg(*named(rows=_array_of_structs(rows))).selectExpr("inline(rows)")
+
+
+def _array_of_structs(rows: Iterable[Mapping[str, str]]) -> str:
     structs = (", ".join(f"{value} AS `{name}`" for name, value in row.items()) for row in rows)
-    return F.expr("inline(array({}))".format(", ".join(f"struct({fields})" for fields in structs)))
+    return "array({})".format(", ".join(f"struct({fields})" for fields in structs))

@@ -1,4 +1,4 @@
-"""Fitting random forest regressions (Breiman, 2001) with Spark ML, and their out-of-bag error.
+"""Fitting random forest regressions (Breiman, 2001) with Spark ML.
 
 Trees are fitted to cells weighted by their rows. The variance inside a cell is the same on either side of
 any split, so splits are ranked exactly as on the rows. The trees are grown in *groves*, several Spark ML
@@ -18,11 +18,10 @@ from pyspark.sql import functions as F
 
 from hearthlift.columns import CATEGORICAL, CODED, DEFAULT_SEED
 from hearthlift.execution import run_together
-from hearthlift.functions.expressions import clamp, double, named, texts, total
-from hearthlift.functions.randomness import uniform_choice
+from hearthlift.functions.expressions import clamp, double, named
 from hearthlift.models.cells import laid_out_for_fitting
 from hearthlift.models.forest import Forest, ForestInputs
-from hearthlift.operators.evaluation import error_measures
+from hearthlift.models.node_table import grove_path, read_nodes
 from hearthlift.operators.features import Vocabulary, as_category
 from hearthlift.sources import storage
 
@@ -30,14 +29,6 @@ from hearthlift.sources import storage
 MAX_NODES = 10_000_000
 MIN_BINS = 32
 
-# The share of rows that a bootstrap sample misses.
-OUT_OF_BAG_SHARE = 1 / math.e
-
-# The part of Spark ML's saved tree ensembles that the node table is made from.
-SAVED_NODES = """first_tree int, treeID int, nodeData struct<
-    id: int, prediction: double, impurityStats: array<double>, gain: double, leftChild: int, rightChild: int,
-    split: struct<featureIndex: int, leftCategoriesOrThreshold: array<double>>>"""
-
 
 @dataclass(frozen=True)
 class ForestSettings:
@@ -62,109 +53,80 @@ class ForestSettings:
         return [range(self.trees * grove // groves, self.trees * (grove + 1) // groves) for grove in range(groves)]
 
 
-def fit_forest(
-    rows: DataFrame,
-    target: str,
-    numeric: Sequence[str] = CODED,
-    categorical: Sequence[str] = CATEGORICAL,
-    settings: ForestSettings = ForestSettings(),
-) -> Forest:
-    """Fit a forest in which each tree sees its own bootstrap sample of the cells. Nothing may be null."""
-    return _fit(rows, target, numeric, categorical, settings, bags=None)
+@dataclass(frozen=True)
+class _TrainingSet:
+    """The encoded cells, with ``_rows_<bag>`` and ``_mean_<bag>`` for each bag, and figures of the whole target."""
 
+    cells: DataFrame
+    inputs: ForestInputs
+    row_count: int
+    mean: float
+    lowest: float
+    highest: float
 
-def out_of_bag_errors(
+    def within_range(self, value: str) -> str:
+        return clamp(value, self.lowest, self.highest)
+
+
+def fit_forest(
     rows: DataFrame,
     target: str,
     numeric: Sequence[str] = CODED,
     categorical: Sequence[str] = CATEGORICAL,
     settings: ForestSettings = ForestSettings(),
-) -> DataFrame:
-    """One row with the errors of a forest in which each row is predicted only by trees that did not see it.
+    bags: Sequence[str] | None = None,
+) -> Forest:
+    """Fit a forest in which each tree sees its own bootstrap sample of the cells. Nothing may be null.
 
-    Spark ML does not reveal its bootstrap samples, so the bags are drawn here, one per grove. Rows are dealt
-    at random into as many folds as there are groves, and each grove leaves out a different 37% or so of the
-    folds. Thus every row is out of bag for about 37% of the trees. The rows are read twice.
+    To choose the samples yourself, give ``bags``: for each grove, the condition that its rows meet.
     """
-    groves = settings.grove_trees
-    folds = len(groves)
-    if folds < 2:
-        raise ValueError("Out-of-bag errors need at least two groves")
-    left_out = [
-        [(grove + step) % folds for step in range(math.floor(folds * OUT_OF_BAG_SHARE + 0.5))] for grove in range(folds)
-    ]
-    juries = np.zeros((folds, settings.trees))
-    for trees, out in zip(groves, left_out):
-        juries[np.ix_(out, trees)] = 1
-
-    dealt = rows.select("*", *named(_fold=uniform_choice(folds, rows.columns, settings.seed, "bag")))
-    bags = [f"_fold NOT IN ({', '.join(map(str, out))})" for out in left_out]
-    forest = _fit(dealt, target, numeric, categorical, settings, bags)
-
-    alike = dealt.groupBy(*numeric, *categorical, "_fold", target).agg(*named(_rows="count(*)"))
-    jury_size = f"array({', '.join(map(double, juries.sum(axis=1)))})[_fold]"
-    return forest.score_by_jury(alike, juries, "_fold", "_predicted").agg(
-        *named(
-            trees=str(settings.trees),
-            row_count="sum(_rows)",
-            scored_rows=total("_rows", "_predicted IS NOT NULL"),
-            mean_trees_per_row=f"sum(_rows * {jury_size}) / sum(_rows)",
-            **error_measures("_predicted", target, "_rows"),
+    spark, groves = rows.sparkSession, settings.grove_trees
+    training = _training_set(rows, target, numeric, categorical, bags or ["true"])
+    inputs, centre = training.inputs, double(training.mean)
+    folder = storage.intermediate_folder(spark, "groves")
+
+    def grow(number: int, trees: range) -> None:
+        learner = RandomForestRegressor(
+            weightCol="weight",
+            numTrees=len(trees),
+            maxDepth=settings.max_depth,
+            maxBins=max(MIN_BINS, inputs.widest),
+            featureSubsetStrategy=str(math.ceil(settings.feature_share * len(inputs.names))),
+            bootstrap=not bags,
+            seed=int(np.random.default_rng([abs(settings.seed), number]).integers(2**31)),
         )
-    )
+        # Trees learn deviations from the mean, so one whose sample is empty predicts the mean and not zero.
+        bag = number if bags else 0
+        deviation = f"{training.within_range(f'_mean_{bag}')} - {centre}"
+        examples = training.cells.select("features", *named(label=deviation, weight=f"_rows_{bag}"))
+        # The model is only saved. ``fit`` would first wrap each tree for Python, which adds seconds.
+        learner._fit_java(examples).write().save(grove_path(folder, trees))
 
+    run_together(spark, *(partial(grow, number, trees) for number, trees in enumerate(groves)))
+    prediction = f"IF(covariate IS NULL, {training.within_range(f'{centre} + prediction')}, NULL)"
+    nodes = read_nodes(spark, folder, groves, inputs, settings.max_depth).withColumn("prediction", F.expr(prediction))
+    return Forest(nodes, inputs, settings.trees, training.row_count)
 
-def _fit(
-    rows: DataFrame,
-    target: str,
-    numeric: Sequence[str],
-    categorical: Sequence[str],
-    settings: ForestSettings,
-    bags: Sequence[str] | None,
-) -> Forest:
-    """``bags`` gives each grove the condition that its rows meet; without it, Spark ML bootstraps per tree."""
-    spark = rows.sparkSession
+
+def _training_set(
+    rows: DataFrame, target: str, numeric: Sequence[str], categorical: Sequence[str], bags: Sequence[str]
+) -> _TrainingSet:
     totals = {"_rows": "count(*)", "_sum": f"sum({target})", "_low": f"min({target})", "_high": f"max({target})"}
     # Means are cut to single precision: their last bits depend on the order of summation and could tip a tied split.
-    for number, bag in enumerate(bags or ["true"]):
+    for number, bag in enumerate(bags):
         totals[f"_rows_{number}"] = f"count_if({bag})"
-        totals[f"_mean_{number}"] = f"double(float(avg(IF({bag}, {target}, NULL))))"
+        totals[f"_mean_{number}"] = f"coalesce(double(float(avg(IF({bag}, {target}, NULL)))), 0)"
     cells = storage.checkpoint(rows.groupBy(*numeric, *categorical).agg(*named(**totals)))
 
     overall = cells.selectExpr("count(*)", "sum(_rows)", "float(sum(_sum) / sum(_rows))", "min(_low)", "max(_high)")
-    vocabulary, (cell_count, row_count, mean, low, high) = run_together(
-        spark, lambda: Vocabulary.fit(cells, categorical, "_rows"), overall.first
+    vocabulary, (cell_count, row_count, mean, lowest, highest) = run_together(
+        rows.sparkSession, lambda: Vocabulary.fit(cells, categorical, "_rows"), overall.first
     )
     if not cell_count:
         raise ValueError("A forest cannot be fitted without rows")
     inputs = ForestInputs(list(numeric), vocabulary)
     encoded = laid_out_for_fitting(_with_features(cells, inputs, cell_count), inputs.names, cell_count)
-
-    # Trees learn deviations from the mean, so one whose sample is empty predicts the mean and not zero.
-    centre = min(max(mean, low), high)
-    folder = storage.intermediate_folder(spark, "groves")
-
-    def grow(number: int, trees: range) -> None:
-        bag = number if bags else 0
-        label = f"{clamp(f'coalesce(_mean_{bag}, {double(centre)})', low, high)} - {double(centre)}"
-        learner = RandomForestRegressor(
-            weightCol="weight",
-            numTrees=len(trees),
-            maxDepth=settings.max_depth,
-            maxBins=max(MIN_BINS, inputs.widest),
-            featureSubsetStrategy=str(math.ceil(settings.feature_share * len(inputs.names))),
-            bootstrap=bags is None,
-            seed=int(np.random.default_rng([abs(settings.seed), number]).integers(2**31)),
-        )
-        # The model is only saved. ``fit`` would first wrap each tree for Python, which adds seconds.
-        grove = learner._fit_java(encoded.select("features", *named(label=label, weight=f"_rows_{bag}")))
-        grove.write().save(f"{folder}/first_tree={trees.start}")
-
-    run_together(spark, *(partial(grow, number, trees) for number, trees in enumerate(settings.grove_trees)))
-    saved = spark.read.schema(SAVED_NODES).option("basePath", folder)
-    saved = saved.parquet(*(f"{folder}/first_tree={trees.start}/data" for trees in settings.grove_trees))
-    prediction = clamp(f"{double(centre)} + node.prediction", low, high)
-    return Forest(_node_table(saved, inputs, settings.max_depth, prediction), inputs, settings.trees, row_count)
+    return _TrainingSet(encoded, inputs, row_count, min(max(mean, lowest), highest), lowest, highest)
 
 
 def _with_features(cells: DataFrame, inputs: ForestInputs, cell_count: int) -> DataFrame:
@@ -178,34 +140,3 @@ def _with_features(cells: DataFrame, inputs: ForestInputs, cell_count: int) -> D
             columns[column] = F.expr(value).alias(column)
     valued = inputs.vocabulary.with_indices(cells).select(*cells.columns, *columns.values())
     return VectorAssembler(inputCols=list(columns), outputCol="features").transform(valued).drop(*columns)
-
-
-def _node_table(saved: DataFrame, inputs: ForestInputs, max_depth: int, prediction: str) -> DataFrame:
-    """Restate Spark ML's saved nodes with depths, and with names and text in place of indices."""
-    # A tree has at most 2^(max_depth + 1) nodes, numbered from 0, so it is gathered and walked level by level.
-    trees = saved.groupBy(*named(tree_no="first_tree + treeID")).agg(*named(nodes="sort_array(collect_list(nodeData))"))
-    children = "n -> IF(nodes[n].leftChild < 0, array(), array(nodes[n].leftChild, nodes[n].rightChild))"
-    descend = f"(levels, step) -> concat(levels, array(flatten(transform(element_at(levels, -1), {children}))))"
-    levels = f"aggregate(sequence(1, {max_depth}), CAST(array(array(0)) AS array<array<int>>), {descend})"
-    nodes = inputs.with_categories(
-        trees.selectExpr("*", f"posexplode({levels}) AS (depth, level)")
-        .selectExpr("tree_no", "depth", "explode(transform(level, n -> nodes[n])) AS node")
-        .selectExpr("*", f"get(array({texts(inputs.names)}), node.split.featureIndex) AS covariate")
-    )
-    # Values that are not listed must go right. Where Spark ML sends the pooled rare ones left, sides are swapped.
-    chosen = "node.split.leftCategoriesOrThreshold"
-    swapped = f"(categories IS NOT NULL AND array_contains({chosen}, double(size(categories))))"
-    return nodes.select(
-        "tree_no",
-        *named(node_no="bigint(node.id)"),
-        "depth",
-        "covariate",
-        *named(
-            threshold=f"IF(categories IS NULL, get({chosen}, 0), NULL)",
-            left_values=f"filter(categories, (value, index) -> array_contains({chosen}, double(index)) <> {swapped})",
-            left_node=f"nullif(bigint(IF({swapped}, node.rightChild, node.leftChild)), -1)",
-            right_node=f"nullif(bigint(IF({swapped}, node.leftChild, node.rightChild)), -1)",
-            prediction=f"IF(covariate IS NULL, {prediction}, NULL)",
-            error_reduction="IF(covariate IS NULL, NULL, greatest(node.gain * node.impurityStats[0], 0))",
-        ),
-    )

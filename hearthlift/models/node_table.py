@@ -1,0 +1,56 @@
+"""Turning the forests that Spark ML has saved into one table of nodes."""
+
+from collections.abc import Iterable
+
+from pyspark.sql import DataFrame, SparkSession
+
+from hearthlift.functions.expressions import named, texts
+from hearthlift.models.forest import ForestInputs
+
+# The part of Spark ML's Parquet format for tree ensembles that is needed here.
+SAVED_NODES = """first_tree int, treeID int, nodeData struct<
+    id: int, prediction: double, impurityStats: array<double>, gain: double, leftChild: int, rightChild: int,
+    split: struct<featureIndex: int, leftCategoriesOrThreshold: array<double>>>"""
+
+
+def grove_path(folder: str, trees: range) -> str:
+    """Where to save the Spark ML model that holds the trees with these numbers."""
+    return f"{folder}/first_tree={trees.start}"
+
+
+def read_nodes(
+    spark: SparkSession, folder: str, groves: Iterable[range], inputs: ForestInputs, max_depth: int
+) -> DataFrame:
+    """The nodes of all groves in the form of ``Forest.nodes``, with names and text in place of indices."""
+    reader = spark.read.schema(SAVED_NODES).option("basePath", folder)
+    saved = reader.parquet(*(f"{grove_path(folder, trees)}/data" for trees in groves))
+    covariate = named(covariate=f"get(array({texts(inputs.names)}), node.split.featureIndex)")
+    nodes = inputs.with_categories(_with_depth(saved, max_depth).select("*", *covariate))
+
+    # Values that are not listed must go right. Where Spark ML sends the pooled rare ones left, sides are swapped.
+    chosen = "node.split.leftCategoriesOrThreshold"
+    swapped = f"(categories IS NOT NULL AND array_contains({chosen}, double(size(categories))))"
+    return nodes.select(
+        "tree_no",
+        *named(node_no="bigint(node.id)"),
+        "depth",
+        "covariate",
+        *named(
+            threshold=f"IF(categories IS NULL, get({chosen}, 0), NULL)",
+            left_values=f"filter(categories, (value, index) -> array_contains({chosen}, double(index)) <> {swapped})",
+            left_node=f"nullif(bigint(IF({swapped}, node.rightChild, node.leftChild)), -1)",
+            right_node=f"nullif(bigint(IF({swapped}, node.leftChild, node.rightChild)), -1)",
+            prediction="IF(covariate IS NULL, node.prediction, NULL)",
+            error_reduction="IF(covariate IS NULL, NULL, greatest(node.gain * node.impurityStats[0], 0))",
+        ),
+    )
+
+
+def _with_depth(saved: DataFrame, max_depth: int) -> DataFrame:
+    # A tree has at most 2^(max_depth + 1) nodes, numbered from 0, so it is gathered and walked level by level.
+    trees = saved.groupBy(*named(tree_no="first_tree + treeID")).agg(*named(nodes="sort_array(collect_list(nodeData))"))
+    children = "n -> IF(nodes[n].leftChild < 0, array(), array(nodes[n].leftChild, nodes[n].rightChild))"
+    descend = f"(levels, step) -> concat(levels, array(flatten(transform(element_at(levels, -1), {children}))))"
+    levels = f"aggregate(sequence(1, {max_depth}), CAST(array(array(0)) AS array<array<int>>), {descend})"
+    by_depth = trees.selectExpr("*", f"posexplode({levels}) AS (depth, level)")
+    return by_depth.selectExpr("tree_no", "depth", "explode(transform(level, n -> nodes[n])) AS node")

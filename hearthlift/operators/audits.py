@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame
 
-from hearthlift.functions.expressions import named
+from hearthlift.functions.expressions import aggregate_into, named
 from hearthlift.sources.layouts import Layout, with_fields
 
 
@@ -24,9 +24,11 @@ def field_counts(lines: DataFrame, layout: Layout) -> DataFrame:
 def missing_fields(lines: DataFrame, layout: Layout) -> DataFrame:
     """Per ``field_no`` from 1, the lines in which it is absent or empty; number 0 stands for any field."""
     missing = [f"coalesce(get(fields, {index}), '') = ''" for index in range(len(layout.fields))]
-    counts = ", ".join(f"count_if({test})" for test in (" OR ".join(missing), *missing))
-    totals = with_fields(lines).agg(*named(counts=f"array({counts})", line_count="count(*)"))
-    return totals.selectExpr("posexplode(counts) AS (field_no, missing_lines)", "line_count")
+    fields = (
+        {"field_no": str(number), "missing_lines": f"count_if({test})", "line_count": "count(*)"}
+        for number, test in enumerate([" OR ".join(missing), *missing])
+    )
+    return aggregate_into(with_fields(lines), fields)
 
 
 def rejection_counts(lines: DataFrame, layout: Layout) -> DataFrame:

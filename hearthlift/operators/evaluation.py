@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 
 from hearthlift.columns import ID
-from hearthlift.functions.expressions import as_rows, double, flag, named, total
+from hearthlift.functions.expressions import aggregate_into, double, flag, named, total
 from hearthlift.operators.ordering import running_totals
 from hearthlift.operators.quantiles import with_band
 
@@ -52,19 +52,13 @@ def roc_curve(scored: DataFrame, score: str, label: str) -> DataFrame:
 def truth_table(scored: DataFrame, score: str, label: str, threshold: float = 0.5) -> DataFrame:
     """The four cells of the confusion matrix. A score above the threshold predicts 1."""
     verdict = flag(f"{score} > {double(threshold)}")
-    cells = [(actual, predicted) for actual in (0, 1) for predicted in (0, 1)]
-    counts = scored.agg(*named(**{f"n{a}{p}": f"count_if({label} = {a} AND {verdict} = {p})" for a, p in cells}))
-    return counts.select(
-        as_rows(
-            {
-                "actual": str(a),
-                "predicted": str(p),
-                "line_count": f"n{a}{p}",
-                "share_of_actual": f"try_divide(n{a}{p}, n{a}0 + n{a}1)",
-            }
-            for a, p in cells
-        )
-    )
+
+    def cell(actual: int, predicted: int) -> dict[str, str]:
+        count = f"count_if({label} = {actual} AND {verdict} = {predicted})"
+        share = f"try_divide({count}, count_if({label} = {actual}))"
+        return {"actual": str(actual), "predicted": str(predicted), "line_count": count, "share_of_actual": share}
+
+    return aggregate_into(scored, (cell(actual, predicted) for actual in (0, 1) for predicted in (0, 1)))
 
 
 def calibration(scored: DataFrame, score: str, label: str) -> DataFrame:

@@ -7,7 +7,7 @@ row per household before anything else, so a catch-all id shrinks on the map sid
 from pyspark.sql import DataFrame
 
 from hearthlift.columns import CHANNELS, ID
-from hearthlift.functions.expressions import any_flag, as_rows, flag, named, text, total
+from hearthlift.functions.expressions import aggregate_into, any_flag, as_rows, flag, named, text, total
 from hearthlift.functions.parsing import to_time
 
 # The audiences that reports list, each with its condition on the channel flags. They may overlap.
@@ -31,7 +31,10 @@ def channel_flags(feeds: DataFrame, **also: str) -> DataFrame:
 
 
 def with_exposure(households: DataFrame, feeds: DataFrame) -> DataFrame:
-    """Add a 0/1 flag per channel and ``exposurestatus``, keeping each row exactly once."""
+    """Add a 0/1 flag per channel and ``exposurestatus``, keeping each row exactly once.
+
+    Pass distinct rows. Then a busy id has at most one per combination of covariates, however large the table.
+    """
     flagged = households.join(channel_flags(feeds), ID, "left").fillna(0, list(CHANNELS))
     return flagged.select("*", *named(exposurestatus=any_flag(CHANNELS)))
 
@@ -53,14 +56,16 @@ def audience_sizes(feeds: DataFrame, universe: DataFrame) -> DataFrame:
     counted = channel_flags(feeds, **{lines[channel]: f"sum({LINE_FLAGS[channel]})" for channel in CHANNELS})
     lines["any"] = " + ".join(lines.values())
     known = universe.select(ID).distinct().selectExpr(ID, "true AS known")
-
-    measures = {}
-    for audience, member in AUDIENCES.items():
-        measures[audience] = (
-            f"struct({text(audience)} AS audience, {total(lines[audience])} AS line_count, "
-            f"count_if({member}) AS households, count_if({member} AND known) AS in_universe)"
-        )
-    sizes = counted.join(known, ID, "left").agg(*named(**measures)).selectExpr("inline(array(*))")
+    audiences = (
+        {
+            "audience": text(audience),
+            "line_count": total(lines[audience]),
+            "households": f"count_if({member})",
+            "in_universe": f"count_if({member} AND known)",
+        }
+        for audience, member in AUDIENCES.items()
+    )
+    sizes = aggregate_into(counted.join(known, ID, "left"), audiences)
     return sizes.select("*", *named(match_rate="try_divide(in_universe, households)"))
 
 

@@ -8,19 +8,24 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 
 from hearthlift.columns import COVARIATES, ID
-from hearthlift.functions.expressions import as_rows, named, text, total
+from hearthlift.functions.expressions import aggregate_into, named, text, total
 from hearthlift.operators.exposure import AUDIENCES
 from hearthlift.operators.features import level_rows
 from hearthlift.operators.quantiles import with_band
 from hearthlift.operators.response import Windows
 
-# Aggregates that reduce any group of households to four counts, and the rates that follow from those.
-COUNTS = {
-    "exposed_households": "count_if(exposed = 1)",
-    "exposed_responders": "count_if(exposed = 1 AND response = 1)",
-    "controls": "count_if(exposed = 0)",
-    "control_responders": "count_if(exposed = 0 AND response = 1)",
-}
+
+def count_outcomes(member: str = "exposed = 1", response: str = "response") -> dict[str, str]:
+    """Aggregates that reduce households to four counts. ``member`` may narrow the exposed down to an audience."""
+    return {
+        "exposed_households": f"count_if({member})",
+        "exposed_responders": f"count_if({member} AND {response} = 1)",
+        "controls": "count_if(exposed = 0)",
+        "control_responders": f"count_if(exposed = 0 AND {response} = 1)",
+    }
+
+
+COUNTS = count_outcomes()
 RATES = {
     "exposed_response_rate": "try_divide(exposed_responders, exposed_households)",
     "nonexposed_response_rate": "try_divide(control_responders, controls)",
@@ -52,18 +57,11 @@ def response_rates(households: DataFrame) -> DataFrame:
 
 def channel_lift(households: DataFrame) -> DataFrame:
     """Each audience against the households that saw nothing, with the standard error of the difference."""
-    counts = {"controls": COUNTS["controls"], "control_responders": COUNTS["control_responders"]}
-    for audience, member in AUDIENCES.items():
-        counts[f"{audience}_households"] = f"count_if({member})"
-        counts[f"{audience}_responders"] = f"count_if({member} AND response = 1)"
-    audiences = as_rows(
-        {"audience": text(name), "exposed_households": f"{name}_households", "exposed_responders": f"{name}_responders"}
-        for name in AUDIENCES
-    )
+    audiences = ({"audience": text(name), **count_outcomes(member)} for name, member in AUDIENCES.items())
     variance = " + ".join(
         f"try_divide({rate} * (1 - {rate}), {size})" for rate, size in zip(RATES, ("exposed_households", "controls"))
     )
-    return with_rates(households.agg(*named(**counts)).select(audiences, "controls", "control_responders")).select(
+    return with_rates(aggregate_into(households, audiences)).select(
         "audience",
         *named(households="exposed_households"),
         "controls",
@@ -94,20 +92,11 @@ def reach_and_lift(households: DataFrame, by: Sequence[str]) -> DataFrame:
 
 def window_lift(households: DataFrame, windows: Windows) -> DataFrame:
     """Lift under each definition of a qualifying visit; ``households`` has one response flag per window."""
-    counts = {"exposed_households": COUNTS["exposed_households"], "controls": COUNTS["controls"]}
-    for name in windows:
-        counts[f"{name}_exposed"] = f"count_if(exposed = 1 AND {name} = 1)"
-        counts[f"{name}_control"] = f"count_if(exposed = 0 AND {name} = 1)"
-    definitions = as_rows(
-        {
-            "min_minutes": str(shortest),
-            "max_minutes": str(longest),
-            "exposed_responders": f"{name}_exposed",
-            "control_responders": f"{name}_control",
-        }
+    definitions = (
+        {"min_minutes": str(shortest), "max_minutes": str(longest), **count_outcomes(response=name)}
         for name, (shortest, longest) in windows.items()
     )
-    return with_rates(households.agg(*named(**counts)).select(definitions, "exposed_households", "controls")).select(
+    return with_rates(aggregate_into(households, definitions)).select(
         "min_minutes",
         "max_minutes",
         "exposed_responders",

@@ -7,7 +7,7 @@ Scores tie heavily, so the search runs on the distinct scores and no pair of hou
 from pyspark.sql import DataFrame
 
 from hearthlift.columns import CHANNELS, ID
-from hearthlift.functions.expressions import as_rows, double, flag, named, text, total
+from hearthlift.functions.expressions import aggregate_into, as_rows, double, flag, named, text, total
 from hearthlift.operators.exposure import AUDIENCES
 from hearthlift.operators.lift import COUNTS, with_lift
 from hearthlift.operators.ordering import running_totals, with_neighbours
@@ -20,6 +20,7 @@ def common_support(households: DataFrame, bins: int = 20) -> DataFrame:
     per_bin = households.groupBy(*named(score_bin=f"least(int(floor(ps * {double(bins)})), {bins - 1})")).agg(
         *named(counts=f"struct({COUNTS['exposed_households']} AS exposed, {COUNTS['controls']} AS controls)")
     )
+    # There is one row per bin at most, so they can be gathered to get the totals and to fill in the empty bins.
     histogram = per_bin.agg(
         *named(
             histogram="map_from_entries(collect_list(struct(score_bin, counts)))",
@@ -68,18 +69,18 @@ def matched_lift(households: DataFrame) -> DataFrame:
         )
     )
 
-    def audience(name: str, member: str) -> str:
+    def audience(name: str, member: str) -> dict[str, str]:
         size = total("size", member)
         baseline = f"sum(IF({member}, size * try_divide(tied_responders, tied_controls), NULL))"
-        return (
-            f"struct({text(name)} AS audience, {size} AS households, "
-            f"try_divide({total('responding', member)}, {size}) AS exposed_response_rate, "
-            f"try_divide({baseline}, {size}) AS nonexposed_response_rate)"
-        )
+        return {
+            "audience": text(name),
+            "households": size,
+            "exposed_response_rate": f"try_divide({total('responding', member)}, {size})",
+            "nonexposed_response_rate": f"try_divide({baseline}, {size})",
+        }
 
     matched = groups.where("exposed = 1").join(_nearest(scores), "ps")
-    rates = matched.agg(*named(**{name: audience(name, member) for name, member in AUDIENCES.items()}))
-    return with_lift(rates.selectExpr("inline(array(*))"))
+    return with_lift(aggregate_into(matched, (audience(name, member) for name, member in AUDIENCES.items())))
 
 
 def _nearest(scores: DataFrame) -> DataFrame:

@@ -8,9 +8,9 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 
 from hearthlift.columns import COVARIATES
-from hearthlift.functions.expressions import as_rows, named, text, total
+from hearthlift.functions.expressions import aggregate_into, as_rows, named, text, total
 from hearthlift.operators.features import level_shares
-from hearthlift.operators.lift import COUNTS, with_lift
+from hearthlift.operators.lift import COUNTS
 
 ODDS = "(ps / (1 - ps))"
 GROUP_SHARES = {"exposed_share": "exposed", "control_share": "1 - exposed"}
@@ -33,17 +33,20 @@ def weighted_lift(households: DataFrame) -> DataFrame:
         )
         return f"try_divide({responses}, {weights})", f"try_divide(pow({weights}, 2), {squares})"
 
-    estimates = {}
-    for population, (exposed_weight, control_weight) in POPULATION_WEIGHTS.items():
+    def estimate(population: str, exposed_weight: str, control_weight: str) -> dict[str, str]:
         exposed_rate, effective_exposed = group(exposed_weight, 1)
         control_rate, effective_controls = group(control_weight, 0)
-        estimates[population] = (
-            f"struct({text(population)} AS population, "
-            f"{exposed_rate} AS exposed_response_rate, {control_rate} AS nonexposed_response_rate, "
-            f"{effective_exposed} AS effective_exposed, {effective_controls} AS effective_controls)"
-        )
-    rates = weighable(households).agg(*named(**estimates)).selectExpr("inline(array(*))")
-    return with_lift(rates).select(*rates.columns[:3], "lift", *rates.columns[3:])
+        return {
+            "population": text(population),
+            "exposed_response_rate": exposed_rate,
+            "nonexposed_response_rate": control_rate,
+            "lift": f"{exposed_rate} - {control_rate}",
+            "effective_exposed": effective_exposed,
+            "effective_controls": effective_controls,
+        }
+
+    estimates = (estimate(population, *weights) for population, weights in POPULATION_WEIGHTS.items())
+    return aggregate_into(weighable(households), estimates)
 
 
 def covariate_balance(households: DataFrame, covariates: Sequence[str] = COVARIATES) -> DataFrame:
@@ -66,8 +69,7 @@ def pair_balance(pairs: DataFrame, covariates: Sequence[str] = COVARIATES) -> Da
 
 
 def outcome_cells(households: DataFrame, covariates: Sequence[str] = COVARIATES) -> DataFrame:
-    """Per combination of covariates, the outcome counts and the controls' total odds: all that
-    ``doubly_robust_lift`` and its response model need to know about the households."""
+    """Per combination of covariates, the outcome counts and the controls' total odds, for ``doubly_robust_lift``."""
     odds = {
         "control_odds": total(ODDS, "exposed = 0"),
         "responder_odds": total(ODDS, "exposed = 0 AND response = 1"),

@@ -3,7 +3,8 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from hearthlift.models.forest import Forest
-from hearthlift.models.forest_fitting import fit_forest, out_of_bag_errors
+from hearthlift.models.forest_fitting import fit_forest
+from hearthlift.models.out_of_bag import out_of_bag_errors
 from hearthlift.operators.evaluation import regression_errors
 from hearthlift.plans import campaign
 from hearthlift.plans.scoring import run_forest_scoring, run_prescored_surrogate, run_surrogate

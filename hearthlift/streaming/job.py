@@ -22,8 +22,7 @@ class StreamJob(ABC):
         self.folder = folder
 
     def start(self, *streams: DataFrame, every: str | None = None) -> StreamingQuery:
-        """Start the job. It looks for files at the interval ``every``, such as "5 minutes", or else ends
-        once it has handled those already there."""
+        """Start the job. It looks for files ``every`` so often ("5 minutes"), or else ends once it has caught up."""
         trigger = {"processingTime": every} if every else {"availableNow": True}
         writer = self._writer(*streams).option("checkpointLocation", f"{self.folder}/checkpoint")
         return writer.trigger(**trigger).start()

@@ -9,7 +9,8 @@ from pyspark.ml.regression import RandomForestRegressionModel
 
 from hearthlift.columns import CATEGORICAL, CODED, COVARIATES, ID
 from hearthlift.models.forest import MAX_CATEGORIES, Forest
-from hearthlift.models.forest_fitting import ForestSettings, fit_forest, out_of_bag_errors
+from hearthlift.models.forest_fitting import ForestSettings, fit_forest
+from hearthlift.models.out_of_bag import out_of_bag_errors
 from hearthlift.queries import deliveries_sql, forests, streams
 from hearthlift.queries.inputs import Inputs
 from tests.support import assert_determined_by, assert_same_rows, assert_shares, frame, pandas, sql_rows, tuples
