@@ -126,10 +126,12 @@ def _query(arguments: argparse.Namespace) -> None:
 
 def _list(_arguments: argparse.Namespace) -> None:
     """List the queries."""
+    lines = []
     for topic in catalog.TOPICS:
-        print(topic)
+        lines.append(f"{topic}\n")
         for name, query in catalog.topic_queries(topic).items():
-            print(f"  {name:<28}{inspect.getdoc(query).splitlines()[0]}")
+            lines.append(f"  {name:<28}{inspect.getdoc(query).splitlines()[0]}\n")
+    print("".join(lines), end="")
 
 
 def _session() -> SparkSession:

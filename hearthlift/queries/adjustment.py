@@ -10,68 +10,119 @@ from hearthlift.queries.inputs import Inputs
 
 
 def matching_input(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List each scored household once, with its highest score, its exposure and its response."""
+    """List each scored household once, with its highest score, its exposure and its response.
+
+    The other queries on saved scores in this module start from these rows. They call the unexposed households
+    controls.
+    """
     return Inputs(spark, data_dir).scored_households().select(ID, *COVARIATES, "ps", "exposed", "response")
 
 
 def common_support(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Count exposed households and controls in 20 propensity bins, to show where they can be compared."""
+    """Count exposed households and controls in 20 propensity bins, to show where they can be compared.
+
+    Every bin has a row. Exposed households in a bin that is not ``supported`` have no similar controls, so any
+    estimate for them is an extrapolation.
+    """
     return matching.common_support(Inputs(spark, data_dir).scored_households())
 
 
 def nearest_control_match(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find for each exposed household a control with the nearest score; a control may serve many."""
+    """Find for each exposed household a control with the nearest score; a control may serve many.
+
+    One row per exposed household, however far its control is. ``tied_controls`` says how many would have served
+    equally well.
+    """
     return matching.nearest_controls(Inputs(spark, data_dir).scored_households())
 
 
 def matched_lift(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Give each channel's lift over the controls nearest in score."""
+    """Give each channel's lift over the controls nearest in score.
+
+    One row per channel and one for ``any``. Each exposed household is compared with the mean of all its equally
+    near controls, so no tie is broken by chance.
+    """
     return matching.matched_lift(Inputs(spark, data_dir).scored_households())
 
 
 def one_to_one_match(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Pair exposed households with controls at most 0.01 away in score, closest first, using nobody twice."""
+    """Pair exposed households with controls at most 0.01 away in score, closest first, using nobody twice.
+
+    One row per pair. Households that find no free partner close enough are left out, which gives two groups of
+    equal size and like scores.
+    """
     return pairing.pair_households(Inputs(spark, data_dir).scored_households())
 
 
 def exact_match_lift(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Give the lift over controls that agree in all six covariates."""
+    """Give the lift over controls that agree in all six covariates.
+
+    A single row. No model is involved, but ``unmatched_exposed`` households, who have no such control, are left
+    out.
+    """
     return lift.exact_match_lift(Inputs(spark, data_dir).scored_households())
 
 
 def stratified_lift(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Give the lift within each fifth of the households, ordered by score."""
+    """Give the lift within each fifth of the households, ordered by score.
+
+    One row per stratum; equal scores share one. It shows whether the effect differs between lightly and heavily
+    targeted households.
+    """
     return lift.stratified_lift(Inputs(spark, data_dir).scored_households())
 
 
 def weighted_lift(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Give the lift under inverse propensity weights, for the exposed and for all households."""
+    """Give the lift under inverse propensity weights, for the exposed and for all households.
+
+    Two rows, by ``population``. Weights are not trimmed, so an effective size far below the real one warns that a
+    few households carry the estimate. Scores of exactly 0 or 1 are left out.
+    """
     return weighting.weighted_lift(Inputs(spark, data_dir).scored_households())
 
 
 def doubly_robust_lift(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Give the lift among the exposed from a response model and weights together, so that one may be wrong."""
+    """Give the lift among the exposed from a response model and weights together, so that one may be wrong.
+
+    A single row. ``model_lift`` rests on the response model alone, and ``lift`` corrects it by the weighted
+    controls.
+    """
     return propensity.doubly_robust_lift(Inputs(spark, data_dir).scored_households())
 
 
 def covariate_balance(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Show, per covariate value, how unlike the two groups are before and after weighting."""
+    """Show, per covariate value, how unlike the two groups are before and after weighting.
+
+    Differences are in standard deviations. By convention the scores have done their job if all are within 0.1
+    afterwards.
+    """
     return weighting.covariate_balance(Inputs(spark, data_dir).scored_households())
 
 
 def matched_covariate_balance(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Show, per covariate value, how unlike the two sides of the one-to-one matches still are."""
+    """Show, per covariate value, how unlike the two sides of the one-to-one matches still are.
+
+    Differences are in standard deviations, as in ``covariate_balance``.
+    """
     pairs = pairing.pair_households(Inputs(spark, data_dir).scored_households(), carry=COVARIATES)
     return weighting.pair_balance(pairs)
 
 
 def raking_weights(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Weight the controls, in 20 sweeps, until they add up to the exposed households on every covariate."""
+    """Weight the controls, in 20 sweeps, until they add up to the exposed households on every covariate.
+
+    One row per control. Unlike propensity weights these aim at balance directly; a control with a value that no
+    exposed household has weighs 0.
+    """
     return raking.raking_weights(Inputs(spark, data_dir).scored_households())
 
 
 def campaign_lift_study(spark: SparkSession, data_dir: str) -> DataFrame:
-    """From the raw inputs: score, match one to one, resample the pairs, and give lift with 90% and 95% intervals."""
+    """From the raw inputs: score, match one to one, resample the pairs, and give lift with 90% and 95% intervals.
+
+    One row per channel and one for ``any``, with the uncorrected ``raw_lift`` beside the matched ``lift``. The
+    campaign's own propensity model is fitted, so no saved scores are needed.
+    """
     inputs = Inputs(spark, data_dir)
     households = lift_studies.study_households(inputs.described(), inputs.feeds(), inputs.table("visits"))
     return lift_studies.matched_study(households)

@@ -9,41 +9,68 @@ from hearthlift.queries.inputs import Inputs
 
 
 def label_exposure(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Flag each universe row by the channels that reached it, and save the result as a table and as CSV."""
+    """Flag each universe row by the channels that reached it, and save the result as a table and as CSV.
+
+    The universe's rows gain a 0/1 flag per channel, and ``exposurestatus`` for any of them. Several flags may be
+    set, and feed ids outside the universe add no rows.
+    """
     inputs = Inputs(spark, data_dir)
     universe, feeds = inputs.saved_universe(), inputs.unpack("exposure_lines")
     return run_exposure(spark, universe, feeds, inputs.new_table("exposure"), inputs.new_folder("exposure_csv")).rows
 
 
 def audience_sizes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Count each channel's lines and households, and the share of them found in the universe."""
+    """Count each channel's lines and households, and the share of them found in the universe.
+
+    One row per channel and one for ``any``. A low ``match_rate`` means that lift speaks for only a small part of
+    that audience.
+    """
     inputs = Inputs(spark, data_dir)
     return exposure.audience_sizes(inputs.feeds(), inputs.described())
 
 
 def audience_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Count households per combination of channels, to see whether the feeds really exclude each other."""
+    """Count households per combination of channels, to see whether the feeds really exclude each other.
+
+    One row per combination that occurs among the feeds' ids, whether or not the universe knows them.
+    """
     return exposure.audience_overlap(Inputs(spark, data_dir).feeds())
 
 
 def exclusive_audiences(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Put each exposed household in exactly one audience, and write one folder per audience."""
+    """Put each exposed household in exactly one audience, and write one folder per audience.
+
+    A household seen in more than one channel goes to ``tvandweb``. Its first and last exposure are the extremes of
+    its valid times, or null if it has none.
+    """
     inputs = Inputs(spark, data_dir)
     return run_audience_export(inputs.feeds(), inputs.new_folder("audiences")).rows
 
 
 def cumulative_reach(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Follow each audience's reach from day to day."""
+    """Follow each audience's reach from day to day.
+
+    One row per audience, ``any`` included, and date on which it gained households. A curve that has flattened means
+    that further adverts mostly reach the same people.
+    """
     return exposure.cumulative_reach(Inputs(spark, data_dir).feeds())
 
 
 def approx_market_reach(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimate distinct households per channel and market, with totals, without shuffling any ids."""
+    """Estimate distinct households per channel and market, with totals, without shuffling any ids.
+
+    A null channel or market marks a total. ``line_count`` is exact, and ``households`` has a standard error of
+    about 0.8%.
+    """
     return exposure.approx_reach(Inputs(spark, data_dir).feeds())
 
 
 def merge_exposure_deliveries(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Bring an unexposed universe up to date by merging the feed deliveries period by period."""
+    """Bring an unexposed universe up to date by merging the feed deliveries period by period.
+
+    The rows are those of ``label_exposure``, plus ``first_delivered_ts``: when the first line about the household
+    landed.
+    """
     inputs = Inputs(spark, data_dir)
     current = CurrentExposure(inputs.new_folder("current_exposure"), inputs.universe())
     current.merge(by_delivery_time(inputs.table("exposure_lines")))

@@ -16,34 +16,58 @@ from hearthlift.sources.text_files import read_records
 
 
 def read_exposure_feeds(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Read the three channels' feed folders as rows of four text fields, exactly as written."""
+    """Read the three channels' feed folders as rows of four text fields, exactly as written.
+
+    One row per usable line, repeats included, with the folder's name as ``channel``. Lines with under four fields
+    and files in other folders are skipped. Nothing is trimmed or unquoted, because ids must compare as delivered.
+    """
     return read_records(spark.read, Inputs(spark, data_dir).unpack("exposure_lines"), EXPOSURE_FEED)
 
 
 def read_lift_replicates(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Read the Monte Carlo result folders as typed replicates, through a view that SQL can query."""
+    """Read the Monte Carlo result folders as typed replicates, through a view that SQL can query.
+
+    One row per line whose two rates and lift are finite numbers. ``iteration`` is ``itr_idx`` as a number, or null
+    if it is no integer.
+    """
     view = storage.unique_name("lift_replicates")
     read_replicates(spark, Inputs(spark, data_dir).unpack("lift_lines"), view)
     return with_numeric_run_id(spark.sql(f"SELECT * FROM {view}"))
 
 
 def read_prescored_file(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Read an outside tool's score file as typed rows, leaving out lines with a missing or unreadable number."""
+    """Read an outside tool's score file as typed rows, leaving out lines with a missing or unreadable number.
+
+    One row per usable line, and no nulls. ``p1`` is the tool's probability of exposure and ``predict`` its verdict.
+    The id and the channel flags stay text, and ranges are not checked.
+    """
     return read_records(spark.read, Inputs(spark, data_dir).unpack("prescored_lines"), PRESCORED_FILE)
 
 
 def audit_field_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Count, per delivery folder, the lines that have too few or too many fields."""
+    """Count, per delivery folder, the lines that have too few or too many fields.
+
+    One row per line table and folder. Many short lines in one folder point to a wrong delimiter or a cut file, and
+    many long ones to a change of format.
+    """
     return _for_each_line_table(Inputs(spark, data_dir), audits.field_counts)
 
 
 def audit_missing_fields(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Count, per kind of delivery and field, the lines in which that field is absent or empty."""
+    """Count, per kind of delivery and field, the lines in which that field is absent or empty.
+
+    Fields are numbered from 1, and ``field_no`` 0 counts the lines that lack any. Markers such as ``NA`` count as
+    present; the readers deal with those.
+    """
     return _for_each_line_table(Inputs(spark, data_dir), audits.missing_fields)
 
 
 def quarantine_bad_lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Save every line that the readers reject, with the reason, for the supplier to correct."""
+    """Save every line that the readers reject, with the reason, for the supplier to correct.
+
+    The reason is ``unknown_channel``, ``too_few_fields`` or ``bad_number``, whichever applies first. For a bad
+    number, ``field_no`` says where it is.
+    """
     inputs = Inputs(spark, data_dir)
     rejected = _for_each_line_table(
         inputs, lambda lines, layout: layout.rejected(lines).select("line_id", LINE, "reason", "field_no")

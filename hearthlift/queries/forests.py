@@ -13,25 +13,40 @@ from hearthlift.sources import storage
 
 
 def surrogate_scores(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Fit the forest on 60% of the saved scores, report on it, export it and score every row."""
+    """Fit the forest on 60% of the saved scores, report on it, export it and score every row.
+
+    Each row of the saved scores gains its ``split`` and the forest's score ``ps``. The forest takes the covariates
+    as they are, without one-hot encoding, and never sees the id.
+    """
     inputs = Inputs(spark, data_dir)
     output, model_path = inputs.new_table("surrogate_scores"), inputs.new_folder("forest")
     return run_surrogate(spark, inputs.view("prior_scores"), output, model_path).rows
 
 
 def surrogate_errors_by_split(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Give that forest's errors on its train, test and validation rows, to show whether it overfits."""
+    """Give that forest's errors on its train, test and validation rows, to show whether it overfits.
+
+    One row per split, with its size and the five error measures.
+    """
     return regression_errors(surrogate_scores(spark, data_dir), "ps", "probability_1", ["split"])
 
 
 def prescored_surrogate(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Fit the forest on an outside tool's score file instead, from its four numeric attributes."""
+    """Fit the forest on an outside tool's score file instead, from its four numeric attributes.
+
+    One row per usable line, with the target ``p1``, its ``split`` and the forest's ``ps``. Unusable lines are
+    reported.
+    """
     inputs = Inputs(spark, data_dir)
     return run_prescored_surrogate(spark, inputs.unpack("prescored_lines"), inputs.new_folder("forest")).rows
 
 
 def run_campaign(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Run every job from the raw sources to the forest, and list each household with its flags and scores."""
+    """Run every job from the raw sources to the forest, and list each household with its flags and scores.
+
+    One row per model row. Here the forest learns from this run's logistic scores, so ``ps`` follows
+    ``probability_1``.
+    """
     inputs = Inputs(spark, data_dir)
     settings = campaign.Campaign(
         sources=inputs.source_views(),
@@ -44,28 +59,45 @@ def run_campaign(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def forest_out_of_bag_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimate the forest's error from the trees that did not see each row, so that no rows are held out."""
+    """Estimate the forest's error from the trees that did not see each row, so that no rows are held out.
+
+    A single row with the five error measures, and the mean number of trees that predicted each row.
+    """
     return out_of_bag_errors(Inputs(spark, data_dir).table("prior_scores"), "probability_1")
 
 
 def forest_importance(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Rank the covariates by the squared error that the forest's splits on them remove."""
+    """Rank the covariates by the squared error that the forest's splits on them remove.
+
+    One row per covariate. ``scaled_importance`` is relative to the largest, and ``percentage`` is the share of the
+    sum, from 0 to 1.
+    """
     return fit_forest(Inputs(spark, data_dir).table("prior_scores"), "probability_1").importance()
 
 
 def forest_summary(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Count the forest's trees, nodes and leaves, and give their depths and the export's size."""
+    """Count the forest's trees, nodes and leaves, and give their depths and the export's size.
+
+    A single row, which tells what it takes to ship the model to another job.
+    """
     path = Inputs(spark, data_dir).exported_forest()
     return Forest.load(spark, path).summary().selectExpr("*", f"{storage.size_in_bytes(spark, path)}L AS model_bytes")
 
 
 def export_forest_nodes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Export the forest and list the saved nodes, from which any engine can reproduce its predictions."""
+    """Export the forest and list the saved nodes, from which any engine can reproduce its predictions.
+
+    One row per node. A household goes left if its covariate is at most ``threshold`` or among ``left_values``, and
+    its score is the mean ``prediction`` of the leaves it ends in.
+    """
     return Forest.load(spark, Inputs(spark, data_dir).exported_forest()).nodes.drop("error_reduction")
 
 
 def score_with_saved_forest(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Load the exported forest, and save its score for every household of the current universe."""
+    """Load the exported forest, and save its score for every household of the current universe.
+
+    One row per typed universe row. Rows with a category that training lacked are scored too, and marked ``unseen``.
+    """
     inputs = Inputs(spark, data_dir)
     output = inputs.new_table("forest_scores")
     return run_forest_scoring(spark, inputs.source_views(), inputs.exported_forest(), output).rows

@@ -9,39 +9,66 @@ from hearthlift.queries.inputs import Inputs
 
 
 def build_universe(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Save the distinct, fully described households of both sources as a table."""
+    """Save the distinct, fully described households of both sources as a table.
+
+    This is the population that every later job measures. Values stay as stored, a null id is kept, and a household
+    that the sources describe in two ways has two rows.
+    """
     inputs = Inputs(spark, data_dir)
     return run_universe(spark, inputs.source_views(), inputs.new_table("universe")).rows
 
 
 def covariate_value_profile(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Count every stored value of every covariate in each source, to spot codes that don't belong."""
+    """Count every stored value of every covariate in each source, to spot codes that don't belong.
+
+    One row per source, covariate and value, null included. ``typed_value`` shows the int that the models will read
+    a coded value as.
+    """
     return universe.value_profile(Inputs(spark, data_dir).sources())
 
 
 def universe_attrition(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Count the source rows lost as incomplete or repeated, and the households that both sources know."""
+    """Count the source rows lost as incomplete or repeated, and the households that both sources know.
+
+    A single row, in which the incomplete, repeated and universe rows add up to the rows of both sources.
+    ``households_lost`` are the ids for which no source has a complete record.
+    """
     return universe.attrition(*Inputs(spark, data_dir).sources().values())
 
 
 def universe_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List the households with more than one description, which later jobs would count twice."""
+    """List the households with more than one description, which later jobs would count twice.
+
+    One row per such id. ``differing`` names the covariates in dispute, separated by commas.
+    """
     return universe.conflicts(Inputs(spark, data_dir).universe())
 
 
 def audit_household_ids(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Count the feed and visit ids that miss the universe, and how many of them are merely misspelt."""
+    """Count the feed and visit ids that miss the universe, and how many of them are merely misspelt.
+
+    One row per input and ``status``: ``known``, ``misspelt``, ``unknown`` or ``missing``. Ids are matched exactly
+    everywhere else, so a misspelt feed id can turn an exposed household into a control.
+    """
     inputs = Inputs(spark, data_dir)
     return universe.id_matches({"exposure_lines": inputs.feeds(), "visits": inputs.table("visits")}, inputs.described())
 
 
 def assign_row_ids(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Give each universe row a lasting 64-bit id, by which predictions made elsewhere can find it again."""
+    """Give each universe row a lasting 64-bit id, by which predictions made elsewhere can find it again.
+
+    The household id cannot serve for that, since it may be null or repeated. Row ids are unique but not
+    consecutive.
+    """
     return universe.with_row_ids(Inputs(spark, data_dir).universe())
 
 
 def upsert_universe(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Merge one source after the other into a table that keeps each household's freshest record."""
+    """Merge one source after the other into a table that keeps each household's freshest record.
+
+    One row per id, from the complete record with the latest ``refreshed_ts``. Unlike the universe, it has no
+    conflicts, and a weekly load costs only its own rows.
+    """
     inputs = Inputs(spark, data_dir)
     current = CurrentUniverse(spark, inputs.new_folder("current_universe"))
     for source_name, records in inputs.sources().items():

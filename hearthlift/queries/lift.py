@@ -12,42 +12,67 @@ TRIAL_WINDOWS = {f"within_{low}_{high}": (low, high) for low in (15, 30, 60) for
 
 
 def response_rates_by_exposure(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Give the response rate of the exposed households and that of the others."""
+    """Give the response rate of the exposed households and that of the others.
+
+    Each id of the universe counts once. The gap between the two rates is the plain lift, before any correction for
+    who was targeted.
+    """
     return lift.response_rates(Inputs(spark, data_dir).households())
 
 
 def channel_lift(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Give each channel's lift over the households that saw nothing, with its standard error."""
+    """Give each channel's lift over the households that saw nothing, with its standard error.
+
+    One row per channel and one for ``any``. ``lift`` is the difference of the response rates, and ``relative_lift``
+    that difference as a share of the controls' rate.
+    """
     return lift.channel_lift(Inputs(spark, data_dir).households())
 
 
 def placebo_lift(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Give each channel's apparent lift in visits made before the campaign began, which is all due to targeting."""
+    """Give each channel's apparent lift in visits made before the campaign began, which is all due to targeting.
+
+    The columns are those of ``channel_lift``. A clear lift here means that the plain figures need one of the
+    corrections in ``adjustment``.
+    """
     inputs = Inputs(spark, data_dir)
     visits = before_campaign(inputs.table("visits"), inputs.feeds())
     return lift.channel_lift(household_outcomes(inputs.described(), inputs.feeds(), visits))
 
 
 def revised_channel_lift(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Give each channel's lift when only a visit's latest report counts, so that revisions can withdraw it."""
+    """Give each channel's lift when only a visit's latest report counts, so that revisions can withdraw it.
+
+    The columns are those of ``channel_lift``, in which any report of a visit can qualify it.
+    """
     inputs = Inputs(spark, data_dir)
     visits = latest_reports(inputs.table("visits"))
     return lift.channel_lift(household_outcomes(inputs.described(), inputs.feeds(), visits))
 
 
 def segment_lift(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Give the lift among the households with each value of each covariate."""
+    """Give the lift among the households with each value of each covariate.
+
+    One row per covariate and value, showing which kinds of household the campaign moved most. Lift is null where
+    either group is empty.
+    """
     inputs = Inputs(spark, data_dir)
     return lift.segment_lift(inputs.with_outcomes(inputs.typed_universe()))
 
 
 def market_reach_and_lift(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Give each market's reach and lift, a household counting in every market it is listed in."""
+    """Give each market's reach and lift, a household counting in every market it is listed in.
+
+    One row per ``dma`` of the household sources, null included. The market written in the feeds plays no part.
+    """
     inputs = Inputs(spark, data_dir)
     listings = inputs.described("dma").select(ID, "dma").where(f"{ID} IS NOT NULL").distinct()
     return lift.reach_and_lift(inputs.with_outcomes(listings), ["dma"])
 
 
 def duration_window_lift(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Give the lift under nine definitions of a qualifying visit, to show how much the choice matters."""
+    """Give the lift under nine definitions of a qualifying visit, to show how much the choice matters.
+
+    One row per pair of bounds, both inclusive. The usual definition, 30 to 240 minutes, is the middle one.
+    """
     return lift.window_lift(Inputs(spark, data_dir).households(TRIAL_WINDOWS), TRIAL_WINDOWS)

@@ -16,23 +16,39 @@ from hearthlift.sources.storage import materialize
 
 
 def propensity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Fit the chance of web-only exposure on 80% of the households, report on the fit and score them all."""
+    """Fit the chance of web-only exposure on 80% of the households, report on the fit and score them all.
+
+    One row per model row, with its ``split`` and ``probability_1``. Each covariate value is a category of its own.
+    The train rows' scores are saved as the table that the forest learns from.
+    """
     inputs = Inputs(spark, data_dir)
     return run_propensity(spark, inputs.saved_exposure(), inputs.new_table("propensity_scores")).rows
 
 
 def propensity_auc(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Measure how well those scores separate the classes, on the train rows and on the held-out rows."""
+    """Measure how well those scores separate the classes, on the train rows and on the held-out rows.
+
+    One row per split. An area near 0.5 means that exposure was barely targeted by these covariates, and a gap
+    between the splits that the model overfits.
+    """
     return roc_auc(split_and_score(Inputs(spark, data_dir).model_rows()), "probability_1", TREATMENT, ["split"])
 
 
 def logistic_effects(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Show how each covariate value shifts the log-odds of web-only exposure against the most frequent one."""
+    """Show how each covariate value shifts the log-odds of web-only exposure against the most frequent one.
+
+    One row per covariate value and one for the intercept, fitted on all rows. Read ``log_odds`` with ``row_count``:
+    a rare value with only one outcome gets an extreme coefficient.
+    """
     return propensity.effects(Inputs(spark, data_dir).model_rows())
 
 
 def score_with_saved_logistic(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Fit and save a model on the earlier campaign's households, then load it and score today's."""
+    """Fit and save a model on the earlier campaign's households, then load it and score today's.
+
+    One row per typed universe row, with the margin and probability of both classes and a 0/1 ``prediction``.
+    ``unseen`` marks rows with a value that the model does not know.
+    """
     inputs = Inputs(spark, data_dir)
     earlier = with_exposure(inputs.table("prior_scores").select(ID, *COVARIATES).distinct(), inputs.feeds())
     path = inputs.new_folder("logistic_model")
@@ -41,18 +57,30 @@ def score_with_saved_logistic(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def channel_propensities(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Give each household a propensity for each of the three channels and for any exposure."""
+    """Give each household a propensity for each of the three channels and for any exposure.
+
+    Four rows per model row, one per ``treatment``, each from a model of its own, since channels are targeted
+    differently.
+    """
     rows = materialize(Inputs(spark, data_dir).model_rows())
     return propensity.treatment_propensities(rows, [*CHANNELS, "exposurestatus"])
 
 
 def cross_fitted_propensity(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Score each household with a model that was fitted without it, using five folds."""
+    """Score each household with a model that was fitted without it, using five folds.
+
+    Folds go by id. Unlike scores on a model's own training rows, these cannot have memorised the household's
+    exposure.
+    """
     return propensity.cross_fitted(materialize(Inputs(spark, data_dir).model_rows().select(ID, *COVARIATES, TREATMENT)))
 
 
 def response_model(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Fit the chance of a qualifying visit on the exported train split, and score all three exports."""
+    """Fit the chance of a qualifying visit on the exported train split, and score all three exports.
+
+    One row per labelled row whose covariates are all readable. ``p_response`` comes from a logistic regression on
+    the covariates and ``exposed``.
+    """
     inputs = Inputs(spark, data_dir)
     exports = inputs.new_folder("response_csv")
     run_response(spark, inputs.saved_exposure(), inputs.view("visits"), exports)

@@ -10,31 +10,53 @@ from hearthlift.sources.layouts import LIFT_REPLICATES
 
 
 def lift_summary(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Give each run's range, quartiles, mean, exact 90% and 95% intervals and last iteration."""
+    """Give each run's range, quartiles, mean, exact 90% and 95% intervals and last iteration.
+
+    One row per run with a usable line; repeated lines count. An interval that excludes 0 is evidence that the
+    campaign had an effect.
+    """
     return with_numeric_run_id(run_lift_summary(spark, Inputs(spark, data_dir).unpack("lift_lines")).rows)
 
 
 def pooled_lift_summary(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Give the same figures for all runs taken as one, for a study whose replicates were made in instalments."""
+    """Give the same figures for all runs taken as one, for a study whose replicates were made in instalments.
+
+    Always a single row.
+    """
     return replicates.summarise(Inputs(spark, data_dir).records("lift_lines"), group=[])
 
 
 def bootstrap_lift_replicates(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Draw 2,000 bootstrap replicates of the campaign's lift, and write them as a run that can be summarised."""
+    """Draw 2,000 bootstrap replicates of the campaign's lift, and write them as a run that can be summarised.
+
+    One row per replicate, with both response rates and their difference. The same input always gives the same
+    replicates.
+    """
     inputs = Inputs(spark, data_dir)
     return run_bootstrap(inputs.households(), inputs.new_folder("replicates")).rows
 
 
 def lift_interval_convergence(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Give each run's 95% interval after each quarter of its iterations, to show whether it has settled."""
+    """Give each run's 95% interval after each quarter of its iterations, to show whether it has settled.
+
+    Four rows per run, each covering all iterations up to ``up_to_iteration``. Bounds that still move in the last
+    quarter call for a longer run.
+    """
     return replicates.convergence(Inputs(spark, data_dir).records("lift_lines"))
 
 
 def replicate_completeness(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Count each run's unreadable, repeated and lost iterations."""
+    """Count each run's unreadable, repeated and lost iterations.
+
+    One row per run, even if none of its lines is usable. ``lost`` counts the numbers missing between 1 and the last
+    iteration.
+    """
     return replicates.completeness(LIFT_REPLICATES.parse(Inputs(spark, data_dir).table("lift_lines")))
 
 
 def approx_lift_intervals(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimate each run's median and intervals from a sketch, without sorting its lines."""
+    """Estimate each run's median and intervals from a sketch, without sorting its lines.
+
+    One row per run. The count and mean are exact, and each percentile is within 0.01% of the true rank.
+    """
     return replicates.approx_intervals(Inputs(spark, data_dir).records("lift_lines"))

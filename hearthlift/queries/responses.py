@@ -8,23 +8,39 @@ from hearthlift.queries.inputs import Inputs
 
 
 def label_response(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Label each exposure row by whether it made a qualifying visit, and export a 60/20/20 split as CSV."""
+    """Label each exposure row by whether it made a qualifying visit, and export a 60/20/20 split as CSV.
+
+    A visit qualifies if it lasts from 30 to 240 minutes, whenever it took place. Coded covariates become ints, or
+    null if unreadable, and ``exposurestatus`` is renamed ``exposed``.
+    """
     inputs = Inputs(spark, data_dir)
     return run_response(spark, inputs.saved_exposure(), inputs.view("visits"), inputs.new_folder("response_csv")).rows
 
 
 def household_visit_summary(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Count each household's reports and visits, and those that the duration rule keeps or drops."""
+    """Count each household's reports and visits, and those that the duration rule keeps or drops.
+
+    One row per id. ``reports`` counts rows and ``visit_count`` distinct visits; an id with far too many of either
+    is likely a catch-all.
+    """
     return response.visit_summary(Inputs(spark, data_dir).table("visits"))
 
 
 def post_exposure_response(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Count as a response only a visit that came after the household's first exposure, and time it."""
+    """Count as a response only a visit that came after the household's first exposure, and time it.
+
+    One row per universe household with a valid exposure time. ``visited_before`` marks those who were customers
+    already.
+    """
     inputs = Inputs(spark, data_dir)
     return response.response_after_exposure(inputs.described(), inputs.feeds(), inputs.table("visits"))
 
 
 def approx_visit_durations(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimate percentiles of visit duration by exposure, to check the bounds of a qualifying visit."""
+    """Estimate percentiles of visit duration by exposure, to check the bounds of a qualifying visit.
+
+    One row for exposed ids and one for all others, over every report that has a duration. Counts and extremes are
+    exact.
+    """
     inputs = Inputs(spark, data_dir)
     return response.approx_durations(inputs.table("visits"), inputs.feeds())

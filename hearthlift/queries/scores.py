@@ -9,46 +9,73 @@ from hearthlift.queries.inputs import Inputs
 
 
 def attach_scores(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Put the saved propensity scores beside the households' current attributes."""
+    """Put the saved propensity scores beside the households' current attributes.
+
+    Only households with a score are kept. One with several descriptions or scores has a row for each combination.
+    """
     inputs = Inputs(spark, data_dir)
     return scores.attach_scores(with_typed_covariates(inputs.described()), inputs.table("prior_scores"))
 
 
 def align_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Pair universe rows with an outside tool's predictions, and show what is left over on either side."""
+    """Pair universe rows with an outside tool's predictions, and show what is left over on either side.
+
+    Pairing goes by id, never by position. ``pairing`` is ``paired``, ``no_prediction`` or ``no_row``.
+    """
     inputs = Inputs(spark, data_dir)
     predictions = inputs.records("prescored_lines").selectExpr(ID, "p1 AS ps").distinct()
     return scores.align_predictions(inputs.universe(), predictions)
 
 
 def preview_scores(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Show the first 20 rows of the saved scores in full."""
+    """Show the first 20 rows of the saved scores in full.
+
+    Rows are ordered by id and then by the other columns, so the same table always gives the same preview.
+    """
     return scores.preview(Inputs(spark, data_dir).table("prior_scores"))
 
 
 def regression_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Measure how far the outside tool's probabilities lie from the saved scores of the same households."""
+    """Measure how far the outside tool's probabilities lie from the saved scores of the same households.
+
+    A single row with the five error measures, over every combination of a line and a saved score that share an id.
+    Lines whose ``p1`` is no probability are left out.
+    """
     inputs = Inputs(spark, data_dir)
     predictions = inputs.records("prescored_lines").where("p1 BETWEEN 0 AND 1").selectExpr(ID, "p1 AS probability_1")
     return evaluation.paired_errors(predictions, inputs.table("prior_scores"), "probability_1")
 
 
 def roc_auc(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Compute the exact area under the ROC curve of the outside tool's scores."""
+    """Compute the exact area under the ROC curve of the outside tool's scores.
+
+    A single row: the chance that an exposed line outscores an unexposed one, a tie counting half. Lines with a
+    status other than 0 or 1 are left out.
+    """
     area = evaluation.roc_auc(Inputs(spark, data_dir).records("prescored_lines"), "p1", "exposurestatus")
     return area.selectExpr("'areaUnderROC' AS metric_name", "*")
 
 
 def roc_curve(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Give the true and false positive rates at each of the outside tool's scores, for choosing a threshold."""
+    """Give the true and false positive rates at each of the outside tool's scores, for choosing a threshold.
+
+    One row per distinct score. A line counts as predicted exposed if its score is at least the ``threshold``.
+    """
     return evaluation.roc_curve(Inputs(spark, data_dir).records("prescored_lines"), "p1", "exposurestatus")
 
 
 def truth_table(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Count the outside tool's right and wrong verdicts at a threshold of 0.5."""
+    """Count the outside tool's right and wrong verdicts at a threshold of 0.5.
+
+    Always four rows, by ``actual`` and ``predicted``. The verdict is taken from ``p1``, because the file's own uses
+    an unknown threshold.
+    """
     return evaluation.truth_table(Inputs(spark, data_dir).records("prescored_lines"), "p1", "exposurestatus")
 
 
 def score_calibration(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Compare the outside tool's mean score with the observed exposure rate in each score decile."""
+    """Compare the outside tool's mean score with the observed exposure rate in each score decile.
+
+    One row per decile; equal scores share one. Weighting by propensity is sound only if the two figures agree.
+    """
     return evaluation.calibration(Inputs(spark, data_dir).records("prescored_lines"), "p1", "exposurestatus")

@@ -13,48 +13,71 @@ from hearthlift.streaming.visits import DailyVisits, LatestVisits, Responders
 
 
 def stream_upsert_visits(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Keep the latest report of each visit."""
+    """Keep the latest report of each visit.
+
+    One row per ``visit_id``, all from the report received last. ``qualifies`` follows that report's duration.
+    """
     inputs = Inputs(spark, data_dir)
     return LatestVisits(spark, inputs.new_folder("latest_visits")).catch_up(table_arrivals(inputs, "visits"))
 
 
 def stream_responders(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Keep the list of responding households, with their exposure and earliest visit."""
+    """Keep the list of responding households, with their exposure and earliest visit.
+
+    One row per universe household with a qualifying report. Once listed it stays, whatever revisions follow.
+    """
     inputs = Inputs(spark, data_dir)
     job = Responders(spark, inputs.new_folder("responders"), inputs.described(), inputs.feeds())
     return job.catch_up(table_arrivals(inputs, "visits"))
 
 
 def stream_daily_visits(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Keep the daily counts of qualifying visits and visiting households, by exposure."""
+    """Keep the daily counts of qualifying visits and visiting households, by exposure.
+
+    One row per date and exposure status. A report counts on the day of its visit however late it comes, and a
+    repeated one adds nothing.
+    """
     inputs = Inputs(spark, data_dir)
     job = DailyVisits(spark, inputs.new_folder("daily_visits"), inputs.feeds())
     return job.catch_up(table_arrivals(inputs, "visits"))
 
 
 def stream_attributed_visits(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Keep the visits that followed an exposure, whichever of the two was reported first."""
+    """Keep the visits that followed an exposure, whichever of the two was reported first.
+
+    One row per qualifying visit, with the time and channel of its household's first exposure.
+    """
     inputs = Inputs(spark, data_dir)
     feeds = line_arrivals(spark, inputs.unpack("exposure_lines"), EXPOSURE_FEED)
     return AttributedVisits(spark, inputs.new_folder("attribution")).catch_up(feeds, table_arrivals(inputs, "visits"))
 
 
 def stream_audience_reach(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Keep the exact reach per channel and market."""
+    """Keep the exact reach per channel and market.
+
+    One row per channel and ``dma`` of the feeds, with its distinct ids so far.
+    """
     inputs = Inputs(spark, data_dir)
     feeds = line_arrivals(spark, inputs.unpack("exposure_lines"), EXPOSURE_FEED)
     return AudienceReach(spark, inputs.new_folder("audience_reach")).catch_up(feeds)
 
 
 def stream_lift_monitor(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Keep each Monte Carlo run's progress, mean lift and spread."""
+    """Keep each Monte Carlo run's progress, mean lift and spread.
+
+    One row per run. Malformed lines are skipped, and never stop the stream.
+    """
     inputs = Inputs(spark, data_dir)
     replicates = line_arrivals(spark, inputs.unpack("lift_lines"), LIFT_REPLICATES)
     return with_numeric_run_id(LiftMonitor(spark, inputs.new_folder("lift_monitor")).catch_up(replicates))
 
 
 def stream_score_households(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Score the second source's records as they arrive, with a forest exported beforehand."""
+    """Score the second source's records as they arrive, with a forest exported beforehand.
+
+    One row per record that has an id and readable covariates, repeats included. The scores equal those of batch
+    scoring.
+    """
     inputs = Inputs(spark, data_dir)
     job = HouseholdScores(spark, inputs.new_folder("household_scores"), inputs.exported_forest())
     return job.catch_up(table_arrivals(inputs, "universe_b"))

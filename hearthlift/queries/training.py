@@ -12,35 +12,57 @@ from hearthlift.sources.storage import materialize
 
 
 def model_input(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List the distinct, typed and complete household rows with their exposure flags."""
+    """List the distinct, typed and complete household rows with their exposure flags.
+
+    These are the rows that the logistic models train on. Spellings such as ``3`` and ``3.0`` merge, and rows
+    without an id or with an unreadable code are left out.
+    """
     return Inputs(spark, data_dir).model_rows()
 
 
 def split_training_tables(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Save the exposure table as train, test and hold-out tables, 20/20/60 by household."""
+    """Save the exposure table as train, test and hold-out tables, 20/20/60 by household.
+
+    Every exposure row is returned with its ``split``. That depends only on the id, so a household cannot leak from
+    one table into another, and stays where it is as the universe grows.
+    """
     inputs = Inputs(spark, data_dir)
     outputs = {split: inputs.new_table(split) for split in TRAINING_SPLITS}
     return run_training_tables(spark, inputs.saved_exposure(), outputs).rows
 
 
 def index_covariates(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Number each covariate's values by frequency, and give each its place in the feature vector."""
+    """Number each covariate's values by frequency, and give each its place in the feature vector.
+
+    One row per covariate and value. This is the key for reading the positions that ``one_hot_features`` returns.
+    """
     return index_levels(Inputs(spark, data_dir).typed_universe())
 
 
 def one_hot_features(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Turn each model row into a label and the positions at which its one-hot vector holds 1."""
+    """Turn each model row into a label and the positions at which its one-hot vector holds 1.
+
+    The label is ``webonly``. The vector has ``feature_count`` places, one for every value of every covariate.
+    """
     rows = materialize(Inputs(spark, data_dir).model_rows().select(ID, *COVARIATES, *named(label=TREATMENT)))
     return Vocabulary.fit(rows, COVARIATES).with_positions(rows)
 
 
 def covariate_drift(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Measure how far today's households differ from those the saved scores were made for, as a cue to refit."""
+    """Measure how far today's households differ from those the saved scores were made for, as a cue to refit.
+
+    One row per covariate. By convention, a ``stability_index`` above 0.1 deserves a look and one above 0.25 a new
+    model.
+    """
     inputs = Inputs(spark, data_dir)
     return drift(inputs.table("prior_scores").select(ID, *COVARIATES).distinct(), inputs.typed_universe())
 
 
 def balance_classes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Save a resample in which all audiences are equally large, and return how often each row is in it."""
+    """Save a resample in which all audiences are equally large, and return how often each row is in it.
+
+    This keeps the large unexposed and TV classes from swamping the others in training. The resample is at most
+    twice the input's size; ``class_weight`` does the same job without copying rows.
+    """
     inputs = Inputs(spark, data_dir)
     return run_class_balancing(inputs.model_rows(), inputs.new_table("balanced")).rows
