@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame
 from hearthlift.columns import CHANNELS, ID
 from hearthlift.functions.expressions import aggregate_into, any_flag, as_rows, flag, named, text, total
 from hearthlift.functions.parsing import to_time
+from hearthlift.operators.skew import spread_join
 
 # The audiences that reports list, each with its condition on the channel flags. They may overlap.
 AUDIENCES = {**{channel: f"{channel} = 1" for channel in CHANNELS}, "any": f"{any_flag(CHANNELS)} = 1"}
@@ -30,12 +31,14 @@ def channel_flags(feeds: DataFrame, **also: str) -> DataFrame:
     return feeds.groupBy(ID).agg(*named(**{name: f"max({value})" for name, value in LINE_FLAGS.items()}, **also))
 
 
-def with_exposure(households: DataFrame, feeds: DataFrame) -> DataFrame:
+def with_exposure(households: DataFrame, feeds: DataFrame, spread: bool = False) -> DataFrame:
     """Add a 0/1 flag per channel and ``exposurestatus``, keeping each row exactly once.
 
-    Pass distinct rows. Then a busy id has at most one per combination of covariates, however large the table.
+    Among distinct rows, a busy id has at most one per combination of covariates, however large the table.
+    For a stored table of which that is not known, ``spread`` finds the busy ids and salts them.
     """
-    flagged = households.join(channel_flags(feeds), ID, "left").fillna(0, list(CHANNELS))
+    join = spread_join if spread else DataFrame.join
+    flagged = join(households, channel_flags(feeds), ID, "left").fillna(0, list(CHANNELS))
     return flagged.select("*", *named(exposurestatus=any_flag(CHANNELS)))
 
 

@@ -31,7 +31,7 @@ def qualifying_visits(visits: DataFrame, minutes: tuple[int, int] = QUALIFYING_M
 def with_response(rows: DataFrame, visits: DataFrame, minutes: tuple[int, int] = QUALIFYING_MINUTES) -> DataFrame:
     """Add ``response``: 1 if the household made any qualifying visit, else 0. Each row is kept exactly once."""
     responders = qualifying_visits(visits, minutes).select(ID).distinct().selectExpr(ID, "1 AS response")
-    return rows.join(responders, ID, "left").fillna(0, ["response"])
+    return spread_join(rows, responders, ID, "left").fillna(0, ["response"])
 
 
 def with_outcomes(rows: DataFrame, feeds: DataFrame, visits: DataFrame, windows: Windows = RESPONSE) -> DataFrame:

@@ -49,8 +49,8 @@ def with_balanced_copies(rows: DataFrame, label: str, max_growth: float = 2.0, s
 
     Every class grows to the size of the largest, unless that would exceed ``max_growth`` times the input;
     then all get an equal share of that budget. A row's copies are its class weight rounded down or up, and
-    a random order decides which are rounded up, so each class hits its size exactly. The label must not be
-    null. The rows are read several times, so pass them in materialized.
+    a random order decides which are rounded up, so each class hits its size exactly. The rows must be
+    distinct and have a label. They are read several times, so pass them in materialized.
     """
     sizes = rows.groupBy(label).count()
     row_count, classes, largest = sizes.selectExpr("sum(count)", "count(*)", "max(count)").first()

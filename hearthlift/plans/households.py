@@ -57,7 +57,7 @@ def run_exposure(
     lines = read_lines(spark.read, feeds, EXPOSURE_FEED, pattern)
     known = read_table(spark, universe, UNIVERSE_COLUMNS).where("estimated_hh_income IS NOT NULL")
     # After the join the rows are already placed by id, so removing repeats there needs no shuffle of its own.
-    flagged = with_exposure(known, EXPOSURE_FEED.accepted(lines, strict)).distinct()
+    flagged = with_exposure(known, EXPOSURE_FEED.accepted(lines, strict), spread=True).distinct()
     saved, rejected = run_together(
         spark, lambda: output.overwrite(flagged), lambda: report_rejected(feeds, lines, EXPOSURE_FEED)
     )

@@ -15,6 +15,7 @@ from hearthlift.queries import audiences_sql, forests, households_sql, responses
 from hearthlift.queries.inputs import Inputs
 from hearthlift.sources import csv_exports, storage
 from hearthlift.sources.layouts import EXPOSURE_FEED
+from tests.datasets import CATCH_ALL
 from tests.support import assert_determined_by, assert_same_rows, assert_shares, pandas, sql_rows, tuples
 
 
@@ -57,6 +58,16 @@ def test_the_exposure_job_exports_its_table_and_reports_rejected_lines(spark, in
     assert {line["reason"]: line["line_count"] for line in result.reports["rejected_lines"]} == dict(tuples(rejected))
 
 
+def test_the_exposure_job_cleans_a_universe_full_of_copies(spark, inputs, tmp_path):
+    copies = spark.range(60_000).selectExpr(
+        f"'{CATCH_ALL}' AS household_id", *(f"nullif(string(id % 2), '0') AS {name}" for name in COVARIATES)
+    )
+    copies.createOrReplaceTempView("copies")
+    feeds, output = inputs.unpack("exposure_lines"), inputs.new_table("exposure")
+    result = households.run_exposure(spark, "copies", feeds, output, str(tmp_path / "csv"))
+    assert tuples(result.rows) == [(CATCH_ALL, *"111111", 1, 1, 1, 1)]
+
+
 def test_an_existing_export_stops_a_job_before_it_writes(spark, inputs, tmp_path):
     (tmp_path / "validation").mkdir()
     feeds, output = inputs.unpack("exposure_lines"), inputs.new_table("exposure")

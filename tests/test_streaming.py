@@ -11,7 +11,7 @@ import pytest
 from hearthlift.columns import COVARIATES, ID
 from hearthlift.models.forest_fitting import ForestSettings, fit_forest
 from hearthlift.operators.universe import modelable
-from hearthlift.queries import streams_sql
+from hearthlift.queries import streams, streams_sql
 from hearthlift.queries.inputs import Inputs
 from hearthlift.sources.dataset import LINE_TABLES, SCHEMAS, with_numeric_run_id
 from hearthlift.streaming.arrivals import line_arrivals, parquet_arrivals
@@ -132,6 +132,12 @@ def test_streamed_scores_equal_batch_scores(spark, folder, inputs, run_with_cras
     assert sorted(tuples(result)) == sorted(tuples(expected))
 
 
+def test_a_table_that_is_a_folder_of_files_can_be_streamed(spark, inputs, awkward, tmp_path):
+    inputs.table("visits").repartition(3).write.parquet(str(tmp_path / "visits.parquet"))
+    result = streams.stream_upsert_visits(spark, str(tmp_path))
+    assert_same_rows(tuples(result), sql_rows(awkward, streams_sql.STREAM_UPSERT_VISITS))
+
+
 def test_a_running_job_can_be_read_between_deliveries(spark, folder, inputs, tmp_path):
     inbox, job = Inbox(inputs, "visits", tmp_path), LatestVisits(spark, folder)
     query = job.start(inbox.stream(), every="100 milliseconds")
