@@ -112,7 +112,7 @@ class Forest:
         def predict(batches: Iterator[pd.DataFrame]) -> Iterator[pd.Series]:
             return predict_batches(trees.value, juries, batches)
 
-        features = F.struct(*named(**self.inputs.values, _jury=f"double({jury})"))
+        features = F.struct(*named(**self.inputs.values, _jury=jury))
         return self.inputs.vocabulary.with_indices(rows).select(*rows.columns, predict(features).alias(output))
 
     def with_unseen(self, rows: DataFrame) -> DataFrame:

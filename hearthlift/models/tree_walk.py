@@ -12,7 +12,7 @@ from hearthlift.execution import ship_with_tasks
 ship_with_tasks(__name__)
 
 ROWS_PER_WALK = 128
-MAX_REMEMBERED_ROWS = 500_000
+MAX_REMEMBERED_ANSWERS = 500_000
 
 Trees = dict[str, np.ndarray]
 
@@ -59,20 +59,19 @@ def leaf_values(trees: Trees, features: np.ndarray) -> np.ndarray:
 def predict_batches(trees: Trees, juries: np.ndarray, batches: Iterator[pd.DataFrame]) -> Iterator[pd.Series]:
     """Each row's mean prediction over one jury, a 0/1 row of ``juries`` that the batch's last column names.
 
-    Covariates repeat heavily, so a task walks each distinct row once and remembers the answer.
+    Covariates repeat heavily, so a task walks each distinct row once and remembers every jury's answer.
     """
     lowest, highest = np.nanmin(trees["prediction"]), np.nanmax(trees["prediction"])
-    known: dict[bytes, float] = {}
+    known: dict[bytes, list[float]] = {}
     for batch in batches:
-        if len(known) > MAX_REMEMBERED_ROWS:
+        if len(known) * len(juries) > MAX_REMEMBERED_ANSWERS:
             known.clear()
-        width = batch.shape[1]
-        keys = np.ascontiguousarray(batch.to_numpy(np.float64)).view(f"V{8 * width}").ravel().tolist()
+        features = np.ascontiguousarray(batch.iloc[:, :-1].to_numpy(np.float64))
+        keys = features.view(f"V{features.shape[1] * features.itemsize}").ravel().tolist()
         unknown = list(set(keys).difference(known))
         for start in range(0, len(unknown), ROWS_PER_WALK):
             chunk = unknown[start : start + ROWS_PER_WALK]
-            rows = np.frombuffer(b"".join(chunk)).reshape(-1, width)
-            votes = juries[rows[:, -1].astype(np.intp)]
-            means = (leaf_values(trees, rows) * votes).sum(axis=1) / votes.sum(axis=1)
+            leaves = leaf_values(trees, np.frombuffer(b"".join(chunk)).reshape(len(chunk), -1))
+            means = (leaves[:, None, :] * juries).sum(axis=2) / juries.sum(axis=1)
             known.update(zip(chunk, means.clip(lowest, highest).tolist()))
-        yield pd.Series(np.fromiter(map(known.__getitem__, keys), np.float64, len(keys)))
+        yield pd.Series([known[key][jury] for key, jury in zip(keys, batch.iloc[:, -1].tolist())], dtype=np.float64)

@@ -137,11 +137,13 @@ class Vocabulary:
 
     def with_indices(self, rows: DataFrame) -> DataFrame:
         """Add an index column per covariate. The rows may be a stream."""
-        indices = {}
+        types, indices = dict(rows.dtypes), {}
         for name, levels in self.levels.items():
             column = index_column(name)
             if len(levels) <= MAX_INLINE_LEVELS:
-                place = f"array_position(array({texts(levels)}), string({name}))"
+                # Turning the levels into ints once is far cheaper than turning every row's int into text.
+                kind = "int" if types.get(name) == "int" else "string"
+                place = f"array_position(try_cast(array({texts(levels)}) AS array<{kind}>), {kind}({name}))"
             else:
                 lookup = rows.sparkSession.createDataFrame(pa.table({"_level": levels, column: range(len(levels))}))
                 rows = rows.join(F.broadcast(lookup), F.expr(f"string({name}) = _level"), "left").drop("_level")

@@ -71,10 +71,18 @@ def channel_lift(households: DataFrame) -> DataFrame:
 
 
 def segment_lift(rows: DataFrame, covariates: Sequence[str] = COVARIATES) -> DataFrame:
-    """Lift for every value of every covariate. A household counts once under each distinct value it has."""
-    members = rows.select(ID, "exposed", "response", level_rows(covariates)).distinct()
-    return with_rates(outcome_counts(members, ["covariate", "level_text"])).select(
-        "covariate", "level_text", "exposed_households", *named(nonexposed_households="controls"), *RATES_AND_LIFT
+    """Lift for every value of every covariate. A household counts once under each distinct value it has.
+
+    The rows must be distinct, so that an id has at most one per combination of covariates.
+    """
+    # Only an id with several rows can repeat a value. All others lose their id and shrink to counts at once.
+    segment, outcome = ["covariate", "level_text"], ["exposed", "response"]
+    marked = rows.select("*", *named(repeated_id=f"IF(count(*) OVER (PARTITION BY {ID}) > 1, {ID}, NULL)"))
+    members = marked.select("repeated_id", *outcome, level_rows(covariates))
+    once_each = {name: f"sum(IF(repeated_id IS NULL, {name}, least({name}, 1)))" for name in COUNTS}
+    counts = outcome_counts(members, [*segment, "repeated_id"]).groupBy(*segment).agg(*named(**once_each))
+    return with_rates(counts).select(
+        *segment, "exposed_households", *named(nonexposed_households="controls"), *RATES_AND_LIFT
     )
 
 
