@@ -43,6 +43,8 @@ class ForestSettings:
     def __post_init__(self) -> None:
         if min(self.trees, self.max_depth, self.groves) < 1:
             raise ValueError("Trees, depth and groves must be at least 1")
+        if not 0 < self.feature_share <= 1:
+            raise ValueError("The feature share must be above 0 and at most 1")
         if self.trees * 2 ** (self.max_depth + 1) > MAX_NODES:
             raise ValueError(f"{self.trees} trees of depth {self.max_depth} could exceed {MAX_NODES} nodes")
 

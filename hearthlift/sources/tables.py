@@ -44,6 +44,8 @@ class ExternalTable:
         return spark.table(self.name)
 
     def register(self, spark: SparkSession) -> None:
-        """Make files that an earlier session wrote known to a catalog that lacks the name."""
+        """Make files that an earlier session wrote known to the catalog. The name must be free or theirs already."""
         if not spark.catalog.tableExists(self.name):
             spark.catalog.createTable(self.name, path=self.path, source="parquet")
+        elif set(spark.table(self.name).inputFiles()) != set(spark.read.parquet(self.path).inputFiles()):
+            raise ValueError(f"The table {self.name} holds other data than {self.path}")

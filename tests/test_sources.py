@@ -103,6 +103,15 @@ def test_an_external_table_is_overwritten_and_outlives_its_name(spark, tmp_path)
     assert read_table(spark, table.name).count() == read_table(spark, table.path).count() == 2
 
 
+def test_a_name_that_has_moved_on_to_other_data_is_not_trusted(spark, tmp_path):
+    first, second = (ExternalTable("shared_name", str(tmp_path / folder)) for folder in "ab")
+    for table in (first, second):
+        table.overwrite(spark.range(1))
+        table.register(spark)
+    with pytest.raises(ValueError, match="holds other data"):
+        first.register(spark)
+
+
 def test_a_folder_with_other_content_is_not_overwritten(spark, tmp_path):
     (tmp_path / "notes.txt").write_text("keep")
     with pytest.raises(FileExistsError, match="notes.txt"):
