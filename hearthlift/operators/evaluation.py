@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 
 from hearthlift.columns import ID
 from hearthlift.functions.expressions import aggregate_into, double, flag, named, total
-from hearthlift.operators.ordering import running_totals
+from hearthlift.operators.ordering import running_totals, running_totals_per_key
 from hearthlift.operators.quantiles import with_band
 
 
@@ -124,7 +124,7 @@ def paired_errors(predictions: DataFrame, targets: DataFrame, value: str, key: s
     # Values are taken relative to their key's mean, or small errors would drown in the sums of squares.
     centre = "mass_total / (p_total + t_total)"
     per_key = (
-        running_totals(counts, [key], ["value"], p="p", t="t", mass="(p + t) * value")
+        running_totals_per_key(counts, key, ["value"], p="p", t="t", mass="(p + t) * value")
         .select("*", *named(deviation=f"value - {centre}", log_deviation=f"log1p(value) - log1p({centre})"))
         .groupBy(key)
         .agg(

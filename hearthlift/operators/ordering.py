@@ -12,6 +12,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 
 from hearthlift.functions.expressions import named
+from hearthlift.operators.skew import busy_keys
 from hearthlift.sources.storage import materialize
 
 SLICE = "_slice"
@@ -33,6 +34,20 @@ def running_totals(rows: DataFrame, group: Sequence[str], order: Sequence[str],
     return _join_by_slice(sliced, offsets, keys).select(*rows.columns, *named(**within))
 
 
+def running_totals_per_key(rows: DataFrame, key: str, order: Sequence[str], **amounts: str) -> DataFrame:
+    """``running_totals`` for very many groups. Only busy keys are sliced; a plain window serves the others."""
+    rows = materialize(rows)
+    totals = {}
+    for name, amount in amounts.items():
+        totals[f"{name}_before"] = f"coalesce(sum({amount}) {_earlier([key], order)}, 0)"
+        totals[f"{name}_total"] = f"sum({amount}) OVER (PARTITION BY {key})"
+    busy = busy_keys(rows, key)["_busy_key"].to_pylist()
+    if not busy:
+        return rows.select("*", *named(**totals))
+    sliced = running_totals(rows.where(rows[key].isin(busy)), [key], order, **amounts)
+    return rows.where(~rows[key].isin(busy)).select("*", *named(**totals)).unionByName(sliced)
+
+
 def with_position(rows: DataFrame, group: Sequence[str], order: Sequence[str]) -> DataFrame:
     """Add each row's ``position`` in its group, counted from 0, and the ``group_size``."""
     counted = running_totals(rows, group, order, _rows="1")

@@ -29,7 +29,7 @@ def spread_join(
     """
     if how not in ("inner", "left"):
         raise ValueError(f"Only inner and left joins can be spread, not {how}")
-    busy = _busy_keys(left, key, busy_rows)
+    busy = busy_keys(left, key, busy_rows)
     if not busy.num_rows:
         return left.join(right, key, how)
 
@@ -64,7 +64,8 @@ def repeat_rows(rows: DataFrame, times: str, copies_per_task: int = COPIES_PER_T
     return dealt.selectExpr("* EXCEPT (_start)", copies)
 
 
-def _busy_keys(rows: DataFrame, key: str, busy_rows: int) -> pa.Table:
+def busy_keys(rows: DataFrame, key: str, busy_rows: int = BUSY_ROWS) -> pa.Table:
+    """The busiest keys, as ``_busy_key`` with a number of ``_salts``. They steer only how work is divided."""
     partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     return (
         rows.select(key)

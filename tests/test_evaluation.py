@@ -6,9 +6,10 @@ from pyspark.ml.evaluation import BinaryClassificationEvaluator
 
 from hearthlift.functions.expressions import named
 from hearthlift.operators.evaluation import error_measures, paired_errors, roc_auc, truth_table
+from hearthlift.operators.ordering import SLICE
 from hearthlift.operators.scores import align_predictions
 from hearthlift.queries import households, households_sql
-from tests.support import assert_same_rows, frame, sql_rows, tuples
+from tests.support import assert_same_rows, frame, plan_of, sql_rows, tuples
 
 SCORED = "score double, label int"
 
@@ -57,6 +58,16 @@ def test_paired_errors_of_a_key_that_repeats_on_both_sides(spark, as_if_large, s
     assert measures == pytest.approx(five_measures(predictions[:, None], targets), rel=1e-6, abs=0)
 
 
+def test_paired_errors_when_one_key_is_too_large_for_a_plain_window(spark, as_if_large):
+    rng = np.random.default_rng(1)
+    keys = {"busy": (rng.random(40_000), rng.random(25)), "quiet": (rng.random(900), rng.random(800) / 2)}
+    records = ([(key, x) for key in keys for x in keys[key][side]] for side in (0, 1))
+    errors = paired_errors(*(frame(spark, side, "key string, p double") for side in records), "p", "key")
+    pairs = np.hstack([np.reshape(np.meshgrid(*sides), (2, -1)) for sides in keys.values()])
+    assert SLICE in plan_of(errors)
+    assert list(errors.first()) == pytest.approx([pairs.shape[1], *five_measures(*pairs)], rel=1e-9)
+
+
 def test_row_ids_are_unique_and_pair_predictions_however_they_are_partitioned(spark, awkward, as_if_large):
     numbered = households.assign_row_ids(spark, awkward)
     rows = tuples(numbered)
