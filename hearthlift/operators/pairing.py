@@ -58,7 +58,9 @@ def pair_households(
     )
     for exposed, side in enumerate(SIDES):
         columns = named(**{f"{side}_{name}": name for name in ("id", "ps", "position", *carry)})
-        pairs = pairs.join(ranked.where(f"exposed = {exposed}").select(*columns), [f"{side}_ps", f"{side}_position"])
+        members = ranked.where(f"exposed = {exposed}").select(*columns)
+        # Spark takes the pairs to be as small as the flows they come from, and without the hint would broadcast them.
+        pairs = pairs.hint("merge").join(members, [f"{side}_ps", f"{side}_position"])
     return pairs.select(
         "exposed_id",
         "control_id",

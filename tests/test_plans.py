@@ -6,6 +6,7 @@ import pytest
 
 from hearthlift.columns import ID
 from hearthlift.operators.exposure import with_exposure
+from hearthlift.operators.pairing import pair_households
 from hearthlift.operators.response import with_response
 from hearthlift.queries import adjustment, lift, scores
 from hearthlift.queries.inputs import Inputs
@@ -51,6 +52,12 @@ def test_a_preview_does_not_sort_the_table(spark, awkward):
     assert "TakeOrderedAndProject" in plan and "Exchange" not in plan
 
 
+def test_expanded_pairs_are_never_broadcast(spark, setting):
+    setting("spark.sql.autoBroadcastJoinThreshold", "10MB")
+    households = spark.range(1_000).selectExpr(f"string(id) AS {ID}", "0.5D AS ps", "int(id % 2) AS exposed")
+    assert re.findall(r"(\w+Join) .*_position", plan_of(pair_households(households))) == ["SortMergeJoin"] * 2
+
+
 def test_a_bucketed_universe_is_labelled_where_it_lies(spark, awkward, tmp_path):
     inputs = Inputs(spark, awkward)
     universe = ExternalTable(storage.unique_name("universe"), str(tmp_path), bucketed=True).overwrite(inputs.universe())
