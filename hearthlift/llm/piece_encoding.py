@@ -19,7 +19,7 @@ from hearthlift.llm.arrays import cut, lists, offsets, records, utf8
 from hearthlift.llm.frames import text_function, whole_text, with_fields
 from hearthlift.llm.piece_model import PieceModel, Segmenter
 
-REMEMBERED_WORDS = 340_000
+REMEMBERED_WORDS = 500_000
 LONGEST_REMEMBERED_WORD = 64
 
 
