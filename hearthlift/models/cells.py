@@ -9,12 +9,13 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
-from hearthlift.sources.storage import checkpoint
+from hearthlift.sources.storage import materialize
 
 CELLS_PER_PARTITION = 25_000
 
 
 def laid_out_for_fitting(cells: DataFrame, covariates: Sequence[str], count: int) -> DataFrame:
-    """Checkpoint the cells in partitions of a useful size, and in an order that makes fits repeatable."""
+    """Store the cells in partitions of a useful size, and in an order that makes fits repeatable."""
     partitions = max(1, math.ceil(count / CELLS_PER_PARTITION))
-    return checkpoint(cells.repartition(partitions, *covariates).sortWithinPartitions(*covariates))
+    stored = materialize(cells.repartition(partitions, *covariates).sortWithinPartitions(*covariates))
+    return stored.coalesce(partitions)

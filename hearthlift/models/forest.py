@@ -7,12 +7,15 @@ from functools import cached_property
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import Broadcast
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hearthlift.functions.expressions import named, text, texts, total
-from hearthlift.models.tree_walk import flatten, predict_batches
+from hearthlift.functions.expressions import named, text, total
+from hearthlift.models.bags import row_draw
+from hearthlift.models.tree_walk import flatten, predict_batches, predict_by_bag
 from hearthlift.operators.features import Vocabulary, index_column
 from hearthlift.sources import storage
 
@@ -23,9 +26,6 @@ NODE_SCHEMA = (
     "left_node bigint, right_node bigint, prediction double, error_reduction double"
 )
 
-# Trees tell apart this many of a covariate's most frequent values. Rarer ones go the way of unseen ones.
-MAX_CATEGORIES = 255
-
 
 @dataclass(frozen=True)
 class ForestInputs:
@@ -38,28 +38,21 @@ class ForestInputs:
     def names(self) -> list[str]:
         return [*self.numeric, *self.vocabulary.levels]
 
-    @property
-    def categories(self) -> dict[str, Sequence[str]]:
-        """Per categorical input, the values that are categories of their own."""
-        return {name: levels[:MAX_CATEGORIES] for name, levels in self.vocabulary.levels.items()}
-
-    @property
-    def widest(self) -> int:
-        """The largest number of categories of any input, counting the one for all other values."""
-        return max(map(len, self.categories.values()), default=0) + 1
-
     @property
     def values(self) -> dict[str, str]:
         """Per input, an expression for the number that trees test. It needs the vocabulary's index columns."""
-        indices = {name: f"least({index_column(name)}, {len(own)})" for name, own in self.categories.items()}
-        return {name: f"double({indices.get(name, name)})" for name in self.names}
+        return {name: f"double({name if name in self.numeric else index_column(name)})" for name in self.names}
 
-    def with_categories(self, nodes: DataFrame) -> DataFrame:
-        """Add the ``categories`` of each node's ``covariate``; null if that is numeric or the node is a leaf."""
-        found = "CAST(NULL AS array<string>)"
-        for name, own in self.categories.items():
-            found = f"IF(covariate = {text(name)}, array({texts(own)}), {found})"
-        return nodes.select("*", *named(categories=found))
+    def numbered(self, nodes: pa.Table) -> pa.Table:
+        """Add each node's input as the number ``feature``, and its ``left_values`` as the indices ``left_levels``."""
+        feature = pc.index_in(nodes["covariate"], pa.array(self.names))
+        values = nodes["left_values"].combine_chunks()
+        listed, tested = values.flatten(), feature.take(values.value_parent_indices()).to_numpy()
+        indices = np.zeros(len(listed), np.int32)
+        for number, levels in enumerate(self.vocabulary.levels.values(), len(self.numeric)):
+            indices[tested == number] = pc.index_in(listed.filter(tested == number), pa.array(levels, pa.string()))
+        left_levels = pa.ListArray.from_arrays(values.offsets, indices)
+        return nodes.append_column("feature", feature).append_column("left_levels", left_levels)
 
 
 @dataclass(frozen=True)
@@ -68,13 +61,16 @@ class Forest:
 
     At an inner node a row goes to ``left_node`` if its ``covariate`` is at most ``threshold`` or is one of
     ``left_values``, and otherwise, also when it is null or unseen, to ``right_node``. The forest predicts
-    the mean ``prediction`` of the leaves reached. ``row_count`` is the number of rows it was fitted on.
+    the mean ``prediction`` of the leaves reached. ``row_count`` is the number of rows it was fitted on. Their
+    ``key`` columns and the ``seed`` determine which of them each tree has seen.
     """
 
     nodes: DataFrame
     inputs: ForestInputs
     trees: int
     row_count: int
+    key: Sequence[str]
+    seed: int
 
     def save(self, path: str) -> "Forest":
         """Replace the export at ``path``, and return the forest as loaded from there.
@@ -90,6 +86,8 @@ class Forest:
             "levels": self.inputs.vocabulary.levels,
             "trees": self.trees,
             "row_count": self.row_count,
+            "key": self.key,
+            "seed": self.seed,
         }
         storage.write_note(spark, f"{path}/{MODEL_NOTE}", json.dumps(note))
         return Forest.load(spark, path)
@@ -98,23 +96,38 @@ class Forest:
     def load(cls, spark: SparkSession, path: str) -> "Forest":
         note = json.loads(storage.read_note(spark, f"{path}/{MODEL_NOTE}"))
         inputs = ForestInputs(note["numeric"], Vocabulary(note["levels"]))
-        return cls(spark.read.schema(NODE_SCHEMA).parquet(path), inputs, note["trees"], note["row_count"])
+        nodes = spark.read.schema(NODE_SCHEMA).parquet(path)
+        return cls(nodes, inputs, note["trees"], note["row_count"], note.get("key", []), note.get("seed", 0))
 
     def score(self, rows: DataFrame, output: str = "ps") -> DataFrame:
         """Add the forest's prediction. Rows stay where they are, and may be a stream."""
-        return self.score_by_jury(rows, np.ones((1, self.trees)), "0", output)
-
-    def score_by_jury(self, rows: DataFrame, juries: np.ndarray, jury: str, output: str) -> DataFrame:
-        """Add the mean prediction of some trees only: those marked 1 in the row of ``juries`` that ``jury`` names."""
         trees = self._broadcast
 
         @F.pandas_udf("double")
         def predict(batches: Iterator[pd.DataFrame]) -> Iterator[pd.Series]:
-            return predict_batches(trees.value, juries, batches)
+            return predict_batches(trees.value, batches)
 
-        features = F.struct(*named(**self.inputs.values, _jury=jury))
+        features = F.struct(*named(**self.inputs.values))
         return self.inputs.vocabulary.with_indices(rows).select(*rows.columns, predict(features).alias(output))
 
+    def score_by_bag(self, rows: DataFrame, trained: str = "true") -> DataFrame:
+        """Add ``ps``, the ``out_trees`` that have not seen the row, their mean ``out_ps`` and the others' ``in_ps``.
+
+        ``trained`` is the condition of the rows that the forest was fitted on; no tree has seen any other. The rows
+        need the ``key`` columns. If the fit was given none, those are the columns of ``number_copies``.
+        """
+        if not self.key:
+            raise ValueError("This export does not record how its bags were drawn")
+        trees = self._broadcast
+
+        @F.pandas_udf("ps double, out_trees int, out_ps double, in_ps double")
+        def predict(features: pd.DataFrame, draws: pd.Series, seen: pd.Series) -> pd.DataFrame:
+            return predict_by_bag(trees.value, features, draws, seen)
+
+        bag = named(draw=row_draw(self.key, self.seed), seen=f"({trained}) IS TRUE")
+        votes = predict(F.struct(*named(**self.inputs.values)), *bag).alias("_votes")
+        return self.inputs.vocabulary.with_indices(rows).select("*", votes).select(*rows.columns, "_votes.*")
+
     def with_unseen(self, rows: DataFrame) -> DataFrame:
         """Add ``unseen``: 1 if one of the row's categories did not occur in training, else 0."""
         vocabulary = self.inputs.vocabulary
@@ -140,7 +153,7 @@ class Forest:
     def summary(self) -> DataFrame:
         """One row with the numbers of trees, training rows, nodes and leaves, and the trees' depths."""
         per_tree = self.nodes.groupBy("tree_no").agg(
-            *named(nodes="count(*)", leaves="count(prediction)", deepest="max(depth)")
+            *named(nodes="count(*)", leaves="count_if(covariate IS NULL)", deepest="max(depth)")
         )
         return per_tree.agg(
             *named(
@@ -156,12 +169,5 @@ class Forest:
 
     @cached_property
     def _broadcast(self) -> Broadcast:
-        # The size follows from the number and depth of trees, which ForestSettings bounds, not from the data.
-        numbered = self.inputs.with_categories(self.nodes).select(
-            *named(
-                feature=f"int(array_position(array({texts(self.inputs.names)}), covariate) - 1)",
-                left_levels="transform(left_values, value -> int(array_position(categories, value) - 1))",
-            ),
-            *("tree_no", "node_no", "depth", "threshold", "left_node", "right_node", "prediction"),
-        )
-        return self.nodes.sparkSession.sparkContext.broadcast(flatten(numbered.toArrow(), self.inputs.widest))
+        # Fitting has checked the numbers of nodes and of listed categories against their limits.
+        return self.nodes.sparkSession.sparkContext.broadcast(flatten(self.inputs.numbered(self.nodes.toArrow())))

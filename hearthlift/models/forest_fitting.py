@@ -1,8 +1,9 @@
-"""Fitting random forest regressions (Breiman, 2001) with Spark ML.
+"""Fitting random forest regressions (Breiman, 2001) in which every tree has a known bootstrap sample of the rows.
 
-Trees are fitted to cells weighted by their rows. The variance inside a cell is the same on either side of
-any split, so splits are ranked exactly as on the rows. The trees are grown in *groves*, several Spark ML
-fits that run side by side, because one large fit spends most of its time on bookkeeping between its jobs.
+Spark ML hides its samples and would pass over all rows for each level. Here the rows are reduced once, to *cells* of
+equal inputs with their count and target total in each tree's bag. All trees then grow together, one Spark job per
+level: cells add up to histograms per node, and each tree's histogram gives its splits (Panda and others, 2009).
+Targets are counted in fine integer steps, so sums are exact, and the trees do not depend on the partitioning.
 """
 
 import math
@@ -11,63 +12,70 @@ from dataclasses import dataclass
 from functools import partial
 
 import numpy as np
-from pyspark.ml.feature import VectorAssembler
-from pyspark.ml.regression import RandomForestRegressor
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
 
 from hearthlift.columns import CATEGORICAL, CODED, DEFAULT_SEED
 from hearthlift.execution import run_together
-from hearthlift.functions.expressions import clamp, double, named
-from hearthlift.models.cells import laid_out_for_fitting
-from hearthlift.models.forest import Forest, ForestInputs
-from hearthlift.models.node_table import grove_path, read_nodes
-from hearthlift.operators.features import Vocabulary, as_category
-from hearthlift.sources import storage
-
-# A forest is broadcast for scoring, at about 32 bytes a node.
+from hearthlift.functions.expressions import double, named
+from hearthlift.models.bags import cell_totals, row_draw
+from hearthlift.models.forest import NODE_SCHEMA, Forest, ForestInputs
+from hearthlift.models.splits import GROWING_NODES, HISTOGRAM_SCHEMA, Splitter, histograms, node_table
+from hearthlift.models.tree_walk import flatten, node_keys
+from hearthlift.operators.features import Vocabulary
+from hearthlift.operators.sampling import number_copies
+from hearthlift.sources.storage import materialize
+
+# A forest is broadcast, at about 45 bytes a node and 8 for each category that a split lists.
 MAX_NODES = 10_000_000
-MIN_BINS = 32
+MAX_LISTED_CATEGORIES = 50_000_000
+
+TARGET_BITS = 40
 
 
 @dataclass(frozen=True)
 class ForestSettings:
-    """``feature_share`` is the share of the inputs that each split may choose from."""
+    """``feature_share`` is the share of the inputs that each split may choose from.
+
+    A number can be split at ``thresholds`` of its distinct values, picked at random; usually that is all of them.
+    """
 
     trees: int = 500
     max_depth: int = 8
     feature_share: float = 2 / 3
-    groves: int = 8
+    thresholds: int = 1_000
     seed: int = DEFAULT_SEED
 
     def __post_init__(self) -> None:
-        if min(self.trees, self.max_depth, self.groves) < 1:
-            raise ValueError("Trees, depth and groves must be at least 1")
+        if min(self.trees, self.max_depth, self.thresholds) < 1:
+            raise ValueError("Trees, depth and thresholds must be at least 1")
         if not 0 < self.feature_share <= 1:
             raise ValueError("The feature share must be above 0 and at most 1")
         if self.trees * 2 ** (self.max_depth + 1) > MAX_NODES:
             raise ValueError(f"{self.trees} trees of depth {self.max_depth} could exceed {MAX_NODES} nodes")
 
-    @property
-    def grove_trees(self) -> list[range]:
-        """The tree numbers of each grove."""
-        groves = min(self.groves, self.trees)
-        return [range(self.trees * grove // groves, self.trees * (grove + 1) // groves) for grove in range(groves)]
-
 
 @dataclass(frozen=True)
-class _TrainingSet:
-    """The encoded cells, with ``_rows_<bag>`` and ``_mean_<bag>`` for each bag, and figures of the whole target."""
+class _Coding:
+    """How rows become integers: the upper ``edges`` of each input's bins, and the target's range."""
 
-    cells: DataFrame
     inputs: ForestInputs
+    edges: Sequence[np.ndarray]
     row_count: int
-    mean: float
     lowest: float
     highest: float
 
-    def within_range(self, value: str) -> str:
-        return clamp(value, self.lowest, self.highest)
+    @property
+    def steps(self) -> int:
+        """Into how many steps the target's range is divided: as many as leave all sums within 64 bits."""
+        return 2 ** min(TARGET_BITS, 59 - self.row_count.bit_length())
+
+    @property
+    def step(self) -> float:
+        return self.highest / self.steps - self.lowest / self.steps or 1.0
 
 
 def fit_forest(
@@ -76,69 +84,98 @@ def fit_forest(
     numeric: Sequence[str] = CODED,
     categorical: Sequence[str] = CATEGORICAL,
     settings: ForestSettings = ForestSettings(),
-    bags: Sequence[str] | None = None,
+    key: Sequence[str] | None = None,
 ) -> Forest:
-    """Fit a forest in which each tree sees its own bootstrap sample of the cells. Nothing may be null.
+    """Fit a forest to the rows that have a finite target. Without any, its trees are lone leaves that predict null.
 
-    To choose the samples yourself, give ``bags``: for each grove, the condition that its rows meet.
+    Bags are drawn by the ``key`` columns, which must tell the rows apart. If none are named, equal rows are first
+    numbered, at the cost of a shuffle. Null inputs always go right. The rows are read several times.
     """
-    spark, groves = rows.sparkSession, settings.grove_trees
-    training = _training_set(rows, target, numeric, categorical, bags or ["true"])
-    inputs, centre = training.inputs, double(training.mean)
-    folder = storage.intermediate_folder(spark, "groves")
-
-    def grow(number: int, trees: range) -> None:
-        learner = RandomForestRegressor(
-            weightCol="weight",
-            numTrees=len(trees),
-            maxDepth=settings.max_depth,
-            maxBins=max(MIN_BINS, inputs.widest),
-            featureSubsetStrategy=str(math.ceil(settings.feature_share * len(inputs.names))),
-            bootstrap=not bags,
-            seed=int(np.random.default_rng([abs(settings.seed), number]).integers(2**31)),
-        )
-        # Trees learn deviations from the mean, so one whose sample is empty predicts the mean and not zero.
-        bag = number if bags else 0
-        deviation = f"{training.within_range(f'_mean_{bag}')} - {centre}"
-        examples = training.cells.select("features", *named(label=deviation, weight=f"_rows_{bag}"))
-        # The model is only saved. ``fit`` would first wrap each tree for Python, which adds seconds.
-        learner._fit_java(examples).write().save(grove_path(folder, trees))
-
-    run_together(spark, *(partial(grow, number, trees) for number, trees in enumerate(groves)))
-    prediction = f"IF(covariate IS NULL, {training.within_range(f'{centre} + prediction')}, NULL)"
-    nodes = read_nodes(spark, folder, groves, inputs, settings.max_depth).withColumn("prediction", F.expr(prediction))
-    return Forest(nodes, inputs, settings.trees, training.row_count)
-
-
-def _training_set(
-    rows: DataFrame, target: str, numeric: Sequence[str], categorical: Sequence[str], bags: Sequence[str]
-) -> _TrainingSet:
-    totals = {"_rows": "count(*)", "_sum": f"sum({target})", "_low": f"min({target})", "_high": f"max({target})"}
-    # Means are cut to single precision: their last bits depend on the order of summation and could tip a tied split.
-    for number, bag in enumerate(bags):
-        totals[f"_rows_{number}"] = f"count_if({bag})"
-        totals[f"_mean_{number}"] = f"coalesce(double(float(avg(IF({bag}, {target}, NULL)))), 0)"
-    cells = storage.checkpoint(rows.groupBy(*numeric, *categorical).agg(*named(**totals)))
-
-    overall = cells.selectExpr("count(*)", "sum(_rows)", "float(sum(_sum) / sum(_rows))", "min(_low)", "max(_high)")
-    vocabulary, (cell_count, row_count, mean, lowest, highest) = run_together(
-        rows.sparkSession, lambda: Vocabulary.fit(cells, categorical, "_rows"), overall.first
+    rows = rows.where(f"abs({target}) < double('inf')")
+    if key is None:
+        rows = number_copies(rows)
+    key = list(key or rows.columns)
+    coding = _coding(rows, target, numeric, categorical, settings)
+    values = {f"input_{number}": value for number, value in enumerate(coding.inputs.values.values())}
+    step = double(coding.step)
+    steps = f"bigint(rint({target} / {step} - {double(coding.lowest)} / {step}))"
+    coded = coding.inputs.vocabulary.with_indices(rows).select(
+        *named(**values, draw=row_draw(key, settings.seed), target=steps)
+    )
+
+    # Sorting brings each cell's rows together, and the draw spreads a large cell over many tasks. The work per row
+    # is far more than its bytes suggest, so the number of tasks is not left to adaptive execution.
+    tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    ordered = coded.repartitionByRange(tasks, *values, "draw").sortWithinPartitions(*values)
+    to_cells = partial(cell_totals, edges=coding.edges, trees=settings.trees)
+    cells = ordered.mapInArrow(to_cells, "grove int, bins binary, totals binary")
+    cells = materialize(cells.hint("rebalance", "grove").sortWithinPartitions("grove"))
+
+    candidates = math.ceil(settings.feature_share * len(values))
+    splitter = Splitter(list(map(len, coding.edges)), len(numeric), candidates, settings.seed)
+    # A tree whose bag is empty keeps this first guess.
+    zeros, guess = np.zeros(settings.trees), coding.steps / 2 if coding.row_count else np.nan
+    nodes = node_table(tree_no=np.arange(settings.trees), node_no=zeros, depth=zeros, prediction=zeros + guess)
+    for depth in range(settings.max_depth):
+        if pc.max(nodes["depth"]).as_py() == depth:
+            nodes = _grow_level(cells, nodes, depth, splitter, min(tasks, settings.trees))
+    table = rows.sparkSession.createDataFrame(_decoded(nodes, coding), NODE_SCHEMA)
+    return Forest(table, coding.inputs, settings.trees, coding.row_count, key, settings.seed)
+
+
+def _coding(
+    rows: DataFrame, target: str, numeric: Sequence[str], categorical: Sequence[str], settings: ForestSettings
+) -> _Coding:
+    numbers = F.array(*(F.col(name).cast("double") for name in numeric)).cast("array<double>")
+    luck = f"row_number() OVER (PARTITION BY pos ORDER BY xxhash64({int(settings.seed)}L, col), col)"
+    distinct = rows.select(F.posexplode(numbers)).dropna().distinct()
+    vocabulary, thresholds, (row_count, lowest, highest) = run_together(
+        rows.sparkSession,
+        lambda: Vocabulary.fit(rows, categorical),
+        distinct.withColumn("luck", F.expr(luck)).where(F.col("luck") <= settings.thresholds).collect,
+        rows.selectExpr("count(*)", f"double(min({target}))", f"double(max({target}))").first,
+    )
+    edges = [np.sort([row.col for row in thresholds if row.pos == number]) for number in range(len(numeric))]
+    edges += [np.arange(len(levels)) for levels in vocabulary.levels.values()]
+    return _Coding(ForestInputs(list(numeric), vocabulary), edges, row_count, lowest or 0.0, highest or 0.0)
+
+
+def _grow_level(cells: DataFrame, nodes: pa.Table, depth: int, splitter: Splitter, tasks: int) -> pa.Table:
+    """The nodes after those at the depth were split. A tree's histogram is bounded by its nodes times the bins."""
+    trees = cells.sparkSession.sparkContext.broadcast(flatten(nodes))
+    grown = (
+        cells.mapInArrow(lambda batches: histograms(batches, trees.value, depth), HISTOGRAM_SCHEMA)
+        .repartition(tasks, "tree_no")
+        .groupBy("tree_no", "node_no", "feature", "bin")
+        .agg(*named(rows="sum(rows)", total="sum(total)"))
+        .groupBy("tree_no")
+        .applyInArrow(lambda histogram: splitter.split(histogram, depth), from_arrow_schema(GROWING_NODES))
+        .toArrow()
+        .cast(GROWING_NODES)
+    )
+    trees.unpersist()
+    nodes = pa.concat_tables([nodes.filter(~np.isin(node_keys(nodes), node_keys(grown))), grown]).combine_chunks()
+    if len(pc.list_flatten(nodes["left_levels"])) > MAX_LISTED_CATEGORIES:
+        raise ValueError(f"The splits list over {MAX_LISTED_CATEGORIES} categories; use fewer or shallower trees")
+    return nodes
+
+
+def _decoded(nodes: pa.Table, coding: _Coding) -> pa.Table:
+    """The nodes in the form of ``Forest.nodes``, with names, values and text in place of integers."""
+    feature, levels = nodes["feature"].fill_null(0).to_numpy(), nodes["left_levels"].combine_chunks()
+    first_bin = np.cumsum([0, *map(len, coding.edges)])[feature]
+    texts = [None] * sum(map(len, coding.edges[: len(coding.inputs.numeric)]))
+    texts += [level for own in coding.inputs.vocabulary.levels.values() for level in own]
+    listed = pa.array(texts, pa.string()).take(first_bin[levels.value_parent_indices()] + levels.flatten().to_numpy())
+    prediction = (coding.lowest + nodes["prediction"].to_numpy() * coding.step).clip(coding.lowest, coding.highest)
+    return pa.table(
+        {
+            **{name: nodes[name] for name in ("tree_no", "node_no", "depth")},
+            "covariate": pa.array(coding.inputs.names).take(nodes["feature"]),
+            "threshold": pc.take(np.hstack([*coding.edges, 0.0]), pc.add(nodes["threshold"].cast("int64"), first_bin)),
+            "left_values": pa.ListArray.from_arrays(levels.offsets, listed, mask=levels.is_null()),
+            **{name: nodes[name] for name in ("left_node", "right_node")},
+            "prediction": pa.array(prediction, from_pandas=True),
+            "error_reduction": pc.multiply(nodes["error_reduction"], coding.step * coding.step),
+        }
     )
-    if not cell_count:
-        raise ValueError("A forest cannot be fitted without rows")
-    inputs = ForestInputs(list(numeric), vocabulary)
-    encoded = laid_out_for_fitting(_with_features(cells, inputs, cell_count), inputs.names, cell_count)
-    return _TrainingSet(encoded, inputs, row_count, min(max(mean, lowest), highest), lowest, highest)
-
-
-def _with_features(cells: DataFrame, inputs: ForestInputs, cell_count: int) -> DataFrame:
-    columns = {}
-    for name, value in inputs.values.items():
-        column = f"_{name}_value"
-        if name in inputs.categories:
-            # Spark ML allows no more categories than rows. If that bites, the one for other values is empty anyway.
-            columns[column] = as_category(F.expr(value), column, min(len(inputs.categories[name]) + 1, cell_count))
-        else:
-            columns[column] = F.expr(value).alias(column)
-    valued = inputs.vocabulary.with_indices(cells).select(*cells.columns, *columns.values())
-    return VectorAssembler(inputCols=list(columns), outputCol="features").transform(valued).drop(*columns)

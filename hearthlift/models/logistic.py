@@ -109,7 +109,7 @@ def fit_logistics(
         counts[f"positives_{number}"] = f"count_if(({label}) = 1)"
         counts[f"negatives_{number}"] = f"count_if(({label}) = 0)"
     outcomes = [(f"positives_{number}", f"negatives_{number}") for number in range(len(labels))]
-    return fit_to_cells(storage.checkpoint(rows.groupBy(*covariates).agg(*named(**counts))), outcomes, covariates)
+    return fit_to_cells(storage.materialize(rows.groupBy(*covariates).agg(*named(**counts))), outcomes, covariates)
 
 
 def fit_to_cells(

@@ -1,56 +1,22 @@
 """Estimating a forest's error without holding any rows out."""
 
-import math
-from collections.abc import Sequence
-
-import numpy as np
 from pyspark.sql import DataFrame
 
-from hearthlift.columns import CATEGORICAL, CODED
-from hearthlift.functions.expressions import double, named, total
-from hearthlift.functions.randomness import uniform_choice
-from hearthlift.models.forest_fitting import ForestSettings, fit_forest
+from hearthlift.functions.expressions import named
 from hearthlift.operators.evaluation import error_measures
 
-# The share of rows that a bootstrap sample misses.
-OUT_OF_BAG_SHARE = 1 / math.e
-
 
-def out_of_bag_errors(
-    rows: DataFrame,
-    target: str,
-    numeric: Sequence[str] = CODED,
-    categorical: Sequence[str] = CATEGORICAL,
-    settings: ForestSettings = ForestSettings(),
-) -> DataFrame:
-    """One row with the errors of a forest in which each row is predicted only by trees that did not see it.
+def out_of_bag_errors(scored: DataFrame, target: str, trees: int) -> DataFrame:
+    """One row with the errors of ``out_ps`` over a forest's training rows, as ``Forest.score_by_bag`` gives them.
 
-    Spark ML does not reveal its bootstrap samples, so the bags are drawn here, one per grove. Rows are dealt
-    at random into as many folds as there are groves, and each grove leaves out a different 37% or so of the
-    folds. Thus every row is out of bag for about 37% of the trees. The rows are read twice.
+    A row that every tree has seen has no such prediction. It counts in ``row_count`` but not in ``scored_rows``.
     """
-    groves = settings.grove_trees
-    folds = len(groves)
-    if folds < 2:
-        raise ValueError("Out-of-bag errors need at least two groves")
-    folds_left_out = math.floor(folds * OUT_OF_BAG_SHARE + 0.5)
-    left_out = [[(grove + step) % folds for step in range(folds_left_out)] for grove in range(folds)]
-    juries = np.zeros((folds, settings.trees))
-    for trees, out in zip(groves, left_out):
-        juries[np.ix_(out, trees)] = 1
-
-    dealt = rows.select("*", *named(_fold=uniform_choice(folds, rows.columns, settings.seed, "bag")))
-    bags = [f"_fold NOT IN ({', '.join(map(str, out))})" for out in left_out]
-    forest = fit_forest(dealt, target, numeric, categorical, settings, bags)
-
-    alike = dealt.groupBy(*numeric, *categorical, "_fold", target).agg(*named(_rows="count(*)"))
-    jury_size = f"array({', '.join(map(double, juries.sum(axis=1)))})[_fold]"
-    return forest.score_by_jury(alike, juries, "_fold", "_predicted").agg(
+    return scored.agg(
         *named(
-            trees=str(settings.trees),
-            row_count="sum(_rows)",
-            scored_rows=total("_rows", "_predicted IS NOT NULL"),
-            mean_trees_per_row=f"sum(_rows * {jury_size}) / sum(_rows)",
-            **error_measures("_predicted", target, "_rows"),
+            trees=str(trees),
+            row_count="count(*)",
+            scored_rows="count(out_ps)",
+            mean_trees_per_row="avg(nullif(out_trees, 0))",
+            **error_measures("out_ps", target),
         )
     )

@@ -10,7 +10,7 @@ from hearthlift.functions.randomness import uniform_choice
 from hearthlift.models.logistic import INTERCEPT, fit_logistic, fit_logistics, fit_to_cells, probability
 from hearthlift.operators import weighting
 from hearthlift.operators.features import level_totals
-from hearthlift.sources.storage import checkpoint
+from hearthlift.sources.storage import materialize
 
 TREATMENT = "webonly"
 FOLDS = 5
@@ -48,7 +48,7 @@ def cross_fitted(
 def effects(rows: DataFrame, treatment: str = TREATMENT) -> DataFrame:
     """Per covariate value its rows, its treated rows and its fitted ``log_odds``, plus a row for the intercept."""
     counts = {"row_count": "count(*)", "treated_rows": f"count_if({treatment} = 1)"}
-    cells = checkpoint(rows.groupBy(*COVARIATES).agg(*named(**counts)))
+    cells = materialize(rows.groupBy(*COVARIATES).agg(*named(**counts)))
     [model] = fit_to_cells(cells, [("treated_rows", "row_count - treated_rows")])
     everyone = cells.select("*", *named(**{INTERCEPT: "''"}))
     levels = level_totals(everyone, [INTERCEPT, *COVARIATES], **{name: name for name in counts})
@@ -63,6 +63,6 @@ def response_probabilities(rows: DataFrame) -> DataFrame:
 
 def doubly_robust_lift(households: DataFrame) -> DataFrame:
     """Fit a response model on the controls and combine it with propensity weights. The rows are read once."""
-    cells = checkpoint(weighting.outcome_cells(households))
+    cells = materialize(weighting.outcome_cells(households))
     [model] = fit_to_cells(cells, [("control_responders", "controls - control_responders")])
     return weighting.doubly_robust_lift(model.score(cells, "expected"), "expected")

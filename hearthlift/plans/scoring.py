@@ -9,6 +9,7 @@ from hearthlift.execution import run_together
 from hearthlift.models.forest import Forest
 from hearthlift.models.forest_fitting import ForestSettings, fit_forest
 from hearthlift.models.logistic import fit_logistic
+from hearthlift.models.out_of_bag import out_of_bag_errors
 from hearthlift.models.propensity import TREATMENT, on_train_split
 from hearthlift.operators import audits
 from hearthlift.operators.evaluation import regression_errors, roc_auc
@@ -28,6 +29,8 @@ SCORE_COLUMNS = (*UNIVERSE_COLUMNS, "probability_1")
 LOGISTIC_SPLITS = {"train": 0.8, "validation": 0.2}
 FOREST_SPLITS = {"train": 0.6, "test": 0.2, "validation": 0.2}
 
+BAG_COLUMNS = ("out_trees", "out_ps", "in_ps")
+
 
 def split_and_score(
     model_rows: DataFrame, treatment: str = TREATMENT, seed: int = DEFAULT_SEED, model_path: str | None = None
@@ -61,6 +64,17 @@ def run_propensity(
     return JobResult(scored, {"auc": areas, "preview": first_rows})
 
 
+def run_forest_validation(
+    spark: SparkSession, scores: str, model_path: str, settings: ForestSettings = ForestSettings()
+) -> JobResult:
+    """Fit and export a forest on the train split of the ``scores`` table, whose rows must be distinct.
+
+    All rows are returned with their ``split``, and with ``ps`` and the ``BAG_COLUMNS`` from the model as exported.
+    """
+    rows = with_split(read_table(spark, scores, SCORE_COLUMNS), FOREST_SPLITS, SCORE_COLUMNS, settings.seed, "forest")
+    return _imitate(rows, SCORE_COLUMNS, "probability_1", CATEGORICAL, model_path, settings)
+
+
 def run_surrogate(
     spark: SparkSession,
     scores: str,
@@ -72,10 +86,9 @@ def run_surrogate(
 
     ``output`` is overwritten with the forest's scores for the validation rows; all rows are returned.
     """
-    rows = with_split(read_table(spark, scores, SCORE_COLUMNS), FOREST_SPLITS, SCORE_COLUMNS, settings.seed, "forest")
-    result = _imitate(rows, "probability_1", CATEGORICAL, model_path, settings)
+    result = run_forest_validation(spark, scores, model_path, settings)
     output.overwrite(result.rows.where("split = 'validation'").select(*UNIVERSE_COLUMNS, "ps").distinct())
-    return result
+    return JobResult(result.rows.drop(*BAG_COLUMNS), result.reports)
 
 
 def run_prescored_surrogate(
@@ -90,10 +103,10 @@ def run_prescored_surrogate(
         lambda: report("Field counts", audits.field_counts(lines, PRESCORED_FILE)),
         lambda: report("Missing fields", audits.missing_fields(lines, PRESCORED_FILE)),
     )
-    rows = with_split(records, FOREST_SPLITS, records.columns, settings.seed, "forest").drop("copy_no")
-    result = _imitate(rows, "p1", (), model_path, settings)
+    rows = with_split(records, FOREST_SPLITS, records.columns, settings.seed, "forest")
+    result = _imitate(rows, records.columns, "p1", (), model_path, settings)
     checks = {"rejected_lines": rejected, "field_counts": counts, "missing_fields": missing}
-    return JobResult(result.rows, checks | result.reports)
+    return JobResult(result.rows.drop("copy_no", *BAG_COLUMNS), checks | result.reports)
 
 
 def run_forest_scoring(
@@ -106,14 +119,20 @@ def run_forest_scoring(
 
 
 def _imitate(
-    rows: DataFrame, target: str, categorical: Sequence[str], model_path: str, settings: ForestSettings
+    rows: DataFrame, key: Sequence[str], target: str, categorical: Sequence[str], path: str, settings: ForestSettings
 ) -> JobResult:
-    forest = fit_forest(rows.where("split = 'train'"), target, CODED, categorical, settings).save(model_path)
+    spark, trained = rows.sparkSession, "split = 'train'"
+    forest = fit_forest(rows.where(trained), target, CODED, categorical, settings, key).save(path)
     scored, importance, summary = run_together(
-        rows.sparkSession,
-        lambda: materialize(forest.score(rows)),
+        spark,
+        lambda: materialize(forest.score_by_bag(rows, trained)),
         lambda: report("Forest importance", forest.importance()),
         lambda: report("Forest summary", forest.summary()),
     )
-    errors = report("Forest errors", regression_errors(scored, "ps", target, ["split"]))
-    return JobResult(scored, {"errors": errors, "importance": importance, "summary": summary})
+    errors, out_of_bag = run_together(
+        spark,
+        lambda: report("Forest errors", regression_errors(scored, "ps", target, ["split"])),
+        lambda: report("Forest errors, out-of-bag", out_of_bag_errors(scored.where(trained), target, forest.trees)),
+    )
+    reports = {"errors": errors, "out_of_bag_errors": out_of_bag, "importance": importance, "summary": summary}
+    return JobResult(scored, reports)

@@ -3,11 +3,10 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from hearthlift.models.forest import Forest
-from hearthlift.models.forest_fitting import fit_forest
 from hearthlift.models.out_of_bag import out_of_bag_errors
 from hearthlift.operators.evaluation import regression_errors
 from hearthlift.plans import campaign
-from hearthlift.plans.scoring import run_forest_scoring, run_prescored_surrogate, run_surrogate
+from hearthlift.plans.scoring import run_forest_scoring, run_forest_validation, run_prescored_surrogate, run_surrogate
 from hearthlift.queries.inputs import Inputs
 from hearthlift.sources import storage
 
@@ -63,7 +62,19 @@ def forest_out_of_bag_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
 
     A single row with the five error measures, and the mean number of trees that predicted each row.
     """
-    return out_of_bag_errors(Inputs(spark, data_dir).table("prior_scores"), "probability_1")
+    inputs = Inputs(spark, data_dir)
+    forest = inputs.forest()
+    return out_of_bag_errors(forest.score_by_bag(inputs.table("prior_scores")), "probability_1", forest.trees)
+
+
+def validate_exported_forest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Export the forest and predict every row out of bag, so that the reported error is the shipped model's.
+
+    The rows of ``surrogate_scores`` gain ``out_trees``, the number of trees that never saw them, the mean ``out_ps``
+    of those trees and the mean ``in_ps`` of the others. The gap between the two is what the trees have memorised.
+    """
+    inputs = Inputs(spark, data_dir)
+    return run_forest_validation(spark, inputs.view("prior_scores"), inputs.new_folder("forest")).rows
 
 
 def forest_importance(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -72,7 +83,7 @@ def forest_importance(spark: SparkSession, data_dir: str) -> DataFrame:
     One row per covariate. ``scaled_importance`` is relative to the largest, and ``percentage`` is the share of the
     sum, from 0 to 1.
     """
-    return fit_forest(Inputs(spark, data_dir).table("prior_scores"), "probability_1").importance()
+    return Inputs(spark, data_dir).forest().importance()
 
 
 def forest_summary(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -2,6 +2,7 @@
 
 from pyspark.sql import DataFrame
 
+from hearthlift.models.forest import Forest
 from hearthlift.models.forest_fitting import fit_forest
 from hearthlift.operators.exposure import with_exposure
 from hearthlift.operators.response import RESPONSE, Windows, household_outcomes, with_outcomes
@@ -58,10 +59,15 @@ class Inputs(Dataset):
         """Save the exposure table for a job that starts from it, and return the table's name."""
         return self._saved("exposure", with_exposure(self.universe(), self.feeds()))
 
+    def forest(self) -> Forest:
+        """A forest fitted to all saved scores, in which no row comes twice."""
+        scores = self.table("prior_scores")
+        return fit_forest(scores, "probability_1", key=scores.columns)
+
     def exported_forest(self) -> str:
-        """Fit a forest to all saved scores, export it, and return its path."""
+        """Export that forest, and return its path."""
         path = self.new_folder("forest")
-        fit_forest(self.table("prior_scores"), "probability_1").save(path)
+        self.forest().save(path)
         return path
 
     def new_folder(self, label: str) -> str:
@@ -71,6 +77,6 @@ class Inputs(Dataset):
         return ExternalTable(storage.unique_name(label), self.new_folder(label))
 
     def _saved(self, label: str, rows: DataFrame) -> str:
-        table = self.new_table(label)
+        table = ExternalTable(storage.unique_name(label), storage.intermediate_folder(self.spark, label))
         table.overwrite(rows)
         return table.name

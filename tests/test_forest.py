@@ -1,21 +1,20 @@
-"""Forests, checked against closed forms, against Spark ML's own scoring and by walking the exported nodes."""
+"""Forests, checked against closed forms, against trying every split and by walking the exported nodes."""
 
-from pathlib import Path
+from itertools import combinations
 
 import numpy as np
 import pytest
-from pyspark.ml.linalg import Vectors
-from pyspark.ml.regression import RandomForestRegressionModel
 
 from hearthlift.columns import CATEGORICAL, CODED, COVARIATES, ID
-from hearthlift.models.forest import MAX_CATEGORIES, Forest
+from hearthlift.models.bags import draw_counts, row_draw
+from hearthlift.models.forest import Forest
 from hearthlift.models.forest_fitting import ForestSettings, fit_forest
 from hearthlift.models.out_of_bag import out_of_bag_errors
 from hearthlift.queries import deliveries_sql, forests, streams
 from hearthlift.queries.inputs import Inputs
 from tests.support import assert_determined_by, assert_same_rows, assert_shares, frame, pandas, sql_rows, tuples
 
-SMALL = ForestSettings(trees=7, max_depth=5, groves=2)
+SMALL = ForestSettings(trees=7, max_depth=5)
 SHARES = {"train": 0.6, "test": 0.2, "validation": 0.2}
 
 
@@ -48,17 +47,51 @@ def small_forest(spark, awkward):
     return fit_forest(Inputs(spark, awkward).table("prior_scores"), "probability_1", settings=SMALL)
 
 
-def test_scores_equal_those_of_the_spark_ml_models(spark, awkward, small_forest):
-    folders = {str(Path(file.removeprefix("file://")).parents[1]) for file in small_forest.nodes.inputFiles()}
-    groves = [RandomForestRegressionModel.load(folder) for folder in folders]
-    levels = small_forest.inputs.vocabulary.levels
-    inputs = Inputs(spark, awkward)
-    [centre] = inputs.table("prior_scores").selectExpr("float(avg(probability_1))").first()
-    for row in small_forest.score(inputs.typed_universe()).collect():
-        indices = [(levels[name] + [row[name]]).index(row[name]) for name in CATEGORICAL]
-        features = Vectors.dense([row[name] for name in CODED] + indices)
-        expected = centre + sum(grove.predict(features) * grove.getNumTrees for grove in groves) / SMALL.trees
-        assert row.ps == pytest.approx(expected, abs=1e-12)
+def bags_of(forest, rows):
+    """The rows as a pandas table, and how often each tree has drawn each of them."""
+    table = pandas(rows.selectExpr("*", f"{row_draw(forest.key, forest.seed)} AS draw"))
+    return table, draw_counts(table["draw"].to_numpy(), forest.trees).astype(int)
+
+
+def test_every_split_is_the_best_one_for_the_rows_in_its_bag(spark):
+    columns = "id % 7 AS n", "nullif(id % 5, 4) / 2 AS m", "string(id % 11 % 4) AS kind", "sin(id) + n % 2 AS target"
+    rows = spark.range(300).selectExpr("id", *columns)
+    forest = fit_forest(rows, "target", ["n", "m"], ["kind"], ForestSettings(18, 3, feature_share=1), ["id"])
+    table, bags = bags_of(forest, forest.score_by_bag(rows))
+    nodes = {(node.tree_no, node.node_no): node for node in pandas(forest.nodes).itertuples()}
+    cuts = [table[name] <= value for name in "nm" for value in table[name].unique()]
+    cuts += [table["kind"].isin(chosen) for size in (1, 2) for chosen in combinations("0123", size)]
+    target, cuts, votes = table["target"].to_numpy(), np.array(cuts), np.zeros(bags.shape)
+
+    def gain(weights, left):
+        explained = [(part @ target) ** 2 / max(part.sum(), 1) for part in (weights * left, weights * ~left, weights)]
+        return explained[0] + explained[1] - explained[2]
+
+    def check(tree, number, inside):
+        node, weights = nodes[tree, number], bags[:, tree] * inside
+        if node.covariate is None:
+            assert (node.depth, node.prediction) == (3, pytest.approx(np.average(target, weights=weights)))
+            votes[inside, tree] = node.prediction
+            return
+        values = table[node.covariate]
+        left = (values <= node.threshold if node.left_values is None else values.isin(node.left_values)).to_numpy()
+        best = max(gain(weights, cut) for cut in cuts)
+        assert (node.error_reduction, gain(weights, left)) == pytest.approx((best, best))
+        check(tree, node.left_node, inside & left)
+        check(tree, node.right_node, inside & ~left)
+
+    for tree in range(forest.trees):
+        check(tree, 0, np.ones(len(table), bool))
+    assert table["out_trees"].tolist() == (bags == 0).sum(axis=1).tolist()
+    for name, counted in {"ps": bags >= 0, "out_ps": bags == 0, "in_ps": bags > 0}.items():
+        assert table[name].to_numpy() == pytest.approx(votes.mean(axis=1, where=counted), nan_ok=True)
+
+
+def test_bags_are_independent_bootstrap_samples():
+    bags = draw_counts(np.random.default_rng(0).integers(-(2**63), 2**63, 5_000), 500)
+    assert len(np.unique(bags, axis=1).T) == 500
+    assert (bags.mean(), bags.var(), (bags == 0).mean()) == pytest.approx((1, 1, 1 / np.e), abs=0.01)
+    assert np.abs(np.corrcoef(bags.T) - np.eye(500)).max() < 0.1
 
 
 def test_a_loaded_forest_scores_exactly_as_the_fitted_one(spark, awkward, small_forest, tmp_path):
@@ -74,24 +107,21 @@ def test_the_same_seed_gives_the_same_trees(spark, awkward, small_forest):
     assert sorted(tuples(again.nodes), key=repr) == sorted(tuples(small_forest.nodes), key=repr)
 
 
-def test_rare_categories_are_pooled_and_still_follow_the_exported_rule(spark):
-    records = [(f"common{n}", 0.1 + n % 2 / 10) for n in range(MAX_CATEGORIES)] * 2
-    records += [(f"rare{n}", 0.0) for n in range(100)]
-    rows = frame(spark, records, "kind string, target double")
+def test_every_category_is_told_apart_by_its_target(spark):
+    rows = spark.range(20_000).selectExpr("'kind' || id % 400 AS kind", "double(id % 400 % 3 = 0) AS target")
     forest = fit_forest(rows, "target", [], ["kind"], SMALL)
-    scored = pandas(forest.score(forest.with_unseen(rows.union(frame(spark, [("new", 0.0)], "k string, t double")))))
+    others = frame(spark, [("new", 0.0), (None, 0.0)], "k string, t double")
+    scored = pandas(forest.score(forest.with_unseen(rows.distinct().union(others))))
     assert_follows_nodes(scored, pandas(forest.nodes))
-    assert scored.loc[scored["target"] == 0, "ps"].max() < 1e-9
-    assert scored.loc[scored["unseen"] == 1, "kind"].tolist() == ["new"]
+    assert (scored["ps"] == scored["target"]).all()
+    assert set(scored.loc[scored["unseen"] == 1, "kind"]) == {"new", None}
 
 
-@pytest.mark.parametrize("kinds", [1, 2, 5])
-def test_each_cell_may_be_a_category_of_its_own(spark, kinds):
-    rows = spark.range(40).selectExpr(f"string(id % {kinds}) AS kind", f"double(id % {kinds}) AS target")
-    forest = fit_forest(rows, "target", [], ["kind"], SMALL)
-    scored = pandas(forest.score(rows))
-    assert_follows_nodes(scored, pandas(forest.nodes))
-    assert ((scored["ps"] - scored["target"]) ** 2).mean() <= 0.9 * scored["target"].var()
+@pytest.mark.parametrize(("values", "numeric", "categorical"), [(2, ["n"], []), (1, [], ["n"]), (5, [], ["n"])])
+def test_no_tree_misses_a_large_cell_of_equal_rows(spark, values, numeric, categorical):
+    rows = spark.range(200_000).selectExpr(f"int(id % {values}) AS n", "double(n) AS target")
+    forest = fit_forest(rows, "target", numeric, categorical, ForestSettings(trees=50))
+    assert sorted(tuples(forest.score(rows).distinct())) == [(n, n, pytest.approx(n)) for n in range(values)]
 
 
 def test_importance_goes_to_the_input_that_matters(spark):
@@ -112,18 +142,34 @@ def test_a_constant_target_gives_lone_leaves(spark, size):
 
 def test_out_of_bag_errors_are_not_flattered_by_memorised_noise(spark):
     rows = spark.range(32).selectExpr("int(id) AS n", "double(pmod(xxhash64(id), 2)) AS target")
-    settings = ForestSettings(trees=8, max_depth=12)
-    fitted = pandas(fit_forest(rows, "target", ["n"], [], settings).score(rows))
-    honest = out_of_bag_errors(rows, "target", ["n"], [], settings).first()
-    assert (honest.trees, honest.row_count, honest.scored_rows, honest.mean_trees_per_row) == (8, 32, 32, 3)
+    scored = fit_forest(rows, "target", ["n"], [], ForestSettings(trees=40, max_depth=12), ["n"]).score_by_bag(rows)
+    fitted, honest = pandas(scored), out_of_bag_errors(scored, "target", 40).first()
+    assert honest[:4] == (40, 32, 32, pytest.approx(40 / np.e, rel=0.15))
     assert ((fitted["ps"] - fitted["target"]) ** 2).mean() < 0.15 and honest.mse > 0.25
 
 
-def test_impossible_requests_are_refused(spark):
+@pytest.mark.parametrize("signal", ["double(a > 9) + double(b > 4)", "sin(a / 6) + b / 10"], ids=["stepped", "smooth"])
+def test_the_out_of_bag_error_is_that_of_held_out_rows(spark, signal):
+    noisy = f"{signal} + pmod(xxhash64(id), 100) / 300 AS target"
+    rows = spark.range(8_000).selectExpr("id", "id % 20 AS a", "id % 11 AS b", noisy, "id < 3000 AS trained")
+    forest = fit_forest(rows.where("trained"), "target", ["a", "b"], [], ForestSettings(60, 6), ["id"])
+    scored = pandas(forest.score_by_bag(rows, "trained"))
+    held_out, out_of_bag = np.sqrt(((scored["out_ps"] - scored["target"]) ** 2).groupby(scored["trained"]).mean())
+    assert out_of_bag == pytest.approx(held_out, rel=0.05) and held_out < 0.12
+
+
+def test_impossible_requests_are_refused():
     with pytest.raises(ValueError, match="could exceed"):
         ForestSettings(max_depth=20)
-    with pytest.raises(ValueError, match="without rows"):
-        fit_forest(spark.range(0).selectExpr("id", "0D AS target"), "target", ["id"], [], SMALL)
+
+
+def test_an_empty_table_gives_lone_leaves_and_no_scores(spark, empty):
+    ranking = [(name, 0.0, 0.0, 0.0, rank) for rank, name in enumerate(sorted(COVARIATES), 1)]
+    assert tuples(forests.forest_importance(spark, empty)) == ranking
+    assert forests.forest_summary(spark, empty).first()[:-1] == (500, 0, 500, 500, 0, 0.0, 0)
+    assert tuples(forests.forest_out_of_bag_metrics(spark, empty)) == [(500, 0, 0, *[None] * 6)]
+    for query in (forests.surrogate_scores, forests.prescored_surrogate, forests.score_with_saved_forest):
+        assert tuples(query(spark, empty)) == []
 
 
 @pytest.fixture(scope="module")
@@ -187,6 +233,19 @@ def test_surrogate_scores(spark, sample, prior):
     assert_same_rows(tuples(found), expected)
 
 
+def test_validate_exported_forest(spark, sample, prior):
+    scored = pandas(forests.validate_exported_forest(spark, sample))
+    train, others = scored.query("split == 'train'"), scored.query("split != 'train'")
+    assert len(scored) == len(scored.merge(prior)) == len(prior)
+    assert (others["out_trees"] == 500).all() and others["in_ps"].isna().all()
+    assert 170 < train["out_trees"].mean() < 200 and 9 < train["out_trees"].std() < 13
+    assert 9 < np.sqrt(train.groupby(list(COVARIATES))["out_trees"].var().mean()) < 13
+    votes = scored["out_trees"] * scored["out_ps"] + (500 - scored["out_trees"]) * scored["in_ps"].fillna(0)
+    assert votes.to_numpy() == pytest.approx(500 * scored["ps"].to_numpy())
+    inside, outside = (np.sqrt(((part["out_ps"] - part["probability_1"]) ** 2).mean()) for part in (train, others))
+    assert inside == pytest.approx(outside, rel=0.25)
+
+
 def test_prescored_surrogate(spark, sample):
     scored = pandas(forests.prescored_surrogate(spark, sample))
     expected = [(*row[1:5], row[-1]) for row in sql_rows(sample, deliveries_sql.READ_PRESCORED_FILE)]

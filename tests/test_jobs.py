@@ -32,7 +32,7 @@ def campaign(inputs, tmp_path):
         visits=inputs.path("visits"),
         output=str(tmp_path / "campaign"),
         tables=TableNames.with_prefix(storage.unique_name("test")),
-        forest=ForestSettings(trees=4, max_depth=3, groves=2),
+        forest=ForestSettings(trees=4, max_depth=3),
         bucketed=True,
     )
 
@@ -151,7 +151,8 @@ def test_a_stopped_campaign_resumes_in_a_new_catalog(spark, campaign, awkward, m
 
     notes = [json.loads(Path(folder, FINISHED_NOTE).read_text()) for folder in result.folders.values()]
     lengths = {title: len(lines) for reports in notes for title, lines in reports.items()}
-    assert lengths == {"rejected_lines": 2, "auc": 2, "preview": 20, "errors": 3, "importance": 6, "summary": 1}
+    of_the_forest = {"errors": 3, "out_of_bag_errors": 1, "importance": 6, "summary": 1}
+    assert lengths == {"rejected_lines": 2, "auc": 2, "preview": 20, **of_the_forest}
 
     finished = files_under(campaign.output)
     assert sorted(tuples(run_campaign(spark, campaign).rows)) == sorted(rows)
