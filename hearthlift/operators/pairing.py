@@ -4,40 +4,28 @@ The result is that of listing all pairs of an exposed household and a control wi
 them by distance, exposed score, control score, exposed id and control id, and accepting each pair whose
 households are both still free. No such list is made. Households with equal scores are interchangeable
 until ids break the tie, so the matching is first solved for *levels*, the distinct scores with their head
-counts. That gives *flows*: so many pairs between two levels, starting at these places in their id order.
-Households are then ranked by id within their level and joined to the flows by rank.
+counts (see ``level_matching``). That gives *flows*: so many pairs between two levels, starting at these places in
+their id order. Households are then ranked by id within their level and joined to the flows by rank.
 """
 
-import heapq
-import math
 from collections.abc import Sequence
 from functools import reduce
 
-import pandas as pd
 from pyspark.sql import DataFrame
 
 from hearthlift.columns import ID
-from hearthlift.execution import run_together, ship_with_tasks
+from hearthlift.execution import run_together
 from hearthlift.functions.expressions import flag, named
+from hearthlift.operators.level_matching import FLOW, SIDES, match_in_passes
 from hearthlift.operators.lift import COUNTS
-from hearthlift.operators.ordering import with_neighbours, with_position
+from hearthlift.operators.ordering import running_totals_per_key, with_position
 from hearthlift.operators.skew import repeat_rows
 from hearthlift.sources.storage import materialize
 
-ship_with_tasks(__name__)
-
 CALIPER = 0.01
-LEVELS_PER_TASK = 100_000
+LEVELS_PER_TASK = 50_000
 
-FLOW_TYPES = {
-    "exposed_ps": "double",
-    "control_ps": "double",
-    "exposed_start": "bigint",
-    "control_start": "bigint",
-    "pairs": "bigint",
-}
-SIDES = ("control", "exposed")
-NEIGHBOURS = [f"{side}_{direction}" for direction in ("below", "above") for side in SIDES]
+DISTANCE = "abs(exposed_ps - control_ps)"
 
 
 def pair_households(
@@ -66,7 +54,7 @@ def pair_households(
         "control_id",
         "exposed_ps",
         "control_ps",
-        *named(distance="abs(exposed_ps - control_ps)"),
+        *named(distance=DISTANCE),
         *(f"{side}_{name}" for name in carry for side in reversed(SIDES)),
     )
 
@@ -76,103 +64,14 @@ def _flows(households: DataFrame, caliper: float, levels_per_task: int) -> DataF
         households.groupBy("ps").agg(*named(treated=COUNTS["exposed_households"], controls=COUNTS["controls"]))
     )
     # Equal scores pair off first. After that, each level has households of one side only.
-    flows = [counts.selectExpr("ps", "ps", "0L", "0L", "least(treated, controls)").toDF(*FLOW_TYPES)]
-    levels = counts.where("treated <> controls").select(
-        "ps",
-        *named(exposed=flag("treated > controls"), taken="least(treated, controls)", free="abs(treated - controls)"),
-    )
-
-    # While the levels exceed one task, each pass settles what is certain inside blocks of adjacent levels.
-    # Block borders alternate so that no pair stays cut apart. Two idle passes mean that a run of scores
-    # which tie in distance is longer than half a block, and only a larger block can order them.
-    remaining, shifted, idle = levels.count(), False, 0
-    while remaining > levels_per_task:
-        blocks = materialize(_in_blocks(levels, caliper, levels_per_task, shifted))
-        one_per_task = blocks.repartitionById(remaining // levels_per_task + 2, "block")
-        flows.append(materialize(_match_blocks(one_per_task, caliper)))
-        levels = materialize(_still_free(blocks, flows[-1]))
-        before, remaining, shifted = remaining, levels.count(), not shifted
-        idle = idle + 1 if remaining == before else 0
-        if idle == 2:
-            levels_per_task, idle = 2 * levels_per_task, 0
-
-    last_block = levels.select("*", *named(block="0", **dict.fromkeys(NEIGHBOURS, "double(NULL)")))
-    return reduce(DataFrame.unionByName, flows, materialize(_match_blocks(last_block, caliper)))
-
-
-def _in_blocks(levels: DataFrame, caliper: float, size: int, shifted: bool) -> DataFrame:
-    """The levels that still have a partner within the caliper, with their neighbours and a ``block`` number."""
-    marks = {side: f"IF(exposed = {exposed}, ps, NULL)" for exposed, side in enumerate(SIDES)}
-    gaps = {side: f"least(ps - {side}_below, {side}_above - ps)" for side in SIDES}
-    gap = f"IF(exposed = 1, {gaps['control']}, {gaps['exposed']})"
-    placed = with_neighbours(levels, "ps", **marks).selectExpr("*", f"{gap} AS gap")
-    numbered = with_position(placed.where(placed["gap"] <= caliper), [], ["ps"])
-    return numbered.selectExpr("*", f"int((position + {size // 2 if shifted else 0}) DIV {size}) AS block")
-
-
-def _match_blocks(blocks: DataFrame, caliper: float) -> DataFrame:
-    def match(levels: pd.DataFrame) -> pd.DataFrame:
-        return match_levels(levels, caliper)
-
-    return blocks.groupBy("block").applyInPandas(match, ", ".join(map(" ".join, FLOW_TYPES.items())))
-
-
-def _still_free(levels: DataFrame, flows: DataFrame) -> DataFrame:
-    ends = flows.selectExpr("explode(array(exposed_ps, control_ps)) AS ps", "pairs")
-    used = ends.groupBy("ps").agg(*named(used="sum(pairs)"))
-    left = levels.join(used, "ps", "left").fillna(0, ["used"]).where("free > used")
-    return left.select("ps", "exposed", *named(taken="taken + used", free="free - used"))
-
-
-def match_levels(levels: pd.DataFrame, caliper: float) -> pd.DataFrame:
-    """The flows inside one block of adjacent levels that nothing outside the block can change.
-
-    The closest free pair is always adjacent on the score line, and of equally close ones the lowest goes
-    first. A pair is put off if a *rival* could claim either level sooner. Rivals are at first the nearest
-    levels outside the block; a pair that is put off becomes a rival to those further inside.
-    """
-    levels = levels.sort_values("ps")
-    ps, side, taken, free = (levels[name].tolist() for name in ("ps", "exposed", "taken", "free"))
-    rival_below = [levels[f"{name}_below"].fillna(-math.inf).iloc[0] for name in SIDES]
-    rival_above = [levels[f"{name}_above"].fillna(math.inf).iloc[-1] for name in SIDES]
-    count = len(ps)
-    previous = {level: level - 1 for level in range(count)}
-    following = {level: level + 1 for level in range(count)}
-    candidates, flows = [], []
-
-    def offer(low: int, high: int) -> None:
-        if low >= 0 and high < count and side[low] != side[high] and ps[high] - ps[low] <= caliper:
-            heapq.heappush(candidates, (ps[high] - ps[low], low, high))
-
-    for level in range(count):
-        offer(level, level + 1)
-
-    while candidates:
-        distance, adjacent, high = heapq.heappop(candidates)
-        if not (free[adjacent] and free[high]):
-            continue
-        # Subtraction is inexact, so a lower level of the same side can be just as close, and then goes first.
-        low = adjacent
-        while (lower := previous[low]) >= 0 and side[lower] == side[low] and ps[high] - ps[lower] == distance:
-            low = lower
-
-        if min(ps[high] - rival_below[side[low]], ps[low] - rival_below[side[high]]) <= distance:
-            for level in (adjacent, high):
-                rival_below[side[level]] = max(rival_below[side[level]], ps[level])
-        elif rival_above[side[low]] - ps[high] < distance or rival_above[side[high]] <= ps[high]:
-            for level in (low, high):
-                rival_above[side[level]] = min(rival_above[side[level]], ps[level])
-        else:
-            exposed, control = (low, high) if side[low] else (high, low)
-            pairs = min(free[low], free[high])
-            flows.append((ps[exposed], ps[control], taken[exposed], taken[control], pairs))
-            for level in (low, high):
-                taken[level] += pairs
-                free[level] -= pairs
-                if not free[level]:
-                    lower, higher = previous[level], following[level]
-                    following[lower], previous[higher] = higher, lower
-                    offer(lower, higher)
-            if low != adjacent:
-                offer(adjacent, high)
-    return pd.DataFrame(flows, columns=list(FLOW_TYPES))
+    equal = counts.selectExpr("ps", "ps", "least(treated, controls)").toDF(*FLOW).where("pairs > 0")
+    levels = counts.select("ps", *named(exposed=flag("treated > controls"), free="abs(treated - controls)"))
+    flows = reduce(DataFrame.union, match_in_passes(levels.where("free > 0"), caliper, levels_per_task), equal)
+
+    # Whichever pass found them, a level's flows take its households in the order of the greedy list. The flow at
+    # distance zero starts both sides, and all others of that score belong to the side that it left over.
+    ends = flows.selectExpr("*", "explode(array_distinct(array(exposed_ps, control_ps))) AS ps")
+    order = ["distance", "exposed_ps", "control_ps"]
+    ends = running_totals_per_key(ends.selectExpr("*", f"{DISTANCE} AS distance"), "ps", order, taken="pairs")
+    starts = {f"{side}_start": f"max(IF(ps = {side}_ps, taken_before, NULL))" for side in SIDES}
+    return materialize(ends.groupBy(*FLOW).agg(*named(**starts)))

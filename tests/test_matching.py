@@ -11,8 +11,9 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
+from hearthlift.operators.level_matching import FLOW, SIDES, match_in_passes, match_levels
 from hearthlift.operators.matching import matched_lift, nearest_controls
-from hearthlift.operators.pairing import CALIPER, SIDES, match_levels, pair_households
+from hearthlift.operators.pairing import CALIPER, pair_households
 from hearthlift.queries import adjustment, adjustment_sql
 from tests.support import frame, sql_rows, tuples
 
@@ -97,15 +98,26 @@ def test_one_to_one_match(spark, request, as_if_large, dataset):
     [
         (households_at(*np.random.default_rng(0).integers(0, 300, (2, 150)) / 2048), 40),
         (households_at([0.5 + n / 4096 for n in range(1, 13)], [0.5 - n / 4096 for n in range(12)]), 12),
-        (households_at([0.005, 0.005], [n * 1e-25 for n in range(7)]), 4),
+        (households_at([0.005, 0.005, 0.006], [n * 1e-25 for n in range(15)]), 8),
+        (households_at([0.5] * 30, [0.5 - n / 8192 for n in range(-9, 40)]), 10),
+        (households_at([0.004 + n / 8192 for n in range(14)], BLURRED + [0.003 - n / 8192 for n in range(9)]), 8),
     ],
-    ids=["mixed", "nested across blocks", "a tie longer than a block"],
+    ids=["mixed", "nested across blocks", "a tie longer than a block", "a level across bands", "nested ties"],
 )
 def test_small_blocks_give_the_same_pairs(spark, households, levels_per_task):
     pairs = pair_households(frame(spark, households, SCHEMA), levels_per_task=levels_per_task)
     assert sorted(tuples(pairs)) == greedy_pairs(households)
 
 
+def test_passes_do_not_multiply_where_the_groups_meet_at_a_threshold(spark):
+    levels = spark.range(40_000).selectExpr("0.496 + id / 5e6 AS ps", "int(id >= 20000) AS exposed", "1L AS free")
+    passes = match_in_passes(levels, CALIPER, 500)
+    flows = sorted(flow for settled in passes for flow in tuples(settled))
+    ordered = sorted(ps for (ps,) in tuples(levels.select("ps")))
+    assert len(passes) <= 3
+    assert flows == [(high, low, 1) for high, low in zip(ordered[20_000:], reversed(ordered[:20_000]))]
+
+
 scores = st.sampled_from(BLURRED) | st.integers(0, 40).map(lambda step: step / 1024) | st.floats(0, 0.03)
 level_sets = st.dictionaries(scores, st.tuples(st.integers(0, 1), st.integers(1, 4)), min_size=1, max_size=16)
 
@@ -117,16 +129,19 @@ def test_any_cutting_into_blocks_gives_the_greedy_pairs(levels, cuttings):
         return f"{ps}#{place}"
 
     taken, pairs = Counter(), []
+    table = pd.DataFrame(sorted((ps, *level) for ps, level in levels.items()), columns=["ps", "exposed", "free"])
     for cuts in [*cuttings, set()]:
-        free = [(ps, side, taken[ps], size - taken[ps]) for ps, (side, size) in levels.items() if size > taken[ps]]
-        table = pd.DataFrame(sorted(free), columns=["ps", "exposed", "taken", "free"])
         for exposed, side in enumerate(SIDES):
             marks = table["ps"].where(table["exposed"] == exposed).astype(float)
             table[f"{side}_below"], table[f"{side}_above"] = marks.shift(1).ffill(), marks.shift(-1).bfill()
-        for start, end in pairwise(sorted({0, len(table), *(cut for cut in cuts if cut < len(table))})):
-            for ps, other, first, other_first, count in match_levels(table[start:end], CALIPER).itertuples(index=False):
-                taken.update({ps: count, other: count})
-                pairs += [(name(ps, first + n), name(other, other_first + n)) for n in range(count)]
+        blocks = pairwise(sorted({0, len(table), *(cut for cut in cuts if cut < len(table))}))
+        outcome = pd.concat([match_levels(table[start:end].assign(unsure=False), CALIPER) for start, end in blocks])
+        for ps, other, count in outcome[list(FLOW)].dropna().itertuples(index=False):
+            pairs += [(name(ps, taken[ps] + n), name(other, taken[other] + n)) for n in range(int(count))]
+            taken.update({ps: int(count), other: int(count)})
+        table = outcome.drop(columns=list(FLOW)).dropna(ignore_index=True).astype({"exposed": int})
+        if table.empty:
+            break
 
     households = [(name(ps, place), ps, side) for ps, (side, size) in levels.items() for place in range(size)]
     assert sorted(pairs) == [pair[:2] for pair in greedy_pairs(households)]
