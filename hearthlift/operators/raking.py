@@ -1,71 +1,47 @@
 """Raking, or iterative proportional fitting (Deming and Stephan, 1940), of controls to the exposed."""
 
-from collections.abc import Sequence
+import json
+from collections.abc import Mapping, Sequence
 
-import numpy as np
-import pandas as pd
 from pyspark.sql import DataFrame
 
 from hearthlift.columns import COVARIATES, ID
-from hearthlift.execution import ship_with_tasks
 from hearthlift.functions.expressions import named
+from hearthlift.models.cells import laid_out_for_fitting
+from hearthlift.operators.features import Vocabulary, index_column
 from hearthlift.operators.lift import outcome_counts
-from hearthlift.operators.skew import spread_join
 from hearthlift.sources.storage import materialize
 
-ship_with_tasks(__name__)
-
 SWEEPS = 20
-CELLS_PER_TASK = 250_000
 
 
-def raking_weights(
-    households: DataFrame,
-    covariates: Sequence[str] = COVARIATES,
-    sweeps: int = SWEEPS,
-    cells_per_task: int = CELLS_PER_TASK,
-) -> DataFrame:
+def raking_weights(households: DataFrame, covariates: Sequence[str] = COVARIATES, sweeps: int = SWEEPS) -> DataFrame:
     """Per control, its ``response`` and the ``weight`` that it has after the given number of sweeps.
 
     Weights start at 1. A sweep takes the covariates in turn and scales the controls with each value so that
-    their weights add up to the number of exposed households with that value. Controls with equal covariates
-    always weigh the same, so the sweeps run on the table of those *cells*: inside one task if there are at
-    most ``cells_per_task``, otherwise as one distributed aggregation per step.
+    their weights add up to the number of exposed households with that value. Null is a value like any other.
+
+    A weight is thus a product of one factor per covariate value. Only these factors, which the vocabulary's limit
+    bounds, are carried along. Each step is one aggregation of the stored *cells*, the distinct combinations of
+    values, and the controls get their weights without a join.
     """
     households = materialize(households.select(ID, *covariates, "exposed", "response"))
     cells = materialize(outcome_counts(households, covariates).select(*covariates, "exposed_households", "controls"))
-    rake = _rake_in_one_task if cells.count() <= cells_per_task else _rake_by_aggregation
-    cell = f"struct({', '.join(covariates)}) AS cell"
-    weights = rake(cells, covariates, sweeps).selectExpr(cell, "weight")
-    return spread_join(households.where("exposed = 0").selectExpr(ID, "response", cell), weights, "cell").drop("cell")
-
-
-def _rake_in_one_task(cells: DataFrame, covariates: Sequence[str], sweeps: int) -> DataFrame:
-    def rake(table: pd.DataFrame) -> pd.DataFrame:
-        margins = [pd.factorize(table[name])[0] for name in covariates]
-        weight = np.ones(len(table))
-        for level in margins * sweeps:
-            wanted = np.bincount(level, table["exposed_households"])
-            current = np.bincount(level, weight * table["controls"])
-            weight *= np.divide(wanted, current, out=np.zeros_like(wanted), where=current > 0)[level]
-        return table.assign(weight=weight)
-
-    start = cells.selectExpr("*", "1D AS weight")
-    return start.groupBy().applyInPandas(rake, start.schema)
-
-
-def _rake_by_aggregation(cells: DataFrame, covariates: Sequence[str], sweeps: int) -> DataFrame:
-    # A cell's weight is the product of one factor per covariate, so a step stores only that covariate's factors.
-    factors: dict[str, DataFrame] = {}
-
-    def weighted() -> DataFrame:
-        rows = cells
-        for name, factor in factors.items():
-            rows = rows.join(factor, name)
-        return rows.select(*cells.columns, *named(weight=" * ".join(["1D", *(f"{name}_factor" for name in factors)])))
+    vocabulary = Vocabulary.fit(cells, covariates, "controls")
+    indexed = vocabulary.with_indices(cells).drop(*covariates)
+    cells = laid_out_for_fitting(indexed, vocabulary.index_columns, cells.count())
 
+    factors: dict[str, list[float]] = {}
     for name in list(covariates) * sweeps:
         factors.pop(name, None)
-        factor = {f"{name}_factor": "coalesce(try_divide(sum(exposed_households), sum(controls * weight)), 0)"}
-        factors[name] = materialize(weighted().groupBy(name).agg(*named(**factor)))
-    return weighted()
+        factor = f"try_divide(sum(exposed_households), sum(controls * {_product(factors)}))"
+        found = dict(cells.groupBy(index_column(name)).agg(*named(factor=factor)).collect())
+        factors[name] = [found.get(index) or 0.0 for index in range(len(vocabulary.levels[name]) + 1)]
+    controls = vocabulary.with_indices(households.where("exposed = 0"))
+    return controls.select(ID, "response", *named(weight=_product(factors)))
+
+
+def _product(factors: Mapping[str, Sequence[float]]) -> str:
+    # As one piece of text, even a long array is parsed quickly and then folded into a constant.
+    terms = (f"from_json('{json.dumps(own)}', 'array<double>')[{index_column(name)}]" for name, own in factors.items())
+    return " * ".join(["1D", *terms])

@@ -28,11 +28,12 @@ def test_raking_weights(spark, request, dataset):
     assert_same_rows(tuples(adjustment.raking_weights(spark, data_dir)), expected)
 
 
-def test_raking_gives_the_same_weights_when_the_cells_exceed_one_task(spark, sample):
+def test_raking_over_many_tasks_takes_null_as_a_value(spark, sample, monkeypatch):
+    monkeypatch.setattr("hearthlift.models.cells.CELLS_PER_PARTITION", 200)
     households = adjustment.matching_input(spark, sample).where("exposed = 0 OR number_adults < 6")
-    expected = raked_row_by_row(pandas(households), 2)
+    expected = raked_row_by_row(pandas(households), 20)
     assert {weight > 0 for _, _, weight in expected} == {True, False}
-    assert_same_rows(tuples(raking_weights(households, sweeps=2, cells_per_task=10)), expected)
+    assert_same_rows(tuples(raking_weights(households.replace("R", None, "owner_renter"))), expected)
 
 
 @pytest.mark.parametrize("exposed", [0, 1])
