@@ -77,6 +77,21 @@ def index_levels(rows: DataFrame, covariates: Sequence[str] = COVARIATES) -> Dat
     )
 
 
+def with_positions(rows: DataFrame, levels: DataFrame, covariates: Sequence[str] = COVARIATES) -> DataFrame:
+    """Add ``feature_count`` and ``active_positions``: the one-hot vector in a form that any tool can read.
+
+    ``levels`` is a table of ``index_levels`` of any size; a value that it lacks has no position. It is stored, so that
+    Spark broadcasts it only if it is small, and can otherwise split the join of a frequent value.
+    """
+    levels, placed = materialize(levels), rows
+    for name in covariates:
+        own = levels.where(f"covariate = {text(name)}").select("level_text", "feature_position")
+        placed = placed.join(own.toDF("_level", index_column(name)), F.expr(f"string({name}) = _level"), "left")
+        placed = placed.drop("_level")
+    places = f"array_compact(array({', '.join(map(index_column, covariates))}))"
+    return placed.select(*rows.columns, *named(feature_count=str(levels.count()), active_positions=places))
+
+
 def index_column(covariate: str) -> str:
     """The column in which ``Vocabulary.with_indices`` puts a covariate's index."""
     return f"_{covariate}_index"
@@ -152,15 +167,6 @@ class Vocabulary:
             indices[column] = F.expr(f"int(pmod(coalesce({place}, 0) - 1, {len(levels) + 1}))")
         return rows.withColumns(indices)
 
-    def with_positions(self, rows: DataFrame) -> DataFrame:
-        """Add ``feature_count`` and ``active_positions``: the one-hot vector in a form that any tool can read."""
-        places = ", ".join(
-            f"{offset} + nullif({index_column(name)}, {len(self.levels[name])})"
-            for name, offset in self.offsets.items()
-        )
-        vector = named(feature_count=str(self.size), active_positions=f"array_compact(array({places}))")
-        return self.with_indices(rows).select(*rows.columns, *vector)
-
     def with_features(self, rows: DataFrame) -> DataFrame:
         """Add ``features``, a Spark ML vector with one indicator for every known value."""
         sizes = {index_column(name): len(levels) + 1 for name, levels in self.levels.items()}

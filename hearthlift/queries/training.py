@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from hearthlift.columns import COVARIATES, ID
 from hearthlift.functions.expressions import named
 from hearthlift.models.propensity import TREATMENT
-from hearthlift.operators.features import Vocabulary, drift, index_levels
+from hearthlift.operators.features import drift, index_levels, with_positions
 from hearthlift.plans.households import TRAINING_SPLITS, run_class_balancing, run_training_tables
 from hearthlift.queries.inputs import Inputs
 from hearthlift.sources.storage import materialize
@@ -45,7 +45,7 @@ def one_hot_features(spark: SparkSession, data_dir: str) -> DataFrame:
     The label is ``webonly``. The vector has ``feature_count`` places, one for every value of every covariate.
     """
     rows = materialize(Inputs(spark, data_dir).model_rows().select(ID, *COVARIATES, *named(label=TREATMENT)))
-    return Vocabulary.fit(rows, COVARIATES).with_positions(rows)
+    return with_positions(rows, index_levels(rows))
 
 
 def covariate_drift(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -4,7 +4,7 @@ import pytest
 
 from hearthlift.columns import COVARIATES
 from hearthlift.operators import features
-from hearthlift.operators.features import MAX_INLINE_LEVELS, Vocabulary, index_levels
+from hearthlift.operators.features import MAX_INLINE_LEVELS, Vocabulary, index_levels, with_positions
 from hearthlift.queries.inputs import Inputs
 from tests.support import frame, tuples
 
@@ -24,12 +24,21 @@ def test_the_table_of_levels_agrees_with_the_vocabulary(spark, awkward):
 def test_vectors_keep_every_known_level_and_are_zero_for_unknown_ones(spark):
     vocabulary = Vocabulary({"tenure": ["O", ""], "size": ["2", "1", "3"]})
     rows = frame(spark, [("O", 2), ("", 3), ("o", 1), (None, 9)], "tenure string, size int")
-    encoded = vocabulary.with_features(vocabulary.with_positions(rows)).collect()
+    known = frame(spark, [("O", 2), ("O", 2), ("O", 1), ("", 3)], "tenure string, size int")
+    encoded = vocabulary.with_features(with_positions(rows, index_levels(known, rows.columns), rows.columns)).collect()
     assert [row.active_positions for row in encoded] == [[0, 2], [1, 4], [3], []]
     for row in encoded:
         assert row.features.toArray().tolist() == [place in row.active_positions for place in range(row.feature_count)]
 
 
+def test_positions_are_not_limited_like_a_model(spark):
+    size = features.MAX_LEVELS + 20_000
+    rows = spark.range(size).selectExpr("lpad(id, 6, '0') AS code", "id % 2 AS parity")
+    placed = with_positions(rows, index_levels(rows, rows.columns), rows.columns)
+    right = f"feature_count = {size + 2} AND active_positions = array(int(code), int({size} + parity))"
+    assert placed.where(right).count() == size
+
+
 @pytest.mark.parametrize("size", [0, MAX_INLINE_LEVELS, MAX_INLINE_LEVELS + 1])
 def test_short_and_long_vocabularies_index_alike(spark, size):
     indexed = Vocabulary({"id": [str(n) for n in range(size)]}).with_indices(spark.range(size + 5))
