@@ -1,7 +1,7 @@
 """A Parquet table that takes upserts without rewriting itself for each batch."""
 
 from collections.abc import Callable, Iterable, Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 from urllib.parse import quote
 
 from pyspark.sql import DataFrame, SparkSession
@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from hearthlift.sources import storage
 
 SNAPSHOT = "snapshot"
+PART = "part"
 
 
 @dataclass(frozen=True)
@@ -19,9 +20,11 @@ class MergeTable:
     ``combine`` reduces any set of rows to one per key and must give the same answer however its input
     is grouped, as "latest wins", a minimum or a sum does. Reading applies it to the last snapshot and the
     changes since; once there are more than ``max_changes``, the result is stored as the next snapshot.
+    With ``part``, an integer expression such as a day or a bucket, each folder is divided by its value.
 
-    A folder counts only once Spark has committed it, and none is ever altered or removed, so a stop at
-    any moment leaves the previous version readable. There must be one writer at a time.
+    A folder counts only once Spark has committed it, so a stop at any moment leaves the previous version readable.
+    After a compaction, the version before it stays for running readers. Of older folders, this object empties those
+    that it wrote itself; ``superseded`` lists them all. There must be one writer at a time.
     """
 
     spark: SparkSession
@@ -29,21 +32,30 @@ class MergeTable:
     schema: str
     combine: Callable[[DataFrame], DataFrame]
     max_changes: int = 32
+    part: str | None = None
+    _written: dict[str, list[str]] = field(default_factory=dict, init=False, repr=False)
 
     def read(self) -> DataFrame:
         """The current rows, one per key."""
         live = self._live()
         return self.combine(self._load(live)) if len(live) > 1 else self._load(live)
 
-    def scan(self) -> DataFrame:
-        """The rows that ``read`` would combine. This needs no shuffle, but a key may come several times."""
-        return self._load(self._live())
+    def scan(self, wanted: Callable[[int], bool] | None = None) -> DataFrame:
+        """The rows that ``read`` would combine, of the ``wanted`` parts only. A key may come several times."""
+        if wanted is None:
+            return self._load(self._live())
+        parts = (part for folder in self._live() for part in self._contents(folder))
+        return self._load([part for part in parts if wanted(int(part.rpartition("=")[2]))])
+
+    def parts_of(self, rows: DataFrame) -> set[int]:
+        """The parts in which some rows would lie."""
+        return {part for (part,) in rows.selectExpr(self.part).distinct().collect()}
 
     def has_batch(self, batch: str) -> bool:
         return self._folder_of(batch) is not None
 
     def merge(self, batch: str, rows: DataFrame) -> DataFrame:
-        """Merge the rows, unless a batch of that name was merged before, and return the batch as stored."""
+        """Merge the rows, unless a batch of that name was merged before, and return the batch as it is stored."""
         folder = self._folder_of(batch) or self._append(_change_label(batch), self.combine(rows))
         if len(self._live()) > self.max_changes:
             self.compact()
@@ -52,12 +64,30 @@ class MergeTable:
     def compact(self) -> str:
         """Store the current rows as one plain Parquet folder, which any tool can read, and return its path."""
         live = self._live()
-        return f"{self.path}/{live[0] if len(live) == 1 else self._append(SNAPSHOT, self.read())}"
+        current = live[0] if len(live) == 1 else self._append(SNAPSHOT, self.read())
+        for folder in self.superseded():
+            # The folder and its commit marker stay, as the record that its batch was merged.
+            for data in self._written.pop(folder, []):
+                storage.remove_own(self.spark, f"{self.path}/{data}")
+        return f"{self.path}/{current}"
+
+    def superseded(self) -> list[str]:
+        """The folders whose rows belong neither to the current version nor to the one before it."""
+        folders = self._folders()
+        snapshots = self._committed(folder for folder in folders if _label(folder) == SNAPSHOT)
+        next(snapshots, None)
+        previous = next(snapshots, "")
+        return [folder for folder in folders if folder < previous]
 
     def _folders(self) -> list[str]:
         """All folder names, ``<number>_<label>``, newest first."""
         return [name for name in reversed(storage.list_folder(self.spark, self.path)) if name[0].isdigit()]
 
+    def _contents(self, folder: str) -> list[str]:
+        """A folder's data files, or its parts."""
+        names = storage.list_folder(self.spark, f"{self.path}/{folder}")
+        return [f"{folder}/{name}" for name in names if name.startswith(PART)]
+
     def _committed(self, folders: Iterable[str]) -> Iterator[str]:
         return (folder for folder in folders if storage.exists(self.spark, f"{self.path}/{folder}/_SUCCESS"))
 
@@ -75,14 +105,18 @@ class MergeTable:
 
     def _append(self, label: str, rows: DataFrame) -> str:
         last = next((int(folder.partition("_")[0]) for folder in self._folders()), 0)
-        folder = f"{last + 1:010d}_{label}"
-        rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True).parquet(f"{self.path}/{folder}")
+        folder, writer = f"{last + 1:010d}_{label}", rows.write
+        if self.part:
+            writer = rows.withColumn(PART, F.expr(self.part)).hint("rebalance", PART).write.partitionBy(PART)
+        writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True).parquet(f"{self.path}/{folder}")
+        self._written[folder] = self._contents(folder)
         return folder
 
     def _load(self, folders: list[str]) -> DataFrame:
         if not folders:
             return self.spark.range(0).select(F.inline(F.array().cast(f"array<struct<{self.schema}>>"))).where("false")
-        return self.spark.read.schema(self.schema).parquet(*(f"{self.path}/{folder}" for folder in folders))
+        paths = (f"{self.path}/{folder}" for folder in folders)
+        return self.spark.read.schema(self.schema).parquet(*paths, recursiveFileLookup=True)
 
 
 def _change_label(batch: str) -> str:

@@ -46,8 +46,13 @@ def remove_intermediates(spark: SparkSession) -> None:
     DataFrames and running streams read from them, so call this only once all results are saved or collected.
     """
     while _intermediates:
-        file_system, location = _resolve(spark, _intermediates.pop())
-        file_system.delete(location, True)
+        remove_own(spark, _intermediates.pop())
+
+
+def remove_own(spark: SparkSession, path: str) -> None:
+    """Delete a file or folder. Callers pass only paths that they have created, and noted, in this run."""
+    file_system, location = _resolve(spark, path)
+    file_system.delete(location, True)
 
 
 def materialize(rows: DataFrame, path: str | None = None) -> DataFrame:
@@ -61,17 +66,17 @@ def materialize(rows: DataFrame, path: str | None = None) -> DataFrame:
     return spark.read.schema(rows.schema).parquet(path)
 
 
-def checkpoint(rows: DataFrame) -> DataFrame:
-    """A reliable checkpoint. It keeps the partitioning, which suits small tables that are read often."""
-    shared_folder(rows.sparkSession)
-    return rows.checkpoint()
-
-
 def exists(spark: SparkSession, path: str) -> bool:
     file_system, location = _resolve(spark, path)
     return file_system.exists(location)
 
 
+def as_uri(spark: SparkSession, path: str) -> str:
+    """The full, percent-encoded address of a path, as Spark's file metadata gives it."""
+    file_system, location = _resolve(spark, path)
+    return file_system.makeQualified(location).toUri().toString()
+
+
 def size_in_bytes(spark: SparkSession, path: str) -> int:
     file_system, location = _resolve(spark, path)
     return file_system.getContentSummary(location).getLength()
@@ -82,10 +87,12 @@ def list_folder(spark: SparkSession, path: str) -> list[str]:
     file_system, location = _resolve(spark, path)
     if not file_system.exists(location):
         return []
-    # Joined in the JVM, because fetching thousands of names one call at a time takes seconds.
     children = spark._jvm.org.apache.hadoop.fs.FileUtil.stat2Paths(file_system.listStatus(location))
-    joined = spark._jvm.scala.Predef.genericWrapArray(children).mkString("\n")
-    return sorted(child.rpartition("/")[2] for child in joined.splitlines())
+    if not len(children):
+        return []
+    # Joined in the JVM as "{a,b}", because fetching thousands of names one call at a time takes seconds.
+    joined = spark._jvm.org.apache.commons.lang3.ArrayUtils.toString(children)
+    return sorted(f",{joined[1:-1]}".split(f",{children[0].toString().rpartition('/')[0]}/")[1:])
 
 
 def check_replaceable(spark: SparkSession, path: str) -> None:

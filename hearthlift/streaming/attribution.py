@@ -15,20 +15,26 @@ from hearthlift.streaming.job import StreamJob, each_batch
 VISIT = {"visit_id": "bigint", ID: "string", "visit_ts": "timestamp_ntz"}
 EXPOSURE = {"first_exposed_ts": "timestamp_ntz", "channel": "string"}
 
+BUCKETS = 32
+
 
 class AttributedVisits(StreamJob):
     """Keeps the qualifying visits that began at or after their household's first exposure.
 
     A stream-to-stream join would hold every line and report as state and pair them all within a household.
     Instead, one table keeps each household's first exposure and one keeps the visits. A batch joins its new
-    visits to all exposures and its new exposures to all visits. A first exposure can only move earlier,
+    visits to the exposures and its new exposures to the visits. A first exposure can only move earlier,
     so an attribution may be updated but is never withdrawn.
+
+    Exposures are stored in ``buckets`` by id, whose number must stay the same for a folder, and a batch reads once
+    those of its own ids. Visits are stored by day, and it reads only the days from its earliest new exposure on.
     """
 
-    def __init__(self, spark: SparkSession, folder: str):
+    def __init__(self, spark: SparkSession, folder: str, buckets: int = BUCKETS):
         super().__init__(spark, folder)
-        self.exposures = self._table("exposures", _schema({ID: "string"} | EXPOSURE), lambda rows: _first(rows, ID))
-        self.visits = self._table("visits", _schema(VISIT), DataFrame.distinct)
+        exposure, bucket = _schema({ID: "string"} | EXPOSURE), f"pmod(xxhash64({ID}), {int(buckets)})"
+        self.exposures = self._table("exposures", exposure, lambda rows: _first(rows, ID), part=bucket)
+        self.visits = self._table("visits", _schema(VISIT), DataFrame.distinct, part=_day("visit_ts"))
         self.table = self._table("attributed", _schema(VISIT | EXPOSURE), lambda rows: _first(rows, *VISIT))
 
     def read(self) -> DataFrame:
@@ -39,22 +45,32 @@ class AttributedVisits(StreamJob):
         return each_batch(timed_exposures(feeds).unionByName(starts, allowMissingColumns=True), self._attribute)
 
     def _attribute(self, batch: str, events: DataFrame) -> None:
-        earlier_visits = self.visits.scan()
-        new_exposures, new_visits = run_together(
-            self.spark,
-            lambda: self.exposures.merge(batch, self._earlier_than_known(events.where("channel IS NOT NULL"))),
-            lambda: self.visits.merge(batch, events.where("channel IS NULL").select(*VISIT)),
-        )
-        touched = spread_join(new_visits, self.exposures.scan(), ID).unionByName(
-            spread_join(earlier_visits, new_exposures, ID)
-        )
-        self.table.merge(batch, touched.where("visit_ts >= first_exposed_ts"))
-
-    def _earlier_than_known(self, lines: DataFrame) -> DataFrame:
-        """Only these exposures change anything. Without the test, each line of a busy id would redo all its visits."""
-        exposure = f"struct({', '.join(EXPOSURE)})"
-        known = self.exposures.scan().select(*named(known_id=ID, known=exposure))
-        return _first(lines, ID).join(known, F.expr(f"{ID} = known_id AND known <= {exposure}"), "left_anti")
+        buckets = self.exposures.parts_of(events)
+        stored = self.exposures.scan(lambda bucket: bucket in buckets)
+        known = stored.join(events.select(ID).distinct(), ID, "left_semi").persist()
+        try:
+            new_exposures, new_visits = run_together(
+                self.spark,
+                lambda: self.exposures.merge(batch, _earlier_than(known, events.where("channel IS NOT NULL"))),
+                lambda: self.visits.merge(batch, events.where("channel IS NULL").select(*VISIT)),
+            )
+            [since] = new_exposures.selectExpr(_day("min(first_exposed_ts)")).first()
+            later_visits = self.visits.scan(lambda day: since is not None and day >= since)
+            touched = spread_join(new_visits, known, ID).unionByName(spread_join(later_visits, new_exposures, ID))
+            self.table.merge(batch, touched.where("visit_ts >= first_exposed_ts"))
+        finally:
+            known.unpersist()
+
+
+def _earlier_than(known: DataFrame, lines: DataFrame) -> DataFrame:
+    """Only these exposures change anything. Without the test, each line of a busy id would redo all its visits."""
+    exposure = f"struct({', '.join(EXPOSURE)})"
+    known = known.select(*named(known_id=ID, known=exposure))
+    return _first(lines, ID).join(known, F.expr(f"{ID} = known_id AND known <= {exposure}"), "left_anti")
+
+
+def _day(moment: str) -> str:
+    return f"unix_date(date({moment}))"
 
 
 def _first(rows: DataFrame, *key: str) -> DataFrame:

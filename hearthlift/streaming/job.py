@@ -40,8 +40,10 @@ class StreamJob(ABC):
     def _writer(self, *streams: DataFrame) -> DataStreamWriter:
         """The job's plan and sink."""
 
-    def _table(self, name: str, schema: str, combine: Callable[[DataFrame], DataFrame]) -> MergeTable:
-        return MergeTable(self.spark, f"{self.folder}/{name}", schema, combine)
+    def _table(
+        self, name: str, schema: str, combine: Callable[[DataFrame], DataFrame], part: str | None = None
+    ) -> MergeTable:
+        return MergeTable(self.spark, f"{self.folder}/{name}", schema, combine, part=part)
 
 
 def each_batch(stream: DataFrame, handle: Callable[[str, DataFrame], object]) -> DataStreamWriter:

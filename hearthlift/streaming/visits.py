@@ -1,7 +1,6 @@
 """Streaming jobs over visit reports, which repeat, get revised and come late."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from hearthlift.columns import ID
@@ -58,7 +57,7 @@ class Responders(StreamJob):
 class DailyVisits(StreamJob):
     """Keeps the distinct qualifying visits and visiting households per day and exposure status.
 
-    A ledger holds each day's visit ids and household ids. A batch looks up only the days that it touches,
+    A ledger holds each day's visit ids and household ids, stored by day. A batch reads only the days that it touches,
     adds the ids that are new, and raises the counts by as many.
     """
 
@@ -68,7 +67,8 @@ class DailyVisits(StreamJob):
         super().__init__(spark, folder)
         self.feeds = feeds
         day = "visit_date date, exposed int"
-        self.ledger = self._table("ledger", f"{day}, is_visit boolean, member string", DataFrame.distinct)
+        members = f"{day}, is_visit boolean, member string"
+        self.ledger = self._table("ledger", members, DataFrame.distinct, part="unix_date(visit_date)")
         self.table = self._table("days", f"{day}, visit_count bigint, households bigint", self._add_up)
 
     def read(self) -> DataFrame:
@@ -89,9 +89,8 @@ class DailyVisits(StreamJob):
         flagged = spread_join(rows, exposed, ID, "left").fillna(0, ["exposed"])
         both = as_rows([{"is_visit": "true", "member": "string(visit_id)"}, {"is_visit": "false", "member": ID}])
         members = flagged.select(*self.DAY, both).distinct()
-        first, last = rows.selectExpr("min(visit_date)", "max(visit_date)").first()
-        known = self.ledger.scan().where(F.col("visit_date").between(first, last))
-        return members.join(known, members.columns, "left_anti")
+        days = self.ledger.parts_of(rows)
+        return members.join(self.ledger.scan(lambda day: day in days), members.columns, "left_anti")
 
     @classmethod
     def _add_up(cls, rows: DataFrame) -> DataFrame:

@@ -1,5 +1,6 @@
 """Merging batches into a table: replays, failures and compaction."""
 
+from dataclasses import replace
 from datetime import datetime
 
 import pytest
@@ -58,6 +59,28 @@ def test_a_failed_or_half_written_merge_leaves_the_previous_version(spark, total
     assert tuples(totals.read()) == [("x", 3)]
 
 
+def test_a_writer_retires_only_its_own_superseded_folders(spark, totals, tmp_path):
+    def holding_data():
+        return sorted(folder.name.partition("_")[2] for folder in tmp_path.iterdir() if any(folder.glob("part*")))
+
+    batch, later_run = frame(spark, [("x", 1)], SCHEMA), replace(totals)
+    totals.merge("old", batch)
+    for name in "abcdef":
+        earlier = later_run.read()
+        later_run.merge(name, batch)
+    assert holding_data() == ["change_e", "change_f", "change_old", "snapshot", "snapshot"]
+    assert later_run.superseded()[-1].endswith("change_old")
+    later_run.merge("a", batch)
+    assert (tuples(earlier), tuples(later_run.read())) == ([("x", 6)], [("x", 7)])
+
+
+def test_parts_outlast_compaction(spark, totals):
+    table = replace(totals, part="length(key)")
+    for name in "abcd":
+        table.merge(name, frame(spark, [("x", 1), ("yy", 1)], SCHEMA))
+    assert sorted(tuples(table.scan(lambda part: part == 2))) == [("yy", 1), ("yy", 3)]
+
+
 def test_a_compacted_table_is_plain_parquet(spark, totals):
     for batch in "ab":
         totals.merge(batch, frame(spark, [("x", 1)], SCHEMA))

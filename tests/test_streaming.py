@@ -2,6 +2,7 @@
 
 import os
 import random
+from datetime import datetime
 from pathlib import Path
 from urllib.parse import quote
 
@@ -14,12 +15,13 @@ from hearthlift.operators.universe import modelable
 from hearthlift.queries import streams, streams_sql
 from hearthlift.queries.inputs import Inputs
 from hearthlift.sources.dataset import LINE_TABLES, SCHEMAS, with_numeric_run_id
+from hearthlift.sources.merge_table import MergeTable
 from hearthlift.streaming.arrivals import line_arrivals, parquet_arrivals
 from hearthlift.streaming.attribution import AttributedVisits
 from hearthlift.streaming.monitors import AudienceReach, LiftMonitor
 from hearthlift.streaming.scoring import HouseholdScores
 from hearthlift.streaming.visits import DailyVisits, LatestVisits, Responders
-from tests.support import assert_same_rows, sql_rows, tuples
+from tests.support import arrow_table, assert_same_rows, sql_rows, tuples
 
 WAVES = 3
 
@@ -38,8 +40,8 @@ class Inbox:
             return line_arrivals(self.spark, str(self.folder), LINE_TABLES[self.name])
         return parquet_arrivals(self.spark, str(self.folder), SCHEMAS[self.name])
 
-    def deliver(self, wave):
-        rows = self.table.take(self.order[wave::WAVES])
+    def deliver(self, wave, records=None):
+        rows = arrow_table(records, SCHEMAS[self.name]) if records else self.table.take(self.order[wave::WAVES])
         if self.name in LINE_TABLES:
             column = LINE_TABLES[self.name].folder_column
             for row in rows.to_pylist():
@@ -114,6 +116,50 @@ def test_attributed_visits(spark, folder, awkward, run_with_crashes):
     assert_same_rows(tuples(result), sql_rows(awkward, streams_sql.STREAM_ATTRIBUTED_VISITS))
 
 
+@pytest.fixture
+def parts_read(monkeypatch):
+    """The table and part of every stored file that batches look up."""
+    found, scan = set(), MergeTable.scan
+
+    def watched(table, *arguments):
+        rows = scan(table, *arguments)
+        found.update((Path(table.path).name, Path(file).parent.name) for file in rows.inputFiles())
+        return rows
+
+    monkeypatch.setattr(MergeTable, "scan", watched)
+    return found
+
+
+def visit(household, day):
+    """A qualifying visit on a day that is counted, like the tables' parts, from the start of 1970."""
+    return 100 * household + day, f"H{household}", 60, datetime(1970, 1, 1 + day, 12), datetime(1970, 2, 1)
+
+
+def test_late_reports_read_only_their_own_days(spark, folder, inputs, tmp_path, parts_read):
+    inbox, job = Inbox(inputs, "visits", tmp_path), DailyVisits(spark, folder, inputs.feeds())
+    for wave, reports in enumerate([[visit(1, day) for day in range(20)], [visit(1, 2), visit(2, 18)]]):
+        inbox.deliver(wave, reports)
+        result = job.catch_up(inbox.stream())
+    assert parts_read == {("ledger", "part=2"), ("ledger", "part=18")}
+    assert sum(row.visit_count for row in result.collect()) == 21
+
+
+def test_a_late_exposure_reads_only_its_bucket_and_the_days_since(spark, folder, inputs, tmp_path, parts_read):
+    def line(household, day):
+        return 0, "tvonly", datetime(1970, 2, 1), f"H{household}|1|{datetime(1970, 1, 1 + day)}|u"
+
+    feeds, visits = (Inbox(inputs, name, tmp_path) for name in ("exposure_lines", "visits"))
+    job = AttributedVisits(spark, folder)
+    visits.deliver(0, [visit(1, day) for day in range(20)])
+    for wave, lines in enumerate([[line(household, 19) for household in range(100)], [line(1, 17)]]):
+        parts_read.clear()
+        feeds.deliver(wave, lines)
+        result = job.catch_up(feeds.stream(), visits.stream())
+    bucket, *days = sorted(parts_read)
+    assert bucket[0] == "exposures" and days == [("visits", f"part={day}") for day in (17, 18, 19)]
+    assert [row.first_exposed_ts for row in result.collect()] == [datetime(1970, 1, 18)] * 3
+
+
 def test_audience_reach(spark, folder, awkward, run_with_crashes):
     result = run_with_crashes(AudienceReach(spark, folder), "exposure_lines")
     assert_same_rows(tuples(result), sql_rows(awkward, streams_sql.STREAM_AUDIENCE_REACH))
@@ -125,7 +171,7 @@ def test_lift_monitor(spark, folder, awkward, run_with_crashes):
 
 
 def test_streamed_scores_equal_batch_scores(spark, folder, inputs, run_with_crashes):
-    path, settings = inputs.new_folder("forest"), ForestSettings(trees=5, max_depth=4, groves=1)
+    path, settings = inputs.new_folder("forest"), ForestSettings(trees=5, max_depth=4)
     forest = fit_forest(inputs.table("prior_scores"), "probability_1", settings=settings).save(path)
     result = run_with_crashes(HouseholdScores(spark, folder, path), "universe_b")
     expected = forest.score(modelable(inputs.table("universe_b").select(ID, *COVARIATES)))
