@@ -1,10 +1,9 @@
 """CSV exports for people and tools outside Spark, which can be read back with every value intact."""
 
-import math
 from collections.abc import Iterable, Sequence
 from functools import partial, reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -21,8 +20,8 @@ DIALECT = {
     "ignoreTrailingWhiteSpace": False,
 }
 
-# About 5 GB of household rows: as much as one task should be asked to write.
-ROWS_PER_FILE = 50_000_000
+# Left in an export none of whose values holds a line break. Only then can many tasks share the reading of one file.
+ONE_LINE_PER_ROW = "_one_line_per_row"
 
 
 def refuse_existing(spark: SparkSession, folders: Iterable[str]) -> None:
@@ -34,32 +33,35 @@ def refuse_existing(spark: SparkSession, folders: Iterable[str]) -> None:
 
 def write_csv(rows: DataFrame, folder: str) -> None:
     """Write a new folder of CSV files with header, one per partition."""
-    rows.write.options(**DIALECT).csv(folder, mode="errorifexists")
+    values, seen = F.concat_ws("", *(rows[name] for name, kind in rows.dtypes if kind == "string")), Observation()
+    watched = rows.observe(seen, F.count_if(values.contains("\n") | values.contains("\r")).alias("broken"))
+    watched.write.options(**DIALECT).csv(folder, mode="errorifexists")
+    if not seen.get["broken"]:
+        storage.write_note(rows.sparkSession, f"{folder}/{ONE_LINE_PER_ROW}", "")
 
 
 def read_csv(spark: SparkSession, folder: str, schema: StructType | str) -> DataFrame:
     """Read an export back. A header that differs from the schema, or a broken record, fails the job."""
+    multi_line = not storage.exists(spark, f"{folder}/{ONE_LINE_PER_ROW}")
     # With the default null marker Spark reads "" as null too; a marker that no value equals keeps them apart.
-    return spark.read.options(**DIALECT).csv(
-        folder, schema, multiLine=True, enforceSchema=False, mode="FAILFAST", nullValue=storage.unique_name("null")
+    return spark.read.options(**DIALECT, multiLine=multi_line).csv(
+        folder, schema, enforceSchema=False, mode="FAILFAST", nullValue=storage.unique_name("null")
     )
 
 
-def write_splits(rows: DataFrame, root: str, splits: Sequence[str], rows_per_file: int = ROWS_PER_FILE) -> None:
+def write_splits(rows: DataFrame, root: str, splits: Sequence[str], files: int = 1) -> None:
     """Export each value of ``split`` to its own new folder under ``root``.
 
-    A split becomes one file, unless it has more than ``rows_per_file`` rows; then several tasks share it.
+    A split becomes one file whatever its size, unless more ``files`` are asked for, which as many tasks then write.
     The rows are read once per split, so pass them in materialized.
     """
     spark = rows.sparkSession
     refuse_existing(spark, (f"{root}/{split}" for split in splits))
-    sizes = rows.agg(*(F.count_if(F.col("split") == split) for split in splits)).first()
 
-    def export(split: str, size: int) -> None:
-        files = max(1, math.ceil(size / rows_per_file))
+    def export(split: str) -> None:
         write_csv(rows.where(F.col("split") == split).drop("split").repartition(files), f"{root}/{split}")
 
-    run_together(spark, *(partial(export, split, size) for split, size in zip(splits, sizes)))
+    run_together(spark, *(partial(export, split) for split in splits))
 
 
 def read_splits(spark: SparkSession, root: str, splits: Sequence[str], schema: StructType | str) -> DataFrame:

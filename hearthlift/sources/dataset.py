@@ -77,6 +77,6 @@ class Dataset:
 
     def unpack(self, name: str) -> str:
         """Restore a line table, line for line, to folders of text files as delivered; return their root."""
-        root = storage.scratch_folder(self.spark, name)
+        root = storage.intermediate_folder(self.spark, name)
         write_lines(self.table(name), root, LINE_TABLES[name])
         return root

@@ -5,6 +5,7 @@ from types import SimpleNamespace
 
 import pytest
 
+from hearthlift.queries import audiences, propensity
 from hearthlift.sources import csv_exports, storage
 from hearthlift.sources.dataset import LINE_TABLES, Dataset
 from hearthlift.sources.layouts import EXPOSURE_FEED, LIFT_REPLICATES, PRESCORED_FILE
@@ -78,10 +79,21 @@ def test_csv_with_another_header_is_refused(spark, tmp_path):
         csv_exports.read_csv(spark, str(tmp_path), "a int, b int").collect()
 
 
-def test_a_split_is_one_file_unless_it_is_too_large(spark, tmp_path):
-    rows = frame(spark, [(n, "big" if n else "small") for n in range(26)], "n int, split string")
-    splits = {"big": 3, "small": 1, "none": 1}
-    csv_exports.write_splits(rows, str(tmp_path), list(splits), rows_per_file=10)
+def test_csv_without_line_breaks_is_read_by_many_tasks(spark, tmp_path, setting):
+    setting("spark.sql.files.maxPartitionBytes", "50000")
+    texts = [text for text in HARD_TEXTS if not set(text or "") & set("\r\n")] * 5
+    rows = frame(spark, zip(texts, range(len(texts)), texts), "a string, n int, z string")
+    csv_exports.write_csv(rows.repartition(1), str(tmp_path / "csv"))
+    read = csv_exports.read_csv(spark, str(tmp_path / "csv"), rows.schema)
+    assert len(read.inputFiles()) == 1 and read.rdd.getNumPartitions() > 5
+    assert_same_rows(tuples(read), tuples(rows))
+
+
+@pytest.mark.parametrize("options", [{}, {"files": 3}])
+def test_a_split_is_one_file_unless_more_are_asked_for(spark, tmp_path, options):
+    rows = frame(spark, [(n, "big") for n in range(26)], "n int, split string")
+    splits = {"big": options.get("files", 1), "none": 1}
+    csv_exports.write_splits(rows, str(tmp_path), list(splits), **options)
     for split, count in splits.items():
         assert [file.read_text().split("\n")[0] for file in (tmp_path / split).glob("*.csv")] == ["n"] * count
     assert_same_rows(tuples(csv_exports.read_splits(spark, str(tmp_path), list(splits), "n int")), tuples(rows))
@@ -139,6 +151,18 @@ def test_only_intermediate_results_are_removed(spark, tmp_path, monkeypatch):
     assert [storage.exists(spark, file) for file in files] == [False, True, True]
 
 
+def test_a_query_leaves_nothing_but_its_outputs(spark, awkward, monkeypatch):
+    monkeypatch.setattr(storage, "_intermediates", [])
+    folder = f"{storage.shared_folder(spark)}/hearthlift"
+    earlier = set(storage.list_folder(spark, folder))
+    for query in (audiences.label_exposure, propensity.logistic_effects):
+        query(spark, awkward).collect()
+    storage.remove_intermediates(spark)
+    left = set(storage.list_folder(spark, folder)) - earlier
+    assert sorted(name.rpartition("_")[0] for name in left) == ["exposure", "exposure_csv"]
+    assert not list(Path(folder).parent.glob("*/rdd-*"))
+
+
 @pytest.mark.parametrize("master", ["yarn", "local-cluster[2,1,1024]"])
 def test_a_cluster_must_name_its_shared_folder(master):
     context = SimpleNamespace(master=master, getCheckpointDir=lambda: None)
