@@ -11,6 +11,7 @@ from hearthlift.columns import CHANNELS, DEFAULT_SEED
 from hearthlift.models.forest_fitting import ForestSettings
 from hearthlift.models.propensity import TREATMENT
 from hearthlift.plans.campaign import Campaign, TableNames, run_campaign
+from hearthlift.plans.ingestion import ingest
 from hearthlift.plans.lift_studies import run_lift_summary
 from hearthlift.plans.reporting import log
 from hearthlift.plans.scoring import run_forest_scoring
@@ -18,7 +19,7 @@ from hearthlift.queries import catalog
 from hearthlift.sources.dataset import LINE_TABLES, Dataset
 from hearthlift.sources.storage import remove_intermediates
 from hearthlift.sources.tables import ExternalTable
-from hearthlift.sources.text_files import PART_FILES
+from hearthlift.sources.text_files import PART_FILES, Locations
 
 
 def main(argv: Sequence[str] | None = None) -> None:
@@ -50,7 +51,7 @@ def _parser() -> argparse.ArgumentParser:
 
     campaign = add("campaign", _campaign)
     campaign.add_argument("--source", **source)
-    campaign.add_argument("--feeds", required=True, help="folder that holds one folder per channel")
+    campaign.add_argument("--feeds", required=True, nargs="+", help="root of channel folders, or CHANNEL=PATTERN ...")
     campaign.add_argument("--visits", required=True, help="visit table or Parquet path")
     campaign.add_argument("--output", required=True, help="folder for all outputs; give it again to resume")
     campaign.add_argument("--table-prefix", default="", help="put before each table name, such as 'ads.spring_'")
@@ -58,6 +59,7 @@ def _parser() -> argparse.ArgumentParser:
     campaign.add_argument("--trees", type=int, default=ForestSettings.trees)
     campaign.add_argument("--max-depth", type=int, default=ForestSettings.max_depth)
     campaign.add_argument("--seed", type=int, default=DEFAULT_SEED)
+    campaign.add_argument("--files-per-split", type=int, default=1, help="CSV files for each response split")
     campaign.add_argument("--bucketed", action="store_true", help="store the household tables by id, for large inputs")
 
     score = add("score", _score)
@@ -67,11 +69,16 @@ def _parser() -> argparse.ArgumentParser:
     score.add_argument("--output", required=True, help="path of the score table, which is overwritten")
 
     intervals = add("intervals", _intervals)
-    intervals.add_argument("runs", help="folder that holds one folder per Monte Carlo run")
+    intervals.add_argument("runs", nargs="+", help="root of Monte Carlo run folders, or RUN=PATTERN ...")
     intervals.add_argument("--pattern", **pattern)
     intervals.add_argument("--strict", action="store_true", help="fail on a malformed line")
     intervals.add_argument("--output", **optional_output)
 
+    account = add("ingest", _ingest)
+    account.add_argument("--feeds", nargs="+", default=[], metavar="CHANNEL=PATTERN")
+    account.add_argument("--runs", nargs="+", default=[], metavar="RUN=PATTERN")
+    account.add_argument("--output", **optional_output)
+
     archive = add("archive", _archive)
     archive.add_argument("table", choices=LINE_TABLES)
     archive.add_argument("files", help="folder under which the delivered files lie")
@@ -91,7 +98,7 @@ def _campaign(arguments: argparse.Namespace) -> None:
     """Run or resume the chain from raw sources to forest scores."""
     campaign = Campaign(
         sources=arguments.source,
-        feeds=arguments.feeds,
+        feeds=_locations(arguments.feeds),
         visits=arguments.visits,
         output=arguments.output,
         tables=TableNames.with_prefix(arguments.table_prefix),
@@ -99,6 +106,7 @@ def _campaign(arguments: argparse.Namespace) -> None:
         forest=ForestSettings(trees=arguments.trees, max_depth=arguments.max_depth),
         seed=arguments.seed,
         bucketed=arguments.bucketed,
+        files_per_split=arguments.files_per_split,
     )
     for job, folder in run_campaign(_session(), campaign).folders.items():
         print(f"{job}: {folder}")
@@ -111,7 +119,13 @@ def _score(arguments: argparse.Namespace) -> None:
 
 def _intervals(arguments: argparse.Namespace) -> None:
     """Summarise folders of lift replicates."""
-    _deliver(run_lift_summary(_session(), arguments.runs, arguments.pattern, arguments.strict).rows, arguments.output)
+    summary = run_lift_summary(_session(), _locations(arguments.runs), arguments.pattern, arguments.strict)
+    _deliver(summary.rows, arguments.output)
+
+
+def _ingest(arguments: argparse.Namespace) -> None:
+    """Account, folder by folder, for what named feeds and runs have brought."""
+    _deliver(ingest(_session(), _by_name(arguments.feeds), _by_name(arguments.runs)).account, arguments.output)
 
 
 def _archive(arguments: argparse.Namespace) -> None:
@@ -134,6 +148,18 @@ def _list(_arguments: argparse.Namespace) -> None:
     print("".join(lines), end="")
 
 
+def _locations(values: Sequence[str]) -> Locations:
+    """A single root, or patterns by name. A value is named if an equals sign comes before any slash."""
+    return values[0] if len(values) == 1 and "=" not in values[0].partition("/")[0] else _by_name(values)
+
+
+def _by_name(values: Sequence[str]) -> dict[str, str]:
+    patterns = {name: pattern for name, _, pattern in (value.partition("=") for value in values) if name and pattern}
+    if len(patterns) < len(values):
+        raise SystemExit(f"Give each source once, as NAME=PATTERN: {' '.join(values)}")
+    return patterns
+
+
 def _session() -> SparkSession:
     return SparkSession.builder.getOrCreate()
 

@@ -12,11 +12,14 @@ from hearthlift.execution import run_together
 from hearthlift.models.forest import Forest
 from hearthlift.models.forest_fitting import ForestSettings
 from hearthlift.models.propensity import TREATMENT
+from hearthlift.operators.skew import spread_join
 from hearthlift.plans import households, scoring
 from hearthlift.plans.households import UNIVERSE_COLUMNS, VISIT_COLUMNS
 from hearthlift.plans.reporting import JobResult, log
 from hearthlift.sources import storage
+from hearthlift.sources.layouts import EXPOSURE_FEED
 from hearthlift.sources.tables import ExternalTable, read_table
+from hearthlift.sources.text_files import Locations, read_lines
 
 SETTINGS_NOTE = "_settings.json"
 FINISHED_NOTE = "_finished.json"
@@ -41,13 +44,14 @@ class TableNames:
 class Campaign:
     """Where a campaign's inputs are, where its outputs go, and how its models are fitted.
 
-    ``sources`` and ``visits`` are table names or Parquet paths, and ``feeds`` holds one folder per channel.
+    ``sources`` and ``visits`` are table names or Parquet paths. ``feeds`` is a root with one folder per channel, or a
+    path pattern per channel. Each response split is exported as ``files_per_split`` CSV files.
     ``seed`` governs every random choice, the forest's included. If ``bucketed``, the universe and exposure
     tables are stored by id, so that the household rows are not shuffled again by the jobs that read them.
     """
 
     sources: Sequence[str]
-    feeds: str
+    feeds: Locations
     visits: str
     output: str
     tables: TableNames = TableNames()
@@ -55,6 +59,7 @@ class Campaign:
     forest: ForestSettings = ForestSettings()
     seed: int = DEFAULT_SEED
     bucketed: bool = False
+    files_per_split: int = 1
 
 
 @dataclass(frozen=True)
@@ -88,9 +93,8 @@ def run_campaign(spark: SparkSession, campaign: Campaign) -> CampaignResult:
         )
 
     def response(folder: str) -> JobResult:
-        return households.run_response(
-            spark, names.exposure, campaign.visits, f"{folder}/csv", seed=seed, rows_path=f"{folder}/rows"
-        )
+        options = {"seed": seed, "rows_path": f"{folder}/rows", "files_per_split": campaign.files_per_split}
+        return households.run_response(spark, names.exposure, campaign.visits, f"{folder}/csv", **options)
 
     def propensity(folder: str) -> JobResult:
         result = scoring.run_propensity(
@@ -125,8 +129,18 @@ def _check_inputs(spark: SparkSession, campaign: Campaign) -> None:
     for source in campaign.sources:
         read_table(spark, source, UNIVERSE_COLUMNS)
     read_table(spark, campaign.visits, VISIT_COLUMNS)
-    if not storage.exists(spark, campaign.feeds):
-        raise FileNotFoundError(f"There is no feed folder {campaign.feeds}")
+    if isinstance(campaign.feeds, str):
+        _check_feed_root(spark, campaign.feeds)
+    else:
+        read_lines(spark.read, campaign.feeds, EXPOSURE_FEED)
+
+
+def _check_feed_root(spark: SparkSession, root: str) -> None:
+    if not storage.exists(spark, root):
+        raise FileNotFoundError(f"There is no feed folder {root}")
+    present = {folder.removeprefix("channel=") for folder in storage.list_folder(spark, root)}
+    for channel in sorted(set(CHANNELS) - present):
+        log.warning("%s has no folder for %s, so that channel reached nobody", root, channel)
 
 
 def _claim_output(spark: SparkSession, campaign: Campaign) -> None:
@@ -154,6 +168,6 @@ def _finish(spark: SparkSession, root: str, job: Callable[[str], JobResult]) ->
 
 def _deliver(spark: SparkSession, treatment: str, folders: dict[str, str]) -> DataFrame:
     outcomes = spark.read.parquet(f"{folders['response']}/rows").select(ID, "exposed", "response").distinct()
-    scored = spark.read.parquet(f"{folders['propensity']}/rows").join(outcomes, ID)
+    scored = spread_join(spark.read.parquet(f"{folders['propensity']}/rows"), outcomes, ID)
     rows = scored.select(*UNIVERSE_COLUMNS, treatment, "exposed", "response", "split", "probability_1")
     return Forest.load(spark, f"{folders['surrogate']}/model").score(rows)

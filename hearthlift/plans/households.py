@@ -19,7 +19,7 @@ from hearthlift.sources.dataset import TYPED_HOUSEHOLD
 from hearthlift.sources.layouts import EXPOSURE_FEED
 from hearthlift.sources.storage import materialize
 from hearthlift.sources.tables import ExternalTable, read_table
-from hearthlift.sources.text_files import PART_FILES, read_lines
+from hearthlift.sources.text_files import PART_FILES, Locations, read_lines
 
 UNIVERSE_COLUMNS = (ID, *COVARIATES)
 EXPOSURE_COLUMNS = (*UNIVERSE_COLUMNS, *CHANNELS, "exposurestatus")
@@ -42,13 +42,13 @@ def run_universe(spark: SparkSession, sources: Sequence[str], output: ExternalTa
 def run_exposure(
     spark: SparkSession,
     universe: str,
-    feeds: str,
+    feeds: Locations,
     output: ExternalTable,
     csv_folder: str,
     pattern: str = PART_FILES,
     strict: bool = False,
 ) -> JobResult:
-    """Flag the rows of the ``universe`` table by the feeds, which lie in one folder per channel under ``feeds``.
+    """Flag the rows of the ``universe`` table by the ``feeds``: a root of channel folders, or a pattern per channel.
 
     The distinct rows whose income is known overwrite ``output`` and are copied to ``csv_folder``, which must
     not exist. Unusable lines are reported and skipped or, in strict mode, fail the job.
@@ -73,6 +73,7 @@ def run_response(
     minutes: tuple[int, int] = QUALIFYING_MINUTES,
     seed: int = DEFAULT_SEED,
     rows_path: str | None = None,
+    files_per_split: int = 1,
 ) -> JobResult:
     """Label the rows of the ``exposure`` table by the ``visits`` table, and export three splits under ``csv_root``.
 
@@ -85,7 +86,7 @@ def run_response(
     typed = with_typed_covariates(rows).withColumnRenamed("exposurestatus", "exposed")
     labelled = with_response(typed, read_table(spark, visits, VISIT_COLUMNS), minutes)
     labelled = materialize(labelled.select(*UNIVERSE_COLUMNS, *RESPONSE_FLAGS, "split"), rows_path)
-    csv_exports.write_splits(labelled, csv_root, list(RESPONSE_SPLITS))
+    csv_exports.write_splits(labelled, csv_root, list(RESPONSE_SPLITS), files_per_split)
     return JobResult(labelled)
 
 

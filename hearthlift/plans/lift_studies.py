@@ -15,30 +15,32 @@ from hearthlift.operators.universe import modelable
 from hearthlift.plans.reporting import JobResult, report_rejected
 from hearthlift.sources.layouts import LIFT_REPLICATES
 from hearthlift.sources.storage import materialize
-from hearthlift.sources.text_files import PART_FILES, read_lines, read_records, write_delimited
+from hearthlift.sources.text_files import PART_FILES, Locations, read_lines, read_records, write_delimited
 
 
 def read_replicates(
-    spark: SparkSession, root: str, view: str | None = None, pattern: str = PART_FILES, strict: bool = False
+    spark: SparkSession, runs: Locations, view: str | None = None, pattern: str = PART_FILES, strict: bool = False
 ) -> DataFrame:
-    """The typed replicates in the run folders under ``root``; ``run_id`` is the folder's name.
+    """The typed replicates of a root of run folders, or of a pattern per run; ``run_id`` is the run's name.
 
     With a ``view`` name, the rows are also offered to ``spark.sql``. In strict mode a malformed line fails the job.
     """
-    records = read_records(spark.read, root, LIFT_REPLICATES, pattern, strict)
+    records = read_records(spark.read, runs, LIFT_REPLICATES, pattern, strict)
     rows = records.select("run_id", "itr_idx", *named(iteration=replicates.ITERATION), *lift.RATES_AND_LIFT)
     if view:
         rows.createOrReplaceTempView(view)
     return rows
 
 
-def run_lift_summary(spark: SparkSession, root: str, pattern: str = PART_FILES, strict: bool = False) -> JobResult:
-    """Summarise each run folder under ``root``, and report the lines that cannot be used."""
-    lines = read_lines(spark.read, root, LIFT_REPLICATES, pattern)
+def run_lift_summary(
+    spark: SparkSession, runs: Locations, pattern: str = PART_FILES, strict: bool = False
+) -> JobResult:
+    """Summarise each run, given as for ``read_replicates``, and report the lines that cannot be used."""
+    lines = read_lines(spark.read, runs, LIFT_REPLICATES, pattern)
     summary, rejected = run_together(
         spark,
         lambda: replicates.summarise(LIFT_REPLICATES.accepted(lines, strict)),
-        lambda: report_rejected(root, lines, LIFT_REPLICATES),
+        lambda: report_rejected(runs, lines, LIFT_REPLICATES),
     )
     return JobResult(summary, {"rejected_lines": rejected})
 

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 
 from hearthlift.operators.audits import rejection_counts
 from hearthlift.sources.layouts import Layout
+from hearthlift.sources.text_files import Locations
 
 log = logging.getLogger("hearthlift")
 
@@ -30,6 +31,7 @@ def report(title: str, rows: DataFrame, level: int = logging.INFO) -> Report:
     return lines
 
 
-def report_rejected(root: str, lines: DataFrame, layout: Layout) -> Report:
-    """Warn of the lines under ``root`` that cannot be used, by reason."""
-    return report(f"Rejected lines in {root}", rejection_counts(lines, layout), logging.WARNING)
+def report_rejected(source: Locations, lines: DataFrame, layout: Layout) -> Report:
+    """Warn of the lines of a source that cannot be used, by reason."""
+    place = source if isinstance(source, str) else ", ".join(source)
+    return report(f"Rejected lines in {place}", rejection_counts(lines, layout), logging.WARNING)

@@ -1,37 +1,56 @@
 """Reading and writing folders of headerless text files."""
 
+import re
+from collections.abc import Mapping, Sequence
+
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, DataFrameReader
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 
-from hearthlift.functions.expressions import named
+from hearthlift.functions.expressions import named, text
+from hearthlift.sources import storage
 from hearthlift.sources.layouts import LINE, Layout
 
 PART_FILES = "part*"
 
 Reader = DataFrameReader | DataStreamReader
 
+# Either one root that holds a folder per feed or run, or a path pattern for each of them by name.
+Locations = str | Mapping[str, str]
+
 
-def read_lines(reader: Reader, root: str, layout: Layout, pattern: str = PART_FILES, **also: str) -> DataFrame:
-    """Read the files under ``root`` whose names match the pattern, as a batch or a stream of ``raw_line``.
+def read_lines(reader: Reader, source: Locations, layout: Layout, pattern: str = PART_FILES, **also: str) -> DataFrame:
+    """Read text files, however deep they lie, as a batch or a stream of ``raw_line``.
 
-    If the layout has a folder column, it gets the name of the folder that holds the file. Both
-    ``tvonly`` and the partitioned spelling ``channel=tvonly`` give ``tvonly``. Further columns in ``also``
-    may use Spark's file ``_metadata``.
+    Under a root, the files whose names match ``pattern`` are read, and the layout's folder column gets the first
+    folder below the root; both ``tvonly`` and ``channel=tvonly`` give ``tvonly``. With a path pattern per name, all
+    files that it matches or that lie in a matching folder are read under that name, and there must be some.
+
+    Further columns in ``also`` may use Spark's file ``_metadata``, and ``folder``: the file's folder below the root,
+    or below the part of its pattern that comes before the first wildcard.
     """
-    files = reader.text(root, recursiveFileLookup=True, pathGlobFilter=pattern)
-    columns = {}
-    if layout.folder_column:
-        folder = "substring_index(substring_index(_metadata.file_path, '/', -2), '/', 1)"
-        columns[layout.folder_column] = f"substring_index({folder}, '{layout.folder_column}=', -1)"
-    return files.select(*named(**columns, **{LINE: "value"}, **also))
+    if isinstance(source, str):
+        own_name = text(_root_of(source).rpartition("/")[2])
+        first = f"substring_index(IF(folder = '', {own_name}, folder), '/', 1)"
+        parts = [(f"substring_index({first}, '{layout.folder_column}=', -1)", _scan(reader, source, pattern))]
+    else:
+        if not source or layout.known_folders and not set(source) <= set(layout.known_folders):
+            raise ValueError(f"Name one or more of the sources {', '.join(layout.known_folders)}".rstrip())
+        parts = [(text(name), _scan_named(reader, name, path)) for name, path in source.items()]
+
+    def lines(name: str, files: DataFrame) -> DataFrame:
+        columns = {layout.folder_column: name} if layout.folder_column else {}
+        return files.select(*named(**columns, **{LINE: "value"}, **also))
+
+    return _stacked([lines(*part) for part in parts])
 
 
 def read_records(
-    reader: Reader, root: str, layout: Layout, pattern: str = PART_FILES, strict: bool = False
+    reader: Reader, source: Locations, layout: Layout, pattern: str = PART_FILES, strict: bool = False
 ) -> DataFrame:
     """The well-formed lines of ``read_lines`` as typed rows. In strict mode, any other line fails the job."""
-    return layout.accepted(read_lines(reader, root, layout, pattern), strict)
+    return layout.accepted(read_lines(reader, source, layout, pattern), strict)
 
 
 def write_lines(lines: DataFrame, root: str, layout: Layout) -> None:
@@ -47,3 +66,34 @@ def write_delimited(rows: DataFrame, root: str, layout: Layout) -> None:
     """Write typed rows in the layout's format. A null becomes an empty field."""
     fields = ", ".join(f"coalesce(string({name}), '')" for name in layout.fields)
     write_lines(rows.withColumn(LINE, F.expr(f"concat_ws('|', {fields})")), root, layout)
+
+
+def _root_of(path: str) -> str:
+    return re.split(r"(?:^|/)[^/]*[*?\[{]", path)[0].rstrip("/") or ("/" if path.startswith("/") else ".")
+
+
+def _scan(reader: Reader, path: str, pattern: str) -> DataFrame:
+    files = reader.text(path, recursiveFileLookup=True, pathGlobFilter=pattern)
+    root = storage.as_uri(files.sparkSession, _root_of(path)).replace(":///", ":/").rstrip("/")
+    below = f"substr(replace(_metadata.file_path, ':///', ':/'), {len(root) + 2})"
+    encoded = f"left({below}, length({below}) - length(_metadata.file_name) - 1)"
+    return files.selectExpr("value", "_metadata", f"url_decode(replace({encoded}, '+', '%2B')) AS folder")
+
+
+def _scan_named(reader: Reader, name: str, path: str) -> DataFrame:
+    missing = FileNotFoundError(f"The source {name} has no file at {path}")
+    try:
+        files = _scan(reader, path, "*")
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        raise missing from error
+    if not files.isStreaming and not files.inputFiles():
+        raise missing
+    return files
+
+
+def _stacked(parts: Sequence[DataFrame]) -> DataFrame:
+    """The union of any number of tables, built by halves because Spark analyses each step's whole plan."""
+    middle = len(parts) // 2
+    return _stacked(parts[:middle]).union(_stacked(parts[middle:])) if middle else parts[0]
