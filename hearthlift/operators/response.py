@@ -92,12 +92,6 @@ def latest_reports(visits: DataFrame) -> DataFrame:
     return visits.groupBy("visit_id").agg(*named(latest=latest)).select("visit_id", *(f"latest.{n}" for n in kept))
 
 
-def before_campaign(visits: DataFrame, feeds: DataFrame) -> DataFrame:
-    """The reports of visits that began before anyone was exposed, and that no advert can have caused."""
-    start = feeds.selectExpr(f"min({to_time('first_exposed_ts')})").scalar()
-    return visits.where(visits["visit_ts"] < start)
-
-
 def response_after_exposure(
     universe: DataFrame, feeds: DataFrame, visits: DataFrame, minutes: tuple[int, int] = QUALIFYING_MINUTES
 ) -> DataFrame:

@@ -3,8 +3,8 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from hearthlift.columns import ID
-from hearthlift.operators import lift
-from hearthlift.operators.response import before_campaign, household_outcomes, latest_reports
+from hearthlift.operators import lift, timeline
+from hearthlift.operators.response import household_outcomes, latest_reports
 from hearthlift.queries.inputs import Inputs
 
 # Half, once and twice each bound of a qualifying visit.
@@ -33,11 +33,22 @@ def placebo_lift(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give each channel's apparent lift in visits made before the campaign began, which is all due to targeting.
 
     The columns are those of ``channel_lift``. A clear lift here means that the plain figures need one of the
-    corrections in ``adjustment``.
+    corrections in ``adjustment``. The campaign begins on the day by which it has reached over 1% of the known
+    households that it ever reaches, so misdated lines don't move it. Rates are null if no visit came before.
     """
     inputs = Inputs(spark, data_dir)
-    visits = before_campaign(inputs.table("visits"), inputs.feeds())
-    return lift.channel_lift(household_outcomes(inputs.described(), inputs.feeds(), visits))
+    universe, feeds = inputs.described(), inputs.feeds()
+    return timeline.placebo_lift(universe, feeds, inputs.table("visits"), timeline.campaign_start(universe, feeds))
+
+
+def response_timeline(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Show how soon the campaign works and how long it lasts, by lift on each day around a first exposure.
+
+    One row for each day from 14 before to 14 after. The exposed are compared with the unexposed on the same dates.
+    ``net_lift`` takes off the mean lift of the days before exposure, which is due to targeting.
+    """
+    inputs = Inputs(spark, data_dir)
+    return timeline.response_timeline(inputs.described(), inputs.feeds(), inputs.table("visits"))
 
 
 def revised_channel_lift(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -19,7 +19,7 @@ SELECT exposed, count(*) AS households, sum(response)::BIGINT AS responders, avg
 FROM households GROUP BY exposed"""
 
 
-def _channel_lift(reports: str) -> str:
+def _channel_lift(reports: str, known: str = "true") -> str:
     return f"""
 WITH {HOUSEHOLDS}, {AUDIENCES},
 judged AS (
@@ -27,9 +27,9 @@ judged AS (
            (household_id IN (SELECT household_id FROM ({reports}) WHERE {QUALIFIES}) IS TRUE)::INTEGER AS response
     FROM households),
 rates AS (
-    SELECT audience, count(response) AS n, avg(response) AS e,
+    SELECT audience, count(response) AS n, avg(response) FILTER ({known}) AS e,
            (SELECT count(*) FROM judged WHERE exposed = 0) AS controls,
-           (SELECT avg(response) FROM judged WHERE exposed = 0) AS u
+           (SELECT avg(response) FROM judged WHERE exposed = 0 AND {known}) AS u
     FROM audiences LEFT JOIN (audience_members JOIN judged USING (household_id)) USING (audience)
     GROUP BY audience)
 SELECT audience, n AS households, controls, e AS exposed_response_rate, u AS nonexposed_response_rate,
@@ -40,7 +40,33 @@ FROM rates"""
 
 CHANNEL_LIFT = _channel_lift("SELECT * FROM visits")
 
-PLACEBO_LIFT = _channel_lift("SELECT * FROM visits WHERE visit_ts < (SELECT min(first_time) FROM feeds)")
+_FIRST_DAYS = """
+    SELECT household_id, min(first_time)::DATE AS first_day FROM feeds JOIN households USING (household_id)
+    WHERE first_time IS NOT NULL GROUP BY household_id"""
+
+_EARLIER_VISITS = f"""
+    SELECT * FROM visits WHERE {QUALIFIES} AND visit_ts < (SELECT min(first_day) FROM (
+        FROM ({_FIRST_DAYS}) QUALIFY row_number() OVER (ORDER BY first_day) > greatest(1, count(*) OVER () / 100)))"""
+
+PLACEBO_LIFT = _channel_lift(_EARLIER_VISITS, f"EXISTS ({_EARLIER_VISITS})")
+
+RESPONSE_TIMELINE = f"""
+WITH {HOUSEHOLDS},
+visit_days AS (SELECT DISTINCT household_id, visit_ts::DATE AS day FROM visits WHERE {QUALIFIES}),
+controls AS (FROM households WHERE exposed = 0),
+offsets AS (SELECT range::INTEGER AS day_offset FROM range(-14, 15)),
+own_days AS (
+    SELECT day_offset,
+           EXISTS (FROM visit_days v WHERE v.household_id = e.household_id AND day = first_day + day_offset) AS visits,
+           (SELECT count(*) FROM visit_days JOIN controls USING (household_id) WHERE day = first_day + day_offset)
+               / nullif((SELECT count(*) FROM controls), 0) AS control_share
+    FROM ({_FIRST_DAYS}) e, offsets),
+rates AS (
+    SELECT day_offset, count(visits) AS households, count(*) FILTER (visits) AS visitors,
+           avg(visits::INTEGER) AS exposed_response_rate, avg(control_share) AS nonexposed_response_rate,
+           exposed_response_rate - nonexposed_response_rate AS lift
+    FROM offsets LEFT JOIN own_days USING (day_offset) GROUP BY day_offset)
+SELECT *, lift - (SELECT avg(lift) FROM rates WHERE day_offset < 0) AS net_lift FROM rates"""
 
 REVISED_CHANNEL_LIFT = _channel_lift(STREAM_UPSERT_VISITS)
 
