@@ -33,7 +33,7 @@ class MergeTable:
     combine: Callable[[DataFrame], DataFrame]
     max_changes: int = 32
     part: str | None = None
-    _written: dict[str, list[str]] = field(default_factory=dict, init=False, repr=False)
+    _discards: dict[str, Callable[[], None]] = field(default_factory=dict, init=False, repr=False)
 
     def read(self) -> DataFrame:
         """The current rows, one per key."""
@@ -44,8 +44,7 @@ class MergeTable:
         """The rows that ``read`` would combine, of the ``wanted`` parts only. A key may come several times."""
         if wanted is None:
             return self._load(self._live())
-        parts = (part for folder in self._live() for part in self._contents(folder))
-        return self._load([part for part in parts if wanted(int(part.rpartition("=")[2]))])
+        return self._load([part for folder in self._live() for part in self._parts(folder, wanted)])
 
     def parts_of(self, rows: DataFrame) -> set[int]:
         """The parts in which some rows would lie."""
@@ -65,10 +64,9 @@ class MergeTable:
         """Store the current rows as one plain Parquet folder, which any tool can read, and return its path."""
         live = self._live()
         current = live[0] if len(live) == 1 else self._append(SNAPSHOT, self.read())
-        for folder in self.superseded():
-            # The folder and its commit marker stay, as the record that its batch was merged.
-            for data in self._written.pop(folder, []):
-                storage.remove_own(self.spark, f"{self.path}/{data}")
+        # An emptied folder and its commit marker stay, as the record that its batch was merged.
+        for folder in self._discards.keys() & self.superseded():
+            self._discards.pop(folder)()
         return f"{self.path}/{current}"
 
     def superseded(self) -> list[str]:
@@ -83,10 +81,11 @@ class MergeTable:
         """All folder names, ``<number>_<label>``, newest first."""
         return [name for name in reversed(storage.list_folder(self.spark, self.path)) if name[0].isdigit()]
 
-    def _contents(self, folder: str) -> list[str]:
-        """A folder's data files, or its parts."""
+    def _parts(self, folder: str, wanted: Callable[[int], bool]) -> list[str]:
+        """A folder's wanted parts, or all its files if it was stored undivided."""
         names = storage.list_folder(self.spark, f"{self.path}/{folder}")
-        return [f"{folder}/{name}" for name in names if name.startswith(PART)]
+        parts = {name: name.removeprefix(f"{PART}=") for name in names if not name.startswith("_")}
+        return [f"{folder}/{name}" for name, value in parts.items() if value == name or wanted(int(value))]
 
     def _committed(self, folders: Iterable[str]) -> Iterator[str]:
         return (folder for folder in folders if storage.exists(self.spark, f"{self.path}/{folder}/_SUCCESS"))
@@ -108,8 +107,7 @@ class MergeTable:
         folder, writer = f"{last + 1:010d}_{label}", rows.write
         if self.part:
             writer = rows.withColumn(PART, F.expr(self.part)).hint("rebalance", PART).write.partitionBy(PART)
-        writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True).parquet(f"{self.path}/{folder}")
-        self._written[folder] = self._contents(folder)
+        self._discards[folder] = storage.write_discardable(self.spark, writer, f"{self.path}/{folder}")
         return folder
 
     def _load(self, folders: list[str]) -> DataFrame:

@@ -2,8 +2,9 @@
 
 import tempfile
 import uuid
+from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
@@ -46,13 +47,21 @@ def remove_intermediates(spark: SparkSession) -> None:
     DataFrames and running streams read from them, so call this only once all results are saved or collected.
     """
     while _intermediates:
-        remove_own(spark, _intermediates.pop())
+        file_system, location = _resolve(spark, _intermediates.pop())
+        file_system.delete(location, True)
 
 
-def remove_own(spark: SparkSession, path: str) -> None:
-    """Delete a file or folder. Callers pass only paths that they have created, and noted, in this run."""
-    file_system, location = _resolve(spark, path)
-    file_system.delete(location, True)
+def write_discardable(spark: SparkSession, writer: DataFrameWriter, folder: str) -> Callable[[], None]:
+    """Write a new Parquet folder with a commit marker. The returned function deletes just the data written here."""
+    writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True).parquet(folder, mode="errorifexists")
+    written = [name for name in list_folder(spark, folder) if not name.startswith("_")]
+
+    def discard() -> None:
+        for name in written:
+            file_system, location = _resolve(spark, f"{folder}/{name}")
+            file_system.delete(location, True)
+
+    return discard
 
 
 def materialize(rows: DataFrame, path: str | None = None) -> DataFrame:
