@@ -16,6 +16,9 @@ from hearthlift.llm.secret_patterns import pattern_spans
 
 Example = tuple[str, Sequence[tuple[int, int]]]
 
+# A word with the space after it. Of a very long one only the end is used, which bounds the size of an example.
+_WORD = r"\S{1,64}\s"
+
 _ALPHANUMERIC = string.ascii_letters + string.digits
 
 # In the formats below, {kind:shortest-longest} stands for random characters of one of these kinds.
@@ -103,7 +106,7 @@ def planted_examples(texts: Sequence[str], count: int, seed: int) -> list[Exampl
 class _Writer:
     def __init__(self, texts: Sequence[str], chance: random.Random):
         self._chance = chance
-        self._texts = [words for text in texts if (words := re.findall(r"\S+\s", f"{text}\n"))] or [["text "]]
+        self._texts = [words for text in texts if (words := re.findall(_WORD, f"{text}\n"))] or [["text "]]
 
     def example(self) -> Example:
         chance = self._chance
