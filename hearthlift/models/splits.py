@@ -63,7 +63,7 @@ def histograms(batches: Iterator[pa.RecordBatch], trees: Trees, depth: int) -> I
 
 @dataclass(frozen=True)
 class Splitter:
-    """Chooses each node's split among a random number of ``candidates`` of the inputs that vary in it.
+    """Chooses each node's split among ``candidates`` inputs, drawn at random from those that vary in it.
 
     The first ``numeric`` inputs are cut between bins. The others are cut between categories in the order of their
     mean target, which finds the best of all subsets. Each input's last bin, for what has no name, always goes right.
@@ -76,53 +76,67 @@ class Splitter:
 
     def split(self, histogram: pa.Table, depth: int) -> pa.Table:
         """One tree's nodes at the depth, split where that reduces the squared error, and their children as leaves."""
-        tree, inputs = histogram["tree_no"][0].as_py(), len(self.last_bins)
-        node, feature, bins, rows, total = self._in_cutting_order(histogram)
-        opens = np.diff(node * inputs + feature, prepend=-1) > 0
-        starts, run = np.flatnonzero(opens), np.cumsum(opens) - 1
-        ends = np.append(starts[1:], len(run)) - 1
-
-        def sides(amounts: np.ndarray) -> np.ndarray:
-            running = np.cumsum(amounts)
-            return np.stack([running - (running - amounts)[starts][run], running[ends][run] - running])
-
-        sizes, sums = sides(rows), sides(total)
-        means = sums / np.maximum(sizes, 1)
-        luck = np.random.default_rng([self.seed % 2**64, tree, depth]).random(len(starts)) + (starts == ends)
-        offered = luck.reshape(-1, inputs).argsort(axis=1).argsort(axis=1).ravel() < self.candidates
-        gap = np.abs(means[0] - means[1])
-        gain = gap**2 * sizes[0] * sizes[1] / sizes.sum(axis=0) * (offered[run] & (gap >= 1))
-        best = np.lexsort((luck[run], -gain, node))[starts[::inputs]]
-        splits, by_category = gain[best] > 0, feature[best] >= self.numeric
-
+        tree, cuts = histogram["tree_no"][0].as_py(), _Cuts(histogram, self.last_bins, self.numeric)
+        best, gain = cuts.best(np.random.default_rng([self.seed % 2**64, tree, depth]), self.candidates)
+        splits = gain > 0
+        by_category = splits & (cuts.feature[best] >= self.numeric)
         # The lighter side of a split by category is the one that is listed, so unseen values follow most rows.
-        swap = by_category & (sizes[0] > sizes[1])[best] & (bins < np.take(self.last_bins, feature))[ends[run[best]]]
-        own = run // inputs
-        listed = (splits & by_category)[own] & (run == run[best][own]) & ((np.arange(len(run)) > best[own]) == swap[own])
-        bounds = np.searchsorted(own[listed], np.arange(len(best) + 1)).astype(np.int32)
-        children = 2 * node[best] + [[1], [2]]
+        swap = by_category & (cuts.sizes[0, best] > cuts.sizes[1, best]) & ~cuts.ends_unnamed[best]
+        children = 2 * cuts.node[best] + [[1], [2]]
         parents = node_table(
             tree_no=np.full(len(best), tree),
-            node_no=node[best],
+            node_no=cuts.node[best],
             depth=np.full(len(best), depth),
-            feature=pa.array(feature[best], mask=~splits),
-            threshold=pa.array(bins[best], mask=~splits | by_category),
-            left_levels=pa.ListArray.from_arrays(bounds, bins[listed], mask=pa.array(~(splits & by_category))),
+            feature=pa.array(cuts.feature[best], mask=~splits),
+            threshold=pa.array(cuts.bins[best], mask=~splits | by_category),
+            left_levels=cuts.bins_on_one_side(best, by_category, swap),
             left_node=pa.array(children[0], mask=~splits),
             right_node=pa.array(children[1], mask=~splits),
-            prediction=pa.array((sums.sum(axis=0) / sizes.sum(axis=0))[best], mask=splits),
-            error_reduction=pa.array(gain[best], mask=~splits),
+            prediction=pa.array(cuts.sums[:, best].sum(axis=0) / cuts.sizes[:, best].sum(axis=0), mask=splits),
+            error_reduction=pa.array(gain, mask=~splits),
         )
         new_leaves = node_table(
             tree_no=np.full(2 * splits.sum(), tree),
             node_no=children[:, splits].ravel(),
             depth=np.full(2 * splits.sum(), depth + 1),
-            prediction=np.where(swap, means[::-1, best], means[:, best])[:, splits].ravel(),
+            prediction=np.where(swap, cuts.means[::-1, best], cuts.means[:, best])[:, splits].ravel(),
         )
         return pa.concat_tables([parents, new_leaves]).combine_chunks()
 
-    def _in_cutting_order(self, histogram: pa.Table) -> np.ndarray:
+
+class _Cuts:
+    """Every cut of one tree's histogram: one after each entry, with ``sizes``, ``sums`` and ``means`` of both sides.
+
+    The entries of one node and input form a *run*, in cutting order. Every node has a run for every input.
+    """
+
+    def __init__(self, histogram: pa.Table, last_bins: Sequence[int], numeric: int):
         entries = np.stack([histogram[name].to_numpy() for name in ("node_no", "feature", "bin", "rows", "total")])
         node, feature, bins, rows, total = entries
-        mean = np.where(feature < self.numeric, 0, total / rows)
-        return entries[:, np.lexsort((bins, mean, bins == np.take(self.last_bins, feature), feature, node))]
+        unnamed = bins == np.take(last_bins, feature)
+        order = np.lexsort((bins, np.where(feature < numeric, 0, total / rows), unnamed, feature, node))
+        self.node, self.feature, self.bins, rows, total = entries[:, order]
+
+        self._inputs = len(last_bins)
+        opens = np.diff(self.node * self._inputs + self.feature, prepend=-1) > 0
+        self._run, self._starts = np.cumsum(opens) - 1, np.flatnonzero(opens)
+        self._ends = np.append(self._starts[1:], len(opens)) - 1
+        self.ends_unnamed = unnamed[order][self._ends][self._run]
+        self.sizes, self.sums = self._sides(rows), self._sides(total)
+        self.means = self.sums / np.maximum(self.sizes, 1)
+
+    def best(self, random: np.random.Generator, candidates: int) -> tuple[np.ndarray, np.ndarray]:
+        """Each node's best cut among some drawn inputs, and its gain. Means under one step apart count as equal."""
+        luck = random.random(len(self._starts)) + (self._starts == self._ends)
+        drawn = luck.reshape(-1, self._inputs).argsort(axis=1).argsort(axis=1).ravel() < candidates
+        (left, right), gap = self.sizes, np.abs(self.means[0] - self.means[1])
+        gain = np.where(drawn[self._run] & (gap >= 1), gap**2 * left * right / (left + right), 0)
+        best = np.lexsort((luck[self._run], -gain, self.node))[self._starts[:: self._inputs]]
+        return best, gain[best]
+
+    def bins_on_one_side(self, cut: np.ndarray, wanted: np.ndarray, after: np.ndarray) -> pa.Array:
+        """For each wanted node the bins up to its cut, or those ``after`` it; null for the other nodes."""
+        own = self._run // self._inputs
+        listed = wanted[own] & (self._run == self._run[cut][own]) & ((np.arange(len(own)) > cut[own]) == after[own])
+        bounds = np.searchsorted(own[listed], np.arange(len(cut) + 1)).astype(np.int32)
+        return pa.ListArray.from_arrays(bounds, self.bins[listed], mask=pa.array(~wanted))

@@ -3,6 +3,7 @@
 from datetime import date, datetime
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from hearthlift.columns import ID
 from hearthlift.functions.expressions import double, named, total
@@ -18,7 +19,7 @@ STRAY_SHARE = 0.01
 
 
 def first_exposure_days(universe: DataFrame, feeds: DataFrame) -> DataFrame:
-    """The universe's households whose first exposure has a valid ``first_day``, and its controls, where that is null."""
+    """The universe's households with a valid ``first_day`` of exposure, and its controls, where that is null."""
     exposures = feeds.groupBy(ID).agg(*named(first_day=f"date(min({to_time('first_exposed_ts')}))", exposed="true"))
     households = universe.select(ID).where(f"{ID} IS NOT NULL").distinct().join(exposures, ID, "left")
     return households.where("exposed IS NULL OR first_day IS NOT NULL").drop("exposed")
@@ -44,12 +45,13 @@ def response_timeline(universe: DataFrame, feeds: DataFrame, visits: DataFrame,
         .join(visiting.where("first_day IS NULL").selectExpr("day", "count AS others"), "day", "left")
         .unionByName(households.sparkSession.range(1).selectExpr(offsets), allowMissingColumns=True)
     )
+    control_visitors = total("double(members) * others")
     rates = cohort_days.groupBy("day_offset").agg(
         *named(
             households=total("members"),
             visitors=total("own"),
             exposed_response_rate="try_divide(visitors, households)",
-            nonexposed_response_rate=f"try_divide({total('double(members) * others')}, households * {double(controls)})",
+            nonexposed_response_rate=f"try_divide({control_visitors}, households * {double(controls)})",
         )
     )
     return with_lift(rates).selectExpr("*", "lift - avg(IF(day_offset < 0, lift, NULL)) OVER () AS net_lift")
@@ -71,6 +73,5 @@ def placebo_lift(universe: DataFrame, feeds: DataFrame, visits: DataFrame, start
     before = f"visit_ts < TIMESTAMP_NTZ '{start.isoformat()}'" if start else "false"
     earlier = qualifying_visits(visits).where(before)
     lifts = channel_lift(household_outcomes(universe, feeds, earlier))
-    if earlier.isEmpty():
-        return lifts.select(*named(**{name: "double(NULL)" if kind == "double" else name for name, kind in lifts.dtypes}))
-    return lifts
+    unknown = {name: F.lit(None).cast(kind) for name, kind in lifts.dtypes if kind == "double"}
+    return lifts.withColumns(unknown) if earlier.isEmpty() else lifts

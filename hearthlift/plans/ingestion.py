@@ -46,7 +46,8 @@ def _keys(kind: str, lines: DataFrame) -> DataFrame:
     """Each line's source and folder, and its first field as ``key``; that is null if the line is rejected."""
     layout = LAYOUTS[kind]
     key = f"IF(reason IS NULL, {next(iter(layout.fields))}, NULL)"
-    return layout.parse(lines).select(*named(source_kind=text(kind), source_name=layout.folder_column, key=key), "folder")
+    columns = named(source_kind=text(kind), source_name=layout.folder_column, key=key)
+    return layout.parse(lines).select(*columns, "folder")
 
 
 def _account(keys: DataFrame) -> DataFrame:

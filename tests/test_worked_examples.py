@@ -121,7 +121,9 @@ def test_placebo_lift_is_null_without_earlier_visits(spark, tiny):
 
 def test_response_timeline(spark, tiny):
     rates = dict.fromkeys(range(-14, 15), (0.0, 0.0)) | {-2: (0.5, 0.0), 0: (0.5, 0.0), 1: (0.5, 0.5)}
-    expected = [(day, 2, int(2 * own), own, rest, own - rest, own - rest - 0.5 / 14) for day, (own, rest) in rates.items()]
+    expected = [
+        (day, 2, int(2 * own), own, rest, own - rest, own - rest - 0.5 / 14) for day, (own, rest) in rates.items()
+    ]
     assert_same_rows(tuples(lift.response_timeline(spark, tiny)), expected)
 
 
