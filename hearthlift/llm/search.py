@@ -12,17 +12,18 @@ each count and can each be a hit, while queries with one id are one query with a
 
 import math
 from collections.abc import Iterator
+from contextlib import contextmanager
 from dataclasses import dataclass
 from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hearthlift.functions.expressions import double, named
-from hearthlift.llm.arrays import lists, offsets, owners, records, terms
-from hearthlift.llm.frames import text_function, whole_text
+from hearthlift.llm.arrays import lists, offsets, owners, records, terms, text_runs
+from hearthlift.llm.frames import whole_text
 from hearthlift.llm.posting_blocks import BLOCK_SCHEMA, PLACE, build_blocks, read_blocks
 from hearthlift.llm.wand import SCORE_UNIT, Bm25, QueryBatch, ShardSearch
 from hearthlift.operators.ordering import running_totals
@@ -31,6 +32,10 @@ from hearthlift.sources.storage import intermediate_folder, materialize
 TERMS_PER_BATCH = 1_000_000
 SHARDS_PER_MERGE = 256
 
+# A block is a row of up to a megabyte. Sized for ordinary rows, batches and row groups would hold hundreds of them.
+_BATCH_SETTING, _BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch", 1 << 24
+_PARQUET_OPTIONS = {"parquet.block.size": 1 << 22, "parquet.page.size.row.check.min": 1}
+
 # A hit's cost is its negated score, so that sorting puts the best first and breaks ties by id.
 _HITS = "query_id long, hits array<struct<cost long, doc_id long>>"
 
@@ -42,7 +47,11 @@ def build_index(
     if not 1 <= block_documents <= np.iinfo(PLACE).max:
         raise ValueError(f"A block holds from 1 to {np.iinfo(PLACE).max} documents")
     invert = partial(build_blocks, block_documents=block_documents)
-    return SearchIndex(materialize(_identified(docs, doc_id, text).mapInArrow(invert, BLOCK_SCHEMA), path))
+    spark = docs.sparkSession
+    path = path or intermediate_folder(spark, "index")
+    with _small_batches(spark):
+        _identified(docs, doc_id, text).mapInArrow(invert, BLOCK_SCHEMA).write.options(**_PARQUET_OPTIONS).parquet(path)
+    return SearchIndex(spark.read.schema(BLOCK_SCHEMA).parquet(path))
 
 
 @dataclass(frozen=True)
@@ -72,7 +81,8 @@ class SearchIndex:
         hits = spark.createDataFrame([], _HITS)
         for batch in self._batches(_identified(queries, query_id, text), terms_per_batch):
             by_shard = self.blocks.mapInArrow(partial(_search_shard, queries=batch, k=k, bm25=bm25), _HITS)
-            _merged(by_shard, k, self.blocks.rdd.getNumPartitions()).write.parquet(folder, mode="append")
+            with _small_batches(spark):
+                _merged(by_shard, k, self.blocks.rdd.getNumPartitions()).write.parquet(folder, mode="append")
             hits = spark.read.schema(_HITS).parquet(folder)
         ranked = hits.selectExpr("query_id", "posexplode(hits) AS (place, hit)")
         score = f"-hit.cost * {double(SCORE_UNIT)}"
@@ -85,8 +95,7 @@ class SearchIndex:
 
     def _batches(self, queries: DataFrame, terms_per_batch: int) -> Iterator[QueryBatch]:
         documents, words = self.blocks.selectExpr("sum(documents)", "sum(words)").first()
-        listed = queries.select("id", text_function(_distinct_terms, "array<string>")("text").alias("terms"))
-        asked = materialize(listed.select("id", F.explode("terms").alias("term")).distinct())
+        asked = materialize(queries.mapInArrow(_distinct_terms, "id long, term string").distinct())
         sizes = running_totals(asked.groupBy("id").count(), [], ["id"], terms="count")
         batched = asked.join(sizes.selectExpr("id", f"terms_before div {int(terms_per_batch)} AS batch"), "id")
         by_term = batched.groupBy("batch", "term").agg(F.collect_list("id").alias("ids"))
@@ -101,11 +110,23 @@ def _identified(rows: DataFrame, name: str, text: str) -> DataFrame:
     return rows.select(F.col(name).cast("long").alias("id"), whole_text(text).alias("text")).where("id IS NOT NULL")
 
 
-def _distinct_terms(texts: pa.Array) -> pa.Array:
-    tokens = terms(texts)
-    firsts = np.unique(tokens.rows * len(tokens.vocabulary) + tokens.ids, return_index=True)[1]
-    found = tokens.vocabulary.take(tokens.ids[firsts]).cast(pa.string())
-    return lists(np.bincount(tokens.rows[firsts], minlength=len(texts)), found)
+@contextmanager
+def _small_batches(spark: SparkSession) -> Iterator[None]:
+    earlier = spark.conf.get(_BATCH_SETTING)
+    spark.conf.set(_BATCH_SETTING, _BATCH_BYTES)
+    try:
+        yield
+    finally:
+        spark.conf.set(_BATCH_SETTING, earlier)
+
+
+def _distinct_terms(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        for run in text_runs(batch["text"]):
+            tokens = terms(batch["text"][run])
+            firsts = np.unique(tokens.rows * len(tokens.vocabulary) + tokens.ids, return_index=True)[1]
+            found = tokens.vocabulary.take(tokens.ids[firsts]).cast(pa.string())
+            yield pa.record_batch({"id": batch["id"][run].take(tokens.rows[firsts]), "term": found})
 
 
 def _query_batch(by_term: pa.Table, documents: int, words: int) -> QueryBatch:
