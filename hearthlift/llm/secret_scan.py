@@ -1,16 +1,15 @@
 """Finding and redacting credentials in texts.
 
 Fixed patterns find the obvious ones. A conditional random field then tags every token as the beginning, the inside
-or the outside of a secret, and the spans of its best path are added with the kind ``tagged``, unless a pattern's span
-already holds them. The model has a fixed size and travels with the tasks, so scanning shuffles nothing.
+or the outside of a secret, and the spans of its best path are added with the kind ``tagged``. Spans of different kinds
+may overlap. The model has a fixed size and travels with the tasks, so scanning shuffles nothing.
 
 A null or empty text has no secrets and is never rewritten. Every row is scanned on its own.
 """
 
-from bisect import bisect_right
 from collections.abc import Sequence
 from dataclasses import dataclass
-from itertools import accumulate, batched
+from itertools import batched
 
 import numpy as np
 import pyarrow as pa
@@ -56,7 +55,8 @@ class SecretScanner:
 
     def spans(self, texts: pa.Array) -> list[list[Span]]:
         """The secrets of each text."""
-        return list(map(_combined, pattern_spans(texts), self.tagged_spans(texts)))
+        both = zip(pattern_spans(texts), self.tagged_spans(texts))
+        return [sorted(matched + tagged, key=lambda span: span.start) for matched, tagged in both]
 
     def tagged_spans(self, texts: pa.Array) -> list[list[Span]]:
         """The secrets of each text according to the tagger alone. An inside tag with no beginning begins one."""
@@ -110,12 +110,6 @@ def _in_code_points(texts: pa.Array, tokens: Tokens, firsts: np.ndarray, lasts:
     return places[1:] - places[0]
 
 
-def _combined(matched: list[Span], tagged: list[Span]) -> list[Span]:
-    starts, reach = [span.start for span in matched], [0, *accumulate((span.end for span in matched), max)]
-    added = [span for span in tagged if span.end > reach[bisect_right(starts, span.start)]]
-    return sorted(matched + added, key=lambda span: span.start)
-
-
 def _masked(text: str, spans: Sequence[Span], mask: str) -> str:
     parts, done = [], 0
     for _, start, end in spans:

@@ -44,13 +44,17 @@ def scanner():
     return train(planted_examples([prose(seed) for seed in range(50)], 2_000, seed=0))
 
 
-def test_the_report_holds_the_patterns_spans_and_leaves_clean_texts_alone(spark, corpus):
+def test_the_report_holds_the_patterns_spans_and_the_tagger_finds_just_those(spark, corpus):
+    def listed(spans):
+        return ",".join(f"{kind}:{start}:{end}" for kind, start, end in sorted(spans, key=lambda span: span[1]))
+
     expected = []
     for number, text in corpora.texts_by_id(corpus).items():
         spans = matched(text)
-        listed = ",".join(f"{kind}:{start}:{end}" for kind, start, end in spans)
         counts = (sum(span[0] == kind for span in spans) for kind, *_ in PLAIN_PATTERNS)
-        expected.append((number, *counts, hashlib.sha256(listed.encode()).hexdigest(), listed))
+        tagged = {("tagged", *span[1:]) for span in spans}
+        digest = hashlib.sha256(listed(spans).encode()).hexdigest()
+        expected.append((number, *counts, digest, listed([*spans, *tagged])))
     assert_same_rows(tuples(queries.secret_spans(spark, corpus)), expected)
 
 
@@ -84,7 +88,8 @@ def test_decoding_and_probabilities_equal_those_of_all_paths(tokens):
     features = np.array([counts(path) for path in paths])
     odds = np.exp(features @ np.append(model.weights, model.transitions))
     assert model.decode(observed).tolist() == paths[odds.argmax()].tolist()
-    assert np.append(*crf.gradient(model, observed, paths[1])) == pytest.approx(features[1] - odds @ features / odds.sum())
+    slopes = np.append(*crf.gradient(model, observed, paths[1]))
+    assert slopes == pytest.approx(features[1] - odds @ features / odds.sum())
 
 
 def test_the_tagger_on_held_out_examples(scanner):
