@@ -68,7 +68,8 @@ FULL_TEXTS = {
 }
 
 _GNU_HEADER = """This program is free software: you can redistribute it and/or modify it under the terms of the GNU {}
-as published by the Free Software Foundation, either version {} of the License, or (at your option) any later version."""
+as published by the Free Software Foundation, either version {} of the License, or (at your option) any later version.
+"""
 
 # The first paragraph of the header that a licence asks source files to carry.
 HEADERS = {

@@ -141,8 +141,8 @@ def _entropy(shares: np.ndarray) -> np.ndarray:
 
 
 def _verdict(references: Sequence[Reference], rules: Rules, text: str, language: str) -> Column:
-    judge = text_function(partial(_judge, references=references, rules=rules), VERDICT)
-    return judge(whole_text(text), F.col(language).cast("string"))
+    assess = text_function(partial(_assess, references=references, rules=rules), VERDICT)
+    return assess(whole_text(text), F.col(language).cast("string"))
 
 
 def _tally(batches: Iterator[pa.RecordBatch], rules: Rules, max_symbols_per_word: float) -> Iterator[pa.RecordBatch]:
@@ -164,7 +164,7 @@ def _tally(batches: Iterator[pa.RecordBatch], rules: Rules, max_symbols_per_word
                 )
 
 
-def _judge(texts: pa.Array, languages: pa.Array, references: Sequence[Reference], rules: Rules) -> pa.Array:
+def _assess(texts: pa.Array, languages: pa.Array, references: Sequence[Reference], rules: Rules) -> pa.Array:
     counts = TextCounts.of(texts)
     names = pa.array([reference.language for reference in references], pa.string())
     own = pc.index_in(languages, names).fill_null(-1).to_numpy()

@@ -49,8 +49,9 @@ def odd_documents():
     """Rows with distinct ids: prose, copies, odd and very long texts, and nulls in every other column."""
     texts = [*ODD_TEXTS, prose("long", 60_000), *map(prose, range(60)), *[prose(0)] * 30]
     sources = ["web", "web", "web", None, "", "Zine", "é", "～", "\U0001f3e0"]
+    languages = ["en", "en", "en", None, "xx"]
     return [
-        (50 * (number - 3), text, ["en", "en", "en", None, "xx"][number % 5], sources[number % 9], text and len(text) or None)
+        (50 * (number - 3), text, languages[number % 5], sources[number % 9], len(text) if text else None)
         for number, text in enumerate(texts)
     ]
 

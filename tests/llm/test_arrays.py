@@ -31,7 +31,8 @@ def test_terms_ignore_case_and_punctuation_of_any_script():
 
 
 def test_slices_respect_the_limit_but_never_drop_an_item():
-    assert [(run.start, run.stop) for run in slices(np.array([2, 3, 9, 0, 0, 5, 1]), 5)] == [(0, 2), (2, 3), (3, 6), (6, 7)]
+    runs = slices(np.array([2, 3, 9, 0, 0, 5, 1]), 5)
+    assert [(run.start, run.stop) for run in runs] == [(0, 2), (2, 3), (3, 6), (6, 7)]
 
 
 def test_ranges():

@@ -29,7 +29,7 @@ def test_accuracy_on_held_out_documents(spark, query, label, recall):
 @pytest.mark.parametrize(
     ("query", "folds", "fold", "threshold"), [(queries.toxicity_scores, 3, 1, 0.7), (queries.quality_scores, 5, 0, 0.3)]
 )
-def test_every_document_is_scored_and_held_out_labels_are_unused(spark, corpus, tmp_path, query, folds, fold, threshold):
+def test_all_rows_are_scored_without_the_held_out_labels(spark, corpus, tmp_path, query, folds, fold, threshold):
     def held_out(number):
         return zlib.crc32(str(number).encode()) % folds == fold
 
@@ -52,7 +52,8 @@ def test_without_labels_every_unruly_row_scores_one_half(spark, unruly, fit):
 
 def test_a_sample_keeps_its_limits_and_ignores_unusable_labels(spark):
     docs = spark.range(300).selectExpr("id % 200 AS doc_id", "rpad(doc_id, IF(doc_id % 2 = 0, 10, 100), ' ') AS text")
-    labels = spark.range(400).selectExpr("id AS doc_id", "id % 2 AS y").union(spark.range(100).selectExpr("id", "1 - id % 2"))
+    labels = spark.range(400).selectExpr("id AS doc_id", "id % 2 AS y")
+    labels = labels.union(spark.range(100).selectExpr("id", "1 - id % 2"))
     limits = SampleLimits(rows=20, text_bytes=450)
     sample = labelled_sample(docs, labels, "y", limits)
     ids = np.array([int(text) for text in sample.texts.to_pylist()])
@@ -90,14 +91,16 @@ def test_skip_grams_catch_words_that_offend_only_together():
         return f"{prose(seed, 30)} {middle} {prose(seed + 0.5, 30)}"
 
     model = toxicity.train(Sample(pa.array(map(text, range(300))), np.arange(300) % 2))
-    scores = model.probabilities(pa.array([*map(text, range(300, 400)), prose(0, 20_000), text(401) + prose(0, 20_000)]))
+    long = prose(0, 20_000)
+    scores = model.probabilities(pa.array([*map(text, range(300, 400)), long, text(401) + long]))
     assert (scores.to_numpy() >= 0.7).tolist() == [False, True] * 51
     assert len(model.keys) < 30
 
 
 def test_subword_scores_are_the_softmax_of_the_averaged_vectors(spark):
     texts = [prose(seed, 40) if seed % 2 else prose(seed, 40).upper() for seed in range(40)]
-    model = subword_classifier.train(Sample(pa.array(texts), np.arange(40) % 2), sgd=subword_classifier.Sgd(steps=1_000))
+    sample = Sample(pa.array(texts), np.arange(40) % 2)
+    model = subword_classifier.train(sample, sgd=subword_classifier.Sgd(steps=1_000))
     others = [prose(50), prose(50).upper(), "again again", "again", *corpora.ODD_TEXTS]
     expected = []
     for text in others:

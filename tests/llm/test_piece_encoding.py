@@ -48,7 +48,7 @@ def test_a_unigram_model_gets_its_most_probable_segmentation(scores, text):
     scores = {"a": -3.0, "b": -3.0} | scores
 
     def best(rest):
-        return max((score + best(rest[len(piece) :]) for piece, score in scores.items() if rest.startswith(piece)), default=0)
+        return max((scores[piece] + best(rest[len(piece) :]) for piece in filter(rest.startswith, scores)), default=0)
 
     pieces = {piece: (number, score) for number, (piece, score) in enumerate(scores.items())}
     found = [list(scores)[number] for number in Segmenter(PieceModel(pieces, [], merges=False)).ids(text)]
@@ -58,7 +58,8 @@ def test_a_unigram_model_gets_its_most_probable_segmentation(scores, text):
 def test_unruly_rows_and_the_space_mark_come_back_exactly(spark, unruly, model):
     marked = frame(spark, [("▁a▁ <s> <0x41>",)], "text string")
     docs = unruly.unionByName(marked, allowMissingColumns=True)
-    rows = tuples(with_decoded_text(with_token_ids(docs, model), model, text="size").select("text", "size", "round_trip"))
+    restored = with_decoded_text(with_token_ids(docs, model), model, text="size")
+    rows = tuples(restored.select("text", "size", "round_trip"))
     assert len(rows) == docs.count()
     assert all(decoded == (text or "") and verified for text, decoded, verified in rows)
 

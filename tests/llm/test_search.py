@@ -60,9 +60,13 @@ def test_many_shards_blocks_batches_and_ties(spark, unruly, monkeypatch, tmp_pat
 
 def test_most_postings_of_a_common_term_are_skipped():
     chance = random.Random(0)
-    texts = ["common " * chance.randint(1, 3) + "rare " * (number % 100 == 0) + "x " * chance.randrange(40) for number in range(5_000)]
+    texts = [
+        "common " * chance.randint(1, 3) + "rare " * (number % 100 == 0) + "x " * chance.randrange(40)
+        for number in range(5_000)
+    ]
     blocks = read_blocks(build_blocks(iter([pa.record_batch({"id": range(5_000), "text": texts})]), 50))
-    asked = wand.QueryBatch(np.arange(1), np.array([0, 2]), np.arange(2), pa.array(["common", "rare"]), np.array([0.1, 5]), 22)
+    vocabulary, idf = pa.array(["common", "rare"]), np.array([0.1, 5])
+    asked = wand.QueryBatch(np.arange(1), np.array([0, 2]), np.arange(2), vocabulary, idf, mean_length=22)
     search = wand.ShardSearch(asked, 3, wand.Bm25()).run(blocks)
     assert (search.ids % 100 == 0).all() and (search.scores > 0).all()
     assert search.postings_read < 1_000

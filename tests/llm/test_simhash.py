@@ -39,7 +39,8 @@ def expected_groups(rows):
     prints = [(number, fingerprint(text)) for number, text in rows]
     root = {value: value for _, value in prints}
     root |= roots(close_pairs(root, 3))
-    first = {root[value]: number for number, value in sorted((row for row in prints if row[0] is not None), reverse=True)}
+    descending = sorted((row for row in prints if row[0] is not None), reverse=True)
+    first = {root[value]: number for number, value in descending}
     return [(number, f"{value:016x}", first.get(root[value])) for number, value in prints]
 
 
@@ -53,7 +54,8 @@ def crowded_values(count, seed):
 
 
 def test_groups_equal_those_of_all_pairs(spark, corpus):
-    assert_same_rows(tuples(queries.simhash_groups(spark, corpus)), expected_groups(corpora.texts_by_id(corpus).items()))
+    expected = expected_groups(corpora.texts_by_id(corpus).items())
+    assert_same_rows(tuples(queries.simhash_groups(spark, corpus)), expected)
 
 
 @pytest.mark.parametrize("distance", [0, 1, 3, 7])
