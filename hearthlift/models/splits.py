@@ -140,3 +140,9 @@ class _Cuts:
         listed = wanted[own] & (self._run == self._run[cut][own]) & ((np.arange(len(own)) > cut[own]) == after[own])
         bounds = np.searchsorted(own[listed], np.arange(len(cut) + 1)).astype(np.int32)
         return pa.ListArray.from_arrays(bounds, self.bins[listed], mask=pa.array(~wanted))
+
+    def _sides(self, amounts: np.ndarray) -> np.ndarray:
+        # The running sum may wrap around, but its differences within a run are still exact.
+        running = np.cumsum(amounts)
+        before, through = (running - amounts)[self._starts], running[self._ends]
+        return np.stack([running - before[self._run], through[self._run] - running])
