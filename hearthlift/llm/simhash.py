@@ -67,13 +67,14 @@ def drop_near_duplicates(
     docs: DataFrame, simhash: SimHash = SimHash(), doc_id: str = "doc_id", text: str = "text"
 ) -> DataFrame:
     """One row of each group, unchanged: that with the least id, null last, and among those the least row hash."""
-    others = [name for name in docs.columns if name != text]
-    digest = F.xxhash64(text, F.isnull(text), F.to_json(F.struct(*(F.col(f"`{name}`") for name in others))))
-    name = F.struct(F.isnull(doc_id).alias("unnamed"), F.col(doc_id).alias("id"), digest.alias("digest")).alias("name")
+    others = (F.col(f"`{name.replace('`', '``')}`") for name in docs.columns if name != text)
+    digest = F.unhex(F.md5(F.to_json(F.struct(*others, F.xxhash64(text), F.isnull(text))))).alias("digest")
+    name = F.struct(F.isnull(doc_id).alias("unnamed"), F.col(doc_id).alias("id"), digest).alias("name")
     prints = materialize(docs.select(name, simhash.fingerprint(text).alias("fingerprint")))
-    keepers = _members(prints, simhash).groupBy("root").agg(F.min("name").alias("name"))
-    rows = docs.select(name, F.struct("*").alias("row")).dropDuplicates(["name"])
-    return rows.join(keepers, "name", "left_semi").select("row.*")
+    keepers = _members(prints, simhash).groupBy("root").agg(F.min("name")["digest"].alias("digest"))
+    # One shuffle by digest serves both for removing repeated rows and for the join.
+    rows = docs.select(digest, F.struct("*").alias("row")).dropDuplicates(["digest"])
+    return rows.join(keepers, "digest", "left_semi").select("row.*")
 
 
 def _members(prints: DataFrame, simhash: SimHash) -> DataFrame:
