@@ -16,6 +16,7 @@ import math
 from collections.abc import Sequence
 from dataclasses import dataclass
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -25,6 +26,9 @@ from hearthlift.sources.storage import materialize
 
 WORD = r"[^\x20\x09-\x0D]+"
 
+SHARD_TOKENS = 4_000_000
+MAX_SHARDS = 200_000
+
 Schedule = Sequence[tuple[float, float]]
 
 # One entry per stretch between two points of a schedule, with the demand that falls into it.
@@ -130,12 +134,31 @@ def training_order(sizes: DataFrame, targets: DataFrame, seed: int = 0) -> DataF
     return ordered.select(*placed.columns, *named(step="steps_before", token_offset="tokens_before"))
 
 
-def in_training_order(docs: DataFrame, order: DataFrame, doc_id: str = "doc_id", source: str = "source") -> DataFrame:
-    """The documents' rows, each as often as ``order`` draws it, range-sorted by step."""
+def in_training_order(
+    docs: DataFrame, order: DataFrame, doc_id: str = "doc_id", source: str = "source", shard_tokens: int = SHARD_TOKENS
+) -> DataFrame:
+    """The documents' rows, each as often as ``order`` draws it, range-sorted by step.
+
+    The token offsets give the ranges exactly, so the texts are not sampled for them. Each partition, or *shard*,
+    holds equally many tokens: at most about ``shard_tokens``, or more where that would take over ``MAX_SHARDS``.
+    """
     key = F.struct(F.col(doc_id).alias("doc_id"), F.col(source).alias("source"))
     rows = docs.select(key.alias("key"), F.struct("*").alias("row"))
-    steps = materialize(order.selectExpr("struct(doc_id, source) AS key", "step"))
-    return rows.join(steps, "key").orderBy("step").select("row.*")
+    steps = materialize(order.selectExpr("struct(doc_id, source) AS key", "token_offset", "size"))
+    [tokens] = steps.selectExpr("coalesce(sum(size), 1)").first()
+    shards = min(math.ceil(tokens / shard_tokens), MAX_SHARDS)
+    shard = F.expr(f"int(token_offset DIV {math.ceil(tokens / shards)})")
+    return rows.join(steps, "key").repartitionById(shards, shard).sortWithinPartitions("token_offset").select("row.*")
+
+
+def with_stored_place(rows: DataFrame) -> DataFrame:
+    """Add ``shard`` and ``shard_row``, which restore the order of a stored mix; null for rows not read from Parquet."""
+    try:
+        stored = rows.metadataColumn("_metadata")
+        shard = F.regexp_extract(stored["file_name"], r"^part-(\d+)", 1).try_cast("int")
+        return rows.withColumns({"shard": shard, "shard_row": stored["row_index"]})
+    except AnalysisException:
+        return rows.withColumns({"shard": F.lit(None).cast("int"), "shard_row": F.lit(None).cast("long")})
 
 
 def _with_positions(draws: DataFrame) -> DataFrame:

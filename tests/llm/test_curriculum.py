@@ -6,12 +6,13 @@ import pytest
 from hearthlift.llm import queries, queries_sql
 from hearthlift.llm.curriculum import (
     Budget,
-    document_sizes,
     in_training_order,
     repeating_schedules,
     source_targets,
     training_order,
+    with_stored_place,
 )
+from hearthlift.sources.storage import materialize
 from tests.llm import corpora
 from tests.support import assert_same_rows, frame, pandas, plan_of, tuples
 
@@ -69,9 +70,13 @@ def test_a_budget_beyond_the_supply_and_a_source_without_a_schedule(spark):
 
 def test_unruly_rows_come_out_in_training_order(unruly):
     *_, order = queries.standard_mix(unruly)
-    mixed, rows = in_training_order(unruly, order), tuples(unruly)
+    mixed, rows = in_training_order(unruly, order, shard_tokens=5_000), tuples(unruly)
     drawn = tuples(order.orderBy("step").select("doc_id", "source"))
     expected, found = [row for key in drawn for row in rows if (row[0], row[3]) == key], tuples(mixed)
     assert mixed.columns == unruly.columns
     assert [row[0] for row in found] == [row[0] for row in expected] and (None, "web") in drawn
     assert_same_rows(found, expected)
+
+    stored = tuples(with_stored_place(materialize(mixed)).orderBy("shard", "shard_row"))
+    assert [row[0] for row in stored] == [row[0] for row in expected] and stored[-1][-2] > 2
+    assert set(tuples(with_stored_place(unruly).select("shard", "shard_row"))) == {(None, None)}
