@@ -37,8 +37,11 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def encode_pieces(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Replace each row's text by its token ids, checked by decoding them. A null text has none."""
-    return with_token_ids(docs, standard_piece_model()).drop("text")
+    """Replace each row's text by its token ids, checked by decoding them. A null text has none.
+
+    Spark reads files in any order, so each row also gets its ``shard`` and ``shard_row``, which sort it for training.
+    """
+    return with_token_ids(curriculum.with_stored_place(docs), standard_piece_model()).drop("text")
 
 
 STAGES = [
