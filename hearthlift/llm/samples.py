@@ -7,6 +7,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from hearthlift.functions.expressions import named
 from hearthlift.llm.arrays import offsets
 from hearthlift.llm.frames import whole_text
 from hearthlift.sources.storage import materialize
@@ -50,14 +51,15 @@ def labelled_sample(
     one id, the greatest is used.
     """
     texts = docs.select(F.col(doc_id).alias("key"), whole_text(text).alias("text"))
+    marked = labels.select(F.col(doc_id).alias("key"), F.col(label).try_cast("int").alias("label"))
+    # One aggregation takes the place of a join, so that a key with many rows shrinks before the shuffle.
     known = materialize(
-        labels.select(F.col(doc_id).alias("key"), F.col(label).try_cast("int").alias("label"))
-        .where(F.col("label").isin(*LABELS))
-        .join(texts, "key", "left_semi")
+        marked.where(F.col("label").isin(*LABELS))
+        .unionByName(texts.select("key"), allowMissingColumns=True)
         .groupBy("key")
-        .agg(F.min("label").alias("label"), F.max("label").alias("greatest"))
-        .where("label = greatest")
-        .select("key", "label", F.xxhash64(F.lit(limits.seed), "key").alias("draw"))
+        .agg(*named(label="IF(min(label) = max(label) AND any(label IS NULL), min(label), NULL)"))
+        .dropna()
+        .withColumn("draw", F.xxhash64(F.lit(limits.seed), "key"))
     )
     negative, positive = (known.where(known.label == value).orderBy("draw").limit(limits.rows) for value in LABELS)
     drawn = texts.join(F.broadcast(negative.union(positive)), "key")
