@@ -72,14 +72,14 @@ class SearchIndex:
         """Each query's ``k`` best hits as ``query_id``, ``rank`` from 1, ``doc_id`` and ``score``.
 
         Lesser ids win ties. Any number of queries is sent to the shards in batches, each of at most
-        ``terms_per_batch`` terms and one more query. The index is read once per batch.
+        ``terms_per_batch`` terms and one more query; room for a hit counts as a term. The index is read once per batch.
         """
         if k < 1:
             raise ValueError("k must be at least 1")
         spark = self.blocks.sparkSession
         folder = intermediate_folder(spark, "hits")
         hits = spark.createDataFrame([], _HITS)
-        for batch in self._batches(_identified(queries, query_id, text), terms_per_batch):
+        for batch in self._batches(_identified(queries, query_id, text), k, terms_per_batch):
             by_shard = self.blocks.mapInArrow(partial(_search_shard, queries=batch, k=k, bm25=bm25), _HITS)
             with _small_batches(spark):
                 _merged(by_shard, k, self.blocks.rdd.getNumPartitions()).write.parquet(folder, mode="append")
@@ -93,14 +93,14 @@ class SearchIndex:
         listed = self.blocks.selectExpr("inline(arrays_zip(terms, frequencies)) AS (term, frequency)")
         return listed.groupBy("term").agg(F.sum("frequency").alias("df"))
 
-    def _batches(self, queries: DataFrame, terms_per_batch: int) -> Iterator[QueryBatch]:
+    def _batches(self, queries: DataFrame, k: int, terms_per_batch: int) -> Iterator[QueryBatch]:
         documents, words = self.blocks.selectExpr("sum(documents)", "sum(words)").first()
         asked = materialize(queries.mapInArrow(_distinct_terms, "id long, term string").distinct())
-        sizes = running_totals(asked.groupBy("id").count(), [], ["id"], terms="count")
+        sizes = running_totals(asked.groupBy("id").count(), [], ["id"], terms=f"count + {int(k)}")
         batched = asked.join(sizes.selectExpr("id", f"terms_before div {int(terms_per_batch)} AS batch"), "id")
         by_term = batched.groupBy("batch", "term").agg(F.collect_list("id").alias("ids"))
         weighted = materialize(by_term.join(self.document_frequencies(), "term").sortWithinPartitions("batch"))
-        for number in range(math.ceil(asked.count() / terms_per_batch)):
+        for number in range(weighted.selectExpr("coalesce(max(batch) + 1, 0)").first()[0]):
             table = weighted.where(weighted.batch == number).toArrow()
             if len(table):
                 yield _query_batch(table.sort_by([("df", "descending")]), documents, words)
