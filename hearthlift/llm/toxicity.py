@@ -15,6 +15,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 
 from hearthlift.llm.arrays import buckets, chain, hashes, offsets, terms, text_runs
@@ -27,16 +28,26 @@ _FILTER_BITS = 20
 
 @dataclass(frozen=True)
 class Features:
-    """Runs of up to ``longest`` lower-cased words, and pairs of words with up to ``skips`` others between them."""
+    """Runs of up to ``longest`` lower-cased words, and pairs of words with up to ``skips`` others between them.
+
+    A single word also counts cut down to each length in ``stems`` that it reaches, so that what is learned from one
+    inflected form carries over to the others, in any language that inflects by endings.
+    """
 
     longest: int = 2
     skips: int = 2
+    stems: tuple[int, ...] = (4, 5, 6)
 
     def occurrences(self, texts: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
         """For each kind of feature, the text and the hash of every occurrence."""
         tokens = terms(texts)
         rows, words = tokens.rows, hashes(tokens.vocabulary)[tokens.ids]
         yield rows, words
+        lengths = pc.utf8_length(tokens.vocabulary).to_numpy()[tokens.ids]
+        for length in self.stems:
+            stems = pc.utf8_slice_codeunits(tokens.vocabulary, 0, length).dictionary_encode()
+            hashed, reached = chain(hashes(stems.dictionary), 0)[stems.indices.to_numpy()], lengths >= length
+            yield rows[reached], hashed[tokens.ids[reached]]
         grams = words
         for reach in range(1, self.longest):
             grams, within = chain(grams[:-1], words[reach:]), rows[reach:] == rows[:-reach]

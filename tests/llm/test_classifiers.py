@@ -97,6 +97,16 @@ def test_skip_grams_catch_words_that_offend_only_together():
     assert len(model.keys) < 30
 
 
+def test_stems_catch_inflected_forms_that_the_sample_lacks():
+    def text(seed):
+        return f"{prose(seed, 30)} {'turnip' if seed % 2 else 'carrot'}{prose(-seed, 1)} {prose(seed + 0.5, 30)}"
+
+    sample = Sample(pa.array(map(text, range(300))), np.arange(300) % 2)
+    unseen = pa.array([f"{prose('new', 30)} {word}" for word in ("Turnipöz", "Carrotöz", "tur")])
+    assert (toxicity.train(sample).probabilities(unseen).to_numpy() >= 0.7).tolist() == [True, False, False]
+    assert toxicity.train(sample, toxicity.Features(stems=())).probabilities(unseen).unique().to_numpy().size == 1
+
+
 def test_subword_scores_are_the_softmax_of_the_averaged_vectors(spark):
     texts = [prose(seed, 40) if seed % 2 else prose(seed, 40).upper() for seed in range(40)]
     sample = Sample(pa.array(texts), np.arange(40) % 2)
