@@ -4,9 +4,9 @@ Training progress runs from 0 to 1. A source's *schedule* gives its weight at so
 linear between them and zero outside. The schedule's integral decides the source's share of the token budget.
 Its running integral is the source's cumulative demand, whose inverse says when each of its tokens is due.
 
-Tokens are words between ASCII white space. Documents are drawn whole, in a seeded random order, epoch after
-epoch, as long as their middle token lies within the source's target. So a source misses its target by at most half
-a document, and the numbers of copies of its documents differ by at most one.
+Tokens are words between ASCII white space. Documents are drawn whole: all of a source's for each full epoch of its
+target, and a seeded random choice of them for the rest. So a source misses its target by at most half a document,
+usually a short one, and the numbers of copies of its documents differ by at most one. Each epoch is shuffled anew.
 
 A null source is a source like any other. Rows with the same id and source, null ids included, count as one document
 and are drawn together. A document without words is never drawn, nor is one whose source has no schedule.
@@ -21,11 +21,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hearthlift.functions.expressions import double, named
+from hearthlift.functions.randomness import uniform
 from hearthlift.operators.ordering import running_totals, with_position
 from hearthlift.sources.storage import materialize
 
 WORD = r"[^\x20\x09-\x0D]+"
 
+# A document is long if it holds more than this share of its source's target.
+LONG_SHARE = 0.02
+
 SHARD_TOKENS = 4_000_000
 MAX_SHARDS = 200_000
 
@@ -117,18 +121,11 @@ def training_order(sizes: DataFrame, targets: DataFrame, seed: int = 0) -> DataF
     It has ``doc_id``, ``source``, ``size``, the ``epoch``, the ``position`` in training from 0 to 1, and after a
     range sort by position, the ``step`` counted from 0 and the ``token_offset`` at which the copy begins.
     """
-    shuffled = sizes.where("size > 0").select(
-        "*", *named(origin="struct(source)", turn=f"xxhash64({int(seed)}L, doc_id)")
-    )
+    turn = uniform(["doc_id", "epoch"], seed, "turn")
+    shuffled = _drawn_copies(sizes, targets, seed).withColumn("turn", F.expr(turn))
     # Range slices spread a source of any size over many tasks. Stored, its rows can also be split in the join.
-    queued = materialize(running_totals(shuffled, ["origin"], ["turn", "doc_id"], tokens="size"))
-    epochs = math.ceil(targets.selectExpr("max(try_divide(target, source_size))").first()[0] or 1)
-    draws = (
-        queued.join(targets.selectExpr("struct(source) AS origin", "weight", "target", "demand"), "origin")
-        .withColumn("epoch", F.explode(F.sequence(F.lit(0), F.lit(epochs - 1))))
-        .withColumn("middle", F.expr("epoch * tokens_total + tokens_before + size / 2"))
-        .where("middle < target")
-    )
+    queued = materialize(running_totals(shuffled, ["origin"], ["epoch", "turn", "doc_id"], tokens="size"))
+    draws = queued.join(targets.selectExpr("struct(source) AS origin", "weight", "demand"), "origin")
     placed = _with_positions(draws).select("doc_id", "source", "size", "epoch", "position")
     ordered = running_totals(placed, [], ["position", "source", "doc_id", "epoch"], steps="1", tokens="size")
     return ordered.select(*placed.columns, *named(step="steps_before", token_offset="tokens_before"))
@@ -161,10 +158,40 @@ def with_stored_place(rows: DataFrame) -> DataFrame:
         return rows.withColumns({"shard": F.lit(None).cast("int"), "shard_row": F.lit(None).cast("long")})
 
 
+def _drawn_copies(sizes: DataFrame, targets: DataFrame, seed: int) -> DataFrame:
+    """The stored rows of ``sizes``, once for each ``epoch`` that takes them.
+
+    For the last, partial epoch, documents queue by lot and are taken while their middle token fits. A long one moves
+    to the front if its lot is within the share that the epoch needs, and else to the back. So it keeps its chance, but
+    the cut falls between short ones.
+    """
+    quotas = (
+        targets.where("source_size > 0")
+        .select("source_size", "target", *named(origin="struct(source)", epochs="int(target / source_size)"))
+        .withColumn("rest", F.expr("target - epochs * source_size"))
+    )
+    # Chance has no say about a document that is too long to be taken, or too long to be left out.
+    decided = "size > least(rest, source_size - rest)"
+    lot = f"IF({decided}, IF(2 * rest > source_size, 0, 1), {uniform(['doc_id'], seed, 'lot')})"
+    place = f"({lot} - rest / source_size) * IF(size > target * {double(LONG_SHARE)}, size, 1)"
+    entrants = (
+        sizes.where("size > 0")
+        .selectExpr("doc_id", "size", "struct(source) AS origin")
+        .join(quotas, "origin")
+        .select("origin", "doc_id", "size", "epochs", "rest", *named(place=place))
+    )
+    copies = (
+        running_totals(entrants, ["origin"], ["place", "doc_id"], tokens="size")
+        .withColumn("epoch", F.expr("explode(sequence(0, epochs))"))
+        .where("epoch < epochs OR tokens_before + size / 2 < rest")
+    )
+    return materialize(copies.select("origin", "doc_id", "origin.source", "size", "epoch"))
+
+
 def _with_positions(draws: DataFrame) -> DataFrame:
     """Invert the cumulative demand: find the stretch in which a token is due, and solve that stretch's quadratic."""
     located = (
-        draws.withColumn("due", F.expr("middle / target * weight"))
+        draws.withColumn("due", F.expr("(tokens_before + size / 2) / tokens_total * weight"))
         .withColumn("step", F.expr("element_at(filter(demand, step -> step.before < due), -1)"))
         .selectExpr("*", "step.stretch.*", "(due - step.before) / step.stretch.span AS rest")
     )

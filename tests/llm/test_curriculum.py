@@ -59,6 +59,24 @@ def test_positions_invert_the_integrated_schedules_however_the_rows_are_cut(spar
     assert order.equals(pandas(training_order(sizes.repartition(3), targets)).sort_values("step", ignore_index=True))
 
 
+def steady_order(sizes, budget):
+    return pandas(training_order(sizes, source_targets(sizes, repeating_schedules(sizes, [[(0, 1), (1, 1)]]), budget)))
+
+
+@pytest.mark.parametrize("scale", [0.2, 0.5, 1.8])
+def test_a_long_document_does_not_throw_its_source_off_target(spark, scale):
+    sizes = spark.range(3_000).selectExpr("id AS doc_id", "string(id % 30) AS source", "IF(id < 30, 610L, 10L) AS size")
+    taken = steady_order(sizes, Budget(scale, max_epochs=2)).groupby("source")["size"].sum()
+    assert taken.tolist() == pytest.approx([1_600 * scale] * 30, abs=5)
+
+
+def test_a_partial_epoch_favours_no_length_and_each_epoch_has_its_own_order(spark):
+    sizes = spark.range(9_000).selectExpr("id AS doc_id", "'web' AS source", "bigint(pow(20, id % 3)) AS size")
+    order = steady_order(sizes, Budget(scale=1.3, max_epochs=2))
+    assert (order.groupby("size").size() / 3_000).tolist() == pytest.approx([1.3] * 3, abs=0.04)
+    assert abs(order.pivot(index="doc_id", columns="epoch", values="step").corr().loc[0, 1]) < 0.1
+
+
 def test_a_budget_beyond_the_supply_and_a_source_without_a_schedule(spark):
     sizes = frame(spark, [(1, "a", 10), (2, "b", 30), (3, "c", 5)], "doc_id bigint, source string, size bigint")
     schedules = repeating_schedules(sizes.where("source != 'c'"), [[(0, 1), (1, 1)]])
