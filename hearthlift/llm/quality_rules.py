@@ -80,12 +80,13 @@ def fit_references(
     common_words: int = 24,
     max_symbols_per_word: float = 0.1,
     min_language_words: int = 1_000,
-    max_languages: int = 500,
+    max_languages: int = 10_000,
 ) -> list[Reference]:
     """Count references over all documents that pass the base rules and are not full of symbols.
 
-    The ``max_languages`` largest languages with at least ``min_language_words`` such words get one, which bounds
-    the result. Documents without a language form one of their own. Equally common words rank by code point.
+    Every language with at least ``min_language_words`` such words gets one. Documents without a language form one
+    of their own. Equally common words rank by code point. The references travel with the tasks, so it is an error if
+    there are over ``max_languages``; the default exceeds the number of languages in the world.
     """
     rows = docs.select(whole_text(text).alias("text"), F.col(language).cast("string").alias("language"))
     tally = partial(_tally, rules=rules, max_symbols_per_word=max_symbols_per_word)
@@ -106,8 +107,11 @@ def fit_references(
         )
         .where(F.col("total") >= max(min_language_words, 1))
     )
+    counted = languages.orderBy(F.desc("total"), "language").take(max_languages + 1)
+    if len(counted) > max_languages:
+        raise ValueError(f"The column {language} names more than {max_languages} languages")
     references = []
-    for row in languages.orderBy(F.desc("total"), "language").take(max_languages):
+    for row in counted:
         words = {word.item: word.n for word in row.words[:common_words]}
         word_counts = [*words.values(), row.total - sum(words.values())]
         references.append(Reference(row.language, [row.classes[name] for name in CLASSES], list(words), word_counts))

@@ -53,6 +53,13 @@ def test_each_histogram_and_guard_decides_its_own_cases(spark):
     assert keep_passing(docs, []).count() == len(cases) - 1
 
 
+def test_no_language_silently_loses_its_reference(spark):
+    docs = frame(spark, [(prose(seed, 30), f"l{seed}") for seed in range(600)], "text string, lang string")
+    assert len(fit_references(docs, min_language_words=30)) == 600
+    with pytest.raises(ValueError, match="more than 599 languages"):
+        fit_references(docs, min_language_words=30, max_languages=599)
+
+
 def test_filtering_hands_on_unruly_rows_unchanged(unruly):
     references = fit_references(unruly)
     kept = tuples(keep_passing(unruly, references))
