@@ -46,11 +46,13 @@ def with_row_ids(rows: DataFrame) -> DataFrame:
 
 
 def conflicts(universe: DataFrame, covariates: Sequence[str] = COVARIATES) -> DataFrame:
-    """The households with several descriptions, and the covariates in which those differ."""
+    """The households with several descriptions, and the covariates in which those differ.
+
+    A count and each covariate's extremes tell both, so a busy id shrinks on the map side.
+    """
     differing = ", ".join(f"IF(min({name}) <> max({name}), {text(name)}, NULL)" for name in covariates)
-    # Extremes of text need a sort, so they are taken only for the few ids that a plain count singles out.
-    repeated = universe.groupBy(ID).agg(*named(descriptions="count(*)")).where("descriptions > 1")
-    return universe.join(repeated, ID).groupBy(ID, "descriptions").agg(*named(differing=f"concat_ws(',', {differing})"))
+    summary = named(descriptions="count(*)", differing=f"concat_ws(',', {differing})")
+    return universe.where(f"{ID} IS NOT NULL").groupBy(ID).agg(*summary).where("descriptions > 1")
 
 
 def attrition(source_a: DataFrame, source_b: DataFrame) -> DataFrame:

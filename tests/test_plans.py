@@ -8,7 +8,7 @@ from hearthlift.columns import ID
 from hearthlift.operators.exposure import with_exposure
 from hearthlift.operators.pairing import pair_households
 from hearthlift.operators.response import with_response
-from hearthlift.queries import adjustment, lift, scores
+from hearthlift.queries import adjustment, households, lift, scores
 from hearthlift.queries.inputs import Inputs
 from hearthlift.sources import storage
 from hearthlift.sources.tables import ExternalTable
@@ -43,6 +43,11 @@ def test_outcomes_are_aggregated_before_every_shuffle(spark, awkward):
     assert below_shuffles == ["HashAggregate"] * 3
 
 
+def test_conflicts_read_each_source_once_and_join_nothing(spark, awkward):
+    plan = plan_of(households.universe_conflicts(spark, awkward))
+    assert f"IsNotNull({ID})" in scan_of(plan, "universe_a")[1] and "Join" not in plan
+
+
 def test_estimators_that_need_no_covariates_do_not_read_them(spark, awkward):
     assert scan_of(plan_of(adjustment.weighted_lift(spark, awkward)), "prior_scores")[0] == [ID, "probability_1"]
 
