@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from hearthlift.columns import CHANNELS, COVARIATES, ID
 from hearthlift.functions.expressions import any_flag, named, text
 from hearthlift.operators.exposure import channel_flags
+from hearthlift.operators.skew import spread_join
 from hearthlift.operators.universe import current_records, described_rows
 from hearthlift.sources import storage
 from hearthlift.sources.dataset import SOURCES, STORED_HOUSEHOLD
@@ -55,7 +56,7 @@ class CurrentExposure:
         """Merge each named delivery of feed lines. One whose name was merged before is not even read."""
         for name, lines in deliveries.items():
             reached = channel_flags(EXPOSURE_FEED.accepted(lines), first_delivered_ts="min(delivered_ts)")
-            changes = self._universe.join(reached, ID).select("*", *named(exposurestatus=any_flag(CHANNELS)))
+            changes = spread_join(self._universe, reached, ID).select("*", *named(exposurestatus=any_flag(CHANNELS)))
             self.table.merge(f"delivery-{name}", changes)
 
     def read(self) -> DataFrame:

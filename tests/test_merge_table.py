@@ -6,6 +6,7 @@ from datetime import datetime
 import pytest
 from pyspark.sql import functions as F
 
+from hearthlift.columns import COVARIATES, ID
 from hearthlift.plans.incremental import CurrentExposure, CurrentUniverse, by_delivery_time
 from hearthlift.queries import audiences_sql, households_sql
 from hearthlift.queries.inputs import Inputs
@@ -109,6 +110,15 @@ def test_deliveries_resume_without_rereading_merged_ones(spark, awkward, tmp_pat
     assert_same_rows(tuples(resumed.read()), sql_rows(awkward, audiences_sql.MERGE_EXPOSURE_DELIVERIES))
 
 
+def test_a_delivery_reaches_every_description_of_a_busy_id(spark, tmp_path):
+    descriptions = (f"string(id) AS {name}" for name in COVARIATES)
+    universe = spark.range(90_000).selectExpr(f"IF(id % 3 = 0, 'busy', string(id)) AS {ID}", *descriptions)
+    lines = [("tvonly", f"{household}|a|b|c", datetime(2024, 3, 5)) for household in ("busy", "1")]
+    current = CurrentExposure(str(tmp_path), universe)
+    current.merge({"first": frame(spark, lines, "channel string, raw_line string, delivered_ts timestamp_ntz")})
+    assert dict(tuples(current.read().groupBy("exposurestatus").count())) == {0: 59_999, 1: 30_001}
+
+
 @pytest.mark.parametrize(
     ("times", "sizes"),
     [
