@@ -1,7 +1,7 @@
 """Array helpers with which a task works through many texts without a Python loop over their words."""
 
 import string
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -15,6 +15,8 @@ NOT_ALPHANUMERIC = bytes(byte for byte in range(128) if not chr(byte).isalnum())
 # Working arrays are many times larger than their texts, so a batch is handled in runs of this many bytes.
 RUN_BYTES = 1 << 19
 
+ROWS_PER_SUM = 1 << 19
+
 # 2^64 divided by the golden ratio, the usual factor of multiplicative hashing.
 _GOLDEN = np.uint64(0x9E3779B97F4A7C15)
 
@@ -79,6 +81,28 @@ def records(**fields: pa.Array | np.ndarray) -> pa.Array:
     return pa.StructArray.from_arrays(list(fields.values()), list(fields))
 
 
+def partial_sums(batches: Iterable[pa.RecordBatch], rows: int = ROWS_PER_SUM) -> Iterator[pa.RecordBatch]:
+    """Add up the last column of rows that agree in all others, null included, about ``rows`` rows at a time.
+
+    Memory stays bounded, so a key can come out several times and Spark must finish the sum.
+    """
+
+    def summed(table: pa.Table) -> list[pa.RecordBatch]:
+        *keys, amount = table.column_names
+        sums = table.group_by(keys, use_threads=False).aggregate([(amount, "sum")])
+        return sums.select([*keys, f"{amount}_sum"]).rename_columns(table.column_names).to_batches()
+
+    held, count = [], 0
+    for batch in batches:
+        held.append(batch)
+        count += len(batch)
+        if count >= rows:
+            yield from summed(pa.Table.from_batches(held))
+            held, count = [], 0
+    if held:
+        yield from summed(pa.Table.from_batches(held))
+
+
 def hashes(texts: pa.Array) -> np.ndarray:
     """A 64-bit hash of each text."""
     encoded = texts.cast(pa.large_binary()).to_numpy(zero_copy_only=False)

@@ -20,7 +20,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hearthlift.functions.expressions import named
-from hearthlift.llm.arrays import records, text_runs
+from hearthlift.llm.arrays import partial_sums, records, text_runs
 from hearthlift.llm.frames import text_function, whole_text, with_fields
 from hearthlift.llm.text_counts import CLASSES, TextCounts, duplicate_lines
 
@@ -89,8 +89,10 @@ def fit_references(
     there are over ``max_languages``; the default exceeds the number of languages in the world.
     """
     rows = docs.select(whole_text(text).alias("text"), F.col(language).cast("string").alias("language"))
-    tally = partial(_tally, rules=rules, max_symbols_per_word=max_symbols_per_word)
-    counts = rows.mapInArrow(tally, "language string, kind byte, item string, n long")
+    counts = rows.mapInArrow(
+        lambda batches: partial_sums(_tally(batches, rules, max_symbols_per_word)),
+        "language string, kind byte, item string, n long",
+    )
     languages = (
         counts.groupBy("language", "kind", "item")
         .agg(F.sum("n").alias("n"))

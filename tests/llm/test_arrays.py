@@ -1,13 +1,15 @@
 """The array helpers, against regular expressions and plain loops."""
 
 import re
+from collections import Counter
+from itertools import batched
 
 import numpy as np
 import pyarrow as pa
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from hearthlift.llm.arrays import ranges, slices, terms, tokenize, utf8
+from hearthlift.llm.arrays import partial_sums, ranges, slices, terms, tokenize, utf8
 
 
 def by_text(tokens):
@@ -37,3 +39,14 @@ def test_slices_respect_the_limit_but_never_drop_an_item():
 
 def test_ranges():
     assert ranges(np.array([7, 0, 2]), np.array([2, 0, 3])).tolist() == [7, 8, 2, 3, 4]
+
+
+@settings(deadline=None)
+@given(st.lists(st.tuples(st.none() | st.text("ab", max_size=1), st.integers(1, 9))), st.integers(1, 20))
+def test_partial_sums_keep_every_total_in_bounded_batches(pairs, rows):
+    schema = pa.schema([("key", pa.string()), ("n", pa.int64())])
+    batches = (pa.record_batch(list(map(list, zip(*some))), schema) for some in batched(pairs, 2))
+    summed = [batch.to_pydict() for batch in partial_sums(batches, rows)]
+    assert all(len(set(part["key"])) == len(part["key"]) <= rows + 1 for part in summed)
+    totals = sum((Counter(dict(zip(part["key"], part["n"]))) for part in summed), Counter())
+    assert totals == Counter(key for key, n in pairs for _ in range(n))
