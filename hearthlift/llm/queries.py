@@ -89,7 +89,7 @@ def simhash_groups(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def secret_spans(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per document: the secrets by pattern, a digest of their spans, and all spans as ``kind:start:end``."""
+    """Per document: the secrets by pattern, a digest of their whole matches, and all spans as ``kind:start:end``."""
     docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
 
     def listed(spans: str) -> str:
@@ -98,7 +98,7 @@ def secret_spans(spark: SparkSession, data_dir: str) -> DataFrame:
     counts = {f"n_{kind}": f"bigint(size(filter(secrets, span -> span.kind = '{kind}')))" for kind in PATTERNS}
     matched = listed(f"filter(secrets, span -> span.kind != '{TAGGED}')")
     report = named(**counts, base_sha256=f"sha2({matched}, 256)", spans=listed("secrets"))
-    return fit_scanner(docs).with_secrets(docs).select("doc_id", *report)
+    return fit_scanner(docs).with_secrets(docs, whole_matches=True).select("doc_id", *report)
 
 
 def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:

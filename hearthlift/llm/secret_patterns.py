@@ -26,12 +26,16 @@ PATTERNS = {
 }
 
 
-def pattern_spans(texts: pa.Array) -> list[list[Span]]:
-    """Each text's secrets by start, then by kind as listed. Matches of one kind are leftmost and don't overlap."""
+def pattern_spans(texts: pa.Array, whole_matches: bool = False) -> list[list[Span]]:
+    """Each text's secrets by start, then by kind as listed. Matches of one kind are leftmost and don't overlap.
+
+    An assignment's span is its value. With ``whole_matches`` it starts at the keyword, such as ``password``.
+    """
+    group = 0 if whole_matches else 1
     found = [[] for _ in range(len(texts))]
     for kind, (pattern, least) in PATTERNS.items():
         # Arrow cannot list matches, but it is much quicker in telling which texts have one.
         for row in np.flatnonzero(pc.match_substring_regex(texts, pattern)):
             matches = re.finditer(pattern, texts[row].as_py(), re.ASCII)
-            found[row] += [Span(kind, *match.span(1)) for match in matches if len(match[1]) >= least]
+            found[row] += [Span(kind, *match.span(group)) for match in matches if len(match[1]) >= least]
     return [sorted(spans, key=lambda span: span.start) for spans in found]

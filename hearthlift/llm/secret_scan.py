@@ -38,9 +38,13 @@ class SecretScanner:
 
     tagger: ChainModel
 
-    def with_secrets(self, docs: DataFrame, text: str = "text") -> DataFrame:
-        """Add ``secrets``: the (kind, start, end) of each, in code points, by start and then with patterns first."""
-        scan = text_function(lambda texts: pa.array(self.spans(texts), _SPANS), from_arrow_type(_SPANS))
+    def with_secrets(self, docs: DataFrame, text: str = "text", whole_matches: bool = False) -> DataFrame:
+        """Add ``secrets``: the (kind, start, end) of each, in code points, by start and then with patterns first.
+
+        An assignment's span is its value, which is what ``redact`` masks. With ``whole_matches`` it starts at the
+        keyword, such as ``password``.
+        """
+        scan = text_function(lambda texts: pa.array(self.spans(texts, whole_matches), _SPANS), from_arrow_type(_SPANS))
         return docs.withColumn("secrets", scan(whole_text(text)))
 
     def redact(self, docs: DataFrame, text: str = "text", mask: str = "[SECRET]") -> DataFrame:
@@ -53,9 +57,9 @@ class SecretScanner:
 
         return docs.withColumn(text, F.coalesce(text_function(rewrite, "string")(whole_text(text)), text))
 
-    def spans(self, texts: pa.Array) -> list[list[Span]]:
+    def spans(self, texts: pa.Array, whole_matches: bool = False) -> list[list[Span]]:
         """The secrets of each text."""
-        both = zip(pattern_spans(texts), self.tagged_spans(texts))
+        both = zip(pattern_spans(texts, whole_matches), self.tagged_spans(texts))
         return [sorted(matched + tagged, key=lambda span: span.start) for matched, tagged in both]
 
     def tagged_spans(self, texts: pa.Array) -> list[list[Span]]:

@@ -25,9 +25,9 @@ PLAIN_PATTERNS = [
 ]
 
 
-def matched(text):
+def matched(text, whole=False):
     spans = [
-        (kind, *match.span(group))
+        (kind, *match.span(0 if whole else group))
         for kind, pattern, group, least in PLAIN_PATTERNS
         for match in re.finditer(pattern, text)
         if len(match[group]) >= least
@@ -50,14 +50,33 @@ def test_the_report_holds_the_patterns_spans_and_the_tagger_finds_just_those(spa
 
     expected = []
     for number, text in corpora.texts_by_id(corpus).items():
-        spans = matched(text)
+        spans = matched(text, whole=True)
         counts = (sum(span[0] == kind for span in spans) for kind, *_ in PLAIN_PATTERNS)
-        tagged = {("tagged", *span[1:]) for span in spans}
+        tagged = {("tagged", *span[1:]) for span in matched(text)}
         digest = hashlib.sha256(listed(spans).encode()).hexdigest()
         expected.append((number, *counts, digest, listed([*spans, *tagged])))
     assert_same_rows(tuples(queries.secret_spans(spark, corpus)), expected)
 
 
+def test_the_report_gives_an_assignment_from_its_keyword_to_the_end_of_its_value(spark, tmp_path):
+    # These credentials are made up for the test.
+    cases = [
+        ("password=abcdef", (1, 0, 0), "assign:0:15"),
+        ("password=abcde", (0, 0, 0), ""),
+        ("🏠 my_API_KEY\" : 'abcdef'", (1, 0, 0), "assign:5:23"),
+        (f'token = "{"0f" * 12}"', (1, 0, 1), "assign:0:33,hex:9:33"),
+        (f"secret:AKIA{'Z' * 16}", (1, 1, 0), "assign:0:27,access:7:27"),
+        (f"{'0' * 23}apikey=abcdef", (1, 0, 1), "hex:0:24,assign:23:36"),
+        (None, (0, 0, 0), ""),
+    ]
+    folder = corpora.write(tmp_path, [(number, case[0], "en", "web", 0) for number, case in enumerate(cases)])
+    rows = sorted(queries.secret_spans(spark, folder).collect())
+    for row, (_, counts, listed) in zip(rows, cases, strict=True):
+        assert (row.n_assign, row.n_access, row.n_hex) == counts
+        assert ",".join(span for span in row.spans.split(",") if not span.startswith("tagged:")) == listed
+        assert row.base_sha256 == hashlib.sha256(listed.encode()).hexdigest()
+
+
 def test_borderline_matches():
     texts = [
         "🏠é API_KEY\" : 'abcdef' apikey=abcde",
