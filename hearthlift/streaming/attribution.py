@@ -1,5 +1,9 @@
 """Attributing visits to earlier exposure when both arrive as streams, in any order."""
 
+from collections.abc import Iterator
+from contextlib import contextmanager
+
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
@@ -17,6 +21,9 @@ EXPOSURE = {"first_exposed_ts": "timestamp_ntz", "channel": "string"}
 
 BUCKETS = 32
 
+# A task that writes or reads cached rows holds up to 100 blocks of them in memory, so the blocks are kept small.
+ROWS_PER_BLOCK = 1_000
+
 
 class AttributedVisits(StreamJob):
     """Keeps the qualifying visits that began at or after their household's first exposure.
@@ -45,10 +52,10 @@ class AttributedVisits(StreamJob):
         return each_batch(timed_exposures(feeds).unionByName(starts, allowMissingColumns=True), self._attribute)
 
     def _attribute(self, batch: str, events: DataFrame) -> None:
-        buckets = self.exposures.parts_of(events)
-        stored = self.exposures.scan(lambda bucket: bucket in buckets)
-        known = stored.join(events.select(ID).distinct(), ID, "left_semi").persist()
-        try:
+        # A batch has the stream's own copy of the session, so the caller's settings stay as they are.
+        events.sparkSession.conf.set("spark.sql.inMemoryColumnarStorage.batchSize", ROWS_PER_BLOCK)
+        # No filter reaches a batch's sources, so each use of it would read and parse both of them again.
+        with _kept_on_disk(events), _kept_on_disk(self._known_exposures(events)) as known:
             new_exposures, new_visits = run_together(
                 self.spark,
                 lambda: self.exposures.merge(batch, _earlier_than(known, events.where("channel IS NOT NULL"))),
@@ -56,10 +63,25 @@ class AttributedVisits(StreamJob):
             )
             [since] = new_exposures.selectExpr(_day("min(first_exposed_ts)")).first()
             later_visits = self.visits.scan(lambda day: since is not None and day >= since)
-            touched = spread_join(new_visits, known, ID).unionByName(spread_join(later_visits, new_exposures, ID))
+            touched = spread_join(later_visits, new_exposures, ID)
+            if not known.isEmpty():
+                touched = touched.unionByName(spread_join(new_visits, known, ID))
             self.table.merge(batch, touched.where("visit_ts >= first_exposed_ts"))
-        finally:
-            known.unpersist()
+
+    def _known_exposures(self, events: DataFrame) -> DataFrame:
+        """The stored exposures of a batch's households. Its ids are shuffled only if there are some to look up."""
+        buckets = self.exposures.parts_of(events)
+        stored = self.exposures.scan(lambda bucket: bucket in buckets)
+        return stored if stored.isEmpty() else stored.join(events.select(ID).distinct(), ID, "left_semi")
+
+
+@contextmanager
+def _kept_on_disk(rows: DataFrame) -> Iterator[DataFrame]:
+    """Within the block, the rows are computed once and then read from the executors' disks."""
+    try:
+        yield rows.persist(StorageLevel.DISK_ONLY)
+    finally:
+        rows.unpersist()
 
 
 def _earlier_than(known: DataFrame, lines: DataFrame) -> DataFrame:

@@ -4,6 +4,7 @@ import os
 import random
 from datetime import datetime
 from pathlib import Path
+from unittest.mock import Mock
 from urllib.parse import quote
 
 import pyarrow.parquet as pq
@@ -11,11 +12,13 @@ import pytest
 
 from hearthlift.columns import COVARIATES, ID
 from hearthlift.models.forest_fitting import ForestSettings, fit_forest
+from hearthlift.operators.skew import spread_join
 from hearthlift.operators.universe import modelable
 from hearthlift.queries import streams, streams_sql
 from hearthlift.queries.inputs import Inputs
 from hearthlift.sources.dataset import LINE_TABLES, SCHEMAS, with_numeric_run_id
 from hearthlift.sources.merge_table import MergeTable
+from hearthlift.streaming import attribution
 from hearthlift.streaming.arrivals import line_arrivals, parquet_arrivals
 from hearthlift.streaming.attribution import AttributedVisits
 from hearthlift.streaming.monitors import AudienceReach, LiftMonitor
@@ -160,6 +163,66 @@ def test_a_late_exposure_reads_only_its_bucket_and_the_days_since(spark, folder,
     assert [row.first_exposed_ts for row in result.collect()] == [datetime(1970, 1, 18)] * 3
 
 
+@pytest.fixture
+def attribute(spark, folder, inputs, tmp_path):
+    """A function that runs one batch of made-up feed lines and reports, and returns the rows read and the result."""
+    feeds, visits = (Inbox(inputs, name, tmp_path) for name in ("exposure_lines", "visits"))
+    job = AttributedVisits(spark, folder)
+
+    def run(wave, lines, reports):
+        if lines:
+            feeds.deliver(wave, [(0, channel, datetime(1970, 2, 1), line) for channel, line in lines])
+        visits.deliver(wave, reports)
+        query = job.start(feeds.stream(), visits.stream())
+        query.awaitTermination()
+        return sum(progress.numInputRows for progress in query.recentProgress), tuples(job.read())
+
+    return run
+
+
+def seen(household, day, channel="tvonly"):
+    return channel, f"{household}|1|{datetime(1970, 1, 1 + day)}|u"
+
+
+def test_attribution_reads_each_arriving_row_once(attribute):
+    for wave, lines in enumerate([[seen("H1", 2), seen("H2", 0)], [seen("H1", 1)], []]):
+        rows_read, result = attribute(wave, lines, [visit(1, 5 + wave)])
+        assert (rows_read, len(result)) == (len(lines) + 1, wave + 1)
+
+
+def test_visits_are_joined_to_stored_exposures_only_if_there_are_some(attribute, monkeypatch):
+    monkeypatch.setattr(attribution, "spread_join", joins := Mock(wraps=spread_join))
+    for wave, expected in enumerate([1, 2]):
+        joins.reset_mock()
+        attribute(wave, [seen("H1", 0)], [visit(1, wave)])
+        assert joins.call_count == expected
+
+
+def test_attribution_of_null_repeated_and_unusable_rows(attribute):
+    noon, later = datetime(1970, 1, 3, 12), datetime(1970, 2, 1)
+    reports = [(1, "", 30, noon, later)] * 2 + [(2, None, 60, noon, later), (3, "", 60, None, later)]
+    assert attribute(0, [("tvonly", "|1|never|u"), ("tvonly", "")], [(4, "", None, noon, later)])[1] == []
+    assert attribute(1, [seen("", 9)], reports)[1] == []
+    _, result = attribute(2, [seen("", 1, "webonly"), seen("", 1), seen("", 1)], reports)
+    assert result == [(1, "", noon, datetime(1970, 1, 2), "tvonly")]
+
+
+def test_attribution_leaves_nothing_cached_even_if_a_batch_fails(spark, attribute, monkeypatch):
+    cached = spark.sparkContext._jsc.getPersistentRDDs
+    before = set(cached())
+    attribute(0, [seen("H1", 1)], [visit(1, 2)])
+    monkeypatch.setattr(attribution, "spread_join", Mock(side_effect=RuntimeError("stopped")))
+    with pytest.raises(Exception, match="stopped"):
+        attribute(1, [seen("H1", 0)], [visit(1, 3)])
+    assert set(cached()) <= before
+
+
+def test_attribution_leaves_the_sessions_cache_setting_alone(spark, setting, attribute):
+    setting(name := "spark.sql.inMemoryColumnarStorage.batchSize", "777")
+    attribute(0, [seen("H1", 1)], [visit(1, 2)])
+    assert spark.conf.get(name) == "777"
+
+
 def test_audience_reach(spark, folder, awkward, run_with_crashes):
     result = run_with_crashes(AudienceReach(spark, folder), "exposure_lines")
     assert_same_rows(tuples(result), sql_rows(awkward, streams_sql.STREAM_AUDIENCE_REACH))
