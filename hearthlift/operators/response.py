household_visit_summary: shuffle each report once

Symptom: The visit summary shuffled 123 MB for 0.05 GB of reports.
Evidence: Grouping by household and visit scattered each household over the tasks, so after a first shuffle of 72 MB a second one moved 648,093 partial rows (51 MB) for 223,385 households.
Fix: Place the reports by household and mark one per visit there, so that only its totals move on. A sample finds busy ids, which are still dealt out by visit, and busy visits, which still shrink on the map side.
Effect: at 1 GB of input CPU 189 -> 188 s, shuffle 1.24 -> 0.83 GB, spill 0.00 -> 0.00 GB, read 0.41 -> 0.73 GB, longest task 6 -> 4 s, peak JVM execution memory of a task 285 -> 172 MB; at 6 GB of input CPU 556 -> 414 s, shuffle 8.03 -> 4.99 GB, spill 0.00 -> 0.00 GB, read 2.44 -> 4.40 GB, longest task 8 -> 4 s, peak JVM execution memory of a task 336 -> 210 MB; with hot keys, at 1 GB of input CPU 189 -> 181 s, shuffle 1.08 -> 0.77 GB, spill 0.00 -> 0.00 GB, read 0.36 -> 0.64 GB, longest task 6 -> 4 s, peak JVM execution memory of a task 252 -> 172 MB.

@@ -3,13 +3,14 @@
 from collections.abc import Mapping
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from hearthlift.columns import CHANNELS, ID, QUALIFYING_MINUTES
 from hearthlift.functions.expressions import any_flag, flag, named
 from hearthlift.functions.parsing import to_time
 from hearthlift.operators.exposure import LINE_FLAGS, exposed_ids
 from hearthlift.operators.quantiles import sketched_percentiles
-from hearthlift.operators.skew import spread_join
+from hearthlift.operators.skew import PROBE_FRACTION, busy_values, spread_join
 from hearthlift.sources.storage import materialize
 
 # Response definitions: the name of a 0/1 column, and the shortest and longest visit that sets it.
@@ -59,24 +60,34 @@ def household_outcomes(
 def visit_summary(visits: DataFrame, minutes: tuple[int, int] = QUALIFYING_MINUTES) -> DataFrame:
     """Per household, what the duration rule keeps and drops.
 
-    Reports are first reduced per visit, which spreads a busy id over all tasks and makes counts distinct.
+    A household's reports meet in one task, which passes on a single row of totals. A sample, for which the ids are
+    read first, finds the exceptions: a busy id is dealt out by visit, and a busy visit shrinks on the map side.
     """
     shortest, longest = minutes
-    counts = {
-        "reports": "count(*)",
-        "too_short": f"count_if(visit_duration_minutes < {int(shortest)})",
-        "too_long": f"count_if(visit_duration_minutes > {int(longest)})",
-        "no_duration": "count_if(visit_duration_minutes IS NULL)",
+    counted = {
+        "reports": "true",
+        "too_short": f"visit_duration_minutes < {int(shortest)}",
+        "too_long": f"visit_duration_minutes > {int(longest)}",
+        "no_duration": "visit_duration_minutes IS NULL",
     }
-    start = f"IF({qualifies(minutes)}, visit_ts, NULL)"
-    per_visit = (
-        visits.where(f"{ID} IS NOT NULL")
-        .groupBy(ID, "visit_id")
-        .agg(*named(**counts, kept=f"any({qualifies(minutes)})", earliest=f"min({start})", latest=f"max({start})"))
+    kept = qualifies(minutes)
+    reports = visits.where(f"{ID} IS NOT NULL").select(
+        ID, "visit_id", "visit_duration_minutes", *named(start=f"IF({kept}, visit_ts, NULL)")
     )
-    return per_visit.groupBy(ID).agg(
+    busy_ids, busy_visits = busy_values(reports.select(ID, "visit_id").sample(PROBE_FRACTION, seed=0))
+    of_busy_visit = F.col("visit_id").isin(busy_visits).eqNullSafe(True)
+
+    ones = {name: flag(condition) for name, condition in counted.items()}
+    tallies = _naming_each_visit_once(reports.where(~of_busy_visit), kept, busy_ids).select(
+        ID, "visit_id", *named(**ones, kept=kept, earliest="start", latest="start")
+    )
+    if busy_visits:
+        counts = {name: f"count_if({condition})" for name, condition in counted.items()}
+        per_visit = named(**counts, kept=f"any({kept})", earliest="min(start)", latest="max(start)")
+        tallies = tallies.unionByName(reports.where(of_busy_visit).groupBy(ID, "visit_id").agg(*per_visit))
+    return tallies.groupBy(ID).agg(
         *named(
-            **{name: f"sum({name})" for name in counts},
+            **{name: f"sum({name})" for name in counted},
             visit_count="count(visit_id)",
             qualifying_visits="count(IF(kept, visit_id, NULL))",
             first_qualifying_ts="min(earliest)",
@@ -85,6 +96,14 @@ def visit_summary(visits: DataFrame, minutes: tuple[int, int] = QUALIFYING_MINUT
     )
 
 
+def _naming_each_visit_once(reports: DataFrame, preferred: str, busy_ids: list[str]) -> DataFrame:
+    """Place the reports by household. Only one per visit keeps its ``visit_id``, a ``preferred`` one if possible."""
+    # The empty id always counts as busy. With no salt at all, the tasks that sort would also hold the final totals.
+    salted = reports.withColumn("_salt", F.when(F.col(ID).isin("", *busy_ids), F.col("visit_id")))
+    rank = f"row_number() OVER (PARTITION BY visit_id, {ID}, _salt ORDER BY {flag(preferred)} DESC)"
+    return salted.repartition(ID, "_salt").withColumn("visit_id", F.expr(f"IF({rank} = 1, visit_id, NULL)"))
+
+
 def latest_reports(visits: DataFrame) -> DataFrame:
     """The last report received of each visit. Ties go to the greatest duration, start and id; null loses."""
     latest = f"max(struct(received_ts, visit_duration_minutes, visit_ts, {ID}))"

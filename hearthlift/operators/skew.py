@@ -12,6 +12,9 @@ PROBE_FRACTION = 0.01
 BUSY_ROWS = 20_000
 SALTS_PER_PARTITION = 4
 
+# Dealing out a group copies no rows, so it pays far sooner than salting a join.
+BUSY_GROUP_ROWS = 1_000
+
 FEW_COPIES = 16
 COPIES_PER_TASK = 250_000
 CHUNKS_PER_TASK = 16
@@ -78,3 +81,15 @@ def busy_keys(rows: DataFrame, key: str, busy_rows: int = BUSY_ROWS) -> pa.Table
         .selectExpr(f"{key} AS _busy_key", f"least(count, {SALTS_PER_PARTITION * partitions}) AS _salts")
         .toArrow()
     )
+
+
+def busy_values(probe: DataFrame) -> list[list]:
+    """The busiest non-null values of each column, from one pass over a sample of ``PROBE_FRACTION`` of the rows."""
+    busiest = (
+        probe.groupingSets([[name] for name in probe.columns], *probe.columns)
+        .count()
+        .where(F.col("count") >= BUSY_GROUP_ROWS * PROBE_FRACTION)
+        .orderBy(F.desc("count"))
+        .take(MAX_BUSY_KEYS)
+    )
+    return [[row[name] for row in busiest if row[name] is not None] for name in probe.columns]

@@ -75,6 +75,22 @@ def plan_of(result):
     return result._jdf.queryExecution().executedPlan().toString()
 
 
+def shuffles_of(result):
+    """Compute a result, and give the rows of each of its shuffles with the bytes that went to each partition."""
+
+    def below(node):
+        if node.nodeName() == "ShuffleQueryStage":
+            rows = node.shuffle().metrics().apply("shuffleRecordsWritten").value()
+            yield rows, list(node.mapStats().get().bytesByPartitionId())
+        if node.nodeName().endswith("QueryStage"):
+            yield from below(node.plan())
+        for index in range(node.children().size()):
+            yield from below(node.children().apply(index))
+
+    result.collect()
+    return list(below(result._jdf.queryExecution().executedPlan().executedPlan()))
+
+
 def assert_shares(labels, shares):
     """Each label's count lies within five binomial standard deviations of its share, and no other occurs."""
     counts = Counter(list(labels))
